@@ -1,0 +1,177 @@
+"""Repairing XML, finding the records in it and handing them to Spark's XML parser.
+
+Files may hold bytes that are not UTF-8, and those must neither be lost nor mended by accident.
+So repairing and cutting work on *byte text*: a string with one character for each byte.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ENCODINGS = ("UTF-8", "ISO-8859-1")
+
+# XML forbids the codes 0 to 31 other than tab, LF and CR, whether raw or written as '&#...;'.
+_FORBIDDEN_CODES = [code for code in range(32) if chr(code) not in "\t\n\r"]
+_RAW = "".join(rf"\x{code:02x}" for code in _FORBIDDEN_CODES)
+_DECIMAL = "|".join(f"{code}" for code in _FORBIDDEN_CODES)
+_HEXADECIMAL = "|".join(f"{code:x}" for code in _FORBIDDEN_CODES)
+_ESCAPED = f"&#(?:0*+(?:{_DECIMAL}|(?<=0))|x0*+(?i:{_HEXADECIMAL}|(?<=0)));"
+
+# Comments, CDATA sections and processing instructions: a tag inside them is only text.
+OPAQUE_SECTIONS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
+_OPAQUE = "|".join(rf"\Q{start}\E.*?(?:\Q{end}\E|\z)" for start, end in OPAQUE_SECTIONS.items())
+
+_PREFIX = r"(?>[\w.-]+):"
+_RECORD_NAME = f"(?:{_PREFIX})?AIUTO"
+RECORD_END = rf"</{_RECORD_NAME}\s*>"
+_EMPTY_RECORD = rf"""<{_RECORD_NAME}(?:\s(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+)?/>"""
+_PLACEHOLDER = "<AIUTO/>"
+_SEPARATOR = "\x00"
+
+_DOCUMENT = "aidlake.whole-document"
+_PARSE_ERROR = "_corrupt_record"
+_PARSER_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _PARSE_ERROR,
+    "ignoreSurroundingSpaces": "false",
+    "excludeAttribute": "true",
+}
+
+
+def _markup_until(stop: str) -> str:
+    """A pattern for everything before the next ``stop`` tag that is not in an opaque section.
+
+    It jumps from one '<' to the next and never backtracks, so it is linear and needs no stack.
+    """
+    return rf"(?>[^<]*)(?:(?:(?!<[!?]|{stop})<|{_OPAQUE}|<!)[^<]*)*+"
+
+
+def to_byte_text(content: Column) -> Column:
+    return F.decode(content, "ISO-8859-1")
+
+
+def to_bytes(byte_text: Column) -> Column:
+    return F.encode(byte_text, "ISO-8859-1")
+
+
+def decode(byte_text: Column, encoding: str = "UTF-8") -> Column:
+    """Byte text as real text; null if it is not valid in the encoding or not allowed in XML."""
+    if encoding not in ENCODINGS:
+        raise ValueError(f"unknown encoding {encoding!r}; choose one of {', '.join(ENCODINGS)}")
+    if encoding == "ISO-8859-1":
+        return byte_text
+    # The bytes of U+FFFE and U+FFFF, which the parser would let through.
+    allowed = ~byte_text.contains("\xef\xbf\xbe") & ~byte_text.contains("\xef\xbf\xbf")
+    return F.when(allowed, F.try_validate_utf8(to_bytes(byte_text).cast("string")))
+
+
+def strip_control_characters(text: Column) -> Column:
+    """Delete forbidden control characters, raw or escaped, in one pass from left to right."""
+    return F.regexp_replace(text, rf"([^{_RAW}&]*)(?:[{_RAW}]|{_ESCAPED}|(&)|\z)", "$1$2")
+
+
+def escaped_control_characters(text: Column) -> Column:
+    """The escapes, such as '&#x0B;', that ``strip_control_characters`` deletes."""
+    return F.regexp_extract_all(text, F.lit(_ESCAPED), 0)
+
+
+def cut_between_records(text: Column, records_per_chunk: int) -> Column:
+    """Cut a document into consecutive chunks, each but the last ending with a record."""
+    through_record = rf"{_markup_until(RECORD_END)}(?:{RECORD_END})?"
+    pattern = rf"(?s)(?:(?!\z){through_record}){{1,{records_per_chunk}}}+"
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def split_at_records(repaired: Column, trust_markup: bool) -> Column:
+    """Repaired text as an array that alternates between other markup and a record (or '').
+
+    Without ``trust_markup`` a record stops at the next end tag even if a comment or CDATA
+    section is still open, so that damage in one record cannot swallow its neighbours.
+    """
+    if trust_markup:
+        body = _markup_until(RECORD_END)
+    else:
+        body = rf"(?>[^<]*)(?:(?!{RECORD_END})<[^<]*)*+"
+    before = _markup_until(rf"<{_RECORD_NAME}[\s/>]")
+    record = rf"{_EMPTY_RECORD}|<{body}{RECORD_END}"
+    marked = F.regexp_replace(
+        repaired, rf"(?s)({before})(?:({record})|(.*))", f"$1$3{_SEPARATOR}$2{_SEPARATOR}"
+    )
+    return F.split(marked, _SEPARATOR)
+
+
+def records_of(parts: Column) -> Column:
+    """The records among the parts made by ``split_at_records``."""
+    return F.filter(parts, lambda part, index: (index % 2 == 1) & (part != ""))
+
+
+def outline_of(parts: Column, mark_records: bool) -> Column:
+    """The markup around the records, short however many records there are.
+
+    With ``mark_records`` an empty element stands for each record. From the third record on, one
+    that only white space and plain comments part from the last is dropped together with them,
+    since that cannot change whether the document is sound.
+    """
+    filler = r"\A(?:\s+|<!--(?:-?[\s\p{Print}&&[^-]])*+-->)*+\z"
+    mark = _PLACEHOLDER if mark_records else ""
+
+    def keep(part: Column, index: Column) -> Column:
+        before_record = F.coalesce(F.get(parts, index + 1) != "", F.lit(False))
+        return (
+            F.when(index % 2 == 1, "")
+            .when(~before_record, part)
+            .when((index <= 2) | ~part.rlike(filler), F.concat(part, F.lit(mark)))
+        )
+
+    return F.array_join(F.transform(parts, keep), "")
+
+
+def parse_element(text: Column, fields: T.StructType) -> Column:
+    """One element as a struct of the given children; ask ``is_parsed`` before using it."""
+    schema = T.StructType([*fields, T.StructField(_PARSE_ERROR, T.StringType())])
+    return F.from_xml(_with_exact_names(text), schema, _PARSER_OPTIONS)
+
+
+def is_parsed(element: Column) -> Column:
+    """Whether ``parse_element`` was given well-formed text."""
+    return element.isNotNull() & element[_PARSE_ERROR].isNull()
+
+
+def _with_exact_names(text: Column) -> Column:
+    """Drop namespace prefixes, and rename tags that are not all upper case.
+
+    Spark matches children to fields without regard to case, so it would read <car> as <CAR>.
+    """
+    irregular = "</?(?>[A-Z_]*)[a-z:]"
+    prefixed = f"</?{_PREFIX}"
+    local = F.regexp_replace(
+        text, rf"(?s)({_markup_until(prefixed)})(?:(</?){_PREFIX}|\z)", "$1$2"
+    )
+    renamed = F.regexp_replace(local, rf"(?s)\G({_markup_until(irregular)}</?)", "$1x.")
+    any_irregular = text.rlike(r"\A(?>[^<]*)(?:</?(?>[A-Z_]*)[\s/>!?][^<]*)*+<")
+    return F.when(any_irregular, renamed).otherwise(text)
+
+
+def is_well_formed(document: Column) -> Column:
+    """Whether the text is one complete XML document; false for null.
+
+    Spark's parser stops at the root's end tag. Wrapping all that follows the prolog in one more
+    element makes it read to the end and show whatever stands beside the root.
+    """
+    # A letter before each escape and CDATA section keeps them from passing as white space.
+    visible = F.regexp_replace(document, r"&#|<!\[CDATA\[", "x$0")
+    prolog = r"(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
+    opened = F.regexp_replace(visible, rf"(?s)\A\uFEFF?({prolog})", f"$1<{_DOCUMENT}>")
+    top_level = F.from_xml(
+        F.concat(opened, F.lit(f"</{_DOCUMENT}>")),
+        f"xs_any array<string>, _VALUE array<string>, {_PARSE_ERROR} string",
+        _PARSER_OPTIONS,
+    )
+
+    def has_one_root(level: Column) -> Column:
+        alone = F.array_size(level["xs_any"]).eqNullSafe(1) & level["_VALUE"].isNull()
+        return is_parsed(level) & alone
+
+    return F.exists(F.array(top_level), has_one_root)
