@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aidlake.functions.amounts import is_positive, to_cents
 from aidlake.functions.codes import DE_MINIMIS_CEILING, is_de_minimis, is_project_code
 from aidlake.functions.dates import month_number
+from aidlake.operators.normalize import has_grant_key
 from aidlake.operators.ordering import MEDIAN, exact_quantiles, scan_groups, value_at
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.valuation import (
@@ -144,7 +145,7 @@ def audit_sample(aids: DataFrame, per_stratum: int = 10, seed: int = 0) -> DataF
     only the winning tickets of each partition before it gathers a stratum.
     """
     stratum, size = ["anno", "car"], F.col("stratum_size")
-    population = keyed_aids(aids).select(AID_KEY).distinct()
+    population = aids.where(has_grant_key()).select(AID_KEY).distinct()
     lottery = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), *AID_KEY), "cor")
     sizes = population.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     return (

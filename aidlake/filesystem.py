@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +11,9 @@ from contextlib import closing, contextmanager
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# Output that gives way to newer output is moved into a folder of this name, never deleted.
+REPLACED = "_replaced"
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -75,14 +79,24 @@ class FileSystem:
                     self.move_contents(f"{source}/{name}", f"{target}/{name}")
 
     @contextmanager
-    def temporary_folder(self, parent: str, prefix: str = "_tmp") -> Iterator[str]:
-        """A new folder under ``parent``, removed on exit. Nothing else is ever deleted here."""
+    def temporary_folder(
+        self, parent: str, prefix: str = "_tmp", keep_on_error: bool = False
+    ) -> Iterator[str]:
+        """A new folder under ``parent``, removed on exit. The library deletes nothing else."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
+        finished = False
         try:
             yield folder
+            finished = True
         finally:
-            self._fs.delete(self._path(folder), True)
+            if finished or not keep_on_error:
+                self._fs.delete(self._path(folder), True)
+
+
+def dated_label() -> str:
+    """A unique name that sorts by the time at which it was made."""
+    return f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
 def task_filesystem(location: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aidlake.functions.codes import beneficiary, sector_section
 from aidlake.operators.ordering import scan_groups
-from aidlake.operators.partitioning import split_join
+from aidlake.operators.partitioning import finest_first, split_join
 from aidlake.operators.valuation import distinct_instruments, keyed_aids, keyed_components
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 from aidlake.scratch import stage
@@ -63,7 +63,7 @@ def _traits(register: Register) -> DataFrame:
     )
     sections = (
         keyed_components(register.components)
-        .groupBy(*AID_KEY, "id_componente_aiuto")
+        .groupBy(finest_first([*AID_KEY, "id_componente_aiuto"]))
         .agg(F.min(sector_section(F.col("settore_attivita"))).alias("section"))
     )
     financing = split_join(sections, parts, COMPONENT_KEY).select(
@@ -74,7 +74,7 @@ def _traits(register: Register) -> DataFrame:
         keyed_aids(register.aids)
         .select(*AID_KEY, recipient.alias("recipient"))
         .unionByName(financing, allowMissingColumns=True)
-        .groupBy(AID_KEY)
+        .groupBy(finest_first(AID_KEY))
         .agg(
             F.max("recipient").alias("recipient"),
             F.max("part").alias("part"),

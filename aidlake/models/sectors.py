@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aidlake.functions.codes import sector_section
 from aidlake.functions.text import words
 from aidlake.models.evaluation import FIRST_HELD_OUT_YEAR, Evaluated
+from aidlake.operators.partitioning import finest_first
 from aidlake.operators.valuation import keyed_aids, keyed_components
 from aidlake.schema import AID_KEY, Register
 from aidlake.scratch import stage
@@ -58,7 +59,7 @@ def _described_sections(register: Register) -> DataFrame:
     all_words = F.array_append(words(F.col("text"), min_letters=3), _ANY_TEXT)
     return (
         texts.unionByName(sections, allowMissingColumns=True)
-        .groupBy(AID_KEY)
+        .groupBy(finest_first(AID_KEY))
         .agg(F.max("text").alias("text"), F.min("section").alias("section"))
         .where("text IS NOT NULL")
         .select(*AID_KEY, "section", all_words.alias("words"))

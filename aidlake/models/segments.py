@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.analytics.beneficiaries import beneficiary_activity
+from aidlake.models.clustering import fit_clusters
 from aidlake.schema import Register
 from aidlake.scratch import stage
 
@@ -33,12 +34,10 @@ def segment_beneficiaries(register: Register, segments: int = 6, seed: int = 1)
     cells = activity.groupBy(F.array(*[F.floor(x * _CELLS_PER_DEVIATION) for x in point])).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    k_means = KMeans(
-        k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=100, tol=0.01
-    )
-    model = k_means.fit(stage(cells.select("features", "weight"), "cells"))
+    k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+    clusters = fit_clusters(stage(cells.select("features", "weight"), "cells"), k_means)
     points = activity.withColumn("features", array_to_vector(F.array(*point)))
-    return model.transform(points).drop("features")
+    return clusters.assign(points, "segment")
 
 
 def _standardised(activity: DataFrame) -> list[Column]:

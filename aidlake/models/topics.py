@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.functions.text import words
-from aidlake.operators.partitioning import spread
+from aidlake.models.clustering import fit_clusters
+from aidlake.operators.partitioning import finest_first
 from aidlake.operators.valuation import aid_values, keyed_aids
 from aidlake.schema import AID_KEY, Register
 from aidlake.scratch import stage
@@ -47,7 +48,7 @@ def assign_topics(aids: DataFrame, topics: int, seed: int = 1) -> DataFrame:
     """
     descriptions = (
         keyed_aids(aids)
-        .groupBy(AID_KEY)
+        .groupBy(finest_first(AID_KEY))
         .agg(words(F.max("descrizione_progetto"), MIN_LETTERS).alias("words"))
     )
     described = stage(descriptions, "words").where("size(words) > 0")
@@ -60,13 +61,11 @@ def assign_topics(aids: DataFrame, topics: int, seed: int = 1) -> DataFrame:
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     ).fit(described)
-    vectors = weighting.transform(spread(described, *AID_KEY))
-    model = KMeans(k=topics, seed=seed, predictionCol="topic", maxIter=15, tol=0.02).fit(vectors)
+    vectors = weighting.transform(described).select(*AID_KEY, "features")
+    clusters = fit_clusters(vectors, KMeans(k=topics, seed=seed, maxIter=15, tol=0.02))
     vocabulary = weighting.stages[0].vocabulary
-    terms = [_leading_terms(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(vectors).select(
-        *AID_KEY, "topic", F.get(F.lit(terms), F.col("topic")).alias("terms")
-    )
+    terms = F.lit([_leading_terms(centre, vocabulary) for centre in clusters.centres])
+    return clusters.assign(vectors, "topic").withColumn("terms", F.get(terms, F.col("topic")))
 
 
 def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> str:

@@ -11,6 +11,7 @@ from aidlake.functions.codes import beneficiary
 from aidlake.functions.text import comparable_name
 from aidlake.operators.graph import connected_components
 from aidlake.operators.pairs import similar_texts
+from aidlake.operators.partitioning import spread
 from aidlake.scratch import stage
 
 _REGION, _NAME = "regione_beneficiario", "denominazione_beneficiario"
@@ -41,4 +42,5 @@ def similar_names(aids: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Data
         .select(F.col(_REGION).alias("block"), comparable_name(F.col(_NAME)).alias("text"))
         .distinct()
     )
-    return similar_texts(names, threshold).toDF(_REGION, "name_a", "name_b", "similarity")
+    pairs = similar_texts(spread(stage(names, "names"), "text"), threshold)
+    return pairs.toDF(_REGION, "name_a", "name_b", "similarity")

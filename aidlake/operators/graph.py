@@ -6,24 +6,29 @@ pass is written to the shared folder, and passes go on until the answer is compl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
 
+_BATCHES_HELD = 50
 _JOINS_PER_STAGE = 8
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """node, component (the least node it is connected with) and size. A null group ties nobody.
 
-    In each pass every node merges into the neighbour with the lowest random priority. That
-    shrinks even a long chain by a constant factor, so the number of passes is logarithmic
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass the nodes get random priorities, and every node merges into the lowest one that
+    it reaches within some partition of the edges. That shrinks even a long chain by a constant
+    factor, so the number of passes is logarithmic at worst (randomised contraction; Bögeholz,
+    Brand and Todor, 2020).
     """
     tied = memberships.where("group IS NOT NULL")
     anchors = tied.groupBy("group").agg(F.min("node").alias("other"))
@@ -77,12 +82,38 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def prioritised(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("target"))
+    priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in edges.columns]
+    offers = edges.select("*", *priorities).mapInArrow(
+        _lowest_in_reach, "node string, priority bigint, target string"
+    )
+    return offers.groupBy("node").agg(F.min(F.struct("priority", "target"))["target"].alias("target"))
+
+
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the lowest node that a limited number of edge batches connects it with."""
+    while held := list(islice(batches, _BATCHES_HELD)):
+        edges = pa.Table.from_batches(held)
+        names = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks)
+        priorities = np.concatenate([edges["node_priority"], edges["other_priority"]])
+        codes = names.dictionary_encode().indices.to_numpy()
+        first_seen = np.unique(codes, return_index=True)[1]
+        by_priority = np.argsort(priorities[first_seen], kind="stable")
+        nodes = first_seen[by_priority]
+        lowest = nodes[_roots(np.argsort(by_priority)[codes].reshape(2, -1), len(nodes))]
+        yield pa.record_batch(
+            {"node": names.take(nodes), "priority": priorities[lowest], "target": names.take(lowest)}
+        )
+
 
-    best = F.least(prioritised("node"), prioritised("other"))
-    ends = edges.select(best.alias("best"), F.explode(F.array("node", "other")).alias("node"))
-    return ends.groupBy("node").agg(F.min("best")["target"].alias("target"))
+def _roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number in each one's component."""
+    roots = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -30,19 +30,25 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("the threshold must be between 3/4 and 1")
     entries = _signatures(stage(_with_rarest_grams(texts, threshold), "grams"), threshold)
     a, b = F.col("a"), F.col("b")
-    at_most_shared = F.least(a["size"] - a["skipped"], b["size"] - b["skipped"])
-    candidates = (
-        _meetings(entries, ["block", "text", "size", "skipped"])
-        .where((a["block"] == b["block"]) & (a["text"] < b["text"]))
-        .where(_reaches(at_most_shared, a["size"] + b["size"], threshold))
-        .select(a["block"].alias("block"), a["text"].alias("text_a"), b["text"].alias("text_b"))
-        .distinct()
+    sizes = a["size"] + b["size"]
+    # Each bit in which the two gram masks differ is a gram that one of the texts lacks.
+    at_most_shared = F.least(
+        a["size"] - a["skipped"],
+        b["size"] - b["skipped"],
+        (sizes - F.bit_count(a["mask"].bitwiseXOR(b["mask"]))) / 2,
     )
     grams_a, grams_b = trigrams(F.col("text_a")), trigrams(F.col("text_b"))
     shared = F.size(F.array_intersect(grams_a, grams_b))
-    sizes = F.size(grams_a) + F.size(grams_b)
-    return candidates.where(_reaches(shared, sizes, threshold)).withColumn(
-        "similarity", shared / (sizes - shared)
+    return (
+        _meetings(entries, ["block", "text", "size", "skipped", "mask"])
+        .where(_reaches(at_most_shared, sizes, threshold))
+        .where((a["block"] == b["block"]) & (a["text"] < b["text"]))
+        .select(a["block"], a["text"], b["text"], sizes)
+        .toDF("block", "text_a", "text_b", "sizes")
+        .where(_reaches(shared, F.col("sizes"), threshold))
+        .distinct()
+        .withColumn("similarity", shared / (F.col("sizes") - shared))
+        .drop("sizes")
     )
 
 
@@ -91,7 +97,7 @@ def _meetings(entries: DataFrame, columns: list[str]) -> DataFrame:
     entry = F.struct(*columns)
     left = sized.select("bucket", own_strip.alias("i"), every_strip.alias("j"), entry.alias("a"))
     right = sized.select("bucket", every_strip.alias("i"), own_strip.alias("j"), entry.alias("b"))
-    return left.join(right.hint("shuffle_hash"), ["bucket", "i", "j"]).select("a", "b")
+    return left.join(right.hint("merge"), ["bucket", "i", "j"]).select("a", "b")
 
 
 def _crowded(entries: DataFrame) -> DataFrame:
@@ -114,8 +120,12 @@ def _with_rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     return (
         split_join(grams, grams.groupBy("gram").count(), ["gram"])
-        .groupBy("block", "text")
-        .agg(F.count("*").alias("size"), by_rarity.alias("rarest"))
+        .groupBy("text", "block")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64)))").alias("mask"),
+            by_rarity.alias("rarest"),
+        )
         .withColumn("rarest", F.slice("rarest", 1, _may_skip(threshold) + _LONGEST_SIGNATURE))
     )
 

@@ -6,10 +6,12 @@ that is left around them. Both are decided from chunks, so no task needs a whole
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,9 @@ FILE_REPORT_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "path string, record binary"
 
+_COUNTS = [*TABLES, "quarantined"]
+_AFTER_ALL_CHUNKS = 1 << 30
+
 
 def _element(leaves: Sequence[str], **children: T.StructType) -> T.StructType:
     """Every child is declared repeated: of repeated elements a plain field would keep the last."""
@@ -53,6 +58,18 @@ RECORD_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class DeliveryTotals:
+    """A set of files added up. The row counts cover the files that load."""
+
+    files: int
+    failed_files: int
+    aiuti: int
+    componenti: int
+    strumenti: int
+    quarantined: int
+
+
 @dataclass(frozen=True)
 class ParsedDeliveries:
     """What a set of files holds.
@@ -66,6 +83,7 @@ class ParsedDeliveries:
     files: DataFrame
     records: DataFrame
     quarantine: DataFrame
+    totals: DeliveryTotals
 
 
 def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDeliveries:
@@ -76,9 +94,14 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
     """
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}, not {on_error!r}")
-    whole_files = on_error == "file"
-    rows = stage(_parse_chunks(deliveries.chunks(), deliveries.encoding, whole_files), "parsed")
-    files = stage(_file_verdicts(rows, deliveries.encoding, whole_files), "files")
+    whole_files, encoding = on_error == "file", deliveries.encoding
+    repaired = xml.strip_control_characters(xml.to_byte_text(F.col("content")))
+    chunks = deliveries.chunks().withColumns({"size_bytes": F.length("content"), "text": repaired})
+    rows = stage(_parse_chunks(chunks, encoding, whole_files), "parsed")
+    files, totals, any_nesting = _report(rows, encoding, whole_files)
+    if any_nesting:
+        rows = reduce(DataFrame.union, _enclosing_records(files, encoding), rows)
+        files, totals, _ = _report(rows, encoding, whole_files)
     failed = files.where("error = 1").select("path")
     kept = split_join(rows.where("outline IS NULL"), failed, ["path"], "left_anti")
     records = kept.where("broken_record IS NULL").select(
@@ -91,36 +114,32 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
         "components",
     )
     broken = kept.where("broken_record IS NOT NULL").selectExpr("path", "broken_record AS record")
-    return ParsedDeliveries(files, records, broken)
+    return ParsedDeliveries(files.drop("enclosing"), records, broken, totals)
 
 
 def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
     """For each chunk, one row with its outline and then one row per record. Nothing is shuffled."""
-    repaired = xml.strip_control_characters(xml.to_byte_text(F.col("content")))
-    parts, item, aid = F.col("parts"), F.col("item"), F.col("aid")
-    items = F.concat(F.array(xml.outline_of(parts, whole_files)), xml.records_of(parts))
-    is_record = F.col("item_no") > 0
-    position = F.shiftleft(F.col("chunk_no").cast("long"), 32) + F.col("item_no")
+    parts, part, index, aid = F.col("parts"), F.col("part"), F.col("index"), F.col("aid")
+    outline = xml.outline_of(parts, whole_files)
+    outline_first = F.concat(F.array(outline), F.slice(parts, 2, F.size(parts)))
+    is_record = xml.part_kind(index) != xml.MARKUP
+    is_plain = xml.part_kind(index) == xml.PLAIN_RECORD
     instruments = F.aggregate(
-        "components", F.lit(0), lambda count, component: count + F.size(component.instruments)
+        "components", F.lit(0), lambda so_far, component: so_far + F.size(component.instruments)
     )
     return (
-        chunks.withColumns(
-            {
-                "size_bytes": F.length("content"),
-                "parts": xml.split_at_records(repaired, whole_files),
-            }
-        )
-        .select("*", F.posexplode_outer(items).alias("item_no", "item"))
-        .withColumn("text", F.when(is_record, xml.decode(item, encoding)))
-        .withColumn("aid", xml.parse_element(F.col("text"), _AID))
+        chunks.withColumn("parts", xml.split_at_records(F.col("text"), whole_files))
+        .select("*", F.posexplode_outer(outline_first).alias("index", "part"))
+        .where((index == 0) | (is_record & (part != "")))
+        .withColumn("text", F.when(is_record, xml.decode(part, encoding)))
+        .withColumn("aid", xml.parse_record(F.col("text"), _AID, is_plain))
         .select(
             "path",
             "modified_at",
-            position.alias("position"),
+            (F.shiftleft(F.col("chunk_no").cast("long"), 32) + index).alias("position"),
             F.when(~is_record, F.col("size_bytes")).alias("size_bytes"),
-            F.when(~is_record, item).alias("outline"),
-            F.when(is_record & ~xml.is_parsed(aid), xml.to_bytes(item)).alias("broken_record"),
+            F.when(~is_record, part).alias("outline"),
+            F.when(is_record & ~xml.is_parsed(aid), xml.to_bytes(part)).alias("broken_record"),
             *_leaves(aid, AID_FIELDS),
             _components(aid).alias("components"),
         )
@@ -134,6 +153,23 @@ def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFr
     )
 
 
+def _enclosing_records(files: DataFrame, encoding: str) -> Iterator[DataFrame]:
+    """Records that hold other records stay in the outline at first; take them out level by level.
+
+    Within their file they are placed after the plain records.
+    """
+    outlines = files.withColumnRenamed("enclosing", "outline")
+    for chunk_no in count(_AFTER_ALL_CHUNKS):
+        outlines = outlines.where(xml.has_record(F.col("outline")))
+        if outlines.isEmpty():
+            return
+        chunks = outlines.selectExpr(
+            "path", "modified_at", f"{chunk_no} AS chunk_no", "0 AS size_bytes", "outline AS text"
+        )
+        outlines = stage(_parse_chunks(chunks, encoding, whole_files=True), "enclosing")
+        yield outlines.where("outline IS NULL")
+
+
 def _leaves(element: Column, names: Sequence[str]) -> list[Column]:
     return [clean_text(F.get(element[name.upper()], 0)).alias(name) for name in names]
 
@@ -153,6 +189,24 @@ def _components(aid: Column) -> Column:
     return F.transform(_in_first_wrapper(aid, "COMPONENTI_AIUTO", "COMPONENTE_AIUTO"), component)
 
 
+def _report(
+    rows: DataFrame, encoding: str, whole_files: bool
+) -> tuple[DataFrame, DeliveryTotals, bool]:
+    """The written verdicts, their totals, and whether any record encloses another."""
+    observation = Observation()
+    verdicts = _file_verdicts(rows, encoding, whole_files).observe(
+        observation,
+        F.count("*").alias("files"),
+        total("error").alias("failed_files"),
+        *[total(name).alias(name) for name in _COUNTS],
+        F.count("enclosing").alias("nesting"),
+    )
+    files = stage(verdicts, "files")
+    figures = dict(observation.get)
+    any_nesting = figures.pop("nesting") > 0
+    return files, DeliveryTotals(**figures), any_nesting
+
+
 def _file_verdicts(rows: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
     """Add up each file's rows. Only counts and one short outline per chunk are shuffled."""
     is_outline = F.col("outline").isNotNull()
@@ -172,12 +226,13 @@ def _file_verdicts(rows: DataFrame, encoding: str, whole_files: bool) -> DataFra
         .when(F.lit(whole_files) & (F.col("quarantined") > 0), "broken_record")
     )
     loaded = F.col("reason").isNull()
-    counts = [*TABLES, "quarantined"]
+    nested = F.lit(whole_files) & loaded & xml.has_record(F.col("outline"))
     return files.withColumn("reason", reason).select(
         "path",
         "modified_at",
         "size_bytes",
-        *[F.when(loaded, F.col(count)).otherwise(0).alias(count) for count in counts],
+        *[F.when(loaded, F.col(name)).otherwise(0).alias(name) for name in _COUNTS],
         (~loaded).cast("int").alias("error"),
         "reason",
+        F.when(nested, F.col("outline")).alias("enclosing"),
     )

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Shuffle a scan by ``by`` if, and only if, it has fewer partitions than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
+def spread(scan: DataFrame, *by: str) -> DataFrame:
+    """Share out a scan by ``by`` before costly work, unless it has plenty of partitions already."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, *by)
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys given from coarse to fine, turned around for an aggregation that sorts.
+
+    Spark sorts on a prefix of the first key and compares whole rows only to break ties.
+    """
+    return list(reversed(keys))
 
 
 def split_join(

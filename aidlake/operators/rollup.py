@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aidlake.functions.amounts import finite_or_zero, total
 from aidlake.operators.normalize import has_grant_key
-from aidlake.operators.partitioning import count_and_look_up, split_join
+from aidlake.operators.partitioning import count_and_look_up, finest_first, split_join
 from aidlake.operators.valuation import distinct_instruments, keyed_components
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 
@@ -117,19 +117,19 @@ def reconcile_rollup(register: Register) -> DataFrame:
 
 def _child_totals(components: DataFrame, instruments: DataFrame, copies: Column) -> DataFrame:
     """One row per aid key. ``copies`` says how often a component's repeated rows count."""
-    per_component = instruments.groupBy(COMPONENT_KEY).agg(
+    per_component = instruments.groupBy(finest_first(COMPONENT_KEY)).agg(
         F.sum("importo_nominale").alias("nominal"),
         F.sum("elemento_di_aiuto").alias("aid_element"),
         F.count("cod_strumento").alias("instruments"),
         F.sort_array(F.collect_set("cod_strumento")).alias("codes"),
     )
-    links = components.groupBy(*AID_KEY, "id_componente_aiuto").agg(
+    links = components.groupBy(finest_first([*AID_KEY, "id_componente_aiuto"])).agg(
         copies.alias("copies"), F.sort_array(F.collect_set("settore_attivita")).alias("sectors")
     )
     # The sets hold codes, not rows, so the code lists bound them however hot a key is.
     return (
         split_join(links, per_component, COMPONENT_KEY, "left")
-        .groupBy(AID_KEY)
+        .groupBy(finest_first(AID_KEY))
         .agg(
             *[
                 F.sum(F.col(name) * F.col("copies")).alias(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 import re
+from collections import ChainMap
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -13,17 +14,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.filesystem import FileSystem
+from aidlake.filesystem import REPLACED, FileSystem, dated_label
 from aidlake.operators.rollup import ROLLUP_FILE_SCHEMA, aid_rollup
 from aidlake.schema import Register
 from aidlake.session import side_by_side, small_frame
 from aidlake.sources.delimited import dialect, read_delimited, write_delimited
-from aidlake.sources.store import Store, year_folders
+from aidlake.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 FORMATS = ("csv", "txt")
 
+_YEAR_IN_NAME = r"_(-?[0-9]+)\.[^./]*"
 _WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
 
@@ -44,8 +46,11 @@ def export_table(
     if format not in FORMATS:
         raise ValueError(f"unknown format {format!r}; choose one of {', '.join(FORMATS)}")
     rows = register.table(table)
-    _require_replaceable(FileSystem(rows.sparkSession, output_path), output_path)
-    write_delimited(rows, output_path, delimiter)
+    filesystem = FileSystem(rows.sparkSession, output_path)
+    _require_replaceable(filesystem, output_path)
+    with filesystem.temporary_folder(filesystem.parent(output_path)) as folder:
+        write_delimited(rows, f"{folder}/text", delimiter)
+        _put_in_place(filesystem, f"{folder}/text", output_path.rstrip("/"))
 
 
 def year_path(output_prefix: str, year: int) -> str:
@@ -67,14 +72,12 @@ def export_rollup(
     dialect(delimiter)
     export = _RollupExport(store, output_prefix, delimiter)
     pending = [year for year in export.versions if not (resume and export.is_current(year))]
-    written = export.write_new_years(pending)
-    alone = [year for year in pending if year not in written]
-    errors = dict(zip(alone, side_by_side(store.spark, export.try_year, alone), strict=True))
+    errors = export.write(pending) if pending else {}
+    export.retire_vanished_years()
 
     def outcome(year: int) -> YearExport:
-        error = errors.get(year)
-        status = "failed" if error else "written" if year in pending else "skipped"
-        return YearExport(year, export.path(year), status, error)
+        status = "failed" if year in errors else "written" if year in pending else "skipped"
+        return YearExport(year, export.path(year), status, errors.get(year))
 
     return [outcome(year) for year in export.versions]
 
@@ -94,7 +97,7 @@ def read_rollup(
     if not exports:
         return small_frame(spark, [], f"{ROLLUP_FILE_SCHEMA}, anno int")
     rows = read_delimited(spark, [e.path for e in exports], ROLLUP_FILE_SCHEMA, delimiter)
-    year = F.regexp_extract("_metadata.file_path", r"_(-?[0-9]+)\.[^./]*/[^/]+$", 1)
+    year = F.regexp_extract("_metadata.file_path", f"{_YEAR_IN_NAME}/[^/]+$", 1)
     return rows.withColumn("anno", year.cast("int"))
 
 
@@ -110,52 +113,69 @@ class _RollupExport:
         return year_path(self.prefix, year)
 
     def is_current(self, year: int) -> bool:
-        mark = f"{self.path(year)}/_SUCCESS"
-        return self.filesystem.is_file(mark) and (
-            self.filesystem.read_text(mark) == self.versions[year]
-        )
-
-    def write_new_years(self, years: Collection[int]) -> set[int]:
-        """Write the years that have no output yet in one job; return those that got done."""
-        new = [year for year in years if not self.filesystem.exists(self.path(year))]
-        done: set[int] = set()
-        if not new:
-            return done
-        try:
-            with self.filesystem.temporary_folder(self.filesystem.parent(self.prefix)) as folder:
-                rollup = aid_rollup(self.store.register(new))
-                write_delimited(rollup, folder, self.delimiter, folders_by=["anno"])
-                for written, year in year_folders(self.filesystem, folder).items():
-                    self.filesystem.move(written, self.path(year))
-                    self._mark_finished(year)
-                    done.add(year)
-        except _WRITE_ERRORS as error:
-            logger.warning("exporting years one by one after: %s", _summary(error))
-        return done
-
-    def try_year(self, year: int) -> str | None:
-        """Write one year from its own folders alone; return the error if that fails."""
-        try:
-            _require_replaceable(self.filesystem, self.path(year))
-            rollup = aid_rollup(self.store.register([year]))
-            write_delimited(rollup, self.path(year), self.delimiter)
-            self._mark_finished(year)
-        except _WRITE_ERRORS as error:
-            logger.error("could not export %s: %s", year, _summary(error))
-            return _summary(error)
-        return None
-
-    def _mark_finished(self, year: int) -> None:
-        self.filesystem.write_text(f"{self.path(year)}/_SUCCESS", self.versions[year])
+        return self._marked_source(year) == self._source(year)
+
+    def write(self, years: list[int]) -> dict[int, str]:
+        """Write all years in one job, or one by one if that fails. Returns the errors by year."""
+        errors = {}
+        with self.filesystem.temporary_folder(self.filesystem.parent(self.prefix)) as folder:
+            try:
+                rollup = aid_rollup(self.store.register(years))
+                write_delimited(rollup, f"{folder}/text", self.delimiter, folders_by=["anno"])
+            except _WRITE_ERRORS as error:
+                if len(years) == 1:
+                    return _logged(years[0], error)
+                alone = side_by_side(self.store.spark, self.write, [[year] for year in years])
+                return dict(ChainMap(*alone))
+            for year in years:
+                written = f"{folder}/text/ANNO={year}"
+                try:
+                    self.filesystem.make_folder(written)
+                    _put_in_place(self.filesystem, written, self.path(year))
+                    self.filesystem.write_text(self._mark(year), self._source(year))
+                except _WRITE_ERRORS as error:
+                    errors |= _logged(year, error)
+        return errors
+
+    def retire_vanished_years(self) -> None:
+        """Move away this export's finished years that the store no longer has."""
+        for name in self.filesystem.names(self.filesystem.parent(self.prefix)):
+            for year in map(int, re.findall(f"{_YEAR_IN_NAME}$", name)):
+                if year not in self.versions and self._marked_source(year).startswith("version "):
+                    _retire(self.filesystem, self.path(year))
+
+    def _marked_source(self, year: int) -> str:
+        mark = self._mark(year)
+        return self.filesystem.read_text(mark) if self.filesystem.is_file(mark) else ""
+
+    def _mark(self, year: int) -> str:
+        return f"{self.path(year)}/_SUCCESS"
+
+    def _source(self, year: int) -> str:
+        return f"version {self.versions[year]!r}, delimiter {self.delimiter!r}\n"
+
+
+def _put_in_place(filesystem: FileSystem, written: str, path: str) -> None:
+    _require_replaceable(filesystem, path)
+    if filesystem.exists(path):
+        _retire(filesystem, path)
+    filesystem.move(written, path)
+
+
+def _retire(filesystem: FileSystem, path: str) -> None:
+    name = f"{dated_label()}-{posixpath.basename(path)}"
+    filesystem.move(path, f"{filesystem.parent(path)}/{REPLACED}/{name}")
 
 
 def _require_replaceable(filesystem: FileSystem, path: str) -> None:
     """An export may take the place of an earlier export, but of nothing else."""
-    ours = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+    ours = re.compile(r"part-.*\.csv|_SUCCESS")
     if filesystem.is_file(path) or not all(map(ours.fullmatch, filesystem.names(path))):
         raise FileExistsError(f"{path} holds something other than an earlier export")
 
 
-def _summary(error: Exception) -> str:
+def _logged(year: int, error: Exception) -> dict[int, str]:
     cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
-    return f"{type(error).__name__}: {cause}".splitlines()[0]
+    summary = f"{type(error).__name__}: {cause}".splitlines()[0]
+    logger.error("could not export the year %s: %s", year, summary)
+    return {year: summary}

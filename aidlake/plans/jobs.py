@@ -179,7 +179,7 @@ def delivery_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the upsert through to components and instruments, and account for it per year."""
     kinds = {"componenti": "components", "strumenti": "instruments"}
     store = copy_to_store(spark, data_dir, *kinds)
-    changes = merge_deliveries(store, open_deliveries(spark, data_dir), kinds)
+    changes = merge_deliveries(store, open_deliveries(spark, data_dir), kinds).changes
     rows = small_frame(
         spark,
         [astuple(change) for change in changes],

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.functions.amounts import total
 from aidlake.operators.normalize import flatten
 from aidlake.operators.parsing import (
     FILE_REPORT_SCHEMA,
     QUARANTINE_SCHEMA,
+    DeliveryTotals,
     ParsedDeliveries,
     parse_deliveries,
 )
@@ -26,18 +25,6 @@ FILES_LOG = "files"
 QUARANTINE_LOG = "quarantine"
 
 
-@dataclass(frozen=True)
-class LoadTotals:
-    """What one run did. The row counts cover the files that loaded."""
-
-    files: int
-    failed_files: int
-    aiuti: int
-    componenti: int
-    strumenti: int
-    quarantined: int
-
-
 def load_xml(
     spark: SparkSession,
     input_path: str,
@@ -46,7 +33,7 @@ def load_xml(
     on_error: str = "file",
     encoding: str = "UTF-8",
     rows_per_file: int = ROWS_PER_FILE,
-) -> LoadTotals:
+) -> DeliveryTotals:
     """Load one file, or every '.xml' file below a folder, into the store at ``output_dir``.
 
     The load replaces all that the store held, unless ``append`` is set. Files that fail are
@@ -58,15 +45,15 @@ def load_xml(
         return (load_new_files if append else reload)(store, deliveries, on_error)
 
 
-def reload(store: Store, deliveries: Deliveries, on_error: str = "file") -> LoadTotals:
+def reload(store: Store, deliveries: Deliveries, on_error: str = "file") -> DeliveryTotals:
     """Make the store hold these files and nothing else. It is untouched until all are parsed."""
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries, on_error)
         store.replace(_contents(parsed, on_error, run_no=1))
-        return _finish(store, parsed)
+        return finish_run(store, parsed)
 
 
-def load_new_files(store: Store, deliveries: Deliveries, on_error: str = "file") -> LoadTotals:
+def load_new_files(store: Store, deliveries: Deliveries, on_error: str = "file") -> DeliveryTotals:
     """Append the files whose path the store has not handled yet, whether it loaded or failed.
 
     The rows and the record of their paths are one change, so a run that is stopped and started
@@ -75,9 +62,9 @@ def load_new_files(store: Store, deliveries: Deliveries, on_error: str = "file")
     store.recover()
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries.without(file_report(store)), on_error)
-        if not parsed.files.isEmpty():
+        if parsed.totals.files:
             store.commit(_contents(parsed, on_error, next_run_no(store)))
-        return _finish(store, parsed)
+        return finish_run(store, parsed)
 
 
 def file_report(store: Store) -> DataFrame:
@@ -98,22 +85,11 @@ def failure_list_path(store: Store) -> str:
     return f"{store.filesystem.parent(store.root)}/failures.txt"
 
 
-def write_failure_list(store: Store) -> None:
-    """Rewrite the list from the store's own log, so that it is never stale and spans all runs."""
-    filesystem = store.filesystem
-    with filesystem.temporary_folder(store.root) as folder:
-        file_report(store).where("error = 1").select("path").write.mode("append").text(folder)
-        parts = [name for name in filesystem.names(folder) if name.startswith("part-")]
-        filesystem.concatenate([f"{folder}/{name}" for name in parts], failure_list_path(store))
-
-
-def run_totals(files: DataFrame) -> DataFrame:
-    """One row with the fields of ``LoadTotals``, added up from a file report."""
-    return files.agg(
-        F.count("*").alias("files"),
-        total("error").alias("failed_files"),
-        *[total(name).alias(name) for name in ("aiuti", "componenti", "strumenti", "quarantined")],
-    )
+def finish_run(store: Store, parsed: ParsedDeliveries) -> DeliveryTotals:
+    """Bring the failure list up to date, and log and return the run's totals."""
+    _write_failure_list(store)
+    logger.info("loaded into %s: %s", store.root, parsed.totals)
+    return parsed.totals
 
 
 def _contents(parsed: ParsedDeliveries, on_error: str, run_no: int) -> dict[str, DataFrame]:
@@ -124,8 +100,10 @@ def _contents(parsed: ParsedDeliveries, on_error: str, run_no: int) -> dict[str,
     return contents
 
 
-def _finish(store: Store, parsed: ParsedDeliveries) -> LoadTotals:
-    write_failure_list(store)
-    totals = LoadTotals(**run_totals(parsed.files).first().asDict())
-    logger.info("loaded into %s: %s", store.root, totals)
-    return totals
+def _write_failure_list(store: Store) -> None:
+    """Rewrite the list from the store's own log, so that it is never stale and spans all runs."""
+    filesystem = store.filesystem
+    with filesystem.temporary_folder(store.root) as folder:
+        file_report(store).where("error = 1").select("path").write.mode("append").text(folder)
+        parts = [name for name in filesystem.names(folder) if name.startswith("part-")]
+        filesystem.concatenate([f"{folder}/{name}" for name in parts], failure_list_path(store))

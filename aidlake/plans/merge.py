@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.operators.normalize import VERSION_ORDER, flatten, has_grant_key, newest_versions
-from aidlake.operators.parsing import RECORD_SCHEMA, parse_deliveries
+from aidlake.operators.parsing import (
+    RECORD_SCHEMA,
+    DeliveryTotals,
+    ParsedDeliveries,
+    parse_deliveries,
+)
 from aidlake.operators.partitioning import split_join
-from aidlake.plans.load import FILES_LOG, file_report, next_run_no, write_failure_list
+from aidlake.plans.load import FILES_LOG, file_report, finish_run, next_run_no
 from aidlake.schema import COMPONENT_KEY, GRANT_KEY, TABLES, Register
 from aidlake.scratch import scratch_scope, stage
 from aidlake.sources.deliveries import Deliveries
@@ -34,9 +39,15 @@ class YearChange:
     inserted: int
 
 
+@dataclass(frozen=True)
+class MergeResult:
+    totals: DeliveryTotals
+    changes: list[YearChange]
+
+
 def merge_deliveries(
     store: Store, deliveries: Deliveries, tables: Collection[str] = tuple(TABLES)
-) -> list[YearChange]:
+) -> MergeResult:
     """Let the newest delivered record of each grant replace all that is stored about it.
 
     The grant's aid rows and components go, in whatever year, and so do their instruments unless
@@ -48,27 +59,10 @@ def merge_deliveries(
     that this store keeps.
     """
     store.recover()
-    changes: list[YearChange] = []
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries.without(file_report(store)))
-        if not parsed.files.isEmpty():
-            winners = stage(_winners(store, parsed.records), "winners")
-            inserts = flatten(winners).tables(*tables)
-            doomed = _doomed_keys(store.register(), winners, tables)
-            changes = _count_changes(store.register(), doomed, inserts)
-            touched = {t: {c.anno for c in changes if c.table_name == t} for t in tables}
-            contents = {
-                table: _matching(store.read(table, years), doomed[table], "left_anti").unionByName(
-                    inserts[table]
-                )
-                for table, years in touched.items()
-            }
-            contents[FILES_LOG] = parsed.files.withColumn("run_no", F.lit(next_run_no(store)))
-            contents[MERGED_LOG] = winners.select(*GRANT_KEY, *VERSION_ORDER)
-            contents[UNKEYED_LOG] = parsed.records.where(~has_grant_key())
-            store.commit(contents, replacing=touched)
-    write_failure_list(store)
-    return changes
+        changes = _apply(store, parsed, tables) if parsed.totals.files else []
+        return MergeResult(finish_run(store, parsed), changes)
 
 
 def unkeyed_records(store: Store) -> DataFrame:
@@ -76,6 +70,24 @@ def unkeyed_records(store: Store) -> DataFrame:
     return store.read_log(UNKEYED_LOG, RECORD_SCHEMA)
 
 
+def _apply(store: Store, parsed: ParsedDeliveries, tables: Collection[str]) -> list[YearChange]:
+    stored = store.register()
+    winners = stage(_winners(store, parsed.records), "winners")
+    inserts = flatten(winners).tables(*tables)
+    doomed = _doomed_keys(stored, winners, tables)
+    changes = _count_changes(stored, doomed, inserts)
+    touched = {table: {c.anno for c in changes if c.table_name == table} for table in tables}
+    contents = {}
+    for table, years in touched.items():
+        survivors = _matching(store.read(table, years), doomed[table], "left_anti")
+        contents[table] = survivors.unionByName(inserts[table])
+    contents[FILES_LOG] = parsed.files.withColumn("run_no", F.lit(next_run_no(store)))
+    contents[MERGED_LOG] = winners.select(*GRANT_KEY, *VERSION_ORDER)
+    contents[UNKEYED_LOG] = parsed.records.where(~has_grant_key())
+    store.commit(contents, replacing=touched)
+    return changes
+
+
 def _winners(store: Store, records: DataFrame) -> DataFrame:
     """Each grant's newest record, unless an earlier merge brought a newer one."""
     merged = store.read_log(MERGED_LOG, _MERGED_SCHEMA)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aidlake.functions.amounts import total
 from aidlake.functions.text import non_empty
 from aidlake.operators.normalize import has_grant_key
-from aidlake.operators.partitioning import spread
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 
 # For each kind of code: its table, the column of the code and the column of its label.
@@ -30,7 +29,7 @@ def column_profile(register: Register) -> DataFrame:
 
     def value_counts(name: str, table: DataFrame) -> DataFrame:
         texts = [column for column, kind in table.dtypes if kind == "string"]
-        values = spread(table, *texts).unpivot("anno", texts, "column_name", "value")
+        values = table.unpivot("anno", texts, "column_name", "value")
         return values.withColumn("table_name", F.lit(name)).groupBy(*cell, "value").count()
 
     counts = [value_counts(name, table) for name, table in register.tables().items()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aidlake.operators.normalize import has_grant_key
 from aidlake.operators.ordering import scan_groups
-from aidlake.operators.partitioning import split_join
+from aidlake.operators.partitioning import finest_first, split_join
 from aidlake.schema import AID_FIELDS, GRANT_KEY, TABLES
 from aidlake.scratch import stage
 
@@ -22,7 +22,7 @@ def latest_versions(aids: DataFrame) -> DataFrame:
     latest = F.max(F.struct("file_source", *_CONTENT, "anno"))
     return (
         aids.where(has_grant_key())
-        .groupBy(GRANT_KEY)
+        .groupBy(finest_first(GRANT_KEY))
         .agg(latest.alias("latest"), F.count("*").alias("publications"))
         .select("*", "latest.*")
         .select(*TABLES["aiuti"].names, "publications")

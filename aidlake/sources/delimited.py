@@ -34,12 +34,12 @@ def dialect(delimiter: str) -> dict[str, str | bool]:
 def write_delimited(
     rows: DataFrame, folder: str, delimiter: str = ",", folders_by: Sequence[str] = ()
 ) -> None:
-    """Write ``rows`` to a folder; the ``folders_by`` columns name subfolders, not fields."""
+    """Write ``rows`` to a new folder; the ``folders_by`` columns name subfolders, not fields."""
     (
         rows.toDF(*map(str.upper, rows.columns))
         .write.partitionBy(*map(str.upper, folders_by))
         .options(**dialect(delimiter), maxRecordsPerFile=ROWS_PER_FILE)
-        .csv(folder, mode="overwrite")
+        .csv(folder)
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aidlake.filesystem import task_filesystem
 from aidlake.functions import xml
 from aidlake.operators.partitioning import spread
+from aidlake.scratch import stage
 from aidlake.sources import folders
 
 CHUNK_BYTES = 2 << 20
@@ -51,12 +52,15 @@ class Deliveries:
         cls, archive: DataFrame, encoding: str = "UTF-8", chunk_bytes: int = CHUNK_BYTES
     ) -> Deliveries:
         """The '.xml' files among rows of path, modified_at and content."""
-        files = archive.where(is_xml_name(F.col("path")))
+        files = spread(archive.where(is_xml_name(F.col("path"))), "path")
         return cls(files, partial(_cut_rows, chunk_bytes=chunk_bytes), encoding)
 
     def without(self, handled: DataFrame) -> Deliveries:
-        """The files whose path is not in ``handled``."""
-        return replace(self, files=self.files.join(handled.select("path"), "path", "left_anti"))
+        """The files whose path is not in ``handled``, found by comparing paths alone."""
+        if handled.isEmpty():
+            return self
+        new = stage(self.files.select("path").join(handled, "path", "left_anti"), "new-paths")
+        return replace(self, files=self.files.join(new, "path", "left_semi"))
 
     def chunks(self) -> DataFrame:
         """path, modified_at, chunk_no and content: each file in parts that end between records."""
@@ -77,4 +81,4 @@ def _cut_rows(files: DataFrame, chunk_bytes: int) -> DataFrame:
         .withColumn("content", xml.to_bytes(F.col("content")))
         .repartition("path", "chunk_no")
     )
-    return large.unionByName(spread(small, "path"))
+    return large.unionByName(small)

@@ -1,15 +1,14 @@
 """The stored register: three Parquet tables in ANNO=year folders under one root.
 
-Beside the tables lie ``audit/``, the logs of handled files and set-aside records, and
-``_changes/``, where appends and merges are prepared. A store has one writer at a time.
+Beside the tables lies ``audit/``, with logs of the handled files and of set-aside records. Every
+write is one change: all its files are written out of sight, the change is noted in ``_STATE``, and
+then folders are renamed. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import time
-import uuid
 from collections.abc import Collection, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -17,7 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aidlake.filesystem import FileSystem
+from aidlake.filesystem import REPLACED, FileSystem, dated_label
 from aidlake.schema import TABLES, Register, table_schema
 from aidlake.session import side_by_side, small_frame
 
@@ -42,6 +41,7 @@ class _State:
     loaded: str = ""
     changed: dict[str, str] = field(default_factory=dict)
     change: str = ""
+    prepared: str = ""
     retired: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
 
@@ -53,10 +53,8 @@ def year_folders(filesystem: FileSystem, folder: str) -> dict[str, int]:
     return {path: year for path, year in years.items() if year in _INTEGERS}
 
 
-def write_by_year(
-    rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, mode: str = "overwrite"
-) -> None:
-    """Write Parquet with upper-case column names, in one folder per year.
+def write_by_year(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a new Parquet table with upper-case column names, in one folder per year.
 
     Rebalancing gathers a small year in one task and splits a large one over many, so each task
     leaves at most one short file per year.
@@ -65,8 +63,8 @@ def write_by_year(
         rows.toDF(*map(str.upper, rows.columns))
         .hint("rebalance", "ANNO")
         .write.partitionBy("ANNO")
-        .options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-        .parquet(folder, mode=mode)
+        .option("maxRecordsPerFile", rows_per_file)
+        .parquet(folder)
     )
 
 
@@ -93,7 +91,7 @@ class Store:
         Columns that older files lack are null, and an absent table or year has no rows.
         """
         schema = table_schema(table)
-        self._require_complete()
+        self._complete_state()
         stored = year_folders(self.filesystem, self.folder(table))
         wanted = [path for path, year in stored.items() if years is None or year in years]
         if not wanted:
@@ -113,64 +111,43 @@ class Store:
 
     def versions(self) -> dict[int, str]:
         """For each year of aids, a label that changes whenever a write touches that year."""
-        self._require_complete()
-        state = self._state()
+        state = self._complete_state()
         return {year: state.changed.get(str(year), state.loaded) for year in self.years()}
 
     def replace(self, contents: Mapping[str, DataFrame]) -> None:
-        """Make the given tables and logs all that the store holds; they must not read from it.
-
-        Until the last one is written the store is marked as incomplete and cannot be read.
-        """
-        stale = {
-            name: small_frame(self.spark, [], TABLES.get(name, "path string"))
-            for name in [*TABLES, *self.filesystem.names(f"{self.root}/audit")]
-            if name not in contents and self.filesystem.exists(self.folder(name))
-        }
-        self._save(_State("replacing"))
-        self._write_all({**contents, **stale}, self.root)
-        self._save(_State("complete", loaded=_new_label()))
+        """Make the given tables and logs all that the store holds."""
+        self.recover()
+        label = dated_label()
+        state = _State("retiring", loaded=label, change=label, retired=[*TABLES, "audit"])
+        self._change(state, contents)
 
     def commit(
         self,
         additions: Mapping[str, DataFrame],
         replacing: Mapping[str, Collection[int]] | None = None,
     ) -> None:
-        """Add rows to tables and logs as one change that either happens whole or not at all.
-
-        The years that ``replacing`` lists for a table lose their earlier rows, which are kept
-        under ``_changes`` for undoing. All new files are written before the first is moved into
-        place; if the moving is stopped, ``recover`` finishes it.
-        """
-        self._require_complete()
-        state = self._state()
-        state.phase, state.change = "retiring", _new_label()
-        prepared = f"{self.root}/_changes/{state.change}/new"
-        self._write_all(additions, prepared)
-        for name in additions:
-            state.added.append(_relative_folder(name))
-            for year in year_folders(self.filesystem, f"{prepared}/{name}").values():
-                state.changed[str(year)] = state.change
+        """Add rows to tables and logs; the years listed in ``replacing`` lose their old rows."""
+        state = self._complete_state()
+        state.phase, state.change = "retiring", dated_label()
         for table, years in (replacing or {}).items():
             for path, year in year_folders(self.filesystem, self.folder(table)).items():
                 if year in years:
                     state.retired.append(path.removeprefix(f"{self.root}/"))
                     state.changed[str(year)] = state.change
-        self._save(state)
-        self.recover()
+        self._change(state, additions)
 
     def recover(self) -> None:
         """Finish a change whose files were all written but not yet all moved."""
         state = self._state()
-        change = f"{self.root}/_changes/{state.change}"
         if state.phase == "retiring":
             for folder in state.retired:
-                self.filesystem.move_contents(f"{self.root}/{folder}", f"{change}/old/{folder}")
+                kept = f"{self.root}/{REPLACED}/{state.change}/{folder}"
+                self.filesystem.move_contents(f"{self.root}/{folder}", kept)
             state.phase = "publishing"
             self._save(state)
         if state.phase == "publishing":
             for folder in state.added:
-                self.publish(f"{change}/new/{folder}", f"{self.root}/{folder}")
+                self.publish(f"{self.root}/{state.prepared}/{folder}", f"{self.root}/{folder}")
             self._save(_State("complete", state.loaded, state.changed))
 
     def publish(self, prepared: str, folder: str) -> None:
@@ -182,13 +159,29 @@ class Store:
         if name in TABLES:
             write_by_year(rows, folder, self.rows_per_file)
         else:
-            rows.hint("rebalance").write.parquet(folder, mode="overwrite")
+            rows.hint("rebalance").write.parquet(folder)
+
+    def _change(self, state: _State, contents: Mapping[str, DataFrame]) -> None:
+        with self.filesystem.temporary_folder(self.root, "_change", keep_on_error=True) as change:
+            prepared = f"{change}/new"
+            self._prepare(contents, prepared)
+            state.prepared = prepared.removeprefix(f"{self.root}/")
+            for folder in map(_relative_folder, contents):
+                state.added.append(folder)
+                for year in year_folders(self.filesystem, f"{prepared}/{folder}").values():
+                    state.changed[str(year)] = state.change
+            self._save(state)
+            self.recover()
+
+    def _prepare(self, contents: Mapping[str, DataFrame], prepared: str) -> None:
+        """Write everything to ``prepared``, or leave nothing behind."""
+        with self.filesystem.temporary_folder(self.root) as unfinished:
 
-    def _write_all(self, contents: Mapping[str, DataFrame], root: str) -> None:
-        def write(name: str) -> None:
-            self.write(name, contents[name], f"{root}/{_relative_folder(name)}")
+            def write(name: str) -> None:
+                self.write(name, contents[name], f"{unfinished}/{_relative_folder(name)}")
 
-        side_by_side(self.spark, write, contents)
+            side_by_side(self.spark, write, contents)
+            self.filesystem.move(unfinished, prepared)
 
     def _state(self) -> _State:
         for name in _STATE_FILES:
@@ -201,14 +194,12 @@ class Store:
         for name in reversed(_STATE_FILES):
             self.filesystem.write_text(f"{self.root}/{name}", json.dumps(asdict(state)))
 
-    def _require_complete(self) -> None:
-        if self._state().phase != "complete":
+    def _complete_state(self) -> _State:
+        state = self._state()
+        if state.phase != "complete":
             raise IncompleteStoreError(f"a write to {self.root} did not finish; run it again")
+        return state
 
 
 def _relative_folder(name: str) -> str:
     return name if name in TABLES else f"audit/{name}"
-
-
-def _new_label() -> str:
-    return f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
