@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial, reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.functions.amounts import is_positive, total
 from aidlake.functions.codes import sector_levels
 from aidlake.functions.dates import month_number
 from aidlake.operators.ordering import MEDIAN, scan_groups, value_at
-from aidlake.operators.partitioning import split_join
+from aidlake.operators.partitioning import finest_first, split_join
 from aidlake.operators.valuation import (
     VALUES,
     aid_count,
@@ -27,6 +29,7 @@ from aidlake.operators.valuation import (
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 from aidlake.scratch import stage
 
+CUBE_DIMENSIONS = ["anno", "regione_beneficiario", "des_tipo_beneficiario"]
 POLICY_KEYWORDS = ("fotovoltaico", "digitale", "intelligenza artificiale", "ricerca", "liquidità")
 
 
@@ -36,38 +39,46 @@ def region_year_cube(register: Register) -> DataFrame:
     ``level`` adds 4, 2 and 1 for the year, the region and the size being summed over, which
     tells a subtotal from a group whose value is null.
     """
-    dimensions = ["anno", "regione_beneficiario", "des_tipo_beneficiario"]
-    cell = ["level", *dimensions]
-
-    def distinct_per_cell(rows: DataFrame, *identity: str) -> DataFrame:
-        """Each distinct ``identity`` once in every cell of the cube that it falls in."""
-        subsets = [
-            [*identity, *(name for bit, name in zip((4, 2, 1), dimensions) if not level & bit)]
-            for level in range(8)
-        ]
-        level = F.grouping_id().cast("int").alias("level")
-        return rows.groupingSets(subsets, *identity, *dimensions).agg(level)
-
     aids = keyed_aids(register.aids)
-    members = group_members(aids, dimensions).withColumn("year", F.col("anno"))
-    tied = with_component_ids(members, register.components)
-    valued = split_join(tied, component_values(register.instruments), COMPONENT_KEY)
-    named = aids.where("beneficiary IS NOT NULL")
-    parts = (
-        distinct_per_cell(members, "year", "car", "cor")
-        .unionByName(distinct_per_cell(named, "beneficiary"), allowMissingColumns=True)
-        .unionByName(
-            distinct_per_cell(valued, "year", "id_componente_aiuto", *VALUES),
-            allowMissingColumns=True,
-        )
-    )
-    return parts.groupBy(cell).agg(
-        F.count("cor").alias("aids"),
-        F.count("beneficiary").alias("beneficiaries"),
-        *[total(name).alias(name) for name in VALUES],
+    members = group_members(aids, CUBE_DIMENSIONS)
+    components = _places(with_component_ids(members, register.components), COMPONENT_KEY)
+    one = F.lit(1)
+    counted_once = [
+        _places(members, AID_KEY).select("places", one.alias("aids")),
+        _places(aids, ["beneficiary"]).dropna().select("places", one.alias("beneficiaries")),
+        components.join(component_values(register.instruments), finest_first(COMPONENT_KEY)),
+    ]
+    sums = [total(name).alias(name) for name in ("aids", "beneficiaries", *VALUES)]
+    cells = F.array_distinct(F.flatten(F.transform("places", _cells_around)))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted_once)
+        .groupBy("places")
+        .agg(*sums)
+        .select("*", F.inline(cells))
+        .groupBy("level", *CUBE_DIMENSIONS)
+        .agg(*sums)
     )
 
 
+def _places(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """For each distinct ``identity``, the finest cells of the cube that it occurs in.
+
+    The cube's size bounds these sets. Things with equal sets are added up before the sets are
+    expanded to subtotals, so no row is shuffled eight times.
+    """
+    places = F.sort_array(F.collect_set(F.struct(*CUBE_DIMENSIONS)))
+    return rows.groupBy(finest_first(identity)).agg(places.alias("places"))
+
+
+def _cells_around(place: Column) -> Column:
+    """A finest cell and the seven subtotals that include it."""
+    cells = []
+    for level, kept in enumerate(product([True, False], repeat=len(CUBE_DIMENSIONS))):
+        values = [F.when(F.lit(k), place[d]).alias(d) for d, k in zip(CUBE_DIMENSIONS, kept)]
+        cells.append(F.struct(F.lit(level).alias("level"), *values))
+    return F.array(*cells)
+
+
 def measure_summary(register: Register) -> DataFrame:
     """Each measure's reach and total, and the exact median, 90th percentile and largest aid."""
     sizes = aid_values(register).groupBy("car", "aid_element").agg(F.count("*").alias("rows"))

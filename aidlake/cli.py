@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.analytics import jobs as analytics
-from aidlake.functions.xml import ENCODINGS
 from aidlake.models import jobs as models
 from aidlake.networks import jobs as networks
 from aidlake.operators.parsing import ERROR_POLICIES
@@ -104,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     for writer in (load, merge):
         writer.add_argument("input", help="an XML file, or a folder tree of '.xml' files")
         writer.add_argument("store")
-        writer.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
+        writer.add_argument("--encoding", default="UTF-8", help="any that extends ASCII")
         writer.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     load.add_argument("--append", action="store_true", help="add the files not handled before")
     load.add_argument(

@@ -1,61 +1,11 @@
-"""Repairing XML, finding the records in it and handing them to Spark's XML parser.
-
-Files may hold bytes that are not UTF-8, and those must neither be lost nor mended by accident.
-So repairing and cutting work on *byte text*: a string with one character for each byte.
-
-The patterns jump from one '<' to the next and never backtrack. They take linear time and no
-stack, however long a text is.
-"""
+"""Spark's XML parser, set up to keep text as it is and to report what is not well-formed."""
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ENCODINGS = ("UTF-8", "ISO-8859-1")
-
-# XML forbids the codes 0 to 31 other than tab, LF and CR, whether raw or written as '&#...;'.
-FORBIDDEN_CODES = bytes(code for code in range(32) if code not in b"\t\n\r")
-
-# Comments, CDATA sections and processing instructions: a tag inside them is only text.
-OPAQUE_SECTIONS = {"<!--": "-->", "<![CDATA[": "]]>", "<?": "?>"}
-
-
-def _one_of(codes: Iterable[int]) -> str:
-    """A class that lists its bytes; Java looks those up in a table, unlike ranges or negations."""
-    return "[" + "".join(rf"\x{code:02x}" for code in codes) + "]"
-
-
-def _any_but(codes: bytes) -> str:
-    return _one_of(code for code in range(256) if code not in codes)
-
-
-_DECIMAL = "|".join(f"{code}" for code in FORBIDDEN_CODES)
-_HEXADECIMAL = "|".join(f"{code:x}" for code in FORBIDDEN_CODES)
-_FORBIDDEN_ESCAPE = f"&#(?:0*(?:{_DECIMAL})|x0*(?i:{_HEXADECIMAL}));"
-
-_TEXT = "[^<]*"
-_OPAQUE = "|".join(rf"\Q{start}\E.*?(?:\Q{end}\E|\z)" for start, end in OPAQUE_SECTIONS.items())
-_PREFIX = r"(?>[\w.-]+):"
-_RECORD_NAME = f"(?:{_PREFIX})?AIUTO"
-_RECORD_START = rf"<{_RECORD_NAME}[\s/>]"
-RECORD_END = rf"</{_RECORD_NAME}\s*>"
-_EMPTY_RECORD = rf"""<{_RECORD_NAME}(?:\s(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+)?/>"""
-
-# Nearly all records are plain: just upper-case tags, and no byte that could start U+FFFE or U+FFFF.
-_PLAIN_TAG = f"</?+(?!AIUTO>){_one_of(string.ascii_uppercase.encode() + b'_')}+>"
-_PLAIN_TEXT = _any_but(b"<\xef") + "*"
-_PLAIN_RECORD = f"<AIUTO>(?>{_PLAIN_TEXT})(?:{_PLAIN_TAG}{_PLAIN_TEXT})*+</AIUTO>"
-
-# The kinds of part that split_at_records gives in turn.
-MARKUP, PLAIN_RECORD, OTHER_RECORD = _PART_KINDS = range(3)
-
-_SEPARATOR = "\x00"
-_PLACEHOLDER = "<aidlake.record/>"
 _DOCUMENT = "aidlake.document"
 _PARSE_ERROR = "_corrupt_record"
 _PARSER_OPTIONS = {
@@ -66,120 +16,30 @@ _PARSER_OPTIONS = {
 }
 
 
-def to_byte_text(content: Column) -> Column:
-    return F.decode(content, "ISO-8859-1")
-
-
-def to_bytes(byte_text: Column) -> Column:
-    return F.encode(byte_text, "ISO-8859-1")
-
-
-def decode(byte_text: Column, encoding: str = "UTF-8") -> Column:
-    """Byte text as real text; null if it is not valid in the encoding."""
-    if encoding not in ENCODINGS:
-        raise ValueError(f"unknown encoding {encoding!r}; choose one of {', '.join(ENCODINGS)}")
-    if encoding == "ISO-8859-1":
-        return byte_text
-    return F.try_validate_utf8(to_bytes(byte_text).cast("string"))
-
-
-def strip_control_characters(byte_text: Column) -> Column:
-    """Delete forbidden control characters, raw or escaped, in one pass from left to right."""
-    harmless = _any_but(FORBIDDEN_CODES + b"&")
-    pattern = rf"({harmless}*)(?:{_one_of(FORBIDDEN_CODES)}|{_FORBIDDEN_ESCAPE}|(&)|\z)"
-    return F.regexp_replace(byte_text, pattern, "$1$2")
-
-
-def escaped_control_characters(byte_text: Column) -> Column:
-    """The escapes, such as '&#x0B;', that ``strip_control_characters`` deletes."""
-    return F.regexp_extract_all(byte_text, F.lit(_FORBIDDEN_ESCAPE), 0)
-
-
-def cut_between_records(byte_text: Column, records_per_chunk: int) -> Column:
-    """Cut a document into consecutive chunks, each but the last ending with a record."""
-    through_record = rf"(?:\s*+{_PLAIN_RECORD}|{_markup_until(RECORD_END)}(?:{RECORD_END})?)"
-    pattern = rf"(?s)(?:(?!\z){through_record}){{1,{records_per_chunk}}}+"
-    return F.regexp_extract_all(byte_text, F.lit(pattern), 0)
-
-
-def split_at_records(repaired: Column, trust_markup: bool) -> Column:
-    """Repaired byte text as an array of parts, any of which may be ''; see ``part_kind``.
-
-    With ``trust_markup``, a record that encloses another one counts as markup. Without it, a
-    record stops at the next end tag whatever is still open, so that damage in one record cannot
-    swallow its neighbours.
-    """
-    if trust_markup:
-        body = _markup_until(rf"</?{_RECORD_NAME}[\s/>]")
-    else:
-        body = f"(?>{_TEXT})(?:(?!{RECORD_END})<{_TEXT})*+"
-    before = _markup_until(_RECORD_START)
-    other_record = f"{_EMPTY_RECORD}|<{body}{RECORD_END}"
-    pattern = rf"(?s)({before})(?:({_PLAIN_RECORD})|({other_record})|(<{body})|\z)"
-    marked = F.regexp_replace(repaired, pattern, _SEPARATOR.join(["$1$4", "$2", "$3", ""]))
-    return F.split(marked, _SEPARATOR)
-
-
-def part_kind(index: Column) -> Column:
-    """MARKUP, PLAIN_RECORD or OTHER_RECORD for an index into the parts."""
-    return index % len(_PART_KINDS)
-
-
-def outline_of(parts: Column, mark_records: bool) -> Column:
-    """The markup around the records, short however many records there are.
-
-    With ``mark_records`` an empty element stands for each record. From the third record on, one
-    that only white space and simple comments part from the last is dropped together with them,
-    since that cannot change whether the document is sound.
-    """
-    filler = r"\A(?:\s+|<!--(?:-?[\s\p{Print}&&[^-]])*+-->)*+\z"
-    mark = F.lit(_PLACEHOLDER if mark_records else "")
-
-    def record_after(index: Column) -> Column:
-        kinds = (PLAIN_RECORD, OTHER_RECORD)
-        return F.greatest(F.lit(""), *[F.get(parts, index + kind) for kind in kinds]) != ""
-
-    def keep(part: Column, index: Column) -> Column:
-        previous = index - len(_PART_KINDS)
-        redundant = (previous > 0) & record_after(previous) & part.rlike(filler)
-        return (
-            F.when(part_kind(index) != MARKUP, "")
-            .when(~record_after(index), part)
-            .when(~redundant, F.concat(part, mark))
-        )
-
-    return F.array_join(F.transform(parts, keep), "")
-
-
-def has_record(text: Column) -> Column:
-    return text.rlike(rf"(?s)\A{_markup_until(_RECORD_START)}<")
-
-
-def parse_record(text: Column, fields: T.StructType, is_plain: Column) -> Column:
-    """A record as a struct of the given children; ask ``is_parsed`` before using it.
+def parse_element(text: Column, fields: T.StructType) -> Column:
+    """An element as a struct of the given children; ask ``is_parsed`` before using it.
 
     Markup inside a text field stays part of its text.
     """
-    careful = _with_exact_names(_if_allowed(text), _field_names(fields))
     schema = T.StructType([*fields, T.StructField(_PARSE_ERROR, T.StringType())])
-    return F.from_xml(F.when(is_plain, text).otherwise(careful), schema, _PARSER_OPTIONS)
+    return F.from_xml(text, schema, _PARSER_OPTIONS)
 
 
 def is_parsed(element: Column) -> Column:
-    """Whether ``parse_record`` was given well-formed text."""
+    """Whether ``parse_element`` was given well-formed text."""
     return element.isNotNull() & element[_PARSE_ERROR].isNull()
 
 
 def is_well_formed(document: Column) -> Column:
-    """Whether the text is one complete XML document; false for null.
+    """Whether the text is one complete XML document.
 
     Spark's parser stops at the root's end tag. Wrapping all that follows the prolog in one more
     element makes it read to the end and show whatever stands beside the root.
     """
     # A letter before each escape and CDATA section keeps them from passing as white space.
-    visible = F.regexp_replace(_if_allowed(document), r"&#|<!\[CDATA\[", "x$0")
+    visible = F.regexp_replace(document, r"&#|<!\[CDATA\[", "x$0")
     prolog = r"(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-    opened = F.regexp_replace(visible, rf"(?s)\A﻿?({prolog})", f"$1<{_DOCUMENT}>")
+    opened = F.regexp_replace(visible, rf"(?s)\A\x{{FEFF}}?({prolog})", f"$1<{_DOCUMENT}>")
     top_level = F.from_xml(
         F.concat(opened, F.lit(f"</{_DOCUMENT}>")),
         f"xs_any array<string>, _VALUE array<string>, {_PARSE_ERROR} string",
@@ -191,32 +51,3 @@ def is_well_formed(document: Column) -> Column:
         return is_parsed(level) & alone
 
     return F.exists(F.array(top_level), has_one_root)
-
-
-def _markup_until(stop: str) -> str:
-    """A pattern for everything before the next ``stop`` tag that is not in an opaque section."""
-    return f"(?>{_TEXT})(?:(?:(?!<[!?]|{stop})<|{_OPAQUE}|<!){_TEXT})*+"
-
-
-def _if_allowed(text: Column) -> Column:
-    """Null for text with one of the two code points that XML forbids but the parser accepts."""
-    return F.when(~text.contains("￾") & ~text.contains("￿"), text)
-
-
-def _field_names(kind: T.DataType) -> list[str]:
-    if isinstance(kind, T.ArrayType):
-        return _field_names(kind.elementType)
-    if isinstance(kind, T.StructType):
-        return [name for field in kind for name in (field.name, *_field_names(field.dataType))]
-    return []
-
-
-def _with_exact_names(text: Column, names: list[str]) -> Column:
-    """Drop namespace prefixes, and rename tags that differ from one of ``names`` only in case.
-
-    Spark matches children to fields without regard to case, so it would read <car> as <CAR>.
-    """
-    prefixed = f"</?{_PREFIX}"
-    local = F.regexp_replace(text, rf"(?s)\G({_markup_until(prefixed)}</?){_PREFIX}", "$1")
-    wrong_case = rf"</?(?![A-Z_]+[\s/>])(?i:{'|'.join(names)})[\s/>]"
-    return F.regexp_replace(local, rf"(?s)\G({_markup_until(wrong_case)}</?)", "$1other.")

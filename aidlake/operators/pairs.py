@@ -1,4 +1,4 @@
-"""Exact self-joins whose work stays proportionate: similar names and overlapping sets."""
+"""Exact self-joins whose work stays proportionate: similar texts and overlapping sets."""
 
 from __future__ import annotations
 
@@ -12,43 +12,53 @@ from aidlake.functions.text import trigrams
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
 
+# The most entries of each side that meet under one join key.
 TILE_ROWS = 256
 
+# A bucket in which more texts than this look for a partner is split by a further gram.
+CROWD = 48
+
 # Two different sets that are at least 3/4 alike share this many grams or more.
 _LONGEST_SIGNATURE = 3
+_PARITIES = ["parity_0", "parity_1"]
 
 
 def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of texts in one block whose trigram sets have a Jaccard index ≥ ``threshold``.
 
     ``texts`` has distinct rows of block and text; the result has block, text_a < text_b and
-    similarity. Only texts that share one of their few rarest grams can be that alike (prefix
-    filtering), so only those are compared. Where such a gram is still common, its bucket is
-    split by the second and third shared gram. No true pair is lost either way.
+    similarity. Only texts that share one of their few rarest grams can be that alike, so only
+    those meet (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Where such a gram is still
+    common, its bucket is split by the second and third shared gram. No true pair is lost.
     """
     if not Fraction(3, 4) <= threshold <= 1:
         raise ValueError("the threshold must be between 3/4 and 1")
     entries = _signatures(stage(_with_rarest_grams(texts, threshold), "grams"), threshold)
-    a, b = F.col("a"), F.col("b")
-    sizes = a["size"] + b["size"]
-    # Each bit in which the two gram masks differ is a gram that one of the texts lacks.
-    at_most_shared = F.least(
-        a["size"] - a["skipped"],
-        b["size"] - b["skipped"],
-        (sizes - F.bit_count(a["mask"].bitwiseXOR(b["mask"]))) / 2,
+    entries = entries.drop("rarest")
+    sizes = F.col("size_a") + F.col("size_b")
+    # Shared grams cancel out in the parity bits, so each bit left is a gram that one text lacks.
+    differing_bits = sum(
+        F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _PARITIES
     )
-    grams_a, grams_b = trigrams(F.col("text_a")), trigrams(F.col("text_b"))
-    shared = F.size(F.array_intersect(grams_a, grams_b))
-    return (
-        _meetings(entries, ["block", "text", "size", "skipped", "mask"])
-        .where(_reaches(at_most_shared, sizes, threshold))
-        .where((a["block"] == b["block"]) & (a["text"] < b["text"]))
-        .select(a["block"], a["text"], b["text"], sizes)
-        .toDF("block", "text_a", "text_b", "sizes")
-        .where(_reaches(shared, F.col("sizes"), threshold))
+    unshared_at_least = F.greatest(differing_bits, F.col("skipped_a") + F.col("skipped_b"))
+    shared = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
+    candidates = (
+        _meetings(entries.where(_may_be_the_smaller(threshold)), entries)
+        .where(_reaches((sizes - unshared_at_least) / 2, sizes, threshold))
+        .where("block_a = block_b AND size_a <= size_b AND text_a <> text_b")
+        .select(
+            F.col("block_a").alias("block"),
+            F.least("text_a", "text_b").alias("text_a"),
+            F.greatest("text_a", "text_b").alias("text_b"),
+            sizes.alias("sizes"),
+        )
         .distinct()
-        .withColumn("similarity", shared / (F.col("sizes") - shared))
-        .drop("sizes")
+        .withColumn("shared", shared)
+    )
+    return (
+        stage(candidates, "candidates")
+        .where(_reaches(F.col("shared"), F.col("sizes"), threshold))
+        .selectExpr("block", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
     )
 
 
@@ -60,52 +70,48 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     never paired up: any qualifying pair also shares someone else, and their part is added after.
     """
     memberships = stage(memberships.distinct(), "memberships")
-    degrees = memberships.groupBy("member").count().where("count > 1")
-    hubs = [row.member for row in degrees.orderBy(F.desc("count"), "member").take(min_shared - 1)]
-    is_hub = F.col("member").isin(hubs)
-    sets = (
-        memberships.groupBy("set")
-        .agg(F.count("*").alias("size"), F.collect_set(F.when(is_hub, F.col("member"))).alias("hubs"))
-        .where(F.col("size") >= min_shared)
-    )
-    entries = split_join(memberships.where(~is_hub), sets, ["set"])
-    a, b = F.col("a"), F.col("b")
+    busiest_first = memberships.groupBy("member").count().orderBy(F.desc("count"), "member")
+    is_hub = F.col("member").isin([row.member for row in busiest_first.take(min_shared - 1)])
+    own_hubs = F.collect_set(F.when(is_hub, F.col("member")))
+    sets = memberships.groupBy("set").agg(F.count("*").alias("size"), own_hubs.alias("hubs"))
+    large_enough = sets.where(F.col("size") >= min_shared)
+    entries = split_join(memberships.where(~is_hub), large_enough, ["set"])
+    entries = entries.withColumnRenamed("member", "bucket")
+    shared_hubs = F.max(F.size(F.array_intersect("hubs_a", "hubs_b")))
     return (
-        _meetings(entries.withColumnRenamed("member", "bucket"), ["set", "size", "hubs"])
-        .where(a["set"] < b["set"])
-        .groupBy(
-            a["set"].alias("set_a"),
-            b["set"].alias("set_b"),
-            a["size"].alias("size_a"),
-            b["size"].alias("size_b"),
-        )
-        .agg((F.count("*") + F.max(F.size(F.array_intersect(a["hubs"], b["hubs"])))).alias("shared"))
+        _meetings(entries, entries)
+        .where("set_a < set_b")
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg((F.count("*") + shared_hubs).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _meetings(entries: DataFrame, columns: list[str]) -> DataFrame:
-    """Entries of the same bucket side by side, as structs a and b.
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left and right entries of the same bucket side by side, their columns ending in _a and _b.
 
-    A bucket above ``TILE_ROWS`` is cut into strips, and every two strips meet under a join key
-    of their own. So the work per key is bounded, and nothing is left out.
+    A bucket with more than ``TILE_ROWS`` right entries is cut into strips, and every two strips
+    meet under a join key of their own. So the work per key is bounded and nothing is left out.
     """
+    large = right.groupBy("bucket").count().where(F.col("count") > TILE_ROWS)
+    large = stage(large, "large-buckets")
     strips = F.ceil(F.coalesce("count", F.lit(1)) / TILE_ROWS)
-    own_strip = F.pmod(F.xxhash64(*columns), strips)
-    every_strip = F.explode(F.sequence(F.lit(0), strips - 1))
-    sized = split_join(entries, _crowded(entries), ["bucket"], "left")
-    entry = F.struct(*columns)
-    left = sized.select("bucket", own_strip.alias("i"), every_strip.alias("j"), entry.alias("a"))
-    right = sized.select("bucket", every_strip.alias("i"), own_strip.alias("j"), entry.alias("b"))
-    return left.join(right.hint("merge"), ["bucket", "i", "j"]).select("a", "b")
 
+    def tiled(entries: DataFrame, own: str, other: str) -> DataFrame:
+        columns = [name for name in entries.columns if name != "bucket"]
+        return split_join(entries, large, ["bucket"], "left").select(
+            "bucket",
+            F.pmod(F.xxhash64(*columns), strips).alias(f"strip_{own}"),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"strip_{other}"),
+            *[F.col(name).alias(f"{name}_{own}") for name in columns],
+        )
 
-def _crowded(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("bucket").count().where(F.col("count") > TILE_ROWS)
+    tile = ["bucket", "strip_a", "strip_b"]
+    return tiled(left, "a", "b").join(tiled(right, "b", "a").hint("merge"), tile).drop(*tile)
 
 
 def _reaches(shared: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether shared / (sizes - shared) is at least the threshold, in whole numbers."""
+    """Whether shared / (sizes - shared) is at least the threshold, without dividing."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
@@ -115,17 +121,23 @@ def _may_skip(threshold: Fraction) -> Column:
     return F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int")
 
 
+def _may_be_the_smaller(threshold: Fraction) -> Column:
+    """Whether a text has skipped few enough grams to match a partner at least as large."""
+    return _reaches(F.col("size") - F.col("skipped"), 2 * F.col("size"), threshold)
+
+
 def _with_rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
     grams = texts.withColumn("gram", F.explode(trigrams(F.col("text"))))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    word = f"pmod(xxhash64(gram), {len(_PARITIES)})"
+    parities = [
+        F.expr(f"bit_xor(if({word} = {number}, shiftleft(1L, hash(gram)), 0))").alias(name)
+        for number, name in enumerate(_PARITIES)
+    ]
     return (
         split_join(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy("text", "block")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64)))").alias("mask"),
-            by_rarity.alias("rarest"),
-        )
+        .agg(F.count("*").alias("size"), by_rarity.alias("rarest"), *parities)
         .withColumn("rarest", F.slice("rarest", 1, _may_skip(threshold) + _LONGEST_SIGNATURE))
     )
 
@@ -139,12 +151,13 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     unsettled = texts.withColumns({"bucket": F.xxhash64("block"), "skipped": F.lit(0)})
     settled = []
     for taken in range(_LONGEST_SIGNATURE):
-        entries = unsettled.withColumn(
-            "skipped", F.explode(F.sequence("skipped", _may_skip(threshold)))
-        ).withColumn("bucket", F.xxhash64("bucket", F.get("rarest", F.col("skipped") + taken)))
+        skipped = F.explode(F.sequence("skipped", _may_skip(threshold)))
+        bucket = F.xxhash64("bucket", F.get("rarest", F.col("skipped") + taken))
+        entries = unsettled.withColumn("skipped", skipped).withColumn("bucket", bucket)
         if taken + 1 == _LONGEST_SIGNATURE:
             break
-        crowded = stage(_crowded(entries).select("bucket"), "crowded")
+        seekers = entries.where(_may_be_the_smaller(threshold)).groupBy("bucket").count()
+        crowded = stage(seekers.where(F.col("count") > CROWD).select("bucket"), "crowded")
         if crowded.isEmpty():
             break
         settled.append(split_join(entries, crowded, ["bucket"], "left_anti"))

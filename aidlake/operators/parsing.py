@@ -6,14 +6,17 @@ that is left around them. Both are decided from chunks, so no task needs a whole
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aidlake.functions import xml
 from aidlake.functions.amounts import total
@@ -22,6 +25,7 @@ from aidlake.functions.text import base_name, clean_text
 from aidlake.operators.partitioning import split_join
 from aidlake.schema import AID_FIELDS, COMPONENT_FIELDS, INSTRUMENT_FIELDS, TABLES
 from aidlake.scratch import stage
+from aidlake.sources import framing
 from aidlake.sources.deliveries import Deliveries
 
 ERROR_POLICIES = ("file", "record")
@@ -34,6 +38,8 @@ QUARANTINE_SCHEMA = "path string, record binary"
 
 _COUNTS = [*TABLES, "quarantined"]
 _AFTER_ALL_CHUNKS = 1 << 30
+_ROWS_PER_BATCH = 200
+_BYTES_PER_BATCH = 1 << 20
 
 
 def _element(leaves: Sequence[str], **children: T.StructType) -> T.StructType:
@@ -45,6 +51,20 @@ def _element(leaves: Sequence[str], **children: T.StructType) -> T.StructType:
 _INSTRUMENT = _element(INSTRUMENT_FIELDS)
 _COMPONENT = _element(COMPONENT_FIELDS, strumenti_aiuto=_element((), strumento_aiuto=_INSTRUMENT))
 _AID = _element(AID_FIELDS, componenti_aiuto=_element((), componente_aiuto=_COMPONENT))
+_TAGS = {name.encode() for name in re.findall("[A-Z_]+", _AID.simpleString())}
+
+# A chunk's outline or one of its records. The original bytes are given where the text differs.
+_FRAMED = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "position": pa.int64(),
+        "size_bytes": pa.int64(),
+        "outline": pa.string(),
+        "text": pa.string(),
+        "original": pa.binary(),
+    }
+)
 
 
 def _text_fields(names: Sequence[str]) -> str:
@@ -95,13 +115,11 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}, not {on_error!r}")
     whole_files, encoding = on_error == "file", deliveries.encoding
-    repaired = xml.strip_control_characters(xml.to_byte_text(F.col("content")))
-    chunks = deliveries.chunks().withColumns({"size_bytes": F.length("content"), "text": repaired})
-    rows = stage(_parse_chunks(chunks, encoding, whole_files), "parsed")
-    files, totals, any_nesting = _report(rows, encoding, whole_files)
+    rows = stage(_parse_chunks(deliveries.chunks(), encoding, whole_files), "parsed")
+    files, totals, any_nesting = _report(rows, whole_files)
     if any_nesting:
-        rows = reduce(DataFrame.union, _enclosing_records(files, encoding), rows)
-        files, totals, _ = _report(rows, encoding, whole_files)
+        rows = reduce(DataFrame.union, _enclosing_records(files), rows)
+        files, totals, _ = _report(rows, whole_files)
     failed = files.where("error = 1").select("path")
     kept = split_join(rows.where("outline IS NULL"), failed, ["path"], "left_anti")
     records = kept.where("broken_record IS NULL").select(
@@ -119,27 +137,24 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
 
 def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
     """For each chunk, one row with its outline and then one row per record. Nothing is shuffled."""
-    parts, part, index, aid = F.col("parts"), F.col("part"), F.col("index"), F.col("aid")
-    outline = xml.outline_of(parts, whole_files)
-    outline_first = F.concat(F.array(outline), F.slice(parts, 2, F.size(parts)))
-    is_record = xml.part_kind(index) != xml.MARKUP
-    is_plain = xml.part_kind(index) == xml.PLAIN_RECORD
+    aid, text = F.col("aid"), F.col("text")
+    as_delivered = F.coalesce("original", text.cast("binary"))
     instruments = F.aggregate(
         "components", F.lit(0), lambda so_far, component: so_far + F.size(component.instruments)
     )
     return (
-        chunks.withColumn("parts", xml.split_at_records(F.col("text"), whole_files))
-        .select("*", F.posexplode_outer(outline_first).alias("index", "part"))
-        .where((index == 0) | (is_record & (part != "")))
-        .withColumn("text", F.when(is_record, xml.decode(part, encoding)))
-        .withColumn("aid", xml.parse_record(F.col("text"), _AID, is_plain))
+        chunks.mapInArrow(
+            partial(_frame, encoding, whole_files),
+            from_arrow_schema(_FRAMED, prefer_timestamp_ntz=True),
+        )
+        .withColumn("aid", xml.parse_element(text, _AID))
         .select(
             "path",
             "modified_at",
-            (F.shiftleft(F.col("chunk_no").cast("long"), 32) + index).alias("position"),
-            F.when(~is_record, F.col("size_bytes")).alias("size_bytes"),
-            F.when(~is_record, part).alias("outline"),
-            F.when(is_record & ~xml.is_parsed(aid), xml.to_bytes(part)).alias("broken_record"),
+            "position",
+            "size_bytes",
+            "outline",
+            F.when(~xml.is_parsed(aid), as_delivered).alias("broken_record"),
             *_leaves(aid, AID_FIELDS),
             _components(aid).alias("components"),
         )
@@ -153,21 +168,40 @@ def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFr
     )
 
 
-def _enclosing_records(files: DataFrame, encoding: str) -> Iterator[DataFrame]:
+def _frame(
+    encoding: str, whole_files: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for chunk in (row for batch in batches for row in batch.to_pylist()):
+        file, position = (chunk["path"], chunk["modified_at"]), chunk["chunk_no"] << 32
+        outline, records = framing.split_records(framing.repair(chunk["content"])[0], whole_files)
+        size = len(chunk["content"])
+        rows.append((*file, position, size, framing.decode(outline, encoding), None, None))
+        for number, record in enumerate(records, position + 1):
+            text = framing.decode(framing.with_exact_names(record, _TAGS), encoding)
+            original = None if text.encode() == record else record
+            rows.append((*file, number, None, None, text, original))
+        if len(rows) >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FRAMED)))
+            rows = []
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FRAMED)))
+
+
+def _enclosing_records(files: DataFrame) -> Iterator[DataFrame]:
     """Records that hold other records stay in the outline at first; take them out level by level.
 
     Within their file they are placed after the plain records.
     """
-    outlines = files.withColumnRenamed("enclosing", "outline")
+    rows = files.withColumnRenamed("enclosing", "outline")
     for chunk_no in count(_AFTER_ALL_CHUNKS):
-        outlines = outlines.where(xml.has_record(F.col("outline")))
-        if outlines.isEmpty():
-            return
-        chunks = outlines.selectExpr(
-            "path", "modified_at", f"{chunk_no} AS chunk_no", "0 AS size_bytes", "outline AS text"
+        chunks = rows.where("outline IS NOT NULL").selectExpr(
+            "path", "modified_at", f"{chunk_no} AS chunk_no", "binary(outline) AS content"
         )
-        outlines = stage(_parse_chunks(chunks, encoding, whole_files=True), "enclosing")
-        yield outlines.where("outline IS NULL")
+        rows = stage(_parse_chunks(chunks, "UTF-8", whole_files=True), "enclosing")
+        records = rows.where("outline IS NULL")
+        if records.isEmpty():
+            return
+        yield records
 
 
 def _leaves(element: Column, names: Sequence[str]) -> list[Column]:
@@ -189,12 +223,10 @@ def _components(aid: Column) -> Column:
     return F.transform(_in_first_wrapper(aid, "COMPONENTI_AIUTO", "COMPONENTE_AIUTO"), component)
 
 
-def _report(
-    rows: DataFrame, encoding: str, whole_files: bool
-) -> tuple[DataFrame, DeliveryTotals, bool]:
-    """The written verdicts, their totals, and whether any record encloses another."""
+def _report(rows: DataFrame, whole_files: bool) -> tuple[DataFrame, DeliveryTotals, bool]:
+    """The written verdicts, their totals, and whether any record may enclose another."""
     observation = Observation()
-    verdicts = _file_verdicts(rows, encoding, whole_files).observe(
+    verdicts = _file_verdicts(rows, whole_files).observe(
         observation,
         F.count("*").alias("files"),
         total("error").alias("failed_files"),
@@ -207,7 +239,7 @@ def _report(
     return files, DeliveryTotals(**figures), any_nesting
 
 
-def _file_verdicts(rows: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
+def _file_verdicts(rows: DataFrame, whole_files: bool) -> DataFrame:
     """Add up each file's rows. Only counts and one short outline per chunk are shuffled."""
     is_outline = F.col("outline").isNotNull()
     sound = ~is_outline & F.col("broken_record").isNull()
@@ -222,11 +254,11 @@ def _file_verdicts(rows: DataFrame, encoding: str, whole_files: bool) -> DataFra
     )
     reason = (
         F.when(F.col("size_bytes") == 0, "empty")
-        .when(~xml.is_well_formed(xml.decode(F.col("outline"), encoding)), "broken_document")
+        .when(~xml.is_well_formed(F.col("outline")), "broken_document")
         .when(F.lit(whole_files) & (F.col("quarantined") > 0), "broken_record")
     )
     loaded = F.col("reason").isNull()
-    nested = F.lit(whole_files) & loaded & xml.has_record(F.col("outline"))
+    nested = F.lit(whole_files) & loaded & F.col("outline").rlike(r"[<:]AIUTO[\s>]")
     return files.withColumn("reason", reason).select(
         "path",
         "modified_at",

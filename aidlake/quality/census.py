@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlake.functions import xml
 from aidlake.operators.parsing import parse_deliveries
 from aidlake.operators.partitioning import split_join
+from aidlake.sources import framing
 from aidlake.sources.deliveries import Deliveries
 
-_SECTIONS = "|".join(f"{re.escape(a)}.*?{re.escape(b)}" for a, b in xml.OPAQUE_SECTIONS.items())
-_TAG = re.compile(
-    rf"""<(/?)([^\s/>!?]+)(?:[^>"'/]|"[^"]*"|'[^']*')*+(/?)>|{_SECTIONS}""", re.DOTALL | re.ASCII
-)
-
 # What a chunk does to the elements that were open before it (it closes some and opens others),
 # and the paths found in it, each below the earlier elements less the ``closed`` innermost.
 _CHUNK_CENSUS = pa.schema(
@@ -37,11 +32,8 @@ _CHUNK_CENSUS = pa.schema(
 def element_census(deliveries: Deliveries) -> DataFrame:
     """Each element path in the loadable files: how often, in how many files, and since when."""
     loaded = parse_deliveries(deliveries).files.where("error = 0").select("path", "modified_at")
-    repaired = xml.strip_control_characters(xml.to_byte_text(F.col("content")))
-    chunks = (
-        deliveries.chunks()
-        .select("path", "chunk_no", xml.decode(repaired, deliveries.encoding).alias("text"))
-        .mapInArrow(_count_chunks, from_arrow_schema(_CHUNK_CENSUS))
+    chunks = deliveries.chunks().mapInArrow(
+        partial(_count_chunks, deliveries.encoding), from_arrow_schema(_CHUNK_CENSUS)
     )
     found = F.col("found")
     element_path = F.concat_ws("/", _still_open(F.col("open"), found["closed"]), found["tail"])
@@ -79,21 +71,21 @@ def _open_before_chunk() -> Column:
     )
 
 
-def _count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_chunks(encoding: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counted = [{**chunk, **_count_paths(chunk["text"] or "")} for chunk in batch.to_pylist()]
+        counted = [chunk | _count_paths(chunk["content"], encoding) for chunk in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(counted, _CHUNK_CENSUS)
 
 
-def _count_paths(text: str) -> dict:
+def _count_paths(content: bytes, encoding: str) -> dict:
     closed, opened, paths = 0, [], Counter()
-    for is_end, name, is_empty in _TAG.findall(text):
+    for is_end, name, is_empty in framing.ANY_TAG.findall(framing.repair(content)[0]):
         if is_end and opened:
             opened.pop()
         elif is_end:
             closed += 1
         elif name:
-            opened.append(name.rpartition(":")[2])
+            opened.append(name.decode(encoding, "replace"))
             paths[closed, "/".join(opened)] += 1
             if is_empty:
                 opened.pop()

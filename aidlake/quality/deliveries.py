@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from aidlake.functions import xml
 from aidlake.functions.amounts import is_number, parse_decimal_comma, total
 from aidlake.functions.text import base_name, non_empty
 from aidlake.operators.normalize import instrument_texts, newest_versions
 from aidlake.operators.partitioning import split_join, spread
 from aidlake.schema import AID_FIELDS, AMOUNT_FIELDS, GRANT_KEY
 from aidlake.scratch import stage
+from aidlake.sources import framing
 from aidlake.sources.deliveries import is_xml_name
 
+_REPAIRED = pa.struct(
+    {"content": pa.binary(), "raw_removed": pa.int64(), "references_removed": pa.int64()}
+)
+
 
 def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
     """Write the '.xml' files without forbidden control characters; report what each one lost.
@@ -21,32 +27,28 @@ def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
     The output is itself an archive of path, modified_at and content, with the report's columns
     beside them. Every other byte stays, whether or not the file is well-formed or UTF-8.
     """
-    text = xml.to_byte_text(F.col("content"))
-    escaped_bytes = F.length(F.array_join("escapes", ""))
+    repair = F.arrow_udf(_repair_all, from_arrow_type(_REPAIRED))
     repaired = (
         spread(archive.where(is_xml_name(F.col("path"))), "path")
-        .select(
+        .withColumn("repaired", repair("content"))
+        .selectExpr(
             "path",
             "modified_at",
-            F.length("content").cast("long").alias("bytes_in"),
-            xml.escaped_control_characters(text).alias("escapes"),
-            xml.to_bytes(xml.strip_control_characters(text)).alias("content"),
-        )
-        .withColumns(
-            {
-                "bytes_out": F.length("content").cast("long"),
-                "raw_removed": F.col("bytes_in") - F.length("content") - escaped_bytes,
-                "references_removed": F.size("escapes").cast("long"),
-                "sha256": F.sha2("content", 256),
-            }
+            "bigint(length(content)) AS bytes_in",
+            "bigint(length(repaired.content)) AS bytes_out",
+            "repaired.*",
+            "sha2(repaired.content, 256) AS sha256",
         )
-        .drop("escapes")
     )
     repaired.write.parquet(output_path)
     written = archive.sparkSession.read.schema(repaired.schema).parquet(output_path)
     return written.drop("modified_at", "content")
 
 
+def _repair_all(contents: pa.Array) -> pa.Array:
+    return pa.array([framing.repair(content.as_py()) for content in contents], _REPAIRED)
+
+
 def resent_files(archive: DataFrame) -> DataFrame:
     """Each non-empty '.xml' file that repeats an earlier one, with the path of the first copy.
 

@@ -10,13 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlake.filesystem import task_filesystem
-from aidlake.functions import xml
 from aidlake.operators.partitioning import spread
 from aidlake.scratch import stage
-from aidlake.sources import folders
-
-CHUNK_BYTES = 2 << 20
-_TYPICAL_RECORD_BYTES = 4 << 10
+from aidlake.sources.chunks import CHUNK_BYTES, cut_rows, read_chunks
+from aidlake.sources.folders import list_files
 
 
 def is_xml_name(path: Column) -> Column:
@@ -41,10 +38,10 @@ class Deliveries:
     ) -> Deliveries:
         """Every '.xml' file at any depth below a folder, or one file whatever its name."""
         filesystem, root = task_filesystem(location)
-        files = folders.list_files(spark, location)
+        files = list_files(spark, location)
         if not filesystem.get_file_info(root).is_file:
             files = files.where(is_xml_name(F.col("path")))
-        cut = partial(folders.read_chunks, location=location, chunk_bytes=chunk_bytes)
+        cut = partial(read_chunks, location=location, chunk_bytes=chunk_bytes)
         return cls(files, cut, encoding)
 
     @classmethod
@@ -53,7 +50,7 @@ class Deliveries:
     ) -> Deliveries:
         """The '.xml' files among rows of path, modified_at and content."""
         files = spread(archive.where(is_xml_name(F.col("path"))), "path")
-        return cls(files, partial(_cut_rows, chunk_bytes=chunk_bytes), encoding)
+        return cls(files, partial(cut_rows, chunk_bytes=chunk_bytes), encoding)
 
     def without(self, handled: DataFrame) -> Deliveries:
         """The files whose path is not in ``handled``, found by comparing paths alone."""
@@ -65,20 +62,3 @@ class Deliveries:
     def chunks(self) -> DataFrame:
         """path, modified_at, chunk_no and content: each file in parts that end between records."""
         return self.cut(self.files)
-
-
-def _cut_rows(files: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Small files stay where they were read; only the chunks of large ones are shuffled."""
-    is_large = F.length("content") > chunk_bytes
-    small = files.where(~is_large).select(
-        "path", "modified_at", F.lit(0).alias("chunk_no"), "content"
-    )
-    records_per_chunk = max(chunk_bytes // _TYPICAL_RECORD_BYTES, 1)
-    pieces = xml.cut_between_records(xml.to_byte_text(F.col("content")), records_per_chunk)
-    large = (
-        files.where(is_large)
-        .select("path", "modified_at", F.posexplode(pieces).alias("chunk_no", "content"))
-        .withColumn("content", xml.to_bytes(F.col("content")))
-        .repartition("path", "chunk_no")
-    )
-    return large.unionByName(small)

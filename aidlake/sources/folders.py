@@ -1,4 +1,4 @@
-"""A folder tree as a table of files, and those files as chunks that end between records.
+"""A folder tree as a table of files.
 
 Spark's own file sources silently leave out empty files and names that start with '_' or '.',
 and their listing cannot be narrowed by a join. A load has to account for every delivered file
@@ -7,8 +7,6 @@ and to skip the handled ones unread, so here the listing is an ordinary DataFram
 
 from __future__ import annotations
 
-import math
-import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -16,16 +14,13 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aidlake.filesystem import task_filesystem
-from aidlake.functions.xml import OPAQUE_SECTIONS, RECORD_END
 from aidlake.scratch import stage
 from aidlake.session import small_frame
 
 ENTRIES_PER_LISTING_TASK = 5_000
-BYTES_PER_READING_TASK = 128 << 20
 
 _ENTRY = pa.schema(
     {
@@ -35,17 +30,6 @@ _ENTRY = pa.schema(
         "is_folder": pa.bool_(),
     }
 )
-_CHUNK = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "chunk_no": pa.int32(),
-        "content": pa.binary(),
-    }
-)
-_RECORD_END = re.compile(RECORD_END.encode())
-_SECTIONS = [(start.encode(), end.encode()) for start, end in OPAQUE_SECTIONS.items()]
-_SEARCH_STEP_BYTES = 64 << 10
 
 
 def list_files(
@@ -70,25 +54,6 @@ def list_files(
     return reduce(DataFrame.unionByName, passes).where("NOT is_folder").drop("is_folder")
 
 
-def read_chunks(files: DataFrame, location: str, chunk_bytes: int) -> DataFrame:
-    """Read listed files in chunks of about ``chunk_bytes``, so that many tasks share a big one."""
-    filesystem, _ = task_filesystem(location)
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(total_bytes / BYTES_PER_READING_TASK),
-    )
-    last_chunk = (F.greatest(F.col("size_bytes") - 1, F.lit(0)) / chunk_bytes).cast("int")
-    return (
-        files.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .repartition(tasks, "path", "chunk_no")
-        .mapInArrow(
-            partial(_read, filesystem, chunk_bytes),
-            from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True),
-        )
-    )
-
-
 def _entry(info: arrow_fs.FileInfo) -> dict:
     return {
         "path": info.path,
@@ -113,46 +78,3 @@ def _walk(
             assigned -= 1
             budget -= len(entries)
         yield pa.RecordBatch.from_pylist(list(folders), _ENTRY)
-
-
-def _read(
-    filesystem: arrow_fs.FileSystem, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ready, ready_bytes = [], 0
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
-        with filesystem.open_input_file(chunk["path"]) as file:
-            start, end = (
-                _next_cut(file, number * chunk_bytes, chunk["size_bytes"], chunk_bytes)
-                for number in (chunk["chunk_no"], chunk["chunk_no"] + 1)
-            )
-            ready.append({**chunk, "content": file.read_at(end - start, start)})
-        ready_bytes += end - start
-        if ready_bytes >= chunk_bytes:
-            yield pa.RecordBatch.from_pylist(ready, _CHUNK)
-            ready, ready_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(ready, _CHUNK)
-
-
-def _next_cut(file: pa.NativeFile, offset: int, size: int, chunk_bytes: int) -> int:
-    """The first end of a record from ``offset`` on; both neighbours of a cut find the same one.
-
-    An end tag doesn't count inside a comment or CDATA section that opened shortly before it.
-    """
-    if offset == 0:
-        return 0
-    look_back = max(chunk_bytes // 4, _SEARCH_STEP_BYTES)
-    for position in range(offset, size, _SEARCH_STEP_BYTES):
-        origin = max(position - look_back, 0)
-        window = file.read_at(min(position + 2 * _SEARCH_STEP_BYTES, size) - origin, origin)
-        for tag in _RECORD_END.finditer(window, position - origin):
-            if not _inside_section(window, max(tag.start() - look_back, 0), tag.start()):
-                return origin + tag.end()
-    return size
-
-
-def _inside_section(window: bytes, since: int, position: int) -> bool:
-    for start, end in _SECTIONS:
-        opened = window.rfind(start, since, position)
-        if opened >= 0 and window.find(end, opened + len(start), position) < 0:
-            return True
-    return False

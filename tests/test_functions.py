@@ -6,17 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from aidlake.functions import amounts, codes, dates, text, xml
+from aidlake.functions import amounts, codes, dates, text
 from aidlake.session import small_frame
+from aidlake.sources.framing import repair
 from tests.support.compare import assert_same_rows
 
 CASES = {
-    xml.strip_control_characters: {
-        **dict.fromkeys(["a\x02b", "a&#2;b", "a&#031;b", "a&#x1f;b", "a&#xB;b", "a&#00;b"], "ab"),
-        **{same: same for same in ["\t\n\r", "&#9;&#10;&#32;", "&#xBC;", "&amp;#2;", "&#;&#X1;"]},
-        "&#\x012;": "&#2;",
-        "&#&#1;2;": "&#2;",
-    },
     text.clean_text: {None: None, "": None, " \n": "", "\xa0\tx y ": "x y", "007": "007"},
     text.comparable_name: {" Alfa  S.R.L. ": "alfa srl", "Caffè-2/B": "caffè 2 b", "...": ""},
     text.trigrams: {"ab": [], "aaaa": ["aaa"], "a🌱b c": ["a🌱b", "🌱b ", "b c"]},
@@ -50,6 +45,13 @@ CASES = {
 }
 
 
+def test_repair_deletes_forbidden_codes_and_nothing_else():
+    assert repair(b"a\x02&#2;&#031;&#x1f;&#xB;&#00;b") == (b"ab", 1, 5)
+    allowed = b"\t\n\r\xff&#9;&#10;&#32;&#xBC;&#xEF;&amp;#2;&#;&#X1;"
+    assert repair(allowed) == (allowed, 0, 0)
+    assert repair(b"&#\x012; &#&#1;2;") == (b"&#2; &#2;", 1, 1)
+
+
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_expression(spark, function):
     inputs = small_frame(spark, [(value,) for value in CASES[function]], "value string")

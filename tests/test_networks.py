@@ -132,6 +132,7 @@ def test_similar_names(spark, data_dir):
 def test_no_pair_is_lost_when_every_bucket_is_crowded(spark, monkeypatch):
     chance = random.Random(2)
     texts = {("r", "".join(chance.choices("ab🌱", [4, 4, 1], k=chance.randint(1, 30)))) for _ in range(400)}
+    monkeypatch.setattr(pairs, "CROWD", 1)
     monkeypatch.setattr(pairs, "TILE_ROWS", 8)
     frame = small_frame(spark, sorted(texts), "block string, text string")
     assert len(similar(texts)) > 100
