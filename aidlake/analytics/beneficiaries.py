@@ -66,27 +66,22 @@ def top_beneficiaries(register: Register, places: int = 100) -> DataFrame:
 def aid_concentration(register: Register) -> DataFrame:
     """Per year, the Gini and Herfindahl indices and the top 1% share of positive totals."""
     aids = keyed_aids(register.aids).where("beneficiary IS NOT NULL")
-    totals = (
-        value_by(register, aids, ["anno", "beneficiary"])
-        .groupBy("anno", to_cents("aid_element").alias("amount"))
-        .agg(F.count("*").alias("rows"))
-        .where("amount > 0")
+    totals = value_by(register, aids, ["anno", "beneficiary"]).select(
+        "anno", "beneficiary", to_cents("aid_element").alias("amount"), F.lit(1).alias("rows")
     )
-    # The beneficiaries tied at one amount hold the positions last - tied + 1 to last, out of n.
-    amount, tied = F.col("amount"), F.col("rows")
-    last, n = F.col("running_rows"), F.col("total_rows")
-    in_top_percent = F.greatest(F.least(tied, last - n + F.ceil(n / 100)), F.lit(0))
-    everything = F.sum(amount * tied)
-    gini = F.sum(amount * tied * (2 * last - tied - n)) / (F.sum(tied) * everything)
+    totals = stage(totals.where("amount > 0"), "totals")
+    amount, position, n = F.col("amount"), F.col("running_rows"), F.col("total_rows")
+    in_top_percent = F.when(position > n - F.ceil(n / 100), amount)
+    everything = F.sum(amount)
     return (
-        scan_groups(stage(totals, "totals"), ["anno"], ["amount"], sums=["rows"])
+        scan_groups(totals, ["anno"], ["amount", "beneficiary"], sums=["rows"])
         .groupBy("anno")
         .agg(
-            F.sum(tied).alias("beneficiaries"),
+            F.count("*").alias("beneficiaries"),
             everything.alias("aid_element"),
-            gini.alias("gini"),
-            (F.sum(amount * amount * tied) / (everything * everything)).alias("hhi"),
-            (F.sum(amount * in_top_percent) / everything).alias("top_percent_share"),
+            (F.sum(amount * (2 * position - n - 1)) / (F.count("*") * everything)).alias("gini"),
+            (F.sum(amount * amount) / (everything * everything)).alias("hhi"),
+            (F.sum(in_top_percent) / everything).alias("top_percent_share"),
         )
     )
 

@@ -11,13 +11,7 @@ from aidlake.functions.dates import month_number
 from aidlake.operators.normalize import has_grant_key
 from aidlake.operators.ordering import MEDIAN, exact_quantiles, scan_groups, value_at
 from aidlake.operators.partitioning import split_join
-from aidlake.operators.valuation import (
-    aid_count,
-    component_values,
-    keyed_aids,
-    summarise_by,
-    with_component_ids,
-)
+from aidlake.operators.valuation import aid_count, aid_parts, keyed_aids, summarise_by
 from aidlake.schema import AID_KEY, COMPONENT_KEY, GRANT_KEY, Register
 from aidlake.scratch import stage
 
@@ -38,10 +32,12 @@ def de_minimis_breaches(register: Register, ceiling: float = DE_MINIMIS_CEILING)
         .agg(F.min("grant_date").alias("grant_date"))
     )
     capped = register.components.where(is_de_minimis(F.col("des_regolamento")))
-    components = (
-        with_component_ids(grants, capped)
-        .groupBy("beneficiary", *COMPONENT_KEY)
-        .agg(F.min("grant_date").alias("grant_date"))
+    # A part is identified by its shared component if it has one, and else by its aid.
+    own_aid = [F.when(F.col("shared_id").isNull(), F.col(name)) for name in GRANT_KEY]
+    parts = (
+        split_join(grants, aid_parts(capped, register.instruments), AID_KEY)
+        .groupBy("beneficiary", "anno", "shared_id", *own_aid)
+        .agg(F.min("grant_date").alias("grant_date"), F.max("aid_element").alias("aid_element"))
     )
     three_years = (
         Window.partitionBy("beneficiary")
@@ -49,8 +45,7 @@ def de_minimis_breaches(register: Register, ceiling: float = DE_MINIMIS_CEILING)
         .rangeBetween(1 - THREE_YEARS_IN_DAYS, 0)
     )
     return (
-        split_join(components, component_values(register.instruments), COMPONENT_KEY)
-        .groupBy("beneficiary", "grant_date")
+        parts.groupBy("beneficiary", "grant_date")
         .agg(F.sum("aid_element").alias("amount"))
         .select(
             "beneficiary",
@@ -100,7 +95,8 @@ def project_cumulation(register: Register) -> DataFrame:
 def publication_delay(aids: DataFrame, late_after_months: int = 3) -> DataFrame:
     """Per year and region, the calendar months from a grant to the first monthly file with it."""
     group, delay, rows = ["anno", "regione_beneficiario"], F.col("delay"), F.col("rows")
-    year, month = (F.regexp_extract("file_source", _MONTHLY_FILE, n).try_cast("int") for n in (1, 2))
+    year = F.regexp_extract("file_source", _MONTHLY_FILE, 1).try_cast("int")
+    month = F.regexp_extract("file_source", _MONTHLY_FILE, 2).try_cast("int")
     delays = (
         keyed_aids(aids)
         .groupBy(*group, *GRANT_KEY)

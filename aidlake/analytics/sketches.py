@@ -77,6 +77,7 @@ def frequent_keys(aids: DataFrame, min_share: float = 0.005) -> DataFrame:
         .where("value <> ''")
         .groupBy("column_name")
         .agg(F.count("*").alias("total_rows"), leaders.alias("leaders"))
-        .select("column_name", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
+        .select("column_name", F.inline("leaders"), "total_rows")
+        .toDF("column_name", "key_value", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= cut * F.col("total_rows"))
     )

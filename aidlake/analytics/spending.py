@@ -19,12 +19,11 @@ from aidlake.operators.valuation import (
     VALUES,
     aid_count,
     aid_values,
+    component_links,
     component_values,
     group_members,
-    join_groups,
     keyed_aids,
     summarise_by,
-    with_component_ids,
 )
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 from aidlake.scratch import stage
@@ -41,7 +40,8 @@ def region_year_cube(register: Register) -> DataFrame:
     """
     aids = keyed_aids(register.aids)
     members = group_members(aids, CUBE_DIMENSIONS)
-    components = _places(with_component_ids(members, register.components), COMPONENT_KEY)
+    tied = split_join(members, component_links(register.components), AID_KEY)
+    components = _places(tied, COMPONENT_KEY)
     one = F.lit(1)
     counted_once = [
         _places(members, AID_KEY).select("places", one.alias("aids")),
@@ -81,16 +81,15 @@ def _cells_around(place: Column) -> Column:
 
 def measure_summary(register: Register) -> DataFrame:
     """Each measure's reach and total, and the exact median, 90th percentile and largest aid."""
-    sizes = aid_values(register).groupBy("car", "aid_element").agg(F.count("*").alias("rows"))
-    reach = keyed_aids(register.aids).groupBy("car").agg(
-        F.count_distinct("beneficiary").alias("beneficiaries")
-    )
+    sizes = stage(aid_values(register).drop("nominal"), "sizes").withColumn("rows", F.lit(1))
+    beneficiaries = F.count_distinct("beneficiary").alias("beneficiaries")
+    reach = keyed_aids(register.aids).groupBy("car").agg(beneficiaries)
     return (
-        scan_groups(stage(sizes, "sizes"), ["car"], ["aid_element"], sums=["rows"])
+        scan_groups(sizes, ["car"], ["aid_element", "anno", "cor"], sums=["rows"])
         .groupBy("car")
         .agg(
-            F.sum("rows").alias("aids"),
-            F.sum(F.col("aid_element") * F.col("rows")).alias("aid_element"),
+            F.count("*").alias("aids"),
+            F.sum("aid_element").alias("aid_element"),
             value_at("aid_element", MEDIAN).alias("median_aid"),
             value_at("aid_element", Fraction(9, 10)).alias("p90_aid"),
             F.max("aid_element").alias("max_aid"),
@@ -161,7 +160,7 @@ def monthly_trend(register: Register) -> DataFrame:
 
 
 def keyword_totals(register: Register, keywords: Sequence[str] = POLICY_KEYWORDS) -> DataFrame:
-    """Per keyword and year, the aids whose project title or description contains it, in any case."""
+    """Per keyword and year, the aids whose project title or description has it, in any case."""
     title, description = F.col("title"), F.col("description")
     mentioned = [
         F.when(title.contains(word.lower()) | description.contains(word.lower()), word)

@@ -6,6 +6,7 @@ import os
 import time
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyarrow import fs as arrow_fs
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 REPLACED = "_replaced"
 
 _COPY_BUFFER_BYTES = 1 << 20
+_PARALLEL_MOVES = 4
 
 
 class FileSystem:
@@ -74,9 +76,10 @@ class FileSystem:
         if not self.exists(target):
             self.move(source, target)
         elif not self.is_file(source):
-            for name in self.names(source):
-                if not name.startswith("_"):
-                    self.move_contents(f"{source}/{name}", f"{target}/{name}")
+            names = [name for name in self.names(source) if not name.startswith("_")]
+            sources, targets = ([f"{root}/{name}" for name in names] for root in (source, target))
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(self.move_contents, sources, targets))
 
     @contextmanager
     def temporary_folder(

@@ -48,7 +48,8 @@ def estimate_aid_elements(
 
     rows = usable.where(~is_training).distinct()
     for name, group in groups.items():
-        rows = split_join(rows.withColumn("group", group), medians.toDF("group", name), ["group"], "left")
+        lookup = medians.withColumnRenamed("median", name)
+        rows = split_join(rows.withColumn("group", group), lookup, ["group"], "left")
     estimates = rows.where(F.col(_EVERYTHING).isNotNull()).select(
         *instruments.columns,
         _scaled(nominal, F.coalesce(*groups)).alias("estimate"),

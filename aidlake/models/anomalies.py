@@ -112,7 +112,8 @@ def _excess_surprise(observations: DataFrame) -> DataFrame:
     overall = (
         counts.groupBy("check", "value")
         .agg(F.sum(count).alias("count"))
-        .select("check", "value", (count / F.sum(count).over(Window.partitionBy("check"))).alias("share"))
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("check")))
+        .drop("count")
     )
     # These windows hold one row per distinct value of a trait, and traits are short code lists.
     peers = Window.partitionBy("check", "peers")
@@ -121,6 +122,7 @@ def _excess_surprise(observations: DataFrame) -> DataFrame:
     return (
         split_join(counts, overall, ["check", "value"])
         .withColumn("surprise", -F.log2(chance_among_the_others))
-        .select(*_OBSERVATION, (surprise - F.sum(surprise * count).over(peers) / size).alias("bits"))
+        .withColumn("bits", surprise - F.sum(surprise * count).over(peers) / size)
+        .select(*_OBSERVATION, "bits")
         .where("bits > 1e-9")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.functions.codes import beneficiary
@@ -10,6 +10,7 @@ from aidlake.models.evaluation import FIRST_HELD_OUT_YEAR, Evaluated
 from aidlake.operators.ordering import scan_groups
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
+from aidlake.session import side_by_side
 
 # A firm is described by its rarest measures, which say most about its place and its trade.
 PROFILE_MEASURES = 3
@@ -18,6 +19,7 @@ PROFILE_MEASURES = 3
 PRIOR_USES = 50
 
 _EVERYONE = "everyone"
+_RANKS_PER_RUN = 10_000
 
 
 def recommend_measures(
@@ -45,7 +47,8 @@ def recommend_measures(
         taken_up = suggested.join(later, ["beneficiary", "car"], "left_semi")
         return taken_up.select("beneficiary").distinct().count()
 
-    return Evaluated(suggestions, "hits", hits(suggestions), hits(popular))
+    scores = side_by_side(aids.sparkSession, hits, [suggestions, popular])
+    return Evaluated(suggestions, "hits", *scores)
 
 
 def _circles(uses: DataFrame) -> DataFrame:
@@ -59,10 +62,11 @@ def _circles(uses: DataFrame) -> DataFrame:
         .select("beneficiary", _circle_of_measure().alias("circle"))
     )
     used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
-    return used.withColumn("circle", F.lit(_EVERYONE)).unionByName(profiles.join(used, "beneficiary"))
+    everyone = used.withColumn("circle", F.lit(_EVERYONE))
+    return everyone.unionByName(profiles.join(used, "beneficiary"))
 
 
-def _circle_of_measure():
+def _circle_of_measure() -> Column:
     return F.concat(F.lit("measure "), "car")
 
 
@@ -85,11 +89,21 @@ def _candidates(uses: DataFrame, circles: DataFrame, places: int) -> DataFrame:
         "car",
         (F.col("uses") / (F.col("total_uses") + PRIOR_USES)).alias("score"),
     )
-    wanted = circles.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("used") + places)))
-    offered = split_join(wanted, shares, ["circle", "rank"]).drop("rank", "used")
+    offered = split_join(_wanted_ranks(circles, places), shares, ["circle", "rank"]).drop("rank")
     return offered.join(uses, ["beneficiary", "car"], "left_anti")
 
 
+def _wanted_ranks(circles: DataFrame, places: int) -> DataFrame:
+    """The ranks 1 to ``used + places``, counted out in runs that many tasks share."""
+    last, first = F.col("used") + places, F.col("first")
+    ranks = F.sequence(first, F.least(first + _RANKS_PER_RUN - 1, last))
+    return (
+        circles.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_RUN))))
+        .repartition("beneficiary", "circle", "first")
+        .select("beneficiary", "circle", F.explode(ranks).alias("rank"))
+    )
+
+
 def _best(candidates: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("beneficiary").orderBy(F.desc("score"), "car")
     return (

@@ -86,7 +86,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select("*", *priorities).mapInArrow(
         _lowest_in_reach, "node string, priority bigint, target string"
     )
-    return offers.groupBy("node").agg(F.min(F.struct("priority", "target"))["target"].alias("target"))
+    lowest = F.min(F.struct("priority", "target"))
+    return offers.groupBy("node").agg(lowest["target"].alias("target"))
 
 
 def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,8 @@ def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         nodes = first_seen[by_priority]
         lowest = nodes[_roots(np.argsort(by_priority)[codes].reshape(2, -1), len(nodes))]
         yield pa.record_batch(
-            {"node": names.take(nodes), "priority": priorities[lowest], "target": names.take(lowest)}
+            [names.take(nodes), priorities[lowest], names.take(lowest)],
+            names=["node", "priority", "target"],
         )
 
 

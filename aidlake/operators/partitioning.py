@@ -33,10 +33,19 @@ def split_join(
     later relies on the join's partitioning. Next to an aggregation on the same keys neither
     holds, and one task gets the whole key. Leading the keys with their hash restores both, and
     lets the join sort on a number. Null keys match nothing, as usual.
+
+    Only an inner join can be split on its right side. For any other, ``right`` should have few
+    rows per key; see ``left_join_many``.
     """
     return _join_with_hash(left, right, keys, how).drop(_KEY_HASH)
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side: the matches, plus the unmatched."""
+    unmatched = split_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return split_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def count_and_look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], count_as: str
 ) -> DataFrame:
@@ -47,8 +56,11 @@ def count_and_look_up(
     """
     copies = F.count("*").alias(count_as)
     if rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true":
-        joined = _join_with_hash(rows, lookup, keys, "left")
-        return joined.groupBy(joined.columns).agg(copies).drop(_KEY_HASH)
+        joined = _join_with_hash(rows, lookup.hint("merge"), keys, "left")
+        # A sum recomputed after a lost executor may differ in its last bit, so it is no key.
+        sums = [name for name, kind in lookup.dtypes if kind == "double"]
+        groups = joined.groupBy([name for name in joined.columns if name not in sums])
+        return groups.agg(copies, *[F.max(name).alias(name) for name in sums]).drop(_KEY_HASH)
     return split_join(rows.groupBy(rows.columns).agg(copies), lookup, keys, "left")
 
 

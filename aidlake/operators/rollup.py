@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from aidlake.functions.amounts import finite_or_zero, total
 from aidlake.operators.normalize import has_grant_key
-from aidlake.operators.partitioning import count_and_look_up, finest_first, split_join
+from aidlake.operators.partitioning import (
+    count_and_look_up,
+    finest_first,
+    left_join_many,
+    split_join,
+)
 from aidlake.operators.valuation import distinct_instruments, keyed_components
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
 
@@ -48,8 +53,10 @@ def aid_details(register: Register) -> DataFrame:
     instrument = ["cod_strumento", "elemento_di_aiuto", "importo_nominale"]
     components = keyed_components(register.components).select(*AID_KEY, *component)
     instruments = register.instruments.select(*COMPONENT_KEY, *instrument)
-    with_components = split_join(register.aids.select(aid), components, AID_KEY, "left")
-    details = split_join(with_components, instruments, COMPONENT_KEY, "left")
+    children = left_join_many(components, instruments, COMPONENT_KEY)
+    aids = register.aids.select(aid)
+    childless = split_join(aids, components.select(AID_KEY).distinct(), AID_KEY, "left_anti")
+    details = split_join(aids, children, AID_KEY).unionByName(childless, allowMissingColumns=True)
     return details.select(*aid, *component, *instrument)
 
 

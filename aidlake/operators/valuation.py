@@ -48,14 +48,7 @@ def distinct_instruments(instruments: DataFrame) -> DataFrame:
 
 def component_values(instruments: DataFrame) -> DataFrame:
     """aid_element and nominal per year and component; even a huge portfolio becomes one row."""
-    return (
-        distinct_instruments(instruments)
-        .groupBy(COMPONENT_KEY)
-        .agg(
-            F.sum("elemento_di_aiuto").alias("aid_element"),
-            F.sum("importo_nominale").alias("nominal"),
-        )
-    )
+    return distinct_instruments(instruments).groupBy(COMPONENT_KEY).agg(*_amount_sums())
 
 
 def group_members(aids: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,18 +56,48 @@ def group_members(aids: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aids.select(*dict.fromkeys([*keys, *AID_KEY])).distinct()
 
 
-def with_component_ids(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct rows that carry an aid key, once for each component row of that aid."""
-    links = keyed_components(components).select(*AID_KEY, "id_componente_aiuto")
-    return split_join(links, members, AID_KEY)
+def component_links(components: DataFrame) -> DataFrame:
+    """The distinct pairs of an aid and a component id."""
+    return keyed_components(components).select(*AID_KEY, "id_componente_aiuto").distinct()
+
+
+def aid_parts(components: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The aid_element and nominal of each aid key, in as few rows as counting once allows.
+
+    The components that an aid has to itself are added up in one row, so a key with very many
+    components still joins cheaply to very many aid rows. A component that several aids have keeps
+    a row under each of them, marked with its ``shared_id``.
+    """
+    owner = F.col("owner")
+    links = keyed_components(components)
+    owners = links.select(*COMPONENT_KEY, F.xxhash64(*AID_KEY).alias("owner"))
+    values = (
+        distinct_instruments(instruments)
+        .unionByName(owners, allowMissingColumns=True)
+        .groupBy(COMPONENT_KEY)
+        .agg(*_amount_sums(), (F.min(owner) < F.max(owner)).alias("is_shared"))
+        .where("aid_element IS NOT NULL")
+    )
+    shared_id = F.when(F.col("is_shared"), F.col("id_componente_aiuto")).alias("shared_id")
+    return (
+        split_join(component_links(components), values, COMPONENT_KEY)
+        .groupBy(*AID_KEY, shared_id)
+        .agg(*[F.sum(name).alias(name) for name in VALUES])
+    )
+
+
+def count_parts_once(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce the ``aid_parts`` of each group's aids to rows that can simply be added up."""
+    shared = F.col("shared_id").isNotNull()
+    values = [F.when(shared, F.max(name)).otherwise(F.sum(name)).alias(name) for name in VALUES]
+    return parts.groupBy(*dict.fromkeys([*keys, "anno", "shared_id"])).agg(*values)
 
 
 def value_by(register: Register, aids: DataFrame, keys: Sequence[str]) -> DataFrame:
     """aid_element and nominal of each group of aid rows that has an instrument."""
-    tied = with_component_ids(group_members(aids, keys), register.components)
-    once = tied.select(*dict.fromkeys([*keys, *COMPONENT_KEY])).distinct()
+    parts = aid_parts(register.components, register.instruments)
     return (
-        split_join(once, component_values(register.instruments), COMPONENT_KEY)
+        count_parts_once(split_join(group_members(aids, keys), parts, AID_KEY), keys)
         .groupBy(*keys)
         .agg(*[F.sum(name).alias(name) for name in VALUES])
     )
@@ -82,9 +105,9 @@ def value_by(register: Register, aids: DataFrame, keys: Sequence[str]) -> DataFr
 
 def aid_values(register: Register) -> DataFrame:
     """One row per aid with its aid_element and nominal, 0 if it has no instrument."""
-    links = keyed_components(register.components).select(*AID_KEY, "id_componente_aiuto")
+    links = component_links(register.components)
     values = (
-        split_join(links.distinct(), component_values(register.instruments), COMPONENT_KEY)
+        split_join(links, component_values(register.instruments), COMPONENT_KEY)
         .groupBy(AID_KEY)
         .agg(*[F.sum(name).alias(name) for name in VALUES])
     )
@@ -97,7 +120,7 @@ def summarise_by(
 ) -> DataFrame:
     """One row per group of aid rows, with the aggregate ``figures``, aid_element and nominal."""
     summary = aids.groupBy(*keys).agg(*figures)
-    return join_groups(summary, value_by(register, aids, keys), keys).fillna(0.0, VALUES)
+    return _join_groups(summary, value_by(register, aids, keys), keys).fillna(0.0, VALUES)
 
 
 def aid_count() -> Column:
@@ -105,8 +128,12 @@ def aid_count() -> Column:
     return F.count_distinct(*AID_KEY).alias("aids")
 
 
-def join_groups(groups: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_groups(groups: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join two results that have one row per group, null being a group value."""
     others = {key: f"_other_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
     return groups.join(more.withColumnsRenamed(others), same_group, "left").drop(*others.values())
+
+
+def _amount_sums() -> list[Column]:
+    return [F.sum(amount).alias(name) for amount, name in zip(AMOUNT_FIELDS, VALUES, strict=True)]

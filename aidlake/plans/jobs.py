@@ -154,6 +154,11 @@ def query_adhoc_sql(
     return query.run_query(open_register(spark, data_dir), "aiuti", statement)
 
 
+def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that hold aids, in order, with their rows per table and their source files."""
+    return layout.year_summary(open_register(spark, data_dir)).orderBy("anno")
+
+
 def table_write_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the tables into year folders of size-bounded files and report the layout."""
     return layout.layout_report(copy_to_store(spark, data_dir))

@@ -14,15 +14,21 @@ SELECT anno, sum(elemento_di_aiuto) AS total FROM strumenti GROUP BY anno ORDER
 """
 
 # Aid per year, regulation and objective, counting each aid and each distinct instrument once.
+# The hints detach a join from the aggregation before it, so that Spark can split a hot key.
 TOTALS_BY_REGULATION = """
 WITH recipients AS (
     SELECT DISTINCT anno, car, cor, nullif(codice_fiscale_beneficiario, '') AS beneficiary
     FROM aiuti
 ),
 granted AS (
-    SELECT c.anno, cod_regolamento, cod_obiettivo, id_componente_aiuto, car, cor, beneficiary
+    SELECT DISTINCT anno, cod_regolamento, cod_obiettivo, id_componente_aiuto
     FROM componenti c
-    JOIN recipients r ON c.anno = r.anno AND c.car_aiuto = r.car AND c.cor_aiuto = r.cor
+    SEMI JOIN (SELECT /*+ REBALANCE */ DISTINCT anno, car, cor FROM recipients) a
+      ON c.anno = a.anno AND c.car_aiuto = a.car AND c.cor_aiuto = a.cor
+),
+purposes AS (
+    SELECT DISTINCT anno, cod_regolamento, cod_obiettivo, car_aiuto AS car, cor_aiuto AS cor
+    FROM componenti
 ),
 component_values AS (
     SELECT /*+ REBALANCE */ anno, id_componente_aiuto,
@@ -35,12 +41,11 @@ figures AS (
     SELECT anno, cod_regolamento, cod_obiettivo,
            count(DISTINCT (car, cor)) AS aids, count(DISTINCT beneficiary) AS beneficiaries,
            0 AS aid_element, 0 AS nominal
-    FROM granted
+    FROM purposes JOIN recipients USING (anno, car, cor)
     GROUP BY anno, cod_regolamento, cod_obiettivo
     UNION ALL
     SELECT anno, cod_regolamento, cod_obiettivo, 0, 0, aid_element, nominal
-    FROM (SELECT DISTINCT anno, cod_regolamento, cod_obiettivo, id_componente_aiuto FROM granted)
-    JOIN component_values USING (anno, id_componente_aiuto)
+    FROM granted JOIN component_values USING (anno, id_componente_aiuto)
 )
 SELECT anno, cod_regolamento, cod_obiettivo,
        max(aids) AS aids, max(beneficiaries) AS beneficiaries,

@@ -112,24 +112,29 @@ def change_report(records: DataFrame, stored_aids: DataFrame) -> DataFrame:
     compared = sorted(set(AID_FIELDS) - set(GRANT_KEY))
     stored = stored_aids.select(*GRANT_KEY, F.struct(*compared).alias("stored"))
     same = {name: F.col(name).eqNullSafe(F.col("stored")[name]) for name in compared}
-    is_new = F.col("stored_rows") == 0
-    status = F.when(is_new, "new").when(F.col("identical"), "unchanged").otherwise("changed")
-    changed = [F.when(is_new | F.col(name), "").otherwise(name) for name in compared]
-    return (
-        split_join(newest_versions(records), stored, GRANT_KEY, "left")
-        .groupBy(*GRANT_KEY, "path")
+    newest = newest_versions(records)
+    comparisons = (
+        split_join(newest, stored, GRANT_KEY)
+        .groupBy(GRANT_KEY)
         .agg(
-            F.count("stored").alias("stored_rows"),
+            F.count("*").alias("stored_rows"),
             F.bool_or(F.struct(*compared) == F.col("stored")).alias("identical"),
             *[F.bool_or(equal).alias(name) for name, equal in same.items()],
         )
+    )
+    identical = F.col("identical")
+    changed = [F.when(~F.col(name), name).otherwise("") for name in compared]
+    return (
+        newest.select(*GRANT_KEY, "path")
+        .join(comparisons, GRANT_KEY, "left")
         .select(
             *GRANT_KEY,
             "path",
-            status.alias("status"),
+            F.when(identical, "unchanged").when(~identical, "changed").alias("status"),
             "stored_rows",
             F.array_remove(F.array(*changed), "").alias("changed_columns"),
         )
+        .fillna({"status": "new", "stored_rows": 0})
     )
 
 

@@ -49,7 +49,8 @@ def validate_tax_codes(aids: DataFrame) -> DataFrame:
         .groupBy(code)
         .agg(F.count("*").alias("row_count"))
         .withColumn("normalized", normalize_tax_code(code))
-        .select(code, "normalized", tax_code_status(F.col("normalized")).alias("status"), "row_count")
+        .withColumn("status", tax_code_status(F.col("normalized")))
+        .select(code, "normalized", "status", "row_count")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

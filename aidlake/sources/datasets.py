@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlake.filesystem import FileSystem
-from aidlake.schema import ARCHIVE, TABLES, Register, table_schema
+from aidlake.schema import ARCHIVE, Register, table_schema
 from aidlake.scratch import new_folder
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.store import Store
 
 
 def open_register(spark: SparkSession, data_dir: str) -> Register:
-    filesystem = FileSystem(spark, data_dir)
-    if any(filesystem.exists(f"{data_dir}/{table}") for table in TABLES):
-        return Store(spark, data_dir).register()
+    store = Store(spark, data_dir)
+    if store.exists():
+        return store.register()
     return Register(
         lambda table: spark.read.schema(table_schema(table)).parquet(f"{data_dir}/{table}.parquet")
     )

@@ -77,6 +77,10 @@ class Store:
         self.rows_per_file = rows_per_file
         self.filesystem = FileSystem(spark, self.root)
 
+    def exists(self) -> bool:
+        names = [*_STATE_FILES, *TABLES]
+        return any(self.filesystem.exists(f"{self.root}/{name}") for name in names)
+
     def folder(self, name: str) -> str:
         """Where a table or an audit log lies."""
         return f"{self.root}/{_relative_folder(name)}"

@@ -15,12 +15,12 @@ from aidlake.operators.normalize import VERSION_ORDER, has_grant_key
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.valuation import (
     VALUES,
-    component_values,
+    aid_parts,
+    count_parts_once,
     group_members,
     keyed_aids,
-    with_component_ids,
 )
-from aidlake.schema import COMPONENT_KEY, GRANT_KEY, TABLES, Register, table_ddl
+from aidlake.schema import AID_KEY, GRANT_KEY, TABLES, Register, table_ddl
 from aidlake.scratch import scratch_scope, stage
 from aidlake.streaming.feed import Feed
 from aidlake.streaming.views import LiveView
@@ -107,7 +107,8 @@ class CorrectedTotals(LiveView):
         for name in VALUES:
             amount = F.col(name) * sign
             ordinary = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, amount).otherwise(0.0)
-            parts += [ordinary.cast(_EXACT).alias(name), (amount - ordinary).alias(f"outsized_{name}")]
+            parts.append(ordinary.cast(_EXACT).alias(name))
+            parts.append((amount - ordinary).alias(f"outsized_{name}"))
         return grants.select(*self.keys, F.lit(sign).alias("aids"), *parts)
 
 
@@ -132,7 +133,9 @@ class CeilingAlerts(LiveView):
         self.ceiling = ceiling
         self._history = stage(_stored_de_minimis(stored), "history")
         self._grants = self._live_table(
-            "grants", "car string, cor string, beneficiary string, anno int, delivered double", GRANT_KEY
+            "grants",
+            "car string, cor string, beneficiary string, anno int, delivered double",
+            GRANT_KEY,
         )
 
     def read(self) -> DataFrame:
@@ -166,11 +169,8 @@ class CeilingAlerts(LiveView):
 
         ever_delivered = self._grants.history()
         delivered = theirs(self._grants.read(only=theirs(ever_delivered)))
-        stored = (
-            split_join(theirs(self._history), ever_delivered, GRANT_KEY, "left_anti")
-            .drop(*GRANT_KEY)
-            .distinct()
-        )
+        standing = split_join(theirs(self._history), ever_delivered, GRANT_KEY, "left_anti")
+        stored = count_parts_once(standing, ["beneficiary"])
         three_years = Window.partitionBy("beneficiary").orderBy("anno").rangeBetween(-2, 0)
         return (
             delivered.unionByName(stored, allowMissingColumns=True)
@@ -205,8 +205,7 @@ def _nested_total(amount_texts: Column) -> Column:
 
 
 def _stored_de_minimis(stored: Register) -> DataFrame:
-    """The aid element of each de minimis component, for each grant and beneficiary that has it."""
+    """The de minimis ``aid_parts`` of each stored aid, once for each of its beneficiaries."""
     grants = group_members(keyed_aids(stored.aids), ["beneficiary"]).dropna()
     capped = stored.components.where(is_de_minimis(F.col("des_regolamento")))
-    tied = with_component_ids(grants, capped).distinct()
-    return split_join(tied, component_values(stored.instruments), COMPONENT_KEY).drop("nominal")
+    return split_join(grants, aid_parts(capped, stored.instruments), AID_KEY)

@@ -86,7 +86,8 @@ class LiveTable:
 
     def _last_per_key(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("batch_no"))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+        ranked = rows.withColumn("age", F.row_number().over(newest_first))
+        return ranked.where("age = 1").drop("age")
 
 
 def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:

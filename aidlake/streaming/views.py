@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aidlake.functions.amounts import total
 from aidlake.functions.codes import beneficiary
 from aidlake.operators.normalize import flatten
-from aidlake.scratch import stage
+from aidlake.scratch import scratch_scope, stage
 from aidlake.streaming.feed import Feed, start_batches
 from aidlake.streaming.tables import LiveTable
 
@@ -116,4 +116,8 @@ class NewBeneficiaries(LiveView):
         )
 
     def publish(self, rows: DataFrame, batch_no: int) -> None:
-        self.table.upsert(rows.join(self._known, "beneficiary", "left_anti"), batch_no)
+        with scratch_scope(self.feed.spark):
+            touched = stage(rows, "touched", self.feed.spark)
+            # Narrowing the register to the batch first lets Spark scan it without a shuffle.
+            known = self._known.join(touched, "beneficiary", "left_semi")
+            self.table.upsert(touched.join(known, "beneficiary", "left_anti"), batch_no)

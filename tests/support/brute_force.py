@@ -89,7 +89,8 @@ def file_records(file) -> list[Record] | None:
 def all_records(files) -> list[Record]:
     """The records of the loadable files, from the oldest to the newest."""
     in_order = sorted(files, key=lambda file: (file["modified_at"], file["path"]))
-    return [r for file in in_order if file["path"].endswith(".xml") for r in file_records(file) or []]
+    taken = [file for file in in_order if file["path"].endswith(".xml")]
+    return [record for file in taken for record in file_records(file) or []]
 
 
 @cache

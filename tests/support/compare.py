@@ -18,12 +18,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, connection, sql: str):
-    """The same column names, types and rows."""
+def assert_matches_sql(result, connection, sql: str):
+    """The same column names, types and rows, for a DataFrame or a result of ``run_together``."""
     expected = connection.sql(sql).to_arrow_table()
     types = [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema, True)]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
-    assert_same_rows(result, expected.to_pylist())
+    assert_same_rows(result if isinstance(result, DataFrame) else result.rows, expected.to_pylist())
 
 
 def connect(data_dir=None, **tables):
@@ -42,7 +42,8 @@ def _in_order(rows):
     inexact = {i for row in rows for i, value in enumerate(row) if isinstance(value, float)}
 
     def key(row):
-        numbers = [(v is None, v != v, v if v and v == v else 0) for v in map(row.__getitem__, inexact)]
+        values = [row[i] for i in inexact]
+        numbers = [(v is None, v != v, v if v and v == v else 0) for v in values]
         return [repr(value) for i, value in enumerate(row) if i not in inexact], numbers
 
     return sorted(rows, key=key)

@@ -21,7 +21,8 @@ START = datetime(2026, 6, 25, 23, 30)
 
 AWKWARD_TEXTS = [
     None, "", " ", " padded\t", "a,b", "a|b", 'say "hi"', '"', '""', "back\\slash\\", '\\"',
-    "two\nlines", "two\r\nlines", "lone\rreturn", "\n", "#hash", "007", "null", "青山 🌱", "\ufeffmark",
+    "two\nlines", "two\r\nlines", "lone\rreturn", "\n", "#hash", "007", "null", "青山 🌱",
+    "\N{ZERO WIDTH NO-BREAK SPACE}mark",
 ]
 ODD_VALUES = {
     "car": [None, "", "1", "1", "1", "1", "01", "2", "2", "3", "é", "🌱", "\uff5e"],
@@ -32,8 +33,12 @@ ODD_VALUES = {
         None, "", " ", "00000000000", "12345678903", "12345678901", "it12345678903", "345678903",
         "IT 1234567890", "aaabbb80a01z000x", "AAABBB80A01Z000X\n", "ßßßbbb80a01z000x", "١٢٣٤٥٦٧٨",
     ],
-    "denominazione_beneficiario": [None, "", "...", "Alfa S.r.l.", "ALFA  SRL", "Bèta & C.", "beta c"],
-    "titolo_progetto": [None, "", "From afar", "far from here", "RICERCA", "Liquidità", "liquidita"],
+    "denominazione_beneficiario": [
+        None, "", "...", "Alfa S.r.l.", "ALFA  SRL", "Bèta & C.", "beta c",
+    ],
+    "titolo_progetto": [
+        None, "", "From afar", "far from here", "RICERCA", "Liquidità", "liquidita",
+    ],
     "descrizione_progetto": [*AWKWARD_TEXTS, "x" * 5000 + " Intelligenza Artificiale", "LIQUIDITÀ"],
     "cup": [None, "", "n.d.", "a" * 15, "A" * 15 + "\n", *[f"Z{n:014d}" for n in range(6)]],
     "regione_beneficiario": [None, "", "Nord", "Nord", "nord", "Sud"],
@@ -54,8 +59,8 @@ ODD_VALUES = {
     "importo_nominale": [0.0, -1.0, 50.0, 100.0, 100.0, 100.0, 200.5, 12345678.9, -math.inf],
 }
 AMOUNT_TEXTS = [
-    None, "", " ", "120000.50", "120000.50", "90000", "-3", "1.2E+03", "1_234.5", "1234,5", "1.234,50",
-    "12.34,5", "1234d", "n.d.", "-NaN", "inf",
+    None, "", " ", "120000.50", "120000.50", "90000", "-3", "1.2E+03", "1_234.5", "1234,5",
+    "1.234,50", "12.34,5", "1234d", "n.d.", "-NaN", "inf",
 ]
 _OTHER_VALUES = [None, "", "a", "a", "a", "a", "a", "A"]
 

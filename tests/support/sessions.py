@@ -1,7 +1,9 @@
 """Changing a session for one test, looking at what it executed, and stopping a job midway."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
@@ -25,6 +27,17 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def run_together(spark, jobs, data_dir):
+    """A future of each job's types and rows. Small jobs mostly wait, so they run side by side."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return SimpleNamespace(dtypes=result.dtypes, rows=result.collect())
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
@@ -39,5 +52,5 @@ def stopped_at(owner, method: str, call: int = 1):
             raise Stopped("stopped on purpose")
         return original(*args, **kwargs)
 
-    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="on purpose"):
         yield

@@ -2,6 +2,7 @@ import pytest
 
 from aidlake.cli import main, named_jobs
 from tests.support.samples import document, simple_aid, write_data_folder, write_tree
+from tests.support.sessions import run_together
 
 
 def test_from_xml_to_reports_on_the_command_line(spark, tmp_path, capsys):
@@ -23,8 +24,12 @@ def test_from_xml_to_reports_on_the_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/mix").count() == 2
 
 
+@pytest.fixture(scope="module")
+def results_without_data(spark, tmp_path_factory):
+    return run_together(spark, named_jobs(), write_data_folder(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.mark.parametrize("name", named_jobs())
-def test_every_job_is_described_and_copes_with_empty_tables(spark, tmp_path, name):
-    job = named_jobs()[name]
-    assert job.__doc__
-    assert job(spark, write_data_folder(tmp_path)).collect() == []
+def test_every_job_is_described_and_copes_with_empty_tables(results_without_data, name):
+    assert named_jobs()[name].__doc__
+    assert results_without_data[name].result().rows == []

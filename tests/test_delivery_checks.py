@@ -25,7 +25,8 @@ def test_repair_report(spark, data_dir):
 
 def test_repaired_copies_keep_every_other_byte(spark, tmp_path):
     write_repaired_archive(archive(spark, {"a.xml": bytes(range(256))}), f"{tmp_path}/out")
-    assert spark.read.parquet(f"{tmp_path}/out").first().content == b"\t\n\r" + bytes(range(32, 256))
+    repaired = spark.read.parquet(f"{tmp_path}/out").first()
+    assert repaired.content == b"\t\n\r" + bytes(range(32, 256))
 
 
 def test_amount_audit(spark, data_dir):

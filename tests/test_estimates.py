@@ -23,7 +23,9 @@ def test_small_sets_of_beneficiaries_are_counted_exactly(spark, data_dir):
 
 def test_large_sets_are_close_and_unmoved_by_order_or_repeats(spark, tmp_path):
     aids = spark.range(400_000).selectExpr(
-        "int(id % 2) AS anno", "'r' AS regione_beneficiario", "string(id) AS codice_fiscale_beneficiario"
+        "int(id % 2) AS anno",
+        "'r' AS regione_beneficiario",
+        "string(id) AS codice_fiscale_beneficiario",
     )
 
     def estimates(rows, name):
@@ -32,7 +34,8 @@ def test_large_sets_are_close_and_unmoved_by_order_or_repeats(spark, tmp_path):
 
     first = estimates(aids, "first")
     for row in first:
-        assert math.isclose(row.beneficiaries, 400_000 if row.anno is None else 200_000, rel_tol=0.03)
+        exact = 400_000 if row.anno is None else 200_000
+        assert math.isclose(row.beneficiaries, exact, rel_tol=0.03)
     assert_same_rows(estimates(aids.union(aids).repartition(7), "second"), first)
 
 
@@ -54,7 +57,7 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
 def test_frequent_keys(spark, data_dir):
     rows = jobs.approx_frequent_keys(spark, data_dir).collect()
     for column in sketches.FREQUENT_KEY_COLUMNS:
-        counts = Counter(row[column] for row in brute_force.stored(data_dir, "aiuti") if row[column])
+        counts = Counter(r[column] for r in brute_force.stored(data_dir, "aiuti") if r[column])
         total = counts.total()
         expected = [(column, key, n, total) for key, n in counts.items() if n >= 0.0045 * total]
         assert_same_rows([row for row in rows if row.column_name == column], expected)

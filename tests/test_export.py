@@ -39,7 +39,8 @@ def store(spark, tmp_path):
 def test_every_short_mix_of_special_characters_reads_back(spark, tmp_path, delimiter):
     alphabet = 'a ,|\t"\\\r\n#'
     texts = ["".join(p) for n in range(4) for p in itertools.product(alphabet, repeat=n)]
-    tables = register(spark, aiuti=[{"car": t, "file_source": t, "anno": 1} for t in [None, *texts]])
+    aids = [{"car": text, "file_source": text, "anno": 1} for text in [None, *texts]]
+    tables = register(spark, aiuti=aids)
     path = str(tmp_path / "aids.txt")
     export_table(tables, "aiuti", path, "txt", delimiter)
     assert_same_rows(read_delimited(spark, path, TABLES["aiuti"], delimiter), tables.aids)
@@ -50,8 +51,9 @@ def test_every_short_mix_of_special_characters_reads_back(spark, tmp_path, delim
 
 @pytest.mark.parametrize("wrong", [{"table": "x"}, {"format": "xml"}, {"delimiter": '"'}])
 def test_wrong_arguments_are_refused(store, tmp_path, wrong):
+    right = {"table": "aiuti", "output_path": f"{tmp_path}/x"}
     with pytest.raises(ValueError):
-        export_table(store.register(), **{"table": "aiuti", "output_path": f"{tmp_path}/x", **wrong})
+        export_table(store.register(), **right | wrong)
 
 
 def test_an_export_replaces_an_earlier_one_but_nothing_else(store, tmp_path):
@@ -69,7 +71,8 @@ def test_year_paths():
 
 def test_each_year_gets_an_output_even_without_child_tables(spark, store, tmp_path):
     exports = export_rollup(store, f"{tmp_path}/out/aids.txt", ";")
-    assert {p.name for p in (tmp_path / "out").iterdir()} == {f"aids_{y}.txt" for y in store.years()}
+    names = sorted(path.name for path in (tmp_path / "out").iterdir())
+    assert names == ["aids_-1.txt", "aids_2021.txt", "aids_2022.txt"]
     (row,) = read_with_csv_module(tmp_path / "out/aids_2021.txt", ";")
     assert len(row) == 19 and "ANNO" not in row and row["NUM_COMPONENTI"] == "1"
     years = read_rollup(spark, exports, ";").select("anno", "cor")
@@ -100,7 +103,8 @@ def test_an_unreadable_year_stops_no_other_and_is_finished_later(store, tmp_path
 def test_only_changed_years_are_exported_again(spark, store, tmp_path):
     prefix = f"{tmp_path}/out/aids"
     export_rollup(store, prefix)
-    store.commit({"aiuti": table(spark, "aiuti", [{"anno": 2022}, {"anno": 2023}])}, {"aiuti": [-1]})
+    added = table(spark, "aiuti", [{"anno": 2022}, {"anno": 2023}])
+    store.commit({"aiuti": added}, replacing={"aiuti": [-1]})
     exports = export_rollup(store, prefix, resume=True)
     assert statuses(exports) == {2021: "skipped", 2022: "written", 2023: "written"}
     assert len(read_with_csv_module(f"{prefix}_2022.csv")) == 2
@@ -113,7 +117,8 @@ def test_a_refreshed_export_equals_a_full_one(spark, data_dir):
     sql = f"""
         SELECT anno, anno IN {sorted({row["anno"] for row in delivered["aiuti"]})} AS refreshed,
                count(*) AS exported, sum(importo_nominale_totale) AS nominal,
-               sum(elemento_di_aiuto_totale) AS aid_element, sum(num_strumenti)::BIGINT AS instruments
+               sum(elemento_di_aiuto_totale) AS aid_element,
+               sum(num_strumenti)::BIGINT AS instruments
         FROM ({sql_definitions()["export_aid_rollup"]})
         GROUP BY anno
     """

@@ -51,11 +51,16 @@ def test_one_nested_record_becomes_three_rows(load, store, tmp_path):
     part = component(instrument(importo_nominale="250.00"), id_componente_aiuto="070")
     load({"one.xml": document(aid(part, car="0042", data_concessione="2022-05-06"))})
     filled = {
-        name: {column: value for column, value in rows.first().asDict().items() if value is not None}
+        name: {key: value for key, value in rows.first().asDict().items() if value is not None}
         for name, rows in store.register().tables().items()
     }
     assert filled == {
-        "aiuti": {"car": "0042", "data_concessione": "2022-05-06", "anno": 2022, "file_source": "one.xml"},
+        "aiuti": {
+            "car": "0042",
+            "data_concessione": "2022-05-06",
+            "anno": 2022,
+            "file_source": "one.xml",
+        },
         "componenti": {"id_componente_aiuto": "070", "car_aiuto": "0042", "anno": 2022},
         "strumenti": {
             "id_componente_aiuto": "070",

@@ -5,6 +5,7 @@ from aidlake.plans.load import reload
 from aidlake.plans.merge import YearChange, merge_deliveries, unkeyed_records
 from aidlake.sources.store import Store
 from tests.support import brute_force
+from tests.support.brute_force import finite
 from tests.support.compare import assert_same_rows
 from tests.support.samples import aid, component, delivered, document, instrument, simple_aid
 from tests.support.sessions import stopped_at
@@ -14,7 +15,9 @@ CORRECTIONS = {
         simple_aid("moved", 2021, amount=1),
         simple_aid("moved", 2022, amount=2),
         simple_aid(None, 2022, amount=3),
-        aid(component(instrument(elemento_di_aiuto=4)), car="1", cor="new", data_concessione="2022"),
+        aid(
+            component(instrument(elemento_di_aiuto=4)), car="1", cor="new", data_concessione="2022"
+        ),
     )
 }
 
@@ -82,7 +85,7 @@ def test_merged_children(spark, data_dir):
         (
             year,
             *[sum(row["anno"] == year for row in rows) for rows in groups],
-            sum(brute_force.finite(r["elemento_di_aiuto"]) for r in groups[-1] if r["anno"] == year),
+            sum(finite(row["elemento_di_aiuto"]) for row in groups[-1] if row["anno"] == year),
         )
         for year in {row["anno"] for rows in groups for row in rows}
     ]

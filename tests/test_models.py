@@ -20,7 +20,7 @@ from aidlake.schema import Register
 from aidlake.sources.datasets import open_register
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, connect
-from tests.support.samples import register, table
+from tests.support.samples import register
 
 
 def one_part_each(spark, aids):
@@ -35,7 +35,8 @@ def test_sections_are_predicted_for_exactly_the_aids_not_trained_on(spark, data_
     expected = connect(data_dir).sql("""
         SELECT a.anno, car, cor,
                min(settore_attivita[1]) FILTER (regexp_matches(settore_attivita, '^[A-Z][.]')) AS s
-        FROM aiuti a LEFT JOIN componenti c ON a.anno = c.anno AND car = car_aiuto AND cor = cor_aiuto
+        FROM aiuti a
+        LEFT JOIN componenti c ON a.anno = c.anno AND car = car_aiuto AND cor = cor_aiuto
         WHERE car IS NOT NULL AND cor IS NOT NULL
         GROUP BY ALL HAVING s IS NULL OR a.anno >= 2024
     """)
@@ -58,7 +59,7 @@ def test_sections_beat_the_baseline_without_seeing_held_out_labels(spark, sample
 
 def test_sections_without_text_or_without_training_aids(spark):
     textless = one_part_each(spark, [{"settore_attivita": "C.1"}, {}])
-    assert [row.predicted_section for row in predict_sections(textless).predictions.collect()] == ["C"]
+    assert_same_rows(predict_sections(textless).predictions.select("predicted_section"), [("C",)])
     assert predict_sections(one_part_each(spark, [{}])).predictions.isEmpty()
 
 
@@ -129,7 +130,8 @@ def test_suggestions_beat_the_most_popular_measures(spark, sample_dir):
     )
     aids = open_register(spark, sample_dir).aids
     result = recommend_measures(aids)
-    hits = {row.beneficiary for row in result.predictions.collect() if row.car in later[row.beneficiary]}
+    suggestions = result.predictions.collect()
+    hits = {row.beneficiary for row in suggestions if row.car in later[row.beneficiary]}
     assert (result.score, result.baseline) == (len(hits), baseline) and len(hits) > 1.2 * baseline
     assert_same_rows(recommend_measures(aids.where("anno < 2024")).predictions, result.predictions)
 
@@ -138,8 +140,8 @@ def test_planted_topics_are_found(spark):
     chance = random.Random(3)
     themes = [[stem + ending for ending in "abcde"] for stem in ("energia", "turismo", "macchina")]
     texts = [" di ".join(chance.sample(themes[n % 3], 4)) for n in range(150)] + [None, "", "n.d."]
-    rows = [{"anno": 1, "car": "1", "cor": str(n), "descrizione_progetto": t} for n, t in enumerate(texts)]
-    assigned = assign_topics(table(spark, "aiuti", rows), topics=3).collect()
+    aids = one_part_each(spark, [{"descrizione_progetto": text} for text in texts]).aids
+    assigned = assign_topics(aids, topics=3).collect()
     assert len(assigned) == 150
     assert all(set(row.terms.split(", ")) == set(themes[int(row.cor) % 3]) for row in assigned)
 
@@ -177,6 +179,7 @@ def test_planted_oddities_are_ranked_first_with_their_reason(spark):
 
 def test_every_aid_gets_its_own_place(spark, data_dir):
     ranked = jobs.unusual_aid_scores(spark, data_dir).orderBy("place").collect()
-    assert [row.place - 1 for row in ranked] == list(range(aid_values(open_register(spark, data_dir)).count()))
+    aids = aid_values(open_register(spark, data_dir)).count()
+    assert [row.place for row in ranked] == list(range(1, aids + 1))
     scores = [row.score for row in ranked]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))

@@ -2,11 +2,10 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
-import pytest
-
 from aidlake.networks import jobs
 from aidlake.operators import graph, pairs
 from aidlake.session import small_frame
@@ -24,9 +23,9 @@ def name_of(row):
 
 
 def participations(data_dir):
-    allowed = set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    project = re.compile("[A-Z0-9]{15}")
     rows = [row for row in brute_force.stored(data_dir, "aiuti") if row[BENEFICIARY] and row["cup"]]
-    return {(r[BENEFICIARY], r["cup"]) for r in rows if len(r["cup"]) == 15 and set(r["cup"]) <= allowed}
+    return {(row[BENEFICIARY], row["cup"]) for row in rows if project.fullmatch(row["cup"])}
 
 
 def neighbours(memberships):
@@ -77,8 +76,12 @@ def similar(texts):
 
 
 def test_identity_clusters(spark, data_dir):
+    def link(row):
+        key = name_of(row), row["regione_beneficiario"]
+        return key if all(key) else None
+
     memberships = [
-        (row[BENEFICIARY], name_of(row) and row["regione_beneficiario"] and (name_of(row), row["regione_beneficiario"]))
+        (row[BENEFICIARY], link(row))
         for row in brute_force.stored(data_dir, "aiuti")
         if row[BENEFICIARY]
     ]
@@ -131,7 +134,8 @@ def test_similar_names(spark, data_dir):
 
 def test_no_pair_is_lost_when_every_bucket_is_crowded(spark, monkeypatch):
     chance = random.Random(2)
-    texts = {("r", "".join(chance.choices("ab🌱", [4, 4, 1], k=chance.randint(1, 30)))) for _ in range(400)}
+    drawn = [chance.choices("ab🌱", [4, 4, 1], k=chance.randint(1, 30)) for _ in range(400)]
+    texts = {("region", "".join(letters)) for letters in drawn}
     monkeypatch.setattr(pairs, "CROWD", 1)
     monkeypatch.setattr(pairs, "TILE_ROWS", 8)
     frame = small_frame(spark, sorted(texts), "block string, text string")

@@ -1,10 +1,11 @@
-"""The chunked parser must agree with a whole-file XML parser. All damage is made up for the tests."""
+"""Parsing in chunks must agree with a whole-file parser. All damage is made up for the tests."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from aidlake.functions.text import base_name
 from aidlake.operators.normalize import flatten
 from aidlake.operators.parsing import parse_deliveries
 from aidlake.sources.deliveries import Deliveries
@@ -93,11 +94,12 @@ BROKEN = {
 def assert_agrees_with_whole_file_parser(deliveries, files):
     parsed = parse_deliveries(deliveries)
     rows = archive_rows(files)
-    verdicts = parsed.files.select(F.substring_index("path", "/", -1), "size_bytes", "aiuti", "error")
+    verdicts = parsed.files.select(base_name(F.col("path")), "size_bytes", "aiuti", "error")
     expected = []
     for file in rows:
         records = brute_force.file_records(file)
-        expected.append((file["path"], len(file["content"]), len(records or []), int(records is None)))
+        error = int(records is None)
+        expected.append((file["path"], len(file["content"]), len(records or []), error))
     assert_same_rows(verdicts, expected)
     tables = brute_force.flat_tables(brute_force.all_records(rows))
     for name, table in flatten(parsed.records).tables().items():
@@ -106,7 +108,7 @@ def assert_agrees_with_whole_file_parser(deliveries, files):
 
 def test_the_cases_are_what_they_claim():
     assert [name for name, content in SOUND.items() if brute_force.parse(content) is None] == []
-    assert [name for name, content in BROKEN.items() if brute_force.parse(content) is not None] == []
+    assert [name for name, text in BROKEN.items() if brute_force.parse(text) is not None] == []
 
 
 @pytest.mark.parametrize("chunk_bytes", [50, 1 << 20])
@@ -124,14 +126,17 @@ def test_edge_cases_at_any_chunk_size(spark, tmp_path, source, chunk_bytes):
 def test_randomly_damaged_files(spark, chunk_bytes):
     chance = random.Random(chunk_bytes)
     scraps = "< > / & ; \" ' - ! ? ]]> <!-- --> <![CDATA[ <?p ?> <AIUTO> </AIUTO> <AIUTO/> <X> </X>"
-    scraps = [*scraps.encode().split(), b" ", b"\r", b"\x00", b"&#9;", b"&#1;", b"\xc3", b"\xc3\xa8"]
-    plain = f"<L>{aid(car='1', cor='2')} <!-- c -->{aid(cup='<![CDATA[x]]>')}{aid() * 2}</L>".encode()
+    scraps = scraps.encode().split()
+    scraps += [b" ", b"\r", b"\x00", b"&#9;", b"&#1;", b"\xc3", b"\xc3\xa8"]
+    records = [aid(car="1", cor="2"), " <!-- c -->", aid(cup="<![CDATA[x]]>"), aid(), aid()]
+    plain = element("L", *records).encode()
     files = {}
     for number in range(3000):
         content = plain
         for _ in range(chance.randint(1, 3)):
             tag_starts = [i for i, byte in enumerate(content) if byte == ord("<")]
-            at = chance.choice([chance.randrange(len(content) + 1), *chance.choices(tag_starts, k=4)])
+            anywhere = chance.randrange(len(content) + 1)
+            at = chance.choice([anywhere, *chance.choices(tag_starts, k=4)])
             content = content[:at] + chance.choice(scraps) + content[at + (chance.random() < 0.1) :]
         files[f"{number}.xml"] = content
     assert_agrees_with_whole_file_parser(delivered(spark, files, chunk_bytes=chunk_bytes), files)
@@ -163,12 +168,14 @@ def test_long_texts_and_long_lists_are_whole(spark):
 def test_latin_1_files_load_when_the_encoding_is_named(spark):
     files = {"a.xml": document(aid(car="pi\udcf9")).replace(b"UTF-8", b"ISO-8859-1")}
     assert parse_deliveries(delivered(spark, files)).files.first().error == 1
-    assert parse_deliveries(delivered(spark, files, encoding="ISO-8859-1")).records.first().car == "più"
+    parsed = parse_deliveries(delivered(spark, files, encoding="ISO-8859-1"))
+    assert parsed.records.first().car == "più"
 
 
 def test_external_entities_are_never_read(spark, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     doctype = f'<!DOCTYPE L [<!ENTITY e SYSTEM "file://{tmp_path}/private.txt">]>'
-    parsed = parse_deliveries(delivered(spark, {"a.xml": f"{doctype}<L>{aid(car='&e;')}</L>".encode()}))
+    content = doctype + element("L", aid(car="&e;"))
+    parsed = parse_deliveries(delivered(spark, {"a.xml": content.encode()}))
     assert parsed.files.first().error == 1
     assert parsed.records.isEmpty()

@@ -31,7 +31,7 @@ def test_previews_conditions_and_statements(tables, text, rows):
     assert run_query(tables, "aiuti", text).count() == rows
 
 
-@pytest.mark.parametrize("text", ["anno >", "no_such_column = 1", "anno + 1", "SELECT * FROM nowhere"])
+@pytest.mark.parametrize("text", ["anno >", "unknown_column = 1", "anno + 1", "SELECT * FROM x"])
 def test_invalid_text_is_an_error(tables, text):
     with pytest.raises(QueryError):
         run_query(tables, "aiuti", text)

@@ -18,7 +18,8 @@ def tables(spark):
         for number, codes in enumerate(parts):
             key = {"anno": year, "id_componente_aiuto": f"{case} {number}"}
             rows["componenti"].append({**key, "car_aiuto": case, "cor_aiuto": cor})
-            rows["strumenti"] += [{**key, "cod_strumento": c, "importo_nominale": 100} for c in codes]
+            for code in codes:
+                rows["strumenti"].append({**key, "cod_strumento": code, "importo_nominale": 100})
 
     publish("several parts", [["b", "a"], ["b"]])
     publish("no component", [])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aidlake.analytics import beneficiaries, compliance
 from aidlake.operators import ordering
 from aidlake.operators.partitioning import split_join
-from aidlake.operators.rollup import aid_rollup
+from aidlake.operators.rollup import aid_details, aid_rollup
+from aidlake.operators.valuation import aid_parts
 from aidlake.plans.query import run_query
 from aidlake.schema import TABLES, Register
 from aidlake.sources.datasets import copy_to_store, open_register
@@ -26,8 +27,9 @@ HOT_KEY = "string(if(id % 3 = 0, 0, id))"
 
 
 def generated(spark, table, **columns):
-    values = [f"CAST({columns.get(f.name, 1)} AS {f.dataType.simpleString()}) {f.name}" for f in TABLES[table]]
-    return spark.range(0, 60_000, numPartitions=8).selectExpr(*values)
+    """A table from SQL expressions of the row's id; the other columns are all 1."""
+    values = [F.expr(columns.get(f.name, "1")).cast(f.dataType) for f in TABLES[table]]
+    return spark.range(0, 60_000, numPartitions=8).select(values).toDF(*TABLES[table].names)
 
 
 def test_a_hot_key_is_split_even_beside_aggregations(spark):
@@ -49,6 +51,29 @@ def test_the_rollup_splits_an_aid_key_with_a_third_of_all_rows(spark):
         assert tuple(largest.first()) == (20_000**2, 60_000)
 
 
+def test_the_detail_join_splits_a_portfolio_with_a_third_of_all_instruments(spark):
+    tables = Register.of(
+        aiuti=generated(spark, "aiuti", cor="id"),
+        componenti=generated(spark, "componenti", cor_aiuto="id", id_componente_aiuto="id"),
+        strumenti=generated(
+            spark, "strumenti", id_componente_aiuto=HOT_KEY, cod_strumento="md5(string(id))"
+        ),
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert final_plan(aid_details(tables)).count("skew=true") == 2
+
+
+def test_one_key_with_many_beneficiaries_and_components_is_not_multiplied_out(spark):
+    tables = Register.of(
+        aiuti=generated(spark, "aiuti", codice_fiscale_beneficiario="id"),
+        componenti=generated(spark, "componenti", id_componente_aiuto="id"),
+        strumenti=generated(spark, "strumenti", id_componente_aiuto="id"),
+    )
+    assert aid_parts(tables.components, tables.instruments).count() == 1
+    totals = beneficiaries.beneficiary_activity(tables).groupBy("aid_element").count()
+    assert totals.collect() == [(60_000, 60_000)]
+
+
 def test_the_rollup_shuffles_the_wide_aid_rows_once(spark, sample_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(aid_rollup(open_register(spark, sample_dir)))
@@ -63,7 +88,8 @@ def test_a_condition_reaches_the_folders_and_files(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "ranking", [beneficiaries.top_beneficiaries, lambda tables: compliance.audit_sample(tables.aids)]
+    "ranking",
+    [beneficiaries.top_beneficiaries, lambda tables: compliance.audit_sample(tables.aids)],
 )
 def test_rankings_are_cut_before_their_groups_are_gathered(spark, sample_dir, ranking):
     plan = final_plan(ranking(open_register(spark, sample_dir)))
@@ -81,4 +107,5 @@ def test_a_large_group_is_scanned_in_slices(spark, monkeypatch):
     for row in found:
         group = range(10_000) if row.key is None else range(row.key * 10, row.key * 10 + 10)
         assert (row.running_n, row.total_n) == (row.id - group.start + 1, len(group))
-        assert [row.previous_id, row.next_id] == [n if n in group else None for n in (row.id - 1, row.id + 1)]
+        neighbours = [n if n in group else None for n in (row.id - 1, row.id + 1)]
+        assert [row.previous_id, row.next_id] == neighbours

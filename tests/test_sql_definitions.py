@@ -4,14 +4,19 @@ from aidlake.cli import named_jobs
 from aidlake.definitions import sql_definitions
 from aidlake.operators import ordering, pairs
 from tests.support.compare import assert_matches_sql, connect
-from tests.support.sessions import settings
+from tests.support.sessions import run_together, settings
 
 DEFINITIONS = sql_definitions()
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_together(spark, {name: named_jobs()[name] for name in DEFINITIONS}, data_dir)
+
+
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_job_equals_its_sql_definition(spark, data_dir, name):
-    assert_matches_sql(named_jobs()[name](spark, data_dir), connect(data_dir), DEFINITIONS[name])
+def test_job_equals_its_sql_definition(results, data_dir, name):
+    assert_matches_sql(results[name].result(), connect(data_dir), DEFINITIONS[name])
 
 
 @pytest.mark.parametrize(

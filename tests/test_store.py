@@ -35,7 +35,8 @@ def test_years_skip_stray_folders_and_one_year_opens_only_its_files(store):
         store.filesystem.write_text(f"{store.folder('aiuti')}/{stray}/x.parquet", "not Parquet")
     assert store.years() == [-12, 0, 2021, 2022]
     assert len(keys(store)) == 4
-    assert {path.split("/")[-2] for path in store.read("aiuti", [2022]).inputFiles()} == {"ANNO=2022"}
+    (file,) = store.read("aiuti", [2022]).inputFiles()
+    assert "/ANNO=2022/" in file
     assert store.read("aiuti", [1999]).isEmpty() and store.read("strumenti").isEmpty()
 
 
@@ -65,7 +66,8 @@ def test_a_stop_while_moving_is_noticed_and_finished(spark, store, move):
         store.read("aiuti")
     store.recover()
     assert keys(store) == [(-12, "a"), (0, "b"), (0, "x"), (2022, "y")]
-    assert [year for year, label in store.versions().items() if label != versions[year]] == [0, 2022]
+    changed = [year for year, label in store.versions().items() if label != versions[year]]
+    assert changed == [0, 2022]
 
 
 def test_a_half_written_state_file_is_survived(store):
@@ -78,7 +80,8 @@ def test_files_are_bounded_and_few(spark, tmp_path):
     store = Store(spark, str(tmp_path), rows_per_file=100)
     rows = aids(spark, *[(2021, "same")] * 950, (0, None), (0, "a"))
     store.replace({"aiuti": rows.repartition(20)})
-    assert_same_rows(layout.layout_report(store), [("aiuti", 2021, 950, 10, 100), ("aiuti", 0, 2, 1, 2)])
+    expected = [("aiuti", 2021, 950, 10, 100), ("aiuti", 0, 2, 1, 2)]
+    assert_same_rows(layout.layout_report(store), expected)
 
 
 def test_rewriting_by_year_keeps_every_row(spark, data_dir):

@@ -13,7 +13,14 @@ from aidlake.streaming import jobs, tables
 from aidlake.streaming.corrections import CeilingAlerts, CorrectedTotals, CurrentAids
 from aidlake.streaming.feed import Feed, archive_stream, start_loading
 from aidlake.streaming.views import DeliveryMonitor, NewBeneficiaries, YearlyTotals
-from tests.support.brute_force import all_records, file_records, finite, flat_tables, stored, winners
+from tests.support.brute_force import (
+    all_records,
+    file_records,
+    finite,
+    flat_tables,
+    stored,
+    winners,
+)
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import archive_rows, arrow_table, document, register, simple_aid
 from tests.support.sessions import stopped_at
@@ -46,8 +53,8 @@ def daily_figures(files, _data_dir):
     for file in files:
         ignored = not file["path"].endswith(".xml")
         records = [] if ignored else file_records(file)
-        size = len(file["content"])
-        rows.append((file["modified_at"].date(), 1, size, ignored, records is None, len(records or [])))
+        day, size = file["modified_at"].date(), len(file["content"])
+        rows.append((day, 1, size, ignored, records is None, len(records or [])))
     return sums(rows, 1)
 
 
@@ -151,7 +158,9 @@ def test_catching_up_on_an_archive(spark, sample_dir, job, expected):
     assert_same_rows(job(spark, sample_dir), rows)
 
 
-def test_views_follow_late_files_through_restarts_and_replays(spark, odd_dir, inbox, tmp_path, monkeypatch):
+def test_views_follow_late_files_through_restarts_and_replays(
+    spark, odd_dir, inbox, tmp_path, monkeypatch
+):
     monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
     feed, history = Feed(spark, f"{tmp_path}/feed"), open_register(spark, odd_dir)
     views = {
