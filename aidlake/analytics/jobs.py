@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.analytics import beneficiaries, compliance, sketches, spending
-from aidlake.scratch import new_folder
-from aidlake.sources.datasets import open_register
+from aidlake.sources.datasets import open_register, output_folder
 
 
 def region_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +88,13 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.audit_sample(open_register(spark, data_dir).aids)
 
 
-def approx_distinct_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_beneficiaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimated distinct beneficiaries per year, region and subtotal, from stored sketches."""
     aids = open_register(spark, data_dir).aids
-    stored = sketches.write_beneficiary_sketches(aids, new_folder(spark, "sketches"))
-    return sketches.distinct_beneficiaries(stored)
+    path = f"{output_folder(spark, output_dir)}/beneficiary_sketches"
+    return sketches.distinct_beneficiaries(sketches.write_beneficiary_sketches(aids, path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def write_beneficiary_sketches(aids: DataFrame, output_path: str) -> DataFrame:
     """Store one sketch of the beneficiaries per year and region, and return the stored table.
 
     These are theta sketches: once united, their estimate depends on the set of beneficiaries
-    alone, not on the order or repetition of rows. Sketches of later loads can simply be added.
+    alone, not on the order or repetition of rows.
     """
     sketches = (
         aids.where(beneficiary().isNotNull())
@@ -33,7 +33,7 @@ def write_beneficiary_sketches(aids: DataFrame, output_path: str) -> DataFrame:
             F.theta_sketch_agg(beneficiary(), _SKETCH_BITS).alias("sketch"),
         )
     )
-    sketches.write.parquet(output_path, mode="append")
+    sketches.write.parquet(output_path)
     return aids.sparkSession.read.schema(sketches.schema).parquet(output_path)
 
 

@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,36 +51,44 @@ def main(argv: Sequence[str] | None = None) -> int:
         return int(bool(arguments.run(spark, arguments)))
 
 
-def _load(spark: SparkSession, a: argparse.Namespace) -> int:
-    totals = load_xml(spark, a.input, a.store, a.append, a.on_error, a.encoding, a.rows_per_file)
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    totals = load_xml(
+        spark, args.input, args.store, args.append, args.on_error, args.encoding, args.rows_per_file
+    )
     print(totals)
     return totals.failed_files
 
 
-def _merge(spark: SparkSession, a: argparse.Namespace) -> int:
-    store = Store(spark, a.store, a.rows_per_file)
-    result = merge_deliveries(store, Deliveries.at(spark, a.input, a.encoding))
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
+    store = Store(spark, args.store, args.rows_per_file)
+    result = merge_deliveries(store, Deliveries.at(spark, args.input, args.encoding))
     print(result.totals, *result.changes, sep="\n")
     return result.totals.failed_files
 
 
-def _query(spark: SparkSession, a: argparse.Namespace) -> None:
-    rows = run_query(open_register(spark, a.store), a.table, a.text, a.limit)
-    _deliver(rows, a.output, max(a.limit, SHOWN_ROWS))
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = run_query(open_register(spark, args.store), args.table, args.text, args.limit)
+    _deliver(rows, args.output, max(args.limit, SHOWN_ROWS))
 
 
-def _export(spark: SparkSession, a: argparse.Namespace) -> None:
-    export_table(open_register(spark, a.store), a.table, a.output, a.format, a.delimiter)
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    register = open_register(spark, args.store)
+    export_table(register, args.table, args.output, args.format, args.delimiter)
 
 
-def _export_rollup(spark: SparkSession, a: argparse.Namespace) -> int:
-    exports = export_rollup(Store(spark, a.store), a.prefix, a.delimiter, a.resume)
+def _export_rollup(spark: SparkSession, args: argparse.Namespace) -> int:
+    exports = export_rollup(Store(spark, args.store), args.prefix, args.delimiter, args.resume)
     print(*exports, sep="\n")
     return sum(export.status == "failed" for export in exports)
 
 
-def _report(spark: SparkSession, a: argparse.Namespace) -> None:
-    _deliver(named_jobs()[a.job](spark, a.data), a.output, SHOWN_ROWS)
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = named_jobs()[args.job]
+    if args.keep:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} writes nothing to keep; use --output for its rows")
+        job = partial(job, output_dir=args.keep)
+    _deliver(job(spark, args.data), args.output, SHOWN_ROWS)
 
 
 def _deliver(rows: DataFrame, output: str | None, shown: int) -> None:
@@ -137,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     report.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     report.add_argument("data", help="a store, or a folder of flat tables")
+    report.add_argument("--keep", help="keep what the job writes here; a stream resumes from it")
     for producer in (query, report):
         producer.add_argument("--output", help="write all rows to this new Parquet folder")
     return parser

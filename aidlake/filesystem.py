@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
@@ -26,6 +26,7 @@ class FileSystem:
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
@@ -85,16 +86,31 @@ class FileSystem:
     def temporary_folder(
         self, parent: str, prefix: str = "_tmp", keep_on_error: bool = False
     ) -> Iterator[str]:
-        """A new folder under ``parent``, removed on exit. The library deletes nothing else."""
+        """A new folder under ``parent``, removed on exit."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)
+        self._made.add(folder)
         finished = False
         try:
             yield folder
             finished = True
         finally:
             if finished or not keep_on_error:
-                self._fs.delete(self._path(folder), True)
+                self.remove_if_own(folder)
+
+    def create_once(self, folder: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden folder, then rename it to ``folder`` unless that exists."""
+        with self.temporary_folder(self.parent(folder)) as hidden:
+            write(f"{hidden}/new")
+            if not self.exists(folder):
+                self.move(f"{hidden}/new", folder)
+                self._made.add(folder)
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder if this very object made it. The library deletes in no other way."""
+        if folder in self._made:
+            self._made.remove(folder)
+            self._fs.delete(self._path(folder), True)
 
 
 def dated_label() -> str:

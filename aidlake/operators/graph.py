@@ -6,6 +6,7 @@ pass is written to the shared folder, and passes go on until the answer is compl
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.operators.partitioning import split_join
-from aidlake.scratch import stage
+from aidlake.scratch import new_folder, stage
 
 _BATCHES_HELD = 50
 _JOINS_PER_STAGE = 8
@@ -57,9 +58,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
     ties = stage(split_join(memberships, shared, ["group"], "left_semi"), "ties")
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = [stage(start, "level")]
-    while not levels[-1].isEmpty():
-        hops = len(levels)
+    spark, folder = ties.sparkSession, new_folder(ties.sparkSession, "levels")
+
+    def saved(level: DataFrame, hops: int) -> DataFrame:
+        level.write.parquet(f"{folder}/{hops}")
+        return spark.read.schema(start.schema).parquet(f"{folder}/{hops}")
+
+    levels = deque([saved(start, 0)], maxlen=2)
+    for hops in count(1):
+        if levels[-1].isEmpty():
+            break
         entered = (
             split_join(ties, levels[-1], ["node"])
             .groupBy("group")
@@ -67,12 +75,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         )
         found = split_join(ties, entered, ["group"]).drop("group")
         nearest = (
-            reduce(DataFrame.unionByName, levels[-2:], found)
+            reduce(DataFrame.unionByName, levels, found)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        levels.append(stage(nearest.where(F.col("hops") == hops), "level"))
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(saved(nearest.where(F.col("hops") == hops), hops))
+    return spark.read.schema(start.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

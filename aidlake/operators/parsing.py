@@ -13,7 +13,7 @@ from functools import partial, reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -225,18 +225,10 @@ def _components(aid: Column) -> Column:
 
 def _report(rows: DataFrame, whole_files: bool) -> tuple[DataFrame, DeliveryTotals, bool]:
     """The written verdicts, their totals, and whether any record may enclose another."""
-    observation = Observation()
-    verdicts = _file_verdicts(rows, whole_files).observe(
-        observation,
-        F.count("*").alias("files"),
-        total("error").alias("failed_files"),
-        *[total(name).alias(name) for name in _COUNTS],
-        F.count("enclosing").alias("nesting"),
-    )
-    files = stage(verdicts, "files")
-    figures = dict(observation.get)
-    any_nesting = figures.pop("nesting") > 0
-    return files, DeliveryTotals(**figures), any_nesting
+    files = stage(_file_verdicts(rows, whole_files), "files")
+    figures = [F.count("enclosing"), F.count("*"), *map(total, ["error", *_COUNTS])]
+    nesting, *totals = files.agg(*figures).first()
+    return files, DeliveryTotals(*totals), nesting > 0
 
 
 def _file_verdicts(rows: DataFrame, whole_files: bool) -> DataFrame:

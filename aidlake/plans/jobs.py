@@ -1,7 +1,7 @@
 """Loads, merges, queries and exports run on a data folder.
 
-The data folder is only read. A job that writes does so in a new folder under
-``spark.checkpoint.dir`` and returns what it reads back from there.
+The data folder is only read. A job that writes does so in ``output_dir``, by default a new folder
+under ``spark.checkpoint.dir``, and returns what it reads back from there.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from aidlake.operators import rollup
 from aidlake.plans import export, layout, load, query
 from aidlake.plans.merge import merge_deliveries
 from aidlake.schema import TABLES
-from aidlake.scratch import new_folder
 from aidlake.session import small_frame
 from aidlake.sources.datasets import (
     copy_to_store,
-    new_store,
     open_deliveries,
     open_register,
+    output_folder,
     read_old_aids,
+    store_in,
 )
 from aidlake.sources.delimited import read_delimited
 from aidlake.sources.store import Store
@@ -37,24 +37,30 @@ LARGER_FIRMS_2020_TO_2022 = (
 )
 
 
-def xml_ingest_aids(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_ingest_aids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the deliveries and return the stored aids: cleaned text, year and source file."""
-    return _loaded_store(spark, data_dir).read("aiuti")
+    return _loaded_store(spark, data_dir, output_dir).read("aiuti")
 
 
-def xml_ingest_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_ingest_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the deliveries and return the stored components, each with its aid's key and year."""
-    return _loaded_store(spark, data_dir).read("componenti")
+    return _loaded_store(spark, data_dir, output_dir).read("componenti")
 
 
-def xml_ingest_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_ingest_instruments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the deliveries and return the stored instruments; unreadable amounts are 0."""
-    return _loaded_store(spark, data_dir).read("strumenti")
+    return _loaded_store(spark, data_dir, output_dir).read("strumenti")
 
 
-def xml_quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_quarantine_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the sound records of damaged files too, and tell per file what was set aside."""
-    store = _loaded_store(spark, data_dir, on_error="record")
+    store = _loaded_store(spark, data_dir, output_dir, on_error="record")
     status = (
         F.when(F.col("error") == 1, "rejected")
         .when(F.col("quarantined") > 0, "partial")
@@ -65,25 +71,33 @@ def xml_quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def xml_to_rollup_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_to_rollup_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The whole chain: dirty XML to stored tables to the yearly roll-up files."""
-    return _exported_rollup(_loaded_store(spark, data_dir))
+    return _exported_rollup(_loaded_store(spark, data_dir, output_dir))
 
 
-def export_aid_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_aid_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export one row per aid, with totals and code lists, as CSV per year."""
-    return _exported_rollup(copy_to_store(spark, data_dir))
+    return _exported_rollup(copy_to_store(spark, data_dir, output_dir=output_dir))
 
 
-def rollup_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_mixed_layouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The yearly roll-up export of a store that also holds aids in the older layout."""
-    return _exported_rollup(_store_with_old_aids(spark, data_dir))
+    return _exported_rollup(_store_with_old_aids(spark, data_dir, output_dir))
 
 
-def rollup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export, append the deliveries, export the touched years again, and total each year."""
-    store = copy_to_store(spark, data_dir)
-    prefix = f"{new_folder(spark, 'export')}/aids"
+    store = copy_to_store(spark, data_dir, output_dir=output_dir)
+    prefix = _rollup_prefix(store)
     export.require_success(export.export_rollup(store, prefix))
     load.load_new_files(store, open_deliveries(spark, data_dir))
     exports = export.export_rollup(store, prefix, resume=True)
@@ -100,14 +114,16 @@ def rollup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_aids_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_aids_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the aid table as comma-separated text."""
-    return _exported_table(spark, data_dir, "aiuti", "csv", ",")
+    return _exported_table(spark, data_dir, output_dir, "aiuti", "csv", ",")
 
 
-def export_instruments_txt(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_instruments_txt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the instrument table as pipe-delimited text."""
-    return _exported_table(spark, data_dir, "strumenti", "txt", "|")
+    return _exported_table(spark, data_dir, output_dir, "strumenti", "txt", "|")
 
 
 def aid_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,31 +175,39 @@ def list_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.year_summary(open_register(spark, data_dir)).orderBy("anno")
 
 
-def table_write_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_write_by_year(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the tables into year folders of size-bounded files and report the layout."""
-    return layout.layout_report(copy_to_store(spark, data_dir))
+    return layout.layout_report(copy_to_store(spark, data_dir, output_dir=output_dir))
 
 
-def schema_align_aids(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_align_aids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read aids stored in two layouts as one table, and log the columns filled with nulls."""
-    store = _store_with_old_aids(spark, data_dir, "aiuti")
+    store = _store_with_old_aids(spark, data_dir, output_dir, "aiuti")
     filled = layout.filled_columns(store).agg(F.sort_array(F.collect_set("column_name"))).first()[0]
     if filled:
         logger.warning("older files lack %s; these are read as null", ", ".join(filled))
     return store.read("aiuti")
 
 
-def delivery_merge_aids(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_merge_aids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the delivered aids into the aid table and return the whole table."""
-    store = copy_to_store(spark, data_dir, "aiuti")
+    store = copy_to_store(spark, data_dir, "aiuti", output_dir=output_dir)
     merge_deliveries(store, open_deliveries(spark, data_dir), ["aiuti"])
     return store.read("aiuti")
 
 
-def delivery_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_merge_children(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Carry the upsert through to components and instruments, and account for it per year."""
     kinds = {"componenti": "components", "strumenti": "instruments"}
-    store = copy_to_store(spark, data_dir, *kinds)
+    store = copy_to_store(spark, data_dir, *kinds, output_dir=output_dir)
     changes = merge_deliveries(store, open_deliveries(spark, data_dir), kinds).changes
     rows = small_frame(
         spark,
@@ -202,26 +226,38 @@ def delivery_merge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("anno").agg(*counts, aid_element.alias("aid_element_after"))
 
 
-def _loaded_store(spark: SparkSession, data_dir: str, on_error: str = "file") -> Store:
-    store = new_store(spark)
+def _loaded_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, on_error: str = "file"
+) -> Store:
+    store = store_in(spark, output_dir)
     load.reload(store, open_deliveries(spark, data_dir), on_error)
     return store
 
 
-def _store_with_old_aids(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    store = copy_to_store(spark, data_dir, *tables)
+def _store_with_old_aids(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str
+) -> Store:
+    store = copy_to_store(spark, data_dir, *tables, output_dir=output_dir)
     store.commit({"aiuti": read_old_aids(spark, data_dir)})
     return store
 
 
+def _rollup_prefix(store: Store) -> str:
+    return f"{store.filesystem.parent(store.root)}/rollup/aids"
+
+
 def _exported_rollup(store: Store) -> DataFrame:
-    prefix = f"{new_folder(store.spark, 'export')}/aids"
-    return export.read_rollup(store.spark, export.export_rollup(store, prefix))
+    return export.read_rollup(store.spark, export.export_rollup(store, _rollup_prefix(store)))
 
 
 def _exported_table(
-    spark: SparkSession, data_dir: str, table: str, format: str, delimiter: str
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    table: str,
+    format: str,
+    delimiter: str,
 ) -> DataFrame:
-    path = f"{new_folder(spark, 'export')}/{table}.{format}"
+    path = f"{output_folder(spark, output_dir)}/{table}.{format}"
     export.export_table(open_register(spark, data_dir), table, path, format, delimiter)
     return read_delimited(spark, path, TABLES[table], delimiter)

@@ -1,4 +1,4 @@
-"""The quality checks, run on a data folder."""
+"""The quality checks, run on a data folder. Those that write do so in ``output_dir``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators.parsing import parse_deliveries
 from aidlake.quality import census, deliveries, profiles, validation, versions
-from aidlake.scratch import new_folder
-from aidlake.sources.datasets import new_store, open_deliveries, open_register, read_archive
+from aidlake.sources.datasets import (
+    open_deliveries,
+    open_register,
+    output_folder,
+    read_archive,
+    store_in,
+)
 
 
 def aid_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +55,18 @@ def tax_code_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_tax_codes(open_register(spark, data_dir).aids)
 
 
-def instrument_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def instrument_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the plausible instruments, and return the others with the rules that they break."""
     instruments = open_register(spark, data_dir).instruments
-    return validation.quarantine_instruments(instruments, new_store(spark))
+    return validation.quarantine_instruments(instruments, store_in(spark, output_dir))
 
 
-def xml_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
+def xml_sanitize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write copies of the deliveries free of control characters, and report what was removed."""
-    archive = read_archive(spark, data_dir)
-    return deliveries.write_repaired_archive(archive, new_folder(spark, "repaired"))
+    repaired = f"{output_folder(spark, output_dir)}/repaired_files"
+    return deliveries.write_repaired_archive(read_archive(spark, data_dir), repaired)
 
 
 def xml_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

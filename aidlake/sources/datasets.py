@@ -41,13 +41,20 @@ def read_old_aids(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/aiuti_old.parquet")
 
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in the shared folder, with a folder of its own around it for other output."""
-    return Store(spark, f"{new_folder(spark, 'output')}/store")
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the given folder, or else a new one in the shared folder."""
+    return output_dir or new_folder(spark, "output")
 
 
-def copy_to_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store holding the named tables of a data folder, or all three."""
-    store = new_store(spark)
+def store_in(spark: SparkSession, output_dir: str | None = None) -> Store:
+    """The store within a job's output folder."""
+    return Store(spark, f"{output_folder(spark, output_dir)}/store")
+
+
+def copy_to_store(
+    spark: SparkSession, data_dir: str, *tables: str, output_dir: str | None = None
+) -> Store:
+    """A store holding just the named tables of a data folder, or all three."""
+    store = store_in(spark, output_dir)
     store.replace(open_register(spark, data_dir).tables(*tables))
     return store

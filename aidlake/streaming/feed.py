@@ -21,7 +21,6 @@ from aidlake.scratch import scratch_scope
 from aidlake.session import side_by_side
 from aidlake.sources.deliveries import Deliveries, is_xml_name
 from aidlake.sources.store import Store
-from aidlake.streaming.tables import write_once
 
 BYTES_PER_BATCH = 64 << 30
 
@@ -94,6 +93,7 @@ class Feed:
             }
 
             def publish(name: str) -> None:
-                write_once(parts[name], f"{self.folder}/{name}", f"batch-{batch_no}")
+                folder = f"{self.folder}/{name}/batch-{batch_no}"
+                FileSystem(self.spark, folder).create_once(folder, parts[name].write.parquet)
 
             side_by_side(self.spark, publish, parts)

@@ -1,4 +1,9 @@
-"""The streams, run over a data folder's deliveries until they have caught up."""
+"""The streams, run over a data folder's deliveries until they have caught up.
+
+Tables and checkpoints are kept in ``output_dir``, by default a new folder under
+``spark.checkpoint.dir``. A later run with the same folder goes on where the last one ended or was
+stopped, and handles only the files that it had not.
+"""
 
 from __future__ import annotations
 
@@ -8,60 +13,79 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.plans.layout import year_summary
-from aidlake.scratch import new_folder
-from aidlake.sources.datasets import archive_path, new_store, open_register
+from aidlake.sources.datasets import archive_path, open_register, output_folder, store_in
 from aidlake.streaming.corrections import CeilingAlerts, CorrectedTotals, CurrentAids
 from aidlake.streaming.feed import Feed, archive_stream, start_loading
 from aidlake.streaming.views import DeliveryMonitor, LiveView, NewBeneficiaries, YearlyTotals
 
 
-def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_xml_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load files into the three tables as they arrive, each once, and count the stored rows."""
-    store = new_store(spark)
+    folder = output_folder(spark, output_dir)
+    store = store_in(spark, folder)
     arrivals = archive_stream(spark, archive_path(data_dir))
-    checkpoint = new_folder(spark, "checkpoint")
-    start_loading(arrivals, store, checkpoint, until_caught_up=True).awaitTermination()
+    start_loading(arrivals, store, f"{folder}/checkpoint", until_caught_up=True).awaitTermination()
     return year_summary(store.register())
 
 
-def stream_yearly_aid_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yearly_aid_total(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the total aid element per year up to date."""
-    return _caught_up(spark, data_dir, YearlyTotals)
+    return _caught_up(spark, data_dir, output_dir, "yearly_totals", YearlyTotals)
 
 
-def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch the feed day by day: files and bytes received, failures and aids loaded."""
-    return _caught_up(spark, data_dir, DeliveryMonitor)
+    return _caught_up(spark, data_dir, output_dir, "delivery_monitor", DeliveryMonitor)
 
 
-def stream_new_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_beneficiaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report the arriving beneficiaries that the stored register has never seen."""
-    stored_aids = open_register(spark, data_dir).aids
-    return _caught_up(spark, data_dir, partial(NewBeneficiaries, stored_aids=stored_aids))
+    view = partial(NewBeneficiaries, stored_aids=open_register(spark, data_dir).aids)
+    return _caught_up(spark, data_dir, output_dir, "new_beneficiaries", view)
 
 
-def stream_aid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aid_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the current version of each aid while corrections arrive out of order."""
-    return _caught_up(spark, data_dir, CurrentAids)
+    return _caught_up(spark, data_dir, output_dir, "current_aids", CurrentAids)
 
 
-def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Totals per year and region in which a correction takes back the earlier version."""
-    return _caught_up(spark, data_dir, CorrectedTotals)
+    return _caught_up(spark, data_dir, output_dir, "corrected_totals", CorrectedTotals)
 
 
-def stream_ceiling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ceiling_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a list of the beneficiaries whom arriving de minimis aid takes over the ceiling."""
-    stored = open_register(spark, data_dir)
-    return _caught_up(spark, data_dir, partial(CeilingAlerts, stored=stored))
+    view = partial(CeilingAlerts, stored=open_register(spark, data_dir))
+    return _caught_up(spark, data_dir, output_dir, "ceiling_alerts", view)
 
 
 def _caught_up(
-    spark: SparkSession, data_dir: str, make_view: Callable[[Feed, str], LiveView]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    name: str,
+    make_view: Callable[[Feed, str], LiveView],
 ) -> DataFrame:
-    feed = Feed(spark, new_folder(spark, "feed"))
+    """Views that are kept in the same folder share its feed."""
+    folder = output_folder(spark, output_dir)
+    feed = Feed(spark, f"{folder}/feed")
     arrivals = archive_stream(spark, archive_path(data_dir))
     feed.start(arrivals, until_caught_up=True).awaitTermination()
-    view = make_view(feed, new_folder(spark, "view"))
+    view = make_view(feed, f"{folder}/{name}")
     view.start(until_caught_up=True).awaitTermination()
     return view.read()

@@ -1,4 +1,4 @@
-"""Parquet outputs of a stream, in which a micro-batch appears whole and at most once."""
+"""A Parquet output of a stream, in which a micro-batch appears whole and at most once."""
 
 from __future__ import annotations
 
@@ -13,17 +13,10 @@ from aidlake.session import small_frame
 
 CHANGES_PER_SNAPSHOT = 20
 
-_VERSION = re.compile(r"([0-9]+)-(snapshot|changes)")
-
+# How many batches a superseded version outlives, for the sake of readers that still use it.
+BATCHES_KEPT = 100
 
-def write_once(rows: DataFrame, parent: str, name: str) -> None:
-    """Write the folder ``name`` out of sight and then rename it, unless it is there already."""
-    filesystem = FileSystem(rows.sparkSession, parent)
-    with filesystem.temporary_folder(parent) as hidden:
-        # A replayed batch is computed all the same: Spark saves its state only as it is read.
-        rows.write.parquet(f"{hidden}/{name}")
-        if not filesystem.exists(f"{parent}/{name}"):
-            filesystem.move(f"{hidden}/{name}", f"{parent}/{name}")
+_VERSION = re.compile(r"([0-9]+)-(snapshot|changes)")
 
 
 class LiveTable:
@@ -32,6 +25,9 @@ class LiveTable:
     An upsert writes only its own rows, so its cost follows the batch and not the table; reading
     takes each key's last row. Every ``CHANGES_PER_SNAPSHOT`` upserts the table is written out
     whole, and reading starts from there.
+
+    A replayed batch is computed again, since Spark saves its state only as it is read, but the
+    version that was written first stands.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
@@ -39,6 +35,7 @@ class LiveTable:
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self._filesystem = FileSystem(spark, folder)
 
     def read(self, only: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``only`` restricts them to its keys."""
@@ -54,23 +51,30 @@ class LiveTable:
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the whole table."""
-        write_once(_numbered(rows, batch_no), self.folder, f"{batch_no:012d}-snapshot")
+        self._write(_numbered(rows, batch_no), batch_no, "snapshot")
 
     def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Let ``rows``, unique by key, replace the rows with their keys; return them as stored."""
         earlier = self._versions(batch_no)
-        rows, name = _numbered(rows, batch_no), f"{batch_no:012d}-changes"
+        rows, kind = _numbered(rows, batch_no), "changes"
         if len(earlier) >= CHANGES_PER_SNAPSHOT:
-            rows = self._last_per_key(self._rows(earlier).unionByName(rows))
-            name = f"{batch_no:012d}-snapshot"
-        write_once(rows, self.folder, name)
-        stored = self._rows([f"{self.folder}/{name}"])
+            rows, kind = self._last_per_key(self._rows(earlier).unionByName(rows)), "snapshot"
+        stored = self._rows([self._write(rows, batch_no, kind)])
         return stored.where(F.col("batch_no") == batch_no).drop("batch_no")
 
+    def _write(self, rows: DataFrame, batch_no: int, kind: str) -> str:
+        version = f"{self.folder}/{batch_no:012d}-{kind}"
+        self._filesystem.create_once(version, rows.write.parquet)
+        if still_read := self._versions(batch_no - BATCHES_KEPT):
+            for name in self._filesystem.names(self.folder):
+                if f"{self.folder}/{name}" < still_read[0]:
+                    self._filesystem.remove_if_own(f"{self.folder}/{name}")
+        return version
+
     def _versions(self, before_batch: int | None = None) -> list[str]:
         """The last snapshot and the changes since."""
         needed = []
-        for name in FileSystem(self.spark, self.folder).names(self.folder):
+        for name in self._filesystem.names(self.folder):
             match = _VERSION.fullmatch(name)
             if match and (before_batch is None or int(match[1]) < before_batch):
                 if match[2] == "snapshot":

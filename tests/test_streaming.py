@@ -201,6 +201,25 @@ def test_loading_resumes_after_a_stop_between_two_tables(spark, odd_dir, inbox,
     assert sorted(failed) == ["ampersand.xml", "cut.xml", "empty too.xml", "empty.xml"]
 
 
+def test_a_job_goes_on_from_its_output_folder(spark, odd_dir, tmp_path):
+    inbox = Inbox(spark, tmp_path / "xml_files.parquet")
+    for files in shuffled_batches(odd_dir, 2):
+        inbox.receive(files)
+        days = jobs.stream_delivery_monitor(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(days, daily_figures(inbox.files, odd_dir))
+    assert spark.read.parquet(f"{tmp_path}/out/feed/files/batch-1").count() == len(files)
+
+
+def test_a_live_table_clears_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_KEPT", 0)
+    for batches in ([0], [1, 2, 3, 4]):
+        table = tables.LiveTable(spark, str(tmp_path), "id bigint", ["id"])
+        for batch_no in batches:
+            table.replace(spark.range(batch_no), batch_no)
+    assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert (table.read().count(), table.read(before_batch=4).count()) == (4, 3)
+
+
 def test_running_views_take_back_what_a_correction_replaces(spark, inbox, tmp_path):
     feed = Feed(spark, f"{tmp_path}/feed")
     alerts = CeilingAlerts(feed, f"{tmp_path}/alerts", register(spark))
