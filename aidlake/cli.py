@@ -77,7 +77,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_rollup(spark: SparkSession, args: argparse.Namespace) -> int:
-    exports = export_rollup(Store(spark, args.store), args.prefix, args.delimiter, args.resume)
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise SystemExit(f"there is no store at {args.store}")
+    exports = export_rollup(store, args.prefix, args.delimiter, args.resume)
     print(*exports, sep="\n")
     return sum(export.status == "failed" for export in exports)
 

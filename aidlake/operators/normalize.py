@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aidlake.functions.amounts import parse_amount
 from aidlake.schema import AMOUNT_FIELDS, GRANT_KEY, TABLES, Register
+from aidlake.session import built_once
 
 # Of two delivered versions of a grant, the one that is greater in these columns is the newer.
 VERSION_ORDER = ["modified_at", "path", "position"]
@@ -15,7 +16,7 @@ VERSION_ORDER = ["modified_at", "path", "position"]
 def flatten(records: DataFrame) -> Register:
     """Aids, components and instruments, each child carrying its parent's key and the aid's year."""
     builders = {"aiuti": _aids, "componenti": _components, "strumenti": _instruments}
-    return Register(lambda table: builders[table](records).select(TABLES[table].names))
+    return Register(lambda table: builders[table](records).selectExpr(*TABLES[table].names))
 
 
 def instrument_texts(records: DataFrame) -> DataFrame:
@@ -46,5 +47,9 @@ def _components(records: DataFrame) -> DataFrame:
 
 
 def _instruments(records: DataFrame) -> DataFrame:
-    amounts = {name: parse_amount(F.col(name)) for name in AMOUNT_FIELDS}
-    return instrument_texts(records).withColumns(amounts)
+    return instrument_texts(records).withColumns(_amounts())
+
+
+@built_once
+def _amounts() -> dict[str, Column]:
+    return {name: parse_amount(F.col(name)) for name in AMOUNT_FIELDS}

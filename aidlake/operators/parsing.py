@@ -25,6 +25,7 @@ from aidlake.functions.text import base_name, clean_text
 from aidlake.operators.partitioning import split_join
 from aidlake.schema import AID_FIELDS, COMPONENT_FIELDS, INSTRUMENT_FIELDS, TABLES
 from aidlake.scratch import stage
+from aidlake.session import built_once
 from aidlake.sources import framing
 from aidlake.sources.deliveries import Deliveries
 
@@ -137,34 +138,15 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
 
 def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
     """For each chunk, one row with its outline and then one row per record. Nothing is shuffled."""
-    aid, text = F.col("aid"), F.col("text")
-    as_delivered = F.coalesce("original", text.cast("binary"))
-    instruments = F.aggregate(
-        "components", F.lit(0), lambda so_far, component: so_far + F.size(component.instruments)
+    framed = chunks.mapInArrow(
+        partial(_frame, encoding, whole_files),
+        from_arrow_schema(_FRAMED, prefer_timestamp_ntz=True),
     )
+    fields, derived = _record_columns()
     return (
-        chunks.mapInArrow(
-            partial(_frame, encoding, whole_files),
-            from_arrow_schema(_FRAMED, prefer_timestamp_ntz=True),
-        )
-        .withColumn("aid", xml.parse_element(text, _AID))
-        .select(
-            "path",
-            "modified_at",
-            "position",
-            "size_bytes",
-            "outline",
-            F.when(~xml.is_parsed(aid), as_delivered).alias("broken_record"),
-            *_leaves(aid, AID_FIELDS),
-            _components(aid).alias("components"),
-        )
-        .withColumns(
-            {
-                "anno": filing_year(F.col("data_concessione")),
-                "componenti": F.size("components"),
-                "strumenti": instruments,
-            }
-        )
+        framed.withColumn("aid", xml.parse_element(F.col("text"), _AID))
+        .select("path", "modified_at", "position", "size_bytes", "outline", *fields)
+        .select("*", *derived)
     )
 
 
@@ -204,6 +186,27 @@ def _enclosing_records(files: DataFrame) -> Iterator[DataFrame]:
         yield records
 
 
+@built_once
+def _record_columns() -> tuple[list[Column], list[Column]]:
+    """The cleaned fields of a parsed ``aid``, and what follows from those."""
+    aid = F.col("aid")
+    as_delivered = F.coalesce("original", F.col("text").cast("binary"))
+    instruments = F.aggregate(
+        "components", F.lit(0), lambda so_far, component: so_far + F.size(component.instruments)
+    )
+    fields = [
+        F.when(~xml.is_parsed(aid), as_delivered).alias("broken_record"),
+        *_leaves(aid, AID_FIELDS),
+        _components(aid).alias("components"),
+    ]
+    derived = [
+        filing_year(F.col("data_concessione")).alias("anno"),
+        F.size("components").alias("componenti"),
+        instruments.alias("strumenti"),
+    ]
+    return fields, derived
+
+
 def _leaves(element: Column, names: Sequence[str]) -> list[Column]:
     return [clean_text(F.get(element[name.upper()], 0)).alias(name) for name in names]
 
@@ -233,30 +236,42 @@ def _report(rows: DataFrame, whole_files: bool) -> tuple[DataFrame, DeliveryTota
 
 def _file_verdicts(rows: DataFrame, whole_files: bool) -> DataFrame:
     """Add up each file's rows. Only counts and one short outline per chunk are shuffled."""
+    nested = rf"{whole_files} AND reason IS NULL AND outline RLIKE r'[<:]AIUTO[\s>]'"
+    return (
+        rows.groupBy("path", "modified_at")
+        .agg(*_file_sums())
+        .withColumn("reason", _failure_reason(whole_files))
+        .selectExpr(
+            "path",
+            "modified_at",
+            "size_bytes",
+            *[f"if(reason IS NULL, {name}, 0) AS {name}" for name in _COUNTS],
+            "int(reason IS NOT NULL) AS error",
+            "reason",
+            f"if({nested}, outline, NULL) AS enclosing",
+        )
+    )
+
+
+@built_once
+def _file_sums() -> list[Column]:
     is_outline = F.col("outline").isNotNull()
     sound = ~is_outline & F.col("broken_record").isNull()
     outlines = F.sort_array(F.collect_list(F.when(is_outline, F.struct("position", "outline"))))
-    files = rows.groupBy("path", "modified_at").agg(
+    return [
         F.sum("size_bytes").alias("size_bytes"),
         F.count_if(sound).alias("aiuti"),
         total(F.when(sound, F.col("componenti"))).alias("componenti"),
         total(F.when(sound, F.col("strumenti"))).alias("strumenti"),
         F.count("broken_record").alias("quarantined"),
         F.array_join(outlines["outline"], "").alias("outline"),
-    )
-    reason = (
+    ]
+
+
+@built_once
+def _failure_reason(whole_files: bool) -> Column:
+    return (
         F.when(F.col("size_bytes") == 0, "empty")
         .when(~xml.is_well_formed(F.col("outline")), "broken_document")
         .when(F.lit(whole_files) & (F.col("quarantined") > 0), "broken_record")
     )
-    loaded = F.col("reason").isNull()
-    nested = F.lit(whole_files) & loaded & F.col("outline").rlike(r"[<:]AIUTO[\s>]")
-    return files.withColumn("reason", reason).select(
-        "path",
-        "modified_at",
-        "size_bytes",
-        *[F.when(loaded, F.col(name)).otherwise(0).alias(name) for name in _COUNTS],
-        (~loaded).cast("int").alias("error"),
-        "reason",
-        F.when(nested, F.col("outline")).alias("enclosing"),
-    )

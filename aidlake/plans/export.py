@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 import re
 from collections import ChainMap
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,7 +19,7 @@ from aidlake.filesystem import REPLACED, FileSystem, dated_label
 from aidlake.operators.rollup import ROLLUP_FILE_SCHEMA, aid_rollup
 from aidlake.schema import Register
 from aidlake.session import side_by_side, small_frame
-from aidlake.sources.delimited import dialect, read_delimited, write_delimited
+from aidlake.sources.delimited import check_delimiter, read_delimited, write_delimited
 from aidlake.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -59,27 +60,38 @@ def year_path(output_prefix: str, year: int) -> str:
     return f"{stem}_{year}{extension or '.csv'}"
 
 
+def status_path(output_prefix: str) -> str:
+    """Where the last run's ``YearExport`` records are kept, as JSON lines."""
+    folder, name = posixpath.split(output_prefix.rstrip("/"))
+    return posixpath.join(folder, f"_{name}.status.jsonl")
+
+
 def export_rollup(
     store: Store, output_prefix: str, delimiter: str = ",", resume: bool = False
 ) -> list[YearExport]:
     """Write the roll-up of each stored year to its own folder, named by ``year_path``.
 
-    A year that fails is reported with its error and doesn't stop the others. A finished year
+    A year that fails is recorded with its error and doesn't stop the others. A finished year
     has a ``_SUCCESS`` file naming the stored version it came from. With ``resume``, years that
     are finished and unchanged since are left alone: that restarts a stopped export, and it
     brings an export up to date after an append or a merge.
     """
-    dialect(delimiter)
+    check_delimiter(delimiter)
     export = _RollupExport(store, output_prefix, delimiter)
+    if not export.versions:
+        return []
     pending = [year for year in export.versions if not (resume and export.is_current(year))]
     errors = export.write(pending) if pending else {}
     export.retire_vanished_years()
 
-    def outcome(year: int) -> YearExport:
+    def outcome_of(year: int) -> YearExport:
         status = "failed" if year in errors else "written" if year in pending else "skipped"
         return YearExport(year, export.path(year), status, errors.get(year))
 
-    return [outcome(year) for year in export.versions]
+    outcomes = [outcome_of(year) for year in export.versions]
+    report = "".join(json.dumps(asdict(outcome)) + "\n" for outcome in outcomes)
+    export.filesystem.write_text(status_path(output_prefix), report)
+    return outcomes
 
 
 def require_success(exports: Collection[YearExport]) -> None:

@@ -98,7 +98,7 @@ class Register:
 
     def table(self, name: str) -> DataFrame:
         columns = table_schema(name).names
-        return self._read(name).select(columns)
+        return self._read(name).selectExpr(*columns)
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, or all three."""

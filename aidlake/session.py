@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -41,6 +45,21 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the large expressions that ``build`` returns while the Spark context lives.
+
+    Every operator in an expression is a call into the JVM, which a stream would otherwise pay
+    again in each micro-batch.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments):
+        return remembered(SparkSession.active().sparkContext, *arguments)
+
+    return reuse
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable, width: int = 8) -> list:
     """Run one Spark action per item at the same time, so that none leaves the cluster idle.
 

@@ -22,6 +22,9 @@ from aidlake.sources.framing import OPAQUE_SECTIONS, RECORD_END, RECORD_TAG
 CHUNK_BYTES = 2 << 20
 BYTES_PER_READING_TASK = 128 << 20
 
+# A longer stretch without a record's end would not fit in a row. Its file fails, not the load.
+LARGEST_CHUNK_BYTES = 1 << 30
+
 _CHUNK = pa.schema(
     {
         "path": pa.string(),
@@ -32,6 +35,7 @@ _CHUNK = pa.schema(
 )
 _CHUNK_SCHEMA = from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True)
 _SEARCH_STEP_BYTES = 64 << 10
+_UNSOUND = b"<<"
 
 
 def cut_rows(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -87,30 +91,37 @@ def _read_ranges(
     ready, ready_bytes = [], 0
     for chunk in (row for batch in batches for row in batch.to_pylist()):
         with filesystem.open_input_file(chunk["path"]) as file:
-            start, end = (
-                _next_cut(file, number * chunk_bytes, chunk["size_bytes"], chunk_bytes)
-                for number in (chunk["chunk_no"], chunk["chunk_no"] + 1)
-            )
-            ready.append({**chunk, "content": file.read_at(end - start, start)})
-        ready_bytes += end - start
+            content = _read_chunk(file, chunk["size_bytes"], chunk["chunk_no"], chunk_bytes)
+        ready.append({**chunk, "content": content})
+        ready_bytes += len(content)
         if ready_bytes >= chunk_bytes:
             yield pa.RecordBatch.from_pylist(ready, _CHUNK)
             ready, ready_bytes = [], 0
     yield pa.RecordBatch.from_pylist(ready, _CHUNK)
 
 
-def _next_cut(file: pa.NativeFile, offset: int, size: int, chunk_bytes: int) -> int:
-    """The first end of a record from ``offset`` on; both neighbours of a cut find the same one."""
-    if offset == 0:
-        return 0
+def _read_chunk(file: pa.NativeFile, size: int, chunk_no: int, chunk_bytes: int) -> bytes:
+    """From the first cut within the chunk's own range, if there is one, to the first cut after."""
     look_back = max(chunk_bytes // 4, _SEARCH_STEP_BYTES)
-    for position in range(offset, size, _SEARCH_STEP_BYTES):
-        origin = max(position - look_back, 0)
-        window = file.read_at(min(position + 2 * _SEARCH_STEP_BYTES, size) - origin, origin)
-        for tag in RECORD_END.finditer(window, position - origin):
-            if not _inside_section(window, max(tag.start() - look_back, 0), tag.start()):
-                return origin + tag.end()
-    return size
+    own = range(chunk_no * chunk_bytes, min((chunk_no + 1) * chunk_bytes, size))
+    start = _first_cut(file, own, look_back) if chunk_no else 0
+    if start is None:
+        return b""
+    end = _first_cut(file, range(own.stop, size), look_back) or max(size, start)
+    return file.read_at(end - start, start) if end - start <= LARGEST_CHUNK_BYTES else _UNSOUND
+
+
+def _first_cut(file: pa.NativeFile, offsets: range, look_back: int) -> int | None:
+    """The end of the first record end tag that starts at one of the offsets."""
+    for position in offsets[::_SEARCH_STEP_BYTES]:
+        for tag in RECORD_END.finditer(file.read_at(2 * _SEARCH_STEP_BYTES, position)):
+            tag_start = position + tag.start()
+            if tag_start not in offsets:
+                return None
+            before = file.read_at(min(look_back, tag_start), max(tag_start - look_back, 0))
+            if not _inside_section(before, 0, len(before)):
+                return position + tag.end()
+    return None
 
 
 def _inside_section(window: bytes, since: int, position: int) -> bool:

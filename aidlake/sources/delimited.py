@@ -16,10 +16,14 @@ from pyspark.sql import types as T
 ROWS_PER_FILE = 500_000
 
 
-def dialect(delimiter: str) -> dict[str, str | bool]:
-    """The options that writer and reader share. A delimiter that cannot work is refused."""
+def check_delimiter(delimiter: str) -> None:
     if not delimiter or set(delimiter) & set('"\r\n'):
         raise ValueError(f"{delimiter!r} cannot be a delimiter")
+
+
+def _dialect(delimiter: str) -> dict[str, str | bool]:
+    """The options that writer and reader share."""
+    check_delimiter(delimiter)
     return {
         "sep": delimiter,
         "header": True,
@@ -38,7 +42,7 @@ def write_delimited(
     (
         rows.toDF(*map(str.upper, rows.columns))
         .write.partitionBy(*map(str.upper, folders_by))
-        .options(**dialect(delimiter), maxRecordsPerFile=ROWS_PER_FILE)
+        .options(**_dialect(delimiter), maxRecordsPerFile=ROWS_PER_FILE)
         .csv(folder)
     )
 
@@ -49,5 +53,5 @@ def read_delimited(
     """Read what ``write_delimited`` wrote."""
     # While the reader's text for null is '', it also turns a quoted empty field into null.
     null_text = f"null-{uuid.uuid4().hex}"
-    reader = spark.read.schema(schema).options(**dialect(delimiter))
+    reader = spark.read.schema(schema).options(**_dialect(delimiter))
     return reader.csv(folders, multiLine=True, nullValue=null_text)

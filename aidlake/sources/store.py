@@ -102,7 +102,7 @@ class Store:
             return small_frame(self.spark, [], schema)
         on_disk = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in schema])
         reader = self.spark.read.schema(on_disk).option("basePath", self.folder(table))
-        return reader.parquet(*wanted).select(on_disk.names).toDF(*schema.names)
+        return reader.parquet(*wanted).selectExpr(*[f"{c.upper()} AS {c}" for c in schema.names])
 
     def register(self, years: Collection[int] | None = None) -> Register:
         return Register(lambda table: self.read(table, years))

@@ -6,7 +6,7 @@ import pytest
 
 from aidlake.definitions import sql_definitions
 from aidlake.plans import jobs
-from aidlake.plans.export import export_rollup, export_table, read_rollup, year_path
+from aidlake.plans.export import export_rollup, export_table, read_rollup, status_path, year_path
 from aidlake.schema import TABLES
 from aidlake.sources.delimited import read_delimited
 from aidlake.sources.store import Store
@@ -71,8 +71,8 @@ def test_year_paths():
 
 def test_each_year_gets_an_output_even_without_child_tables(spark, store, tmp_path):
     exports = export_rollup(store, f"{tmp_path}/out/aids.txt", ";")
-    names = sorted(path.name for path in (tmp_path / "out").iterdir())
-    assert names == ["aids_-1.txt", "aids_2021.txt", "aids_2022.txt"]
+    names = sorted(path.name for path in (tmp_path / "out").glob("[!.]*"))
+    assert names == ["_aids.txt.status.jsonl", "aids_-1.txt", "aids_2021.txt", "aids_2022.txt"]
     (row,) = read_with_csv_module(tmp_path / "out/aids_2021.txt", ";")
     assert len(row) == 19 and "ANNO" not in row and row["NUM_COMPONENTI"] == "1"
     years = read_rollup(spark, exports, ";").select("anno", "cor")
@@ -92,6 +92,7 @@ def test_an_unreadable_year_stops_no_other_and_is_finished_later(store, tmp_path
     first = export_rollup(store, prefix)
     assert statuses(first) == {-1: "written", 2021: "failed", 2022: "written"}
     assert "damaged.parquet" in first[1].error and not Path(first[1].path).exists()
+    assert "damaged.parquet" in Path(status_path(prefix)).read_text()
     finished = set((tmp_path / "out").rglob("part-*"))
 
     damaged.unlink()

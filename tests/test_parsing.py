@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aidlake.functions.text import base_name
 from aidlake.operators.normalize import flatten
 from aidlake.operators.parsing import parse_deliveries
+from aidlake.sources import chunks
 from aidlake.sources.deliveries import Deliveries
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -149,13 +150,21 @@ def test_a_large_file_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path):
         Deliveries.at(spark, tree, chunk_bytes=100_000),
         delivered(spark, files, chunk_bytes=100_000),
     ):
-        chunks = deliveries.chunks().orderBy("chunk_no").collect()
-        assert len(chunks) > 5
-        assert b"".join(chunk.content for chunk in chunks) == files["big.xml"]
+        pieces = deliveries.chunks().orderBy("chunk_no").collect()
+        assert len(pieces) > 5
+        assert b"".join(piece.content for piece in pieces) == files["big.xml"]
         in_order = parse_deliveries(deliveries).records.orderBy("position").select("cor")
         assert [row.cor for row in in_order.collect()] == [str(n) for n in range(2000)]
 
 
+def test_a_stretch_too_long_for_a_row_fails_only_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "LARGEST_CHUNK_BYTES", 500_000)
+    files = {f"{n}.xml": document(GOOD, aid(cup="x" * n), GOOD) for n in (400_000, 600_000)}
+    parsed = parse_deliveries(Deliveries.at(spark, write_tree(tmp_path, files), chunk_bytes=1000))
+    verdicts = parsed.files.select(base_name(F.col("path")), "aiuti", "error")
+    assert_same_rows(verdicts, [("400000.xml", 3, 0), ("600000.xml", 0, 1)])
+
+
 def test_long_texts_and_long_lists_are_whole(spark):
     text = "è <&> " * 100_000
     portfolio = component(*[instrument(importo_nominale=1)] * 5000)
