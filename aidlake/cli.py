@@ -25,7 +25,7 @@ from aidlake.scratch import scratch_scope
 from aidlake.session import build_session
 from aidlake.sources.datasets import open_register
 from aidlake.sources.deliveries import Deliveries
-from aidlake.sources.store import ROWS_PER_FILE, Store
+from aidlake.sources.store import ROWS_PER_FILE, IncompleteStoreError, Store
 from aidlake.streaming import jobs as streaming
 
 SHOWN_ROWS = 100
@@ -42,13 +42,17 @@ def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file or a year failed, else 0."""
-    arguments = _parser().parse_args(argv)
+    """Run one command. The exit status is 1 if a file or a year failed, 2 for wrong input."""
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aidlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
-        return int(bool(arguments.run(spark, arguments)))
+    try:
+        with scratch_scope(spark):
+            return int(bool(args.run(spark, args)))
+    except (ValueError, FileNotFoundError, FileExistsError, IncompleteStoreError) as error:
+        parser.exit(2, f"{parser.prog}: {error}\n")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -79,7 +83,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export_rollup(spark: SparkSession, args: argparse.Namespace) -> int:
     store = Store(spark, args.store)
     if not store.exists():
-        raise SystemExit(f"there is no store at {args.store}")
+        raise FileNotFoundError(f"there is no store at {args.store}")
     exports = export_rollup(store, args.prefix, args.delimiter, args.resume)
     print(*exports, sep="\n")
     return sum(export.status == "failed" for export in exports)
@@ -89,7 +93,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     job = named_jobs()[args.job]
     if args.keep:
         if "output_dir" not in inspect.signature(job).parameters:
-            raise SystemExit(f"{args.job} writes nothing to keep; use --output for its rows")
+            raise ValueError(f"{args.job} writes nothing to keep; use --output for its rows")
         job = partial(job, output_dir=args.keep)
     _deliver(job(spark, args.data), args.output, SHOWN_ROWS)
 

@@ -9,6 +9,8 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.session import side_by_side
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -22,10 +24,12 @@ class Clusters:
         return self.model.setPredictionCol(column).transform(points).drop("features")
 
 
-def fit_clusters(points: DataFrame, k_means: KMeans) -> Clusters:
-    """Fit on the column ``features``. MLlib fails unless there are two different points."""
+def fit_clusters(points: DataFrame, *attempts: KMeans) -> Clusters:
+    """Fit each attempt on the column ``features`` and keep the tightest result."""
+    # MLlib fails unless there are two different points.
     fingerprint = F.xxhash64("features")
     if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
         return Clusters([row.features.toArray() for row in points.take(1)])
-    model = k_means.fit(points)
+    models = side_by_side(points.sparkSession, lambda attempt: attempt.fit(points), attempts)
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return Clusters(model.clusterCenters(), model)

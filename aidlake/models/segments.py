@@ -14,6 +14,7 @@ from aidlake.scratch import stage
 
 FEATURES = ("aids", "measures", "aid_element")
 
+_ATTEMPTS = 3
 _CELLS_PER_DEVIATION = 50
 _NEGLIGIBLE_DEVIATION = 1e-12
 
@@ -34,8 +35,11 @@ def segment_beneficiaries(register: Register, segments: int = 6, seed: int = 1)
     cells = activity.groupBy(F.array(*[F.floor(x * _CELLS_PER_DEVIATION) for x in point])).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
-    clusters = fit_clusters(stage(cells.select("features", "weight"), "cells"), k_means)
+    attempts = [
+        KMeans(k=segments, seed=seed + attempt, weightCol="weight", maxIter=100, tol=0.01)
+        for attempt in range(_ATTEMPTS)
+    ]
+    clusters = fit_clusters(stage(cells.select("features", "weight"), "cells"), *attempts)
     points = activity.withColumn("features", array_to_vector(F.array(*point)))
     return clusters.assign(points, "segment")
 

@@ -41,7 +41,8 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    # Dictionaries are slow to build, and would make the table look smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -43,7 +43,7 @@ def list_files(
     filesystem, root = task_filesystem(location)
     info = filesystem.get_file_info(root)
     if info.type == arrow_fs.FileType.NotFound:
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"there is no file or folder at {location}")
     schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     walk = partial(_walk, filesystem, entries_per_task)
     passes = [small_frame(spark, [tuple(_entry(info).values())], schema)]

@@ -7,7 +7,7 @@ neither lost nor mended by accident. So this one step runs in Python, a chunk at
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 # XML forbids the codes 0 to 31 other than tab, LF and CR, whether raw or written as '&#...;'.
 FORBIDDEN_CODES = bytes(code for code in range(32) if code not in b"\t\n\r")
@@ -18,29 +18,38 @@ OPAQUE_SECTIONS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
 # Stands in a file's outline for a record that was taken out.
 PLACEHOLDER = b"<aidlake.record/>"
 
-_FORBIDDEN_ESCAPE = re.compile(
-    b"&#(?:0*(?:%s)|x0*(?i:%s));"
-    % tuple(b"|".join(form % code for code in FORBIDDEN_CODES) for form in (b"%d", b"%x"))
-)
-_SECTION = b"|".join(
-    re.escape(start[1:]) + rb"(?s:.*?)(?:" + re.escape(end) + rb"|\Z)"
+_DECIMAL_CODES = "|".join(f"{code:d}" for code in FORBIDDEN_CODES)
+_HEXADECIMAL_CODES = "|".join(f"{code:x}" for code in FORBIDDEN_CODES)
+
+# Pieces of patterns, each for what follows a '<'.
+_SECTION = "|".join(
+    rf"{re.escape(start[1:].decode())}(?s:.*?)(?:{re.escape(end.decode())}|\Z)"
     for start, end in OPAQUE_SECTIONS.items()
 )
-_PREFIX = rb"(?:[\w.-]++:)?+"
-_EMPTY = rb"""(?P<empty>(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>)?"""
-_RECORD_START = _PREFIX + rb"AIUTO(?=[\s/>])"
-_RECORD_END = rb"/" + _PREFIX + rb"AIUTO\s*>"
+_PREFIX = r"(?:[\w.-]++:)?+"
+_IF_SELF_CLOSED = r"""(?P<empty>(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>)?"""
+_END = rf"/{_PREFIX}AIUTO\s*>"
+_START_OR_END = rf"(?P<start>{_PREFIX}AIUTO(?=[\s/>])){_IF_SELF_CLOSED}|(?P<end>{_END})"
+
+
+def _compile(pattern: str) -> re.Pattern[bytes]:
+    return re.compile(pattern.encode())
 
-RECORD_END = re.compile(b"<" + _RECORD_END)
+
+RECORD_END = _compile(f"<{_END}")
 
 # These also match whole opaque sections, with no group set, so that a search steps over them.
-RECORD_TAG = re.compile(
-    b"<(?:(?P<end>%s)|(?P<start>%s)%s|%s)" % (_RECORD_END, _RECORD_START, _EMPTY, _SECTION)
-)
-ANY_TAG = re.compile(rb"<(?:(?P<end>/?)%s(?P<name>[^\s/<>!?]+)%s|%s)" % (_PREFIX, _EMPTY, _SECTION))
+RECORD_TAG = _compile(f"<(?:{_START_OR_END}|{_SECTION})")
+ANY_TAG = _compile(rf"<(?:(?P<end>/?){_PREFIX}(?P<name>[^\s/<>!?]+){_IF_SELF_CLOSED}|{_SECTION})")
+
+# Where no record has a namespace prefix, most tags can be passed over after two bytes.
+_UNPREFIXED_RECORD_TAG = _compile(f"<(?=/A|[A!?])(?:{_START_OR_END}|{_SECTION})")
+
+_NOT_UPPER_CASE_TAG = _compile("<[/A-Z_]*+[a-z0-9:.-]")
+_FORBIDDEN_ESCAPE = _compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEXADECIMAL_CODES}));")
 
-_NOT_UPPER_CASE_TAG = re.compile(rb"<[/A-Z_]*+[a-z0-9:]")
-_FILLER = re.compile(rb"(?:\s+|<!--(?:-?[\s -,.-~])*+-->)*+")
+# White space, and comments of printable ASCII without a double hyphen.
+_FILLER = _compile(r"(?:\s+|<!--(?:-?[\s -,.-~])*+-->)*+")
 _UNPARSEABLE = "\x01"
 
 
@@ -61,25 +70,35 @@ def split_records(repaired: bytes, whole_file: bool) -> tuple[bytes, list[bytes]
     encloses another stays in the outline. Otherwise a record stops at the next end tag whatever
     is still open, so that damage in one record cannot swallow its neighbours.
     """
-    outline, records = [], []
-    start, kept_from, position = None, 0, 0
-    while tag := RECORD_TAG.search(repaired, position):
+    outline, records, position = [], [], 0
+    for start, end in _record_spans(repaired, whole_file):
+        gap = repaired[position:start]
+        # After two records, one more beside them cannot change whether the document is sound.
+        if len(records) < 2 or not _FILLER.fullmatch(gap):
+            outline.append(gap + PLACEHOLDER if whole_file else gap)
+        records.append(repaired[start:end])
+        position = end
+    return b"".join([*outline, repaired[position:]]), records
+
+
+def _record_spans(repaired: bytes, whole_file: bool) -> Iterator[tuple[int, int]]:
+    tags = RECORD_TAG if b":AIUTO" in repaired else _UNPREFIXED_RECORD_TAG
+    start, position = None, 0
+    while tag := tags.search(repaired, position):
         position = tag.end()
-        if tag["start"]:
+        if tag["empty"]:
+            yield tag.span()
+            start = None
+        elif tag["start"] and whole_file:
             start = tag.start()
-        if tag["start"] and not tag["empty"] and not whole_file:
+        elif tag["start"]:
             if not (end := RECORD_END.search(repaired, position)):
-                break
+                return
             position = end.end()
-        elif start is None or not (tag["empty"] or tag["end"]):
-            continue
-        gap = repaired[kept_from:start]
-        # After two records, one more beside them cannot change whether the document is sound.
-        if len(records) < 2 or not _FILLER.fullmatch(gap):
-            outline.append(gap + PLACEHOLDER if whole_file else gap)
-        records.append(repaired[start:position])
-        start, kept_from = None, position
-    return b"".join([*outline, repaired[kept_from:]]), records
+            yield tag.start(), position
+        elif tag["end"] and start is not None:
+            yield start, position
+            start = None
 
 
 def with_exact_names(record: bytes, names: Collection[bytes]) -> bytes:

@@ -24,6 +24,12 @@ def test_from_xml_to_reports_on_the_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/mix").count() == 2
 
 
+def test_a_mistake_is_explained_without_a_traceback(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["export-rollup", f"{tmp_path}/typo", f"{tmp_path}/aids"])
+    assert "there is no store" in capsys.readouterr().err
+
+
 @pytest.fixture(scope="module")
 def results_without_data(spark, tmp_path_factory):
     return run_together(spark, named_jobs(), write_data_folder(tmp_path_factory.mktemp("empty")))
