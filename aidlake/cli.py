@@ -15,6 +15,7 @@ from aidlake.models import jobs as models
 from aidlake.networks import jobs as networks
 from aidlake.operators.parsing import ERROR_POLICIES
 from aidlake.plans import jobs as plans
+from aidlake.plans.archive import archive_new_files
 from aidlake.plans.export import FORMATS, export_rollup, export_table
 from aidlake.plans.load import load_xml
 from aidlake.plans.merge import merge_deliveries
@@ -23,7 +24,7 @@ from aidlake.quality import jobs as quality
 from aidlake.schema import TABLES
 from aidlake.scratch import scratch_scope
 from aidlake.session import build_session
-from aidlake.sources.datasets import open_register
+from aidlake.sources.datasets import archive_path, open_register
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.store import ROWS_PER_FILE, IncompleteStoreError, Store
 from aidlake.streaming import jobs as streaming
@@ -70,6 +71,10 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
     return result.totals.failed_files
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(archive_new_files(spark, args.input, archive_path(args.data)), "files added")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = run_query(open_register(spark, args.store), args.table, args.text, args.limit)
     _deliver(rows, args.output, max(args.limit, SHOWN_ROWS))
@@ -126,6 +131,10 @@ def _parser() -> argparse.ArgumentParser:
         "--on-error", choices=ERROR_POLICIES, default="file", help="what a broken record fails"
     )
 
+    archive = command("archive", _archive, "add new files to a data folder's archive of deliveries")
+    archive.add_argument("input", help="a file or a folder tree")
+    archive.add_argument("data")
+
     query = command("query", _query, "preview a table, filter it, or run a SQL statement")
     export = command("export", _export, "write a table as delimited text")
     for reader in (query, export):

@@ -7,11 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.analytics.compliance import de_minimis_breaches
 from aidlake.functions.codes import beneficiary
 from aidlake.functions.text import comparable_name
 from aidlake.operators.graph import connected_components
 from aidlake.operators.pairs import similar_texts
-from aidlake.operators.partitioning import spread
+from aidlake.operators.partitioning import split_join, spread
+from aidlake.schema import Register
 from aidlake.scratch import stage
 
 _REGION, _NAME = "regione_beneficiario", "denominazione_beneficiario"
@@ -33,6 +35,19 @@ def identity_clusters(aids: DataFrame) -> DataFrame:
     )
 
 
+def split_ceiling_breaches(register: Register) -> DataFrame:
+    """De minimis breaches of the firms that appear under several tax codes, taken as one.
+
+    Checking each code alone misses a firm whose aid is spread over mistyped or changed codes.
+    """
+    code = "codice_fiscale_beneficiario"
+    clusters = identity_clusters(register.aids).where("cluster_size > 1")
+    clusters = stage(clusters.withColumnRenamed("beneficiary", code), "clusters")
+    aids = split_join(register.aids, clusters, [code]).withColumn(code, F.col("cluster_id"))
+    merged = Register.of(aiuti=aids, componenti=register.components, strumenti=register.instruments)
+    return de_minimis_breaches(merged).withColumnRenamed("beneficiary", "cluster_id")
+
+
 def similar_names(aids: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Every pair of different names in a region whose trigrams are at least that alike."""
     names = (

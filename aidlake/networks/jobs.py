@@ -13,6 +13,11 @@ def beneficiary_identity_clusters(spark: SparkSession, data_dir: str) -> DataFra
     return identity.identity_clusters(open_register(spark, data_dir).aids)
 
 
+def split_identity_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a firm with several tax codes stood above the de minimis ceiling."""
+    return identity.split_ceiling_breaches(open_register(spark, data_dir))
+
+
 def similar_beneficiary_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names within a region that are probably spellings of the same firm."""
     return identity.similar_names(open_register(spark, data_dir).aids)

@@ -14,7 +14,7 @@ SELECT anno, sum(elemento_di_aiuto) AS total FROM strumenti GROUP BY anno ORDER
 """
 
 # Aid per year, regulation and objective, counting each aid and each distinct instrument once.
-# The hints detach a join from the aggregation before it, so that Spark can split a hot key.
+# Joining on a hash as well lets Spark split a hot key, as in operators.partitioning.split_join.
 TOTALS_BY_REGULATION = """
 WITH recipients AS (
     SELECT DISTINCT anno, car, cor, nullif(codice_fiscale_beneficiario, '') AS beneficiary
@@ -23,15 +23,16 @@ WITH recipients AS (
 granted AS (
     SELECT DISTINCT anno, cod_regolamento, cod_obiettivo, id_componente_aiuto
     FROM componenti c
-    SEMI JOIN (SELECT /*+ REBALANCE */ DISTINCT anno, car, cor FROM recipients) a
-      ON c.anno = a.anno AND c.car_aiuto = a.car AND c.cor_aiuto = a.cor
+    SEMI JOIN (SELECT DISTINCT anno, car, cor FROM recipients) a
+      ON xxhash64(c.cor_aiuto) = xxhash64(a.cor)
+     AND c.anno = a.anno AND c.car_aiuto = a.car AND c.cor_aiuto = a.cor
 ),
 purposes AS (
     SELECT DISTINCT anno, cod_regolamento, cod_obiettivo, car_aiuto AS car, cor_aiuto AS cor
     FROM componenti
 ),
 component_values AS (
-    SELECT /*+ REBALANCE */ anno, id_componente_aiuto,
+    SELECT anno, id_componente_aiuto,
            sum(if(abs(elemento_di_aiuto) < 'inf'::double, elemento_di_aiuto, 0)) AS aid_element,
            sum(if(abs(importo_nominale) < 'inf'::double, importo_nominale, 0)) AS nominal
     FROM (SELECT DISTINCT * FROM strumenti)
@@ -44,8 +45,11 @@ figures AS (
     FROM purposes JOIN recipients USING (anno, car, cor)
     GROUP BY anno, cod_regolamento, cod_obiettivo
     UNION ALL
-    SELECT anno, cod_regolamento, cod_obiettivo, 0, 0, aid_element, nominal
-    FROM granted JOIN component_values USING (anno, id_componente_aiuto)
+    SELECT g.anno, cod_regolamento, cod_obiettivo, 0, 0, aid_element, nominal
+    FROM granted g
+    JOIN component_values v
+      ON xxhash64(g.id_componente_aiuto) = xxhash64(v.id_componente_aiuto)
+     AND g.anno = v.anno AND g.id_componente_aiuto = v.id_componente_aiuto
 )
 SELECT anno, cod_regolamento, cod_obiettivo,
        max(aids) AS aids, max(beneficiaries) AS beneficiaries,

@@ -34,6 +34,7 @@ _CHUNK = pa.schema(
     }
 )
 _CHUNK_SCHEMA = from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True)
+_BYTES_PER_BATCH = 2 << 20
 _SEARCH_STEP_BYTES = 64 << 10
 _UNSOUND = b"<<"
 
@@ -94,7 +95,7 @@ def _read_ranges(
             content = _read_chunk(file, chunk["size_bytes"], chunk["chunk_no"], chunk_bytes)
         ready.append({**chunk, "content": content})
         ready_bytes += len(content)
-        if ready_bytes >= chunk_bytes:
+        if ready_bytes >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(ready, _CHUNK)
             ready, ready_bytes = [], 0
     yield pa.RecordBatch.from_pylist(ready, _CHUNK)

@@ -7,6 +7,7 @@ import pytest
 from aidlake.definitions import sql_definitions
 from aidlake.operators.parsing import DeliveryTotals
 from aidlake.plans import jobs
+from aidlake.plans.archive import archive_new_files
 from aidlake.plans.load import file_report, load_xml, quarantined_records
 from aidlake.sources.store import Store
 from tests.support import brute_force
@@ -124,6 +125,17 @@ def test_a_stopped_load_can_be_run_again(load, store, tmp_path, append, step):
     assert runs == ([1, 1, 2, 2] if append else [1, 1, 1, 1])
 
 
+def test_an_archive_collects_each_file_once_and_whole(spark, tmp_path):
+    files = {"a.xml": document(*[simple_aid("1")] * 8000), "_b/empty.txt": b""}
+    archive = f"{tmp_path}/archive"
+    assert archive_new_files(spark, write_tree(tmp_path / "in", files), archive) == 2
+    files["c.xml"] = DAMAGED
+    for added in (1, 0):
+        assert archive_new_files(spark, write_tree(tmp_path / "in", files), archive) == added
+    stored = dict(spark.read.parquet(archive).select("path", "content").collect())
+    assert stored == {f"{tmp_path}/in/{path}": content for path, content in files.items()}
+
+
 def test_handled_paths_are_not_handled_again(load, store):
     load({"a.xml": document(simple_aid("1")), "b.xml": b""}, append=True)
     changed = dict.fromkeys(["a.xml", "b.xml"], document(simple_aid("2")))

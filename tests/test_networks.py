@@ -6,11 +6,14 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+from aidlake.definitions import sql_definitions
 from aidlake.networks import jobs
 from aidlake.operators import graph, pairs
+from aidlake.schema import TABLES
 from aidlake.session import small_frame
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, connect
+from tests.support.samples import arrow_table
 from tests.support.sessions import settings
 
 BENEFICIARY = "codice_fiscale_beneficiario"
@@ -75,18 +78,27 @@ def similar(texts):
     return found
 
 
-def test_identity_clusters(spark, data_dir):
+def name_clusters(aids):
     def link(row):
         key = name_of(row), row["regione_beneficiario"]
         return key if all(key) else None
 
-    memberships = [
-        (row[BENEFICIARY], link(row))
-        for row in brute_force.stored(data_dir, "aiuti")
-        if row[BENEFICIARY]
-    ]
-    clusters = jobs.beneficiary_identity_clusters(spark, data_dir)
-    assert_same_rows(clusters, components(memberships).values())
+    return components([(row[BENEFICIARY], link(row)) for row in aids if row[BENEFICIARY]])
+
+
+def test_identity_clusters(spark, data_dir):
+    expected = name_clusters(brute_force.stored(data_dir, "aiuti"))
+    assert_same_rows(jobs.beneficiary_identity_clusters(spark, data_dir), expected.values())
+
+
+def test_the_ceiling_of_firms_with_several_tax_codes(spark, data_dir):
+    tables = {name: brute_force.stored(data_dir, name) for name in TABLES}
+    firms = {code: firm for code, firm, size in name_clusters(tables["aiuti"]).values() if size > 1}
+    tables["aiuti"] = [row | {BENEFICIARY: firms.get(row[BENEFICIARY])} for row in tables["aiuti"]]
+    connection = connect(**{name: arrow_table(name, rows) for name, rows in tables.items()})
+    expected = connection.sql(sql_definitions()["de_minimis_ceiling"]).fetchall()
+    assert expected
+    assert_same_rows(jobs.split_identity_ceiling(spark, data_dir), expected)
 
 
 def test_partner_networks(spark, data_dir):

@@ -10,7 +10,7 @@ from aidlake.operators import ordering
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.rollup import aid_details, aid_rollup
 from aidlake.operators.valuation import aid_parts
-from aidlake.plans.query import run_query
+from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
 from aidlake.schema import TABLES, Register
 from aidlake.sources.datasets import copy_to_store, open_register
 from tests.support.sessions import final_plan, settings
@@ -63,6 +63,22 @@ def test_the_detail_join_splits_a_portfolio_with_a_third_of_all_instruments(spar
         assert final_plan(aid_details(tables)).count("skew=true") == 2
 
 
+def test_the_statement_across_all_tables_splits_a_hot_component(spark):
+    tables = Register.of(
+        aiuti=generated(spark, "aiuti", cor="id"),
+        componenti=generated(
+            spark,
+            "componenti",
+            cor_aiuto="id",
+            id_componente_aiuto=HOT_KEY,
+            cod_obiettivo="md5(string(id))",
+        ),
+        strumenti=generated(spark, "strumenti", id_componente_aiuto=HOT_KEY),
+    )
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in final_plan(run_query(tables, "aiuti", TOTALS_BY_REGULATION))
+
+
 def test_one_key_with_many_beneficiaries_and_components_is_not_multiplied_out(spark):
     tables = Register.of(
         aiuti=generated(spark, "aiuti", codice_fiscale_beneficiario="id"),
