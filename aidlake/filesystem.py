@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +27,10 @@ class FileSystem:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    def qualified(self, path: str) -> str:
+        """The path made absolute, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
 
@@ -118,11 +121,12 @@ def dated_label() -> str:
     return f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def task_filesystem(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """A file system that Python tasks can use, and the path of ``location`` within it."""
-    scheme, separator, rest = location.partition(":/")
-    if not separator:
-        return arrow_fs.LocalFileSystem(), os.path.abspath(location)
+def task_filesystem(spark: SparkSession, location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """A file system that Python tasks can use, and the path of ``location`` within it.
+
+    A location without a scheme lies on the cluster's default file system, as it does for Spark.
+    """
+    scheme, _, rest = FileSystem(spark, location).qualified(location).partition(":")
     if scheme == "file":
-        return arrow_fs.LocalFileSystem(), os.path.normpath("/" + rest.lstrip("/"))
-    return arrow_fs.FileSystem.from_uri(f"s3:/{rest}" if scheme == "s3a" else location)
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.functions.codes import beneficiary, is_project_code
-from aidlake.operators.graph import connected_components, nearest_sources
+from aidlake.operators.graph import connected_components
 from aidlake.operators.pairs import overlapping_sets
 from aidlake.operators.partitioning import split_join
+from aidlake.operators.search import nearest_sources
 from aidlake.scratch import stage
 
 LARGE_ENTERPRISE = "Grande impresa"

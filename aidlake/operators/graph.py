@@ -1,4 +1,4 @@
-"""Graph algorithms over memberships: rows of a node and a group that ties its members together.
+"""Connected components of memberships: rows of a node and a group that ties its members together.
 
 A group is never turned into pairs of members, so a huge one costs no more than its rows. Each
 pass is written to the shared folder, and passes go on until the answer is complete.
@@ -6,9 +6,7 @@ pass is written to the shared folder, and passes go on until the answer is compl
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count, islice
 
 import numpy as np
@@ -17,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.operators.partitioning import split_join
-from aidlake.scratch import new_folder, stage
+from aidlake.scratch import stage
 
 _BATCHES_HELD = 50
 _JOINS_PER_STAGE = 8
@@ -48,41 +46,6 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return split_join(roots, components, ["target"]).drop("target")
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """node, hops and source for each node that some source node reaches; ties go to the least.
-
-    This is a breadth-first search from all sources at once. A node found from one level is in
-    that level, the one before or the next, so only two levels are needed to tell what is new.
-    """
-    memberships = memberships.distinct()
-    shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    ties = stage(split_join(memberships, shared, ["group"], "left_semi"), "ties")
-    start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    spark, folder = ties.sparkSession, new_folder(ties.sparkSession, "levels")
-
-    def saved(level: DataFrame, hops: int) -> DataFrame:
-        level.write.parquet(f"{folder}/{hops}")
-        return spark.read.schema(start.schema).parquet(f"{folder}/{hops}")
-
-    levels = deque([saved(start, 0)], maxlen=2)
-    for hops in count(1):
-        if levels[-1].isEmpty():
-            break
-        entered = (
-            split_join(ties, levels[-1], ["node"])
-            .groupBy("group")
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        )
-        found = split_join(ties, entered, ["group"]).drop("group")
-        nearest = (
-            reduce(DataFrame.unionByName, levels, found)
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        )
-        levels.append(saved(nearest.where(F.col("hops") == hops), hops))
-    return spark.read.schema(start.schema).parquet(folder, recursiveFileLookup=True)
-
-
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Without loops, repeats or direction."""
     ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]

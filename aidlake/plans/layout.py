@@ -43,7 +43,7 @@ def year_summary(register: Register) -> DataFrame:
 
 def data_files(store: Store) -> DataFrame:
     """From the footer of each data file: its row count and the declared columns it lacks."""
-    filesystem, root = task_filesystem(store.root)
+    filesystem, root = task_filesystem(store.spark, store.root)
     within_store = F.substr("path", F.lit(len(root) + 2))
     files = list_files(store.spark, store.root).select(
         F.regexp_extract(within_store, _DATA_FILE, 1).alias("table_name"),

@@ -53,7 +53,7 @@ def read_chunks(files: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES)
     A task looks back a quarter of a chunk for open comments. Should it cut inside a longer one,
     the file is reported as broken; it loads with a larger ``chunk_bytes``.
     """
-    filesystem, _ = task_filesystem(location)
+    filesystem, _ = task_filesystem(files.sparkSession, location)
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(
         files.sparkSession.sparkContext.defaultParallelism,

@@ -37,7 +37,7 @@ class Deliveries:
         chunk_bytes: int = CHUNK_BYTES,
     ) -> Deliveries:
         """Every '.xml' file at any depth below a folder, or one file whatever its name."""
-        filesystem, root = task_filesystem(location)
+        filesystem, root = task_filesystem(spark, location)
         files = list_files(spark, location)
         if not filesystem.get_file_info(root).is_file:
             files = files.where(is_xml_name(F.col("path")))

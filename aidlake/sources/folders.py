@@ -40,7 +40,7 @@ def list_files(
     A task that has seen ``entries_per_task`` entries hands its unvisited folders back to be
     shared out again, so a small tree takes one pass and a large one uses the whole cluster.
     """
-    filesystem, root = task_filesystem(location)
+    filesystem, root = task_filesystem(spark, location)
     info = filesystem.get_file_info(root)
     if info.type == arrow_fs.FileType.NotFound:
         raise FileNotFoundError(f"there is no file or folder at {location}")

@@ -6,9 +6,11 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import pytest
+
 from aidlake.definitions import sql_definitions
 from aidlake.networks import jobs
-from aidlake.operators import graph, pairs
+from aidlake.operators import graph, pairs, search
 from aidlake.schema import TABLES
 from aidlake.session import small_frame
 from tests.support import brute_force
@@ -127,17 +129,29 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, monkeypatch):
     assert_same_rows(found, components(memberships).values())
 
 
-def test_search_follows_long_chains_and_breaks_ties_by_source(spark):
-    memberships = [(f"n{n:02}", f"g{n + step}") for n in range(31) for step in (0, 1)]
-    sources = ["n30", "n00", "apart"]
-    found = graph.nearest_sources(
+@pytest.mark.parametrize(("length", "task_rows"), [(1001, search.TASK_ROWS), (31, 20)])
+def test_search_follows_long_chains_and_breaks_ties_by_source(
+    spark, monkeypatch, length, task_rows
+):
+    monkeypatch.setattr(search, "PASSES_PER_REVIEW", 4)
+    monkeypatch.setattr(search, "TASK_ROWS", task_rows)
+    memberships = [(f"n{n:04}", f"g{n + step}") for n in range(length) for step in (0, 1)]
+    memberships += [("twig", "g15"), ("out", "of"), ("reach", "of")]
+    sources = [f"n{length - 1:04}", "n0000", "apart"]
+    found = search.nearest_sources(
         small_frame(spark, memberships, MEMBERSHIPS),
         small_frame(spark, [(source,) for source in sources], "node string"),
     )
-    assert ("n15", 15, "n00") in nearest(memberships, sources)
+    assert (f"n{length // 2:04}", length // 2, "n0000") in nearest(memberships, sources)
     assert_same_rows(found, nearest(memberships, sources))
 
 
+def test_search_gives_the_same_when_tasks_finish_it(spark, sample_dir, monkeypatch):
+    by_passes = jobs.large_firm_partner_distance(spark, sample_dir)
+    monkeypatch.setattr(search, "PASSES_PER_REVIEW", 1)
+    assert_same_rows(jobs.large_firm_partner_distance(spark, sample_dir), by_passes)
+
+
 def test_similar_names(spark, data_dir):
     rows = [row for row in brute_force.stored(data_dir, "aiuti") if row["regione_beneficiario"]]
     expected = similar({(row["regione_beneficiario"], name_of(row)) for row in rows})
