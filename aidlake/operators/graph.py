@@ -6,8 +6,9 @@ pass is written to the shared folder, and passes go on until the answer is compl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +18,44 @@ from pyspark.sql import functions as F
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
 
+TASK_EDGES = 500_000
+
 _BATCHES_HELD = 50
 _JOINS_PER_STAGE = 8
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """node, component (the least node it is connected with) and size. A null group ties nobody.
+    """node, component (the least node it is connected with) and size. A null group ties nobody."""
+    tied = memberships.where("group IS NOT NULL")
+    anchors = tied.groupBy("group").agg(F.min("node").alias("other"))
+    nodes = memberships.select("node").distinct().withColumn("target", F.col("node"))
+    return _named(_follow([nodes, *_contract(split_join(tied, anchors, ["group"]))]))
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """The same for edges between a ``node`` and an ``other``, for the nodes that have one."""
+    no_merges = edges.select("node", F.col("other").alias("target")).limit(0)
+    return _named(_follow(_contract(edges) or [no_merges]))
+
+
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """For each pass, the ``target`` that every ``node`` with an edge left merges into.
 
     In each pass the nodes get random priorities, and every node merges into the lowest one that
     it reaches within some partition of the edges. That shrinks even a long chain by a constant
     factor, so the number of passes is logarithmic at worst (randomised contraction; Bögeholz,
     Brand and Todor, 2020).
     """
-    tied = memberships.where("group IS NOT NULL")
-    anchors = tied.groupBy("group").agg(F.min("node").alias("other"))
-    edges = _simple_edges(split_join(tied, anchors, ["group"]))
-    merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(stage(_merge_targets(edges, seed), "merges"))
+    edges, merges = _simple_edges(edges), []
+    while left := edges.count():
+        packed = edges.coalesce(math.ceil(left / TASK_EDGES))
+        merges.append(stage(_merge_targets(packed, seed=len(merges)), "merges"))
         edges = _simple_edges(_relabel(_relabel(edges, "node", merges[-1]), "other", merges[-1]))
-    nodes = memberships.select("node").distinct().withColumn("target", F.col("node"))
-    roots = stage(_follow([nodes, *merges]), "roots")
+    return merges
+
+
+def _named(roots: DataFrame) -> DataFrame:
+    roots = stage(roots, "roots")
     components = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -53,9 +69,10 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    kind = dict(edges.dtypes)["node"]
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in edges.columns]
     offers = edges.select("*", *priorities).mapInArrow(
-        _lowest_in_reach, "node string, priority bigint, target string"
+        _lowest_in_reach, f"node {kind}, priority bigint, target {kind}"
     )
     lowest = F.min(F.struct("priority", "target"))
     return offers.groupBy("node").agg(lowest["target"].alias("target"))

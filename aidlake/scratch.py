@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.filesystem import FileSystem
+from aidlake.session import settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -40,10 +43,18 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     read by ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
+    return _written(spark, rows, new_folder(spark, label))
+
+
+def stage_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``steps`` returns, and keep nothing else of them on disk.
+
+    Each step's shuffle files go as soon as it ends, and the tables that the steps stage go once
+    the result is written.
+    """
     folder = new_folder(spark, label)
-    # Dictionaries are slow to build, and would make the table look smaller than it is in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark), settings(spark, _FREE_SHUFFLES):
+        return _written(spark, steps(), folder)
 
 
 @contextmanager
@@ -56,3 +67,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scoped_folder.reset(outer)
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    # Dictionaries are slow to build, and would make the table look smaller than it is in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,4 +1,4 @@
-"""Changing a session for one test, looking at what it executed, and stopping a job midway."""
+"""Looking at what a session executed, and stopping a job midway."""
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,18 +9,6 @@ from unittest.mock import patch
 import pytest
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def final_plan(rows) -> str:
     """The physical plan as adaptive execution ran it."""
     rows.collect()

@@ -12,11 +12,10 @@ from aidlake.definitions import sql_definitions
 from aidlake.networks import jobs
 from aidlake.operators import graph, pairs, search
 from aidlake.schema import TABLES
-from aidlake.session import small_frame
+from aidlake.session import settings, small_frame
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import arrow_table
-from tests.support.sessions import settings
 
 BENEFICIARY = "codice_fiscale_beneficiario"
 MEMBERSHIPS = "node string, group string"
@@ -122,6 +121,7 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, monkeypatch):
     chain = random.Random(1).sample(range(1500), 1500)
     memberships = [(f"n{node}", f"g{i + step}") for i, node in enumerate(chain) for step in (0, 1)]
     memberships += [(f"hub{n}", "hot") for n in range(500)] + [("alone", None), ("hub1", "hot")]
+    monkeypatch.setattr(graph, "TASK_EDGES", 100)
     monkeypatch.setattr(graph, "_BATCHES_HELD", 1)
     monkeypatch.setattr(graph, "_JOINS_PER_STAGE", 3)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):

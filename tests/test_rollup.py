@@ -1,9 +1,9 @@
 import pytest
 
 from aidlake.operators.rollup import aid_rollup
+from aidlake.session import settings
 from tests.support.compare import assert_same_rows
 from tests.support.samples import register
-from tests.support.sessions import settings
 
 MEASURES = ["importo_nominale_totale", "num_componenti", "num_strumenti", "cod_strumenti"]
 

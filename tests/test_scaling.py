@@ -12,8 +12,9 @@ from aidlake.operators.rollup import aid_details, aid_rollup
 from aidlake.operators.valuation import aid_parts
 from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
 from aidlake.schema import TABLES, Register
+from aidlake.session import settings
 from aidlake.sources.datasets import copy_to_store, open_register
-from tests.support.sessions import final_plan, settings
+from tests.support.sessions import final_plan
 
 # Thresholds in proportion to small tables, so that Spark treats them as it would large ones.
 AS_IF_LARGE = {

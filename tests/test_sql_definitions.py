@@ -3,8 +3,9 @@ import pytest
 from aidlake.cli import named_jobs
 from aidlake.definitions import sql_definitions
 from aidlake.operators import ordering, pairs
+from aidlake.session import settings
 from tests.support.compare import assert_matches_sql, connect
-from tests.support.sessions import run_together, settings
+from tests.support.sessions import run_together
 
 DEFINITIONS = sql_definitions()
 

@@ -8,11 +8,12 @@ import pytest
 from aidlake.filesystem import FileSystem
 from aidlake.plans import jobs, layout
 from aidlake.scratch import scratch_scope, shared_folder, stage
+from aidlake.session import settings
 from aidlake.sources.folders import list_files
 from aidlake.sources.store import IncompleteStoreError, Store
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import table, write_tree
-from tests.support.sessions import settings, stopped_at
+from tests.support.sessions import stopped_at
 
 
 def aids(spark, *keys):
