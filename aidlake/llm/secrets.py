@@ -1,0 +1,157 @@
+"""Finding credentials in texts: by pattern, and by decoding candidates and parsing what they hold.
+
+A pattern cannot tell a private key from an image or a certificate. So base64 and hex candidates
+are reported only once their bytes prove to be a key encoding, a signed token, or a wrapped secret.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from aidlake.llm.batches import describe_texts
+from aidlake.llm.key_formats import KEY_BEGINNINGS, from_base64, private_key_length, token_parts
+
+PATTERN_KINDS = ("assign", "access", "hex")
+CONFIRMED_KINDS = ("private_key", "signed_token", "encoded_secret")
+
+_ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    re.ASCII | re.IGNORECASE,
+)
+_LEAST_VALUE_CHARS = 6
+_ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
+_HEX = re.compile("[0-9a-f]{24,}")
+
+_CANDIDATE = re.compile(r"(?<![\w+/-])[\w+/-]{16,}+={0,2}", re.ASCII)
+_CONTINUATION = re.compile(r"\s++([\w+/][\w+/-]*+={0,2})", re.ASCII)
+_DOTTED = re.compile(r"[\w-]++(?:\.[\w-]*+){2,4}", re.ASCII)
+_ANY_HEX = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2})+)")
+_USER_AND_PASSWORD = re.compile(rb"[!-9;-~]+:[ -~]+")
+_LEAST_LINE_CHARS = 32
+
+_SPANS = "spans array<struct<kind: string, start: long, end: long>>"
+
+
+class Span(NamedTuple):
+    """A finding, in code points with an exclusive end."""
+
+    kind: str
+    start: int
+    end: int
+
+
+def scan_secrets(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``spans`` found in each row's text, by start and then by kind.
+
+    Spans of different kinds may overlap. A null or empty text has none, and a long one is scanned
+    to its end. Each row is handled on its own, whatever its id is. Nothing is shuffled.
+    """
+    return documents.select("doc_id", describe_texts("text", _scan, _SPANS)["spans"].alias("spans"))
+
+
+def redact_secrets(text: Column | str, mask: str = "[SECRET]") -> Column:
+    """The text with one ``mask`` for each stretch of findings; empty for null."""
+
+    def redact(texts: pa.Array) -> list:
+        return [[_redacted(text, mask) for text in texts.to_pylist()]]
+
+    return describe_texts(text, redact, "text string")["text"]
+
+
+def find_secrets(text: str) -> list[Span]:
+    order = (*PATTERN_KINDS, *CONFIRMED_KINDS)
+    spans = [*_by_pattern(text), *_by_structure(text)]
+    return sorted(spans, key=lambda span: (span.start, order.index(span.kind)))
+
+
+def _scan(texts: pa.Array) -> list:
+    return [[find_secrets(text) for text in texts.to_pylist()]]
+
+
+def _redacted(text: str, mask: str) -> str:
+    parts, shown_from = [], 0
+    for span in find_secrets(text):
+        if span.start >= shown_from:
+            parts += [text[shown_from : span.start], mask]
+        shown_from = max(shown_from, span.end)
+    return "".join([*parts, text[shown_from:]])
+
+
+def _by_pattern(text: str) -> Iterator[Span]:
+    if ":" in text or "=" in text:
+        for match in _ASSIGNMENT.finditer(text):
+            if len(match[2]) >= _LEAST_VALUE_CHARS:
+                yield Span("assign", *match.span())
+    yield from (Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
+    yield from (Span("hex", *match.span()) for match in _HEX.finditer(text))
+
+
+def _by_structure(text: str) -> Iterator[Span]:
+    # An escaped line break becomes white space of the same length, so that places stay as they are.
+    text = text.replace("\\n", " \n").replace("\\r", " \r")
+    place = 0
+    while candidate := _CANDIDATE.search(text, place):
+        span = _signed_token(text, candidate) or _basic_login(text, candidate)
+        span = span or _encoded(text, candidate)
+        if span:
+            yield span
+        place = span.end if span else candidate.end()
+
+
+def _signed_token(text: str, candidate: re.Match) -> Span | None:
+    dotted = _DOTTED.match(text, candidate.start())
+    parts = dotted[0].split(".") if dotted else []
+    if parts and (count := token_parts(parts)):
+        return Span("signed_token", dotted.start(), dotted.start() + len(".".join(parts[:count])))
+    return None
+
+
+def _basic_login(text: str, candidate: re.Match) -> Span | None:
+    announced = text.endswith("Basic ", 0, candidate.start())
+    if announced and _USER_AND_PASSWORD.fullmatch(from_base64(candidate[0])):
+        return Span("encoded_secret", *candidate.span())
+    return None
+
+
+def _encoded(text: str, candidate: re.Match) -> Span | None:
+    """A key that starts here, on one line or several, or else a text that holds a secret."""
+    in_hex = _ANY_HEX.fullmatch(text, *candidate.span())
+    start, first_line = (in_hex.start(1), in_hex[1]) if in_hex else (candidate.start(), candidate[0])
+    decode, bits = (_from_hex, 4) if in_hex else (from_base64, 6)
+    content = decode(first_line)
+    if content.startswith(KEY_BEGINNINGS):
+        lines = _lines(text, start, candidate.end())
+        if length := private_key_length(decode("".join(text[a:b] for a, b in lines))):
+            return Span("private_key", start, _end_of(text, lines, -(-8 * length // bits)))
+    if content.isascii() and any(span.kind != "hex" for span in find_secrets(content.decode())):
+        return Span("encoded_secret", *candidate.span())
+    return None
+
+
+def _from_hex(digits: str) -> bytes:
+    return bytes.fromhex(_ANY_HEX.match(digits)[1])
+
+
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A candidate and the lines that may continue it, up to the first short or padded one."""
+    lines = [(start, end)]
+    while end - start >= _LEAST_LINE_CHARS and text[end - 1] != "=":
+        if not (line := _CONTINUATION.match(text, end)):
+            break
+        start, end = line.span(1)
+        lines.append((start, end))
+    return lines
+
+
+def _end_of(text: str, lines: list[tuple[int, int]], chars: int) -> int:
+    """The place after the first ``chars`` characters of the lines, and after their padding."""
+    totals = accumulate(end - start for start, end in lines)
+    end, total = next((end, total) for (_, end), total in zip(lines, totals) if total >= chars)
+    place = end - (total - chars)
+    return place if text[place:end].strip("=") else end
