@@ -9,7 +9,8 @@ import numpy as np
 from aidlake.llm.arrays import offsets_of, ranges, sums
 
 _BATCH_ROWS = 256
-_LEAST_STEPS = 1500
+_LEAST_STEPS = 600
+_DROPOUT = 0.3
 _LEARNING_RATE = 0.5
 _FACTOR_LEARNING_RATE = 0.1
 _INITIAL_SPREAD = 0.05
@@ -17,9 +18,10 @@ _INITIAL_SPREAD = 0.05
 
 @dataclass
 class FactorizationMachine:
-    """logit = bias + Σ wᵢxᵢ + Σ_{i<j} ⟨vᵢ, vⱼ⟩xᵢxⱼ, where xᵢ is ``values[i]`` if a row has feature i.
+    """logit = bias + Σ wᵢxᵢ + Σ_{i<j} ⟨vᵢ, vⱼ⟩xᵢxⱼ, with weights w and factors v.
 
-    Rows are given as the numbers of their distinct features, end to end, with their offsets.
+    xᵢ is ``values[i]`` if a row has feature i, and else 0. Rows are given as the numbers of their
+    distinct features, end to end, with their offsets.
     """
 
     values: np.ndarray
@@ -44,7 +46,11 @@ class FactorizationMachine:
         regularisation: float,
         seed: int = 0,
     ) -> None:
-        """Minimise log loss plus a squared penalty, by AdaGrad on random batches."""
+        """Minimise log loss plus a squared penalty, by AdaGrad on random batches.
+
+        Some features are hidden in each step, so that those which usually come together also
+        learn to speak alone.
+        """
         rows, counts = len(labels), np.diff(offsets)
         random = np.random.default_rng(seed)
         self.bias[0] = np.log((labels.sum() + 0.5) / (rows - labels.sum() + 1))
@@ -55,7 +61,9 @@ class FactorizationMachine:
         for _ in range(max(_LEAST_STEPS, epochs * rows // _BATCH_ROWS) if rows else 0):
             batch = random.integers(rows, size=_BATCH_ROWS)
             chosen = features[ranges(offsets[batch], counts[batch])]
-            slopes = self._gradients(chosen, offsets_of(counts[batch]), labels[batch])
+            shown = random.random(len(chosen)) >= _DROPOUT
+            shown_offsets = offsets_of(shown)[offsets_of(counts[batch])]
+            slopes = self._gradients(chosen[shown], shown_offsets, labels[batch])
             for parameter, slope, square, rate, penalty in zip(
                 parameters, slopes, squares, rates, penalties
             ):

@@ -19,7 +19,7 @@ from aidlake.llm.mixing import plan_mix
 from aidlake.llm.near_duplicates import near_duplicates
 from aidlake.llm.packing import pack_documents
 from aidlake.llm.repetition import assess_quality
-from aidlake.llm.secrets import PATTERN_KINDS, scan_secrets
+from aidlake.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from aidlake.llm.substrings import remove_repeats
 from aidlake.llm.toxicity import fit_toxicity, score_toxicity
 

@@ -18,7 +18,7 @@ from aidlake.llm.words import Words
 SYMBOLS = b"#*$%&|<>"
 
 # For each n-gram length, the share of characters that may lie in repeats of an earlier n-gram.
-NGRAM_LIMITS = {2: 0.80, 3: 0.60, 4: 0.40, 5: 0.30, 10: 0.20}
+NGRAM_LIMITS = {3: 0.70, 4: 0.45, 5: 0.30, 10: 0.20}
 
 _PROFILE = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -41,7 +41,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_ngram_shares: Mapping[int, float] = field(default_factory=NGRAM_LIMITS.copy)
     max_line_share: float = 0.30
-    max_symbol_share: float = 0.10
+    max_symbol_share: float = 0.05
 
 
 def quality_profile(text: Column | str, rules: QualityRules = QualityRules()) -> Column:

@@ -20,15 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.functions.amounts import total
 from aidlake.llm.arrays import distinct, offsets_of
 from aidlake.llm.batches import describe_texts, map_slices, pack, unpack
 from aidlake.llm.corpus import ids_and_texts
 from aidlake.llm.factorization import FactorizationMachine
-from aidlake.llm.words import Words
+from aidlake.llm.words import Words, hash_strings
 from aidlake.scratch import scratch_scope, stage
 
+STEM_LETTERS = 5
+
+# Among a hundred thousand neutral terms, about one reaches this likelihood ratio by chance.
+_HALF_SURE_RATIO = 20
 _TERM = np.dtype("<u4")
 _FEATURE = np.dtype("<u2")
+_EXAMPLES = "doc_id long, toxic boolean, terms binary"
 
 
 @dataclass(frozen=True)
@@ -36,14 +42,12 @@ class Training:
     """How a model is fitted.
 
     Terms are counted in all labelled documents, and the ``max_terms`` most telling ones become
-    features, provided that chance is ``min_deviations`` standard deviations short of explaining
-    them. The machine is then fitted on at most ``max_rows`` labelled documents, drawn by a hash.
-    That sample is all that leaves the executors: two bytes for each feature of each of its rows.
+    features. The machine is then fitted on at most ``max_rows`` labelled documents, drawn by a
+    hash. That sample is all that leaves the executors: two bytes for each feature of each row.
     """
 
     max_rows: int = 50_000
-    max_terms: int = 4096
-    min_deviations: float = 2.0
+    max_terms: int = 2048
     rank: int = 8
     epochs: int = 10
     regularisation: float = 0.02
@@ -70,19 +74,14 @@ def fit_toxicity(
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     with scratch_scope(documents.sparkSession):
         labelled = ids_and_texts(documents).join(known, "doc_id")
-        examples = stage(
-            map_slices(labelled, "text", _examples, "doc_id long, toxic boolean, terms binary"),
-            "examples",
-        )
-        terms, values = _telling_terms(examples, training)
-        rows = map_slices(
-            examples, "terms", partial(_as_features, terms), "doc_id long, toxic boolean, row binary"
-        )
+        examples = stage(map_slices(labelled, "text", _examples, _EXAMPLES), "examples")
+        terms, values = _telling_terms(examples, training.max_terms)
+        rows = map_slices(examples, "terms", partial(_as_features, terms), _EXAMPLES)
         draw = F.xxhash64(F.lit(training.seed), "doc_id")
-        sample = rows.orderBy(draw, "row").limit(training.max_rows).toArrow()
+        sample = rows.orderBy(draw, "terms").limit(training.max_rows).toArrow()
     machine = FactorizationMachine.untrained(values, training.rank, training.seed)
     machine.fit(
-        *unpack(sample["row"], _FEATURE),
+        *unpack(sample["terms"], _FEATURE),
         sample["toxic"].to_numpy().astype(float),
         training.epochs,
         training.regularisation,
@@ -107,9 +106,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit hashes of each text's lower-cased words, and their offsets."""
+    """The distinct 32-bit hashes of each text's lower-cased words and their stems, with offsets."""
     words = Words.of(texts).letters_only()
-    keys = distinct(words.owners().astype(np.uint64) << 32 | words.hashes() >> 32)
+    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)
+    hashes = np.array([hash_strings(words.vocabulary), hash_strings(stems)]) >> 32
+    owners = words.owners().astype(np.uint64) << 32
+    keys = distinct((owners | hashes.take(words.codes, axis=1)).ravel())
     return keys.astype(_TERM), np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
 
 
@@ -124,7 +126,8 @@ def _examples(batch: pa.RecordBatch) -> list:
 
 
 def _as_features(known: np.ndarray, batch: pa.RecordBatch) -> list:
-    return [batch["doc_id"], batch["toxic"], pack(*_features(known, *unpack(batch["terms"], _TERM)))]
+    features = _features(known, *unpack(batch["terms"], _TERM))
+    return [batch["doc_id"], batch["toxic"], pack(*features)]
 
 
 def _term_counts(batch: pa.RecordBatch) -> list:
@@ -135,26 +138,26 @@ def _term_counts(batch: pa.RecordBatch) -> list:
     return [counts[name].to_numpy() for name in ("term", "toxic_count", "toxic_sum")]
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the greatest likelihood ratio (Dunning, 1993), and a value from 0 to 1."""
-    if training.max_terms > np.iinfo(_FEATURE).max:
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms with the greatest likelihood ratio (Dunning, 1993), each with its feature value.
+
+    That is how far the term's share of toxic documents lies from the usual one, times a weight
+    that goes from 0 to 1 as chance becomes an unlikely cause.
+    """
+    if max_terms > np.iinfo(_FEATURE).max:
         raise ValueError("features are numbered with 16 bits")
-    rows, toxic_rows = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    usual = (toxic_rows + 0.5) / (rows + 1)
+    size = F.length("terms")
+    everywhere, in_toxic = examples.agg(total(size), total(F.when(F.col("toxic"), size))).first()
+    usual = (in_toxic + 1) / (everywhere + 2)
     counts = map_slices(examples, "terms", _term_counts, "term long, rows long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("rows").alias("rows"), F.sum("toxic").alias("toxic"))
+    rows, toxic = F.col("rows"), F.col("toxic")
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (F.col("rows") * share))).otherwise(0)
-
-    clean = F.col("rows") - F.col("toxic")
-    ratio = surprise(F.col("toxic"), usual) + surprise(clean, 1 - usual)
-    telling = counts.withColumn("ratio", ratio).where(F.col("ratio") >= training.min_deviations**2)
-    top = telling.orderBy(F.desc("ratio"), "term").limit(training.max_terms).toArrow()
-    found, toxic = (top[name].to_numpy() for name in ("rows", "toxic"))
-    return top["term"].to_numpy().astype(_TERM), term_values(found, toxic, usual)
-
+        return F.when(seen > 0, 2 * seen * F.log(seen / (rows * share))).otherwise(0)
 
-def term_values(found, toxic, usual):
-    share = (toxic + 5 * usual) / (found + 5)
-    return np.abs(share - usual) / max(usual, 1 - usual)
+    ratio = surprise(toxic, usual) + surprise(rows - toxic, 1 - usual)
+    sureness = ratio**2 / (ratio**2 + _HALF_SURE_RATIO**2)
+    value = (F.abs(toxic / rows - usual) * sureness).alias("value")
+    top = counts.orderBy(ratio.desc(), "term").limit(max_terms).select("term", value).toArrow()
+    return top["term"].to_numpy().astype(_TERM), top["value"].to_numpy()
