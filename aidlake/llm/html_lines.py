@@ -7,9 +7,11 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
+# The blank lines that a container's tags leave. A table cell also ends the one before it.
+_GAPS = {**dict.fromkeys("article body center div main section table".split(), 1), "td": 2}
+
 # Elements by their effect on the lines. All others are inline and leave no trace.
-_CONTAINERS = {"article", "body", "center", "div", "main", "section", "table", "td"}
-_BLOCKS = _CONTAINERS | set(
+_BLOCKS = set(_GAPS) | set(
     """address aside blockquote br caption dd details dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary th tr ul""".split()
 )
@@ -81,7 +83,8 @@ def page_lines(page: str) -> list[Line]:
             read_to = markup.end()
             if name:
                 _follow_tag(stack, still_open, name, markup)
-            gap += name in _CONTAINERS and not (around.furniture or stack[-1].furniture)
+            if not (around.furniture or stack[-1].furniture):
+                gap += _GAPS.get(name, 0)
     return lines
 
 
