@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.filesystem import FileSystem
 from aidlake.functions.amounts import is_positive
 from aidlake.functions.codes import beneficiary
 
@@ -33,7 +34,7 @@ def write_beneficiary_sketches(aids: DataFrame, output_path: str) -> DataFrame:
             F.theta_sketch_agg(beneficiary(), _SKETCH_BITS).alias("sketch"),
         )
     )
-    sketches.write.parquet(output_path)
+    FileSystem(aids.sparkSession, output_path).replace(output_path, sketches.write.parquet)
     return aids.sparkSession.read.schema(sketches.schema).parquet(output_path)
 
 

@@ -17,10 +17,14 @@ from aidlake.operators.parsing import ERROR_POLICIES
 from aidlake.plans import jobs as plans
 from aidlake.plans.archive import archive_new_files
 from aidlake.plans.export import FORMATS, export_rollup, export_table
-from aidlake.plans.load import load_xml
+from aidlake.plans.load import load_new_files, reload
 from aidlake.plans.merge import merge_deliveries
+from aidlake.plans.migrate import migrate_store
 from aidlake.plans.query import PREVIEW_ROWS, run_query
+from aidlake.plans.recover import recover_failed_files
+from aidlake.plans.withdraw import withdraw_files
 from aidlake.quality import jobs as quality
+from aidlake.quality.audit import audit_store
 from aidlake.schema import TABLES
 from aidlake.scratch import scratch_scope
 from aidlake.session import build_session
@@ -43,7 +47,7 @@ def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file or a year failed, 2 for wrong input."""
+    """Run one command. The exit status is 1 if a file, a year or an audit failed, 2 for bad input."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -56,21 +60,54 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
+def _store_and_deliveries(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Deliveries]:
+    deliveries = Deliveries.at(spark, args.input, encoding=args.encoding, namespace=args.namespace)
+    return Store(spark, args.store, args.rows_per_file), deliveries
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    totals = load_xml(
-        spark, args.input, args.store, args.append, args.on_error, args.encoding, args.rows_per_file
-    )
+    load = load_new_files if args.append else reload
+    totals = load(*_store_and_deliveries(spark, args), args.on_error)
     print(totals)
     return totals.failed_files
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
-    store = Store(spark, args.store, args.rows_per_file)
-    result = merge_deliveries(store, Deliveries.at(spark, args.input, args.encoding))
+    result = merge_deliveries(*_store_and_deliveries(spark, args))
     print(result.totals, *result.changes, sep="\n")
     return result.totals.failed_files
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> int:
+    _existing_store(spark, args)
+    totals = recover_failed_files(*_store_and_deliveries(spark, args))
+    print(totals)
+    return totals.failed_files
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> bool:
+    _existing_store(spark, args)
+    report = audit_store(*_store_and_deliveries(spark, args), args.output)
+    report.orderBy("table_name", "anno").show(SHOWN_ROWS)
+    return not report.where("missing_rows + surplus_rows > 0").isEmpty()
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    paths = spark.read.text(args.paths).toDF("path")
+    print(withdraw_files(_existing_store(spark, args), paths), "files withdrawn")
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(migrate_store(spark, args.store), "files rewritten")
+
+
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    store = Store(spark, args.store)
+    if not store.exists():
+        raise FileNotFoundError(f"there is no store at {args.store}")
+    return store
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     print(archive_new_files(spark, args.input, archive_path(args.data)), "files added")
 
@@ -86,10 +123,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_rollup(spark: SparkSession, args: argparse.Namespace) -> int:
-    store = Store(spark, args.store)
-    if not store.exists():
-        raise FileNotFoundError(f"there is no store at {args.store}")
-    exports = export_rollup(store, args.prefix, args.delimiter, args.resume)
+    exports = export_rollup(_existing_store(spark, args), args.prefix, args.delimiter, args.resume)
     print(*exports, sep="\n")
     return sum(export.status == "failed" for export in exports)
 
@@ -121,15 +155,25 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load XML into a store, replacing what it held")
     merge = command("merge", _merge, "merge XML into a store, so that corrections replace aids")
-    for writer in (load, merge):
+    recover = command("recover", _recover, "retry the files in failures.txt and salvage records")
+    audit = command("audit", _audit, "compare a store row by row with the XML that it came from")
+    for writer in (load, merge, recover, audit):
         writer.add_argument("input", help="an XML file, or a folder tree of '.xml' files")
         writer.add_argument("store")
-        writer.add_argument("--encoding", default="UTF-8", help="any that extends ASCII")
+        writer.add_argument("--encoding", help="read all files in this, whatever they declare")
+        writer.add_argument("--namespace", help="ignore elements outside this namespace")
         writer.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     load.add_argument("--append", action="store_true", help="add the files not handled before")
     load.add_argument(
         "--on-error", choices=ERROR_POLICIES, default="file", help="what a broken record fails"
     )
+    audit.add_argument("output", help="gets the rows that differ")
+
+    withdraw = command("withdraw", _withdraw, "take the rows of some loaded files out of a store")
+    migrate = command("migrate", _migrate, "rewrite legacy files into the declared schemas")
+    for changer in (withdraw, migrate):
+        changer.add_argument("store")
+    withdraw.add_argument("paths", help="a text file with one loaded path on each line")
 
     archive = command("archive", _archive, "add new files to a data folder's archive of deliveries")
     archive.add_argument("input", help="a file or a folder tree")

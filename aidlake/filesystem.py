@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from aidlake.session import small_frame
+
 # Output that gives way to newer output is moved into a folder of this name, never deleted.
 REPLACED = "_replaced"
 
 _COPY_BUFFER_BYTES = 1 << 20
-_PARALLEL_MOVES = 4
+_STORE_AND_PATH = re.compile(r"([^:]+:(?://[^/]*)?)(.*)", re.DOTALL)
 
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, addressed with plain strings."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,6 +53,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
@@ -73,17 +83,33 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def move_contents(self, source: str, target: str) -> None:
-        """Add a folder's data files to another folder. Safe to repeat after a stop."""
+    def move_contents(self, source: str, target: str, subfolders: Sequence[str] = ("",)) -> None:
+        """Add the data files in a folder, or in its ``subfolders``, to the like of another folder.
+
+        Safe to repeat after a stop. A folder that the target lacks is renamed as a whole.
+        """
         if not self.exists(source):
             return
         if not self.exists(target):
             self.move(source, target)
-        elif not self.is_file(source):
-            names = [name for name in self.names(source) if not name.startswith("_")]
-            sources, targets = ([f"{root}/{name}" for name in names] for root in (source, target))
-            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-                list(pool.map(self.move_contents, sources, targets))
+            return
+        merging = []
+        for name in subfolders:
+            if self.exists(f"{target}/{name}"):
+                merging.append(name)
+            else:
+                self.move(f"{source}/{name}", f"{target}/{name}")
+        self.move_files(source, target, merging)
+
+    def move_files(self, source: str, target: str, names: Sequence[str]) -> None:
+        """Have tasks move the named files below ``source``, or those in the named folders.
+
+        Names that are gone already are skipped.
+        """
+        if names:
+            move = partial(_move_files, self.qualified(source), self.qualified(target))
+            listed = small_frame(self._spark, [(name,) for name in names], "name string")
+            listed.mapInArrow(move, listed.schema).write.format("noop").mode("append").save()
 
     @contextmanager
     def temporary_folder(
@@ -109,6 +135,15 @@ class FileSystem:
                 self.move(f"{hidden}/new", folder)
                 self._made.add(folder)
 
+    def replace(self, folder: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden folder, and let that take the place of ``folder``."""
+        parent, name = self.parent(folder), self._path(folder).getName()
+        with self.temporary_folder(parent) as hidden:
+            write(f"{hidden}/new")
+            if self.exists(folder):
+                self.move(folder, f"{parent}/{REPLACED}/{dated_label()}/{name}")
+            self.move(f"{hidden}/new", folder)
+
     def remove_if_own(self, folder: str) -> None:
         """Remove a folder if this very object made it. The library deletes in no other way."""
         if folder in self._made:
@@ -126,7 +161,44 @@ def task_filesystem(spark: SparkSession, location: str) -> tuple[arrow_fs.FileSy
 
     A location without a scheme lies on the cluster's default file system, as it does for Spark.
     """
-    scheme, _, rest = FileSystem(spark, location).qualified(location).partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    return TaskFiles().resolve(FileSystem(spark, location).qualified(location))
+
+
+class TaskFiles:
+    """Access from Python tasks to locations with a scheme, connecting once to each store."""
+
+    def __init__(self):
+        self._stores = {"file:": (arrow_fs.LocalFileSystem(), "")}
+
+    def resolve(self, location: str) -> tuple[arrow_fs.FileSystem, str]:
+        store, path = _STORE_AND_PATH.fullmatch(location).groups()
+        if store not in self._stores:
+            self._stores[store] = arrow_fs.FileSystem.from_uri(store.replace("s3a:", "s3:") + "/")
+        filesystem, root = self._stores[store]
+        return filesystem, root.rstrip("/") + path
+
+    def open(self, location: str) -> pa.NativeFile:
+        filesystem, path = self.resolve(location)
+        return filesystem.open_input_file(path)
+
+    def write(self, location: str, content: bytes) -> str:
+        filesystem, path = self.resolve(location)
+        filesystem.create_dir(posixpath.dirname(path))
+        with filesystem.open_output_stream(path, compression=None) as file:
+            file.write(content)
+        return location
+
+
+def _move_files(
+    source: str, target: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    (filesystem, source), (_, target) = map(TaskFiles().resolve, (source, target))
+    for batch in batches:
+        for entry in filesystem.get_file_info([f"{source}/{n}" for n in batch["name"].to_pylist()]):
+            inside = arrow_fs.FileSelector(entry.path, allow_not_found=True)
+            for file in [entry] if entry.is_file else filesystem.get_file_info(inside):
+                if not file.base_name.startswith(("_", "._")):
+                    destination = target + file.path.removeprefix(source)
+                    filesystem.create_dir(posixpath.dirname(destination))
+                    filesystem.move(file.path, destination)
+        yield batch

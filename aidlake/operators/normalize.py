@@ -13,15 +13,21 @@ from aidlake.session import built_once
 VERSION_ORDER = ["modified_at", "path", "position"]
 
 
-def flatten(records: DataFrame) -> Register:
-    """Aids, components and instruments, each child carrying its parent's key and the aid's year."""
+def flatten(records: DataFrame, *kept: str) -> Register:
+    """Aids, components and instruments, each child carrying its parent's key and the aid's year.
+
+    The ``kept`` columns of a record are passed on to all its rows.
+    """
     builders = {"aiuti": _aids, "componenti": _components, "strumenti": _instruments}
-    return Register(lambda table: builders[table](records).selectExpr(*TABLES[table].names))
+    return Register(
+        lambda table: builders[table](records, *kept).selectExpr(*TABLES[table].names, *kept)
+    )
 
 
-def instrument_texts(records: DataFrame) -> DataFrame:
+def instrument_texts(records: DataFrame, *kept: str) -> DataFrame:
     """One row per instrument, its amounts still the delivered text."""
-    return _components(records).select("id_componente_aiuto", "anno", F.inline("instruments"))
+    components = _components(records, *kept)
+    return components.selectExpr("id_componente_aiuto", "anno", *kept, "inline(instruments)")
 
 
 def has_grant_key() -> Column:
@@ -38,16 +44,17 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return ranked.where("age = 1").drop("age")
 
 
-def _aids(records: DataFrame) -> DataFrame:
-    return records.drop("components")
+def _aids(records: DataFrame, *_kept: str) -> DataFrame:
+    return records
 
 
-def _components(records: DataFrame) -> DataFrame:
-    return records.selectExpr("car AS car_aiuto", "cor AS cor_aiuto", "anno", "inline(components)")
+def _components(records: DataFrame, *kept: str) -> DataFrame:
+    parent = ["car AS car_aiuto", "cor AS cor_aiuto", "anno", *kept]
+    return records.selectExpr(*parent, "inline(components)")
 
 
-def _instruments(records: DataFrame) -> DataFrame:
-    return instrument_texts(records).withColumns(_amounts())
+def _instruments(records: DataFrame, *kept: str) -> DataFrame:
+    return instrument_texts(records, *kept).withColumns(_amounts())
 
 
 @built_once

@@ -1,35 +1,31 @@
-"""From chunks of dirty XML to nested records and a verdict on every file.
+"""From dirty XML files to nested records and a verdict on every file.
 
-A file is sound if each of its records is well-formed and so is its outline, the little markup
-that is left around them. Both are decided from chunks, so no task needs a whole file.
+Tasks only pick the texts of the known leaves out of the parsed elements. Cleaning them, and all
+that follows, is done by Spark's own functions.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
+from functools import partial
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlake.functions import xml
-from aidlake.functions.amounts import total
 from aidlake.functions.dates import filing_year
 from aidlake.functions.text import base_name, clean_text
-from aidlake.operators.partitioning import split_join
-from aidlake.schema import AID_FIELDS, COMPONENT_FIELDS, INSTRUMENT_FIELDS, TABLES
-from aidlake.scratch import stage
+from aidlake.schema import AID_FIELDS, COMPONENT_FIELDS, INSTRUMENT_FIELDS
 from aidlake.session import built_once
-from aidlake.sources import framing
 from aidlake.sources.deliveries import Deliveries
+from aidlake.sources.framing import RECORD
+from aidlake.sources.markup import LenientReader, Part, SalvagingReader, StrictReader
+from aidlake.sources.scan import Extraction, scan
 
-ERROR_POLICIES = ("file", "record")
+ERROR_POLICIES = {"file": StrictReader, "record": LenientReader, "salvage": SalvagingReader}
 
 FILE_REPORT_SCHEMA = (
     "path string, modified_at timestamp_ntz, size_bytes bigint, aiuti bigint, componenti bigint, "
@@ -37,36 +33,6 @@ FILE_REPORT_SCHEMA = (
 )
 QUARANTINE_SCHEMA = "path string, record binary"
 
-_COUNTS = [*TABLES, "quarantined"]
-_AFTER_ALL_CHUNKS = 1 << 30
-_ROWS_PER_BATCH = 200
-_BYTES_PER_BATCH = 1 << 20
-
-
-def _element(leaves: Sequence[str], **children: T.StructType) -> T.StructType:
-    """Every child is declared repeated: of repeated elements a plain field would keep the last."""
-    types = {**dict.fromkeys(leaves, T.StringType()), **children}
-    return T.StructType([T.StructField(name.upper(), T.ArrayType(t)) for name, t in types.items()])
-
-
-_INSTRUMENT = _element(INSTRUMENT_FIELDS)
-_COMPONENT = _element(COMPONENT_FIELDS, strumenti_aiuto=_element((), strumento_aiuto=_INSTRUMENT))
-_AID = _element(AID_FIELDS, componenti_aiuto=_element((), componente_aiuto=_COMPONENT))
-_TAGS = {name.encode() for name in re.findall("[A-Z_]+", _AID.simpleString())}
-
-# A chunk's outline or one of its records. The original bytes are given where the text differs.
-_FRAMED = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "position": pa.int64(),
-        "size_bytes": pa.int64(),
-        "outline": pa.string(),
-        "text": pa.string(),
-        "original": pa.binary(),
-    }
-)
-
 
 def _text_fields(names: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -79,6 +45,24 @@ RECORD_SCHEMA = (
 )
 
 
+def _texts(names: Sequence[str], **more: pa.DataType) -> pa.DataType:
+    return pa.struct({**dict.fromkeys(names, pa.string()), **more})
+
+
+_COMPONENT = _texts(COMPONENT_FIELDS, instruments=pa.list_(_texts(INSTRUMENT_FIELDS)))
+_AID = _texts(AID_FIELDS, components=pa.list_(_COMPONENT), broken_record=pa.binary())
+
+# For an aid, a component and an instrument: its leaves, its wrapper and the children in that.
+_LEVELS = [
+    ([name.upper() for name in leaves], wrapper, child)
+    for leaves, wrapper, child in (
+        (AID_FIELDS, "COMPONENTI_AIUTO", "COMPONENTE_AIUTO"),
+        (COMPONENT_FIELDS, "STRUMENTI_AIUTO", "STRUMENTO_AIUTO"),
+        (INSTRUMENT_FIELDS, None, None),
+    )
+]
+
+
 @dataclass(frozen=True)
 class DeliveryTotals:
     """A set of files added up. The row counts cover the files that load."""
@@ -95,10 +79,11 @@ class DeliveryTotals:
 class ParsedDeliveries:
     """What a set of files holds.
 
-    ``files`` has a row for every file (``FILE_REPORT_SCHEMA``); a failed one has error 1, a
-    reason and zero counts. ``records`` has a row for every loadable aid (``RECORD_SCHEMA``);
-    ``position`` orders a file's records, and amounts are still text. ``quarantine`` has the
-    broken records of files that load in part.
+    ``files`` has a row for every file (``FILE_REPORT_SCHEMA``); a failed one has error 1, zero
+    counts and a reason: unreadable, empty, unknown_encoding, or by the place of its first fault
+    broken_record or broken_document. ``records`` has a row for every loadable aid
+    (``RECORD_SCHEMA``); ``position`` orders a file's records, and amounts are still text.
+    ``quarantine`` has the broken records of files that load in part.
     """
 
     files: DataFrame
@@ -111,167 +96,80 @@ def parse_deliveries(deliveries: Deliveries, on_error: str = "file") -> ParsedDe
     """Repair and parse every file, once.
 
     With ``on_error="file"`` one broken record fails its file. With ``"record"`` it is set aside,
-    and a file fails only if it is unsound without its records, as when it was cut off.
+    and a file fails only if it is unsound without its records, as when it was cut off. With
+    ``"salvage"`` every complete record is mended as far as possible, and its surroundings, and
+    with them its namespace, are ignored.
     """
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}, not {on_error!r}")
-    whole_files, encoding = on_error == "file", deliveries.encoding
-    rows = stage(_parse_chunks(deliveries.chunks(), encoding, whole_files), "parsed")
-    files, totals, any_nesting = _report(rows, whole_files)
-    if any_nesting:
-        rows = reduce(DataFrame.union, _enclosing_records(files), rows)
-        files, totals, _ = _report(rows, whole_files)
-    failed = files.where("error = 1").select("path")
-    kept = split_join(rows.where("outline IS NULL"), failed, ["path"], "left_anti")
-    records = kept.where("broken_record IS NULL").select(
-        "path",
-        "modified_at",
-        "position",
-        *AID_FIELDS,
-        "anno",
-        base_name(F.col("path")).alias("file_source"),
-        "components",
+    records = partial(_records, _Names(None if on_error == "salvage" else deliveries.namespace))
+    found = scan(deliveries, Extraction(records, _AID, _cleaned(), ERROR_POLICIES[on_error]))
+    return ParsedDeliveries(
+        found.files,
+        found.rows.where("broken_record IS NULL").drop("broken_record"),
+        found.rows.where("broken_record IS NOT NULL").selectExpr("path", "broken_record AS record"),
+        DeliveryTotals(*[found.totals[field.name] for field in fields(DeliveryTotals)]),
     )
-    broken = kept.where("broken_record IS NOT NULL").selectExpr("path", "broken_record AS record")
-    return ParsedDeliveries(files.drop("enclosing"), records, broken, totals)
 
 
-def _parse_chunks(chunks: DataFrame, encoding: str, whole_files: bool) -> DataFrame:
-    """For each chunk, one row with its outline and then one row per record. Nothing is shuffled."""
-    framed = chunks.mapInArrow(
-        partial(_frame, encoding, whole_files),
-        from_arrow_schema(_FRAMED, prefer_timestamp_ntz=True),
-    )
-    fields, derived = _record_columns()
-    return (
-        framed.withColumn("aid", xml.parse_element(F.col("text"), _AID))
-        .select("path", "modified_at", "position", "size_bytes", "outline", *fields)
-        .select("*", *derived)
-    )
+class _Names(dict):
+    """The local name of each parsed tag; None if it is outside the wanted namespace."""
 
+    def __init__(self, namespace: str | None):
+        self._namespace = namespace
 
-def _frame(
-    encoding: str, whole_files: bool, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
-        file, position = (chunk["path"], chunk["modified_at"]), chunk["chunk_no"] << 32
-        outline, records = framing.split_records(framing.repair(chunk["content"])[0], whole_files)
-        size = len(chunk["content"])
-        rows.append((*file, position, size, framing.decode(outline, encoding), None, None))
-        for number, record in enumerate(records, position + 1):
-            text = framing.decode(framing.with_exact_names(record, _TAGS), encoding)
-            original = None if text.encode() == record else record
-            rows.append((*file, number, None, None, text, original))
-        if len(rows) >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FRAMED)))
-            rows = []
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FRAMED)))
-
-
-def _enclosing_records(files: DataFrame) -> Iterator[DataFrame]:
-    """Records that hold other records stay in the outline at first; take them out level by level.
-
-    Within their file they are placed after the plain records.
-    """
-    rows = files.withColumnRenamed("enclosing", "outline")
-    for chunk_no in count(_AFTER_ALL_CHUNKS):
-        chunks = rows.where("outline IS NOT NULL").selectExpr(
-            "path", "modified_at", f"{chunk_no} AS chunk_no", "binary(outline) AS content"
-        )
-        rows = stage(_parse_chunks(chunks, "UTF-8", whole_files=True), "enclosing")
-        records = rows.where("outline IS NULL")
-        if records.isEmpty():
-            return
-        yield records
+    def __missing__(self, tag: str) -> str | None:
+        namespace, _, name = tag.removeprefix("{").rpartition("}")
+        self[tag] = name if self._namespace in (None, namespace) else None
+        return self[tag]
 
 
-@built_once
-def _record_columns() -> tuple[list[Column], list[Column]]:
-    """The cleaned fields of a parsed ``aid``, and what follows from those."""
-    aid = F.col("aid")
-    as_delivered = F.coalesce("original", F.col("text").cast("binary"))
-    instruments = F.aggregate(
-        "components", F.lit(0), lambda so_far, component: so_far + F.size(component.instruments)
-    )
-    fields = [
-        F.when(~xml.is_parsed(aid), as_delivered).alias("broken_record"),
-        *_leaves(aid, AID_FIELDS),
-        _components(aid).alias("components"),
-    ]
-    derived = [
-        filing_year(F.col("data_concessione")).alias("anno"),
-        F.size("components").alias("componenti"),
-        instruments.alias("strumenti"),
-    ]
-    return fields, derived
+def _records(names: _Names, parts: Iterator[Part], counts: Counter) -> Iterator[tuple]:
+    for part in parts:
+        if part.broken:
+            counts["quarantined"] += 1
+            yield *[None] * (len(_AID) - 1), part.broken
+            continue
+        for aid in [node for node in part.element.iter() if names[node.tag] == RECORD]:
+            values = _values(aid, names, 0)
+            counts["aiuti"] += 1
+            counts["componenti"] += len(values[-1])
+            counts["strumenti"] += sum([len(component[-1]) for component in values[-1]])
+            yield *values, None
 
 
-def _leaves(element: Column, names: Sequence[str]) -> list[Column]:
-    return [clean_text(F.get(element[name.upper()], 0)).alias(name) for name in names]
+def _values(element: Element, names: _Names, level: int) -> tuple:
+    """The texts of an element's leaves, and its children. Of repeated elements the first counts."""
+    leaves, wrapper, child = _LEVELS[level]
+    first = {names[node.tag]: node for node in element[::-1]}
+    texts = [
+        None if leaf is None else "".join(leaf.itertext()) if len(leaf) else leaf.text
+        for leaf in map(first.get, leaves)
+    ]
+    if wrapper:
+        children = [node for node in first.get(wrapper, ()) if names[node.tag] == child]
+        texts.append([_values(node, names, level + 1) for node in children])
+    return tuple(texts)
 
 
-def _in_first_wrapper(element: Column, wrapper: str, child: str) -> Column:
-    return F.coalesce(F.get(element[wrapper], 0)[child], F.array())
+@built_once
+def _cleaned() -> list[Column]:
+    """The columns of a record from the ``item`` that a task has picked out."""
 
+    def leaves(element: Column, names: Sequence[str]) -> list[Column]:
+        return [clean_text(element[name]).alias(name) for name in names]
 
-def _components(aid: Column) -> Column:
     def component(element: Column) -> Column:
         instruments = F.transform(
-            _in_first_wrapper(element, "STRUMENTI_AIUTO", "STRUMENTO_AIUTO"),
-            lambda instrument: F.struct(*_leaves(instrument, INSTRUMENT_FIELDS)),
-        )
-        return F.struct(*_leaves(element, COMPONENT_FIELDS), instruments.alias("instruments"))
-
-    return F.transform(_in_first_wrapper(aid, "COMPONENTI_AIUTO", "COMPONENTE_AIUTO"), component)
-
-
-def _report(rows: DataFrame, whole_files: bool) -> tuple[DataFrame, DeliveryTotals, bool]:
-    """The written verdicts, their totals, and whether any record may enclose another."""
-    files = stage(_file_verdicts(rows, whole_files), "files")
-    figures = [F.count("enclosing"), F.count("*"), *map(total, ["error", *_COUNTS])]
-    nesting, *totals = files.agg(*figures).first()
-    return files, DeliveryTotals(*totals), nesting > 0
-
-
-def _file_verdicts(rows: DataFrame, whole_files: bool) -> DataFrame:
-    """Add up each file's rows. Only counts and one short outline per chunk are shuffled."""
-    nested = rf"{whole_files} AND reason IS NULL AND outline RLIKE r'[<:]AIUTO[\s>]'"
-    return (
-        rows.groupBy("path", "modified_at")
-        .agg(*_file_sums())
-        .withColumn("reason", _failure_reason(whole_files))
-        .selectExpr(
-            "path",
-            "modified_at",
-            "size_bytes",
-            *[f"if(reason IS NULL, {name}, 0) AS {name}" for name in _COUNTS],
-            "int(reason IS NOT NULL) AS error",
-            "reason",
-            f"if({nested}, outline, NULL) AS enclosing",
+            element["instruments"], lambda money: F.struct(*leaves(money, INSTRUMENT_FIELDS))
         )
-    )
+        return F.struct(*leaves(element, COMPONENT_FIELDS), instruments.alias("instruments"))
 
-
-@built_once
-def _file_sums() -> list[Column]:
-    is_outline = F.col("outline").isNotNull()
-    sound = ~is_outline & F.col("broken_record").isNull()
-    outlines = F.sort_array(F.collect_list(F.when(is_outline, F.struct("position", "outline"))))
+    aid = F.col("item")
     return [
-        F.sum("size_bytes").alias("size_bytes"),
-        F.count_if(sound).alias("aiuti"),
-        total(F.when(sound, F.col("componenti"))).alias("componenti"),
-        total(F.when(sound, F.col("strumenti"))).alias("strumenti"),
-        F.count("broken_record").alias("quarantined"),
-        F.array_join(outlines["outline"], "").alias("outline"),
+        *leaves(aid, AID_FIELDS),
+        filing_year(clean_text(aid["data_concessione"])).alias("anno"),
+        base_name(F.col("path")).alias("file_source"),
+        F.transform(aid["components"], component).alias("components"),
+        aid["broken_record"].alias("broken_record"),
     ]
-
-
-@built_once
-def _failure_reason(whole_files: bool) -> Column:
-    return (
-        F.when(F.col("size_bytes") == 0, "empty")
-        .when(~xml.is_well_formed(F.col("outline")), "broken_document")
-        .when(F.lit(whole_files) & (F.col("quarantined") > 0), "broken_record")
-    )

@@ -2,28 +2,52 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from aidlake.filesystem import FileSystem
-from aidlake.schema import ARCHIVE
-from aidlake.scratch import scratch_scope, stage
-from aidlake.sources.chunks import LARGEST_CHUNK_BYTES, read_chunks
+from aidlake.filesystem import FileSystem, TaskFiles
+from aidlake.functions.amounts import total
+from aidlake.schema import LINKING_ARCHIVE
+from aidlake.scratch import scratch_scope, stage_measured
 from aidlake.sources.folders import list_files
+from aidlake.sources.scan import BYTES_PER_TASK
+
+LARGEST_ROW_BYTES = 256 << 20
 
 
 def archive_new_files(spark: SparkSession, input_path: str, archive_path: str) -> int:
     """Add the files below a folder that the archive lacks, whatever their names; count them.
 
+    A file that is too large for a row, or cannot be read just now, is archived as a link to its
+    location and must stay there. Loads, streams and audits read it from there in chunks.
+
     The archive itself is the record of what it holds, so a stopped run can simply be repeated.
     """
     FileSystem(spark, archive_path).make_folder(archive_path)
-    archived = spark.read.schema(ARCHIVE).parquet(archive_path).select("path")
+    archived = spark.read.schema(LINKING_ARCHIVE).parquet(archive_path).select("path")
     with scratch_scope(spark):
-        new = stage(list_files(spark, input_path).join(archived, "path", "left_anti"), "new-files")
-        if too_large := new.where(F.col("size_bytes") > LARGEST_CHUNK_BYTES).first():
-            raise ValueError(f"{too_large.path} does not fit in a row; load it from its folder")
-        if added := new.count():
-            whole_files = read_chunks(new, input_path, chunk_bytes=LARGEST_CHUNK_BYTES)
-            whole_files.select(ARCHIVE.names).write.parquet(archive_path, mode="append")
-    return added
+        new, found = stage_measured(
+            list_files(spark, input_path).join(archived, "path", "left_anti"),
+            "new-files",
+            F.count("*").alias("files"),
+            total(F.least("size_bytes", F.lit(LARGEST_ROW_BYTES))).alias("bytes"),
+        )
+        if found["files"]:
+            shared = new.repartition(math.ceil((found["bytes"] + 1) / BYTES_PER_TASK), "path")
+            shared.mapInArrow(_read_files, LINKING_ARCHIVE).write.parquet(archive_path, "append")
+    return found["files"]
+
+
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, schema = TaskFiles(), to_arrow_schema(LINKING_ARCHIVE)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if row["size_bytes"] <= LARGEST_ROW_BYTES:
+            with suppress(OSError), files.open(row["location"]) as file:
+                row |= {"content": file.read(), "location": None}
+        yield pa.RecordBatch.from_pylist([row], schema)

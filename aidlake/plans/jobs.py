@@ -71,13 +71,6 @@ def xml_quarantine_records(
     )
 
 
-def xml_to_rollup_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The whole chain: dirty XML to stored tables to the yearly roll-up files."""
-    return _exported_rollup(_loaded_store(spark, data_dir, output_dir))
-
-
 def export_aid_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -153,9 +146,14 @@ def query_predicate(
     return query.run_query(open_register(spark, data_dir), "aiuti", condition)
 
 
-def query_yearly_aid_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total aid element of each year."""
-    return query.run_query(open_register(spark, data_dir), "strumenti", query.YEARLY_AID_TOTAL)
+def query_yearly_aid_total(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The total aid element of each year, over all year folders of the stored instruments."""
+    store = Store(spark, data_dir)
+    if not store.exists():
+        store = copy_to_store(spark, data_dir, "strumenti", output_dir=output_dir)
+    return query.run_query(store.register(), "strumenti", query.YEARLY_AID_TOTAL)
 
 
 def query_totals_by_regulation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +177,9 @@ def table_write_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the tables into year folders of size-bounded files and report the layout."""
-    return layout.layout_report(copy_to_store(spark, data_dir, output_dir=output_dir))
+    store = Store(spark, store_in(spark, output_dir).root, bounded=TABLES)
+    store.replace(open_register(spark, data_dir).tables())
+    return layout.layout_report(store)
 
 
 def schema_align_aids(

@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aidlake.filesystem import task_filesystem
 from aidlake.functions.amounts import total
@@ -18,7 +20,10 @@ from aidlake.sources.folders import list_files
 from aidlake.sources.store import Store
 
 _DATA_FILE = rf"\A({'|'.join(TABLES)})/ANNO=([+-]?[0-9]+)/[^_./][^/]*\z"
-_FOOTER_SCHEMA = "table_name string, anno int, path string, row_count bigint, missing array<string>"
+FOOTER_SCHEMA = (
+    "table_name string, anno int, file string, row_count bigint, missing array<string>, "
+    "null_typed array<string>, as_declared boolean"
+)
 
 
 def row_counts(register: Register) -> DataFrame:
@@ -42,18 +47,23 @@ def year_summary(register: Register) -> DataFrame:
 
 
 def data_files(store: Store) -> DataFrame:
-    """From the footer of each data file: its row count and the declared columns it lacks."""
+    """From the footer of each data file: its row count, and how its columns are amiss."""
     filesystem, root = task_filesystem(store.spark, store.root)
     within_store = F.substr("path", F.lit(len(root) + 2))
     files = list_files(store.spark, store.root).select(
         F.regexp_extract(within_store, _DATA_FILE, 1).alias("table_name"),
         F.regexp_extract(within_store, _DATA_FILE, 2).try_cast("int").alias("anno"),
-        "path",
+        within_store.alias("file"),
     )
+    declared = {
+        table: pa.schema([field for field in to_arrow_schema(schema) if field.name != "anno"])
+        for table, schema in TABLES.items()
+    }
+    footers = to_arrow_schema(T.StructType.fromDDL(FOOTER_SCHEMA))
     return (
         files.where("anno IS NOT NULL")
-        .repartition(store.spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(_read_footers, filesystem), _FOOTER_SCHEMA)
+        .repartition(store.spark.sparkContext.defaultParallelism, "file")
+        .mapInArrow(partial(_read_footers, filesystem, root, declared, footers), FOOTER_SCHEMA)
     )
 
 
@@ -81,14 +91,22 @@ def filled_columns(store: Store) -> DataFrame:
 
 
 def _read_footers(
-    filesystem: arrow_fs.FileSystem, batches: Iterable[pa.RecordBatch]
+    filesystem: arrow_fs.FileSystem,
+    root: str,
+    declared: dict[str, pa.Schema],
+    footers: pa.Schema,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    def described(file: dict) -> dict:
+        footer = pq.read_metadata(f"{root}/{file['file']}", filesystem=filesystem)
+        found = {field.name.lower(): field.type for field in footer.schema.to_arrow_schema()}
+        wanted = declared[file["table_name"]]
+        return file | {
+            "row_count": footer.num_rows,
+            "missing": [name for name in wanted.names if name not in found],
+            "null_typed": [name for name in wanted.names if found.get(name) == pa.null()],
+            "as_declared": list(found.items()) == list(zip(wanted.names, wanted.types)),
+        }
+
     for batch in batches:
-        row_counts, missing = [], []
-        for file in batch.to_pylist():
-            footer = pq.read_metadata(file["path"], filesystem=filesystem)
-            present = {"anno", *map(str.lower, footer.schema.names)}
-            row_counts.append(footer.num_rows)
-            missing.append([c for c in TABLES[file["table_name"]].names if c not in present])
-        batch = batch.append_column("row_count", pa.array(row_counts, pa.int64()))
-        yield batch.append_column("missing", pa.array(missing, pa.list_(pa.string())))
+        yield pa.RecordBatch.from_pylist(list(map(described, batch.to_pylist())), footers)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from aidlake.operators.normalize import flatten
 from aidlake.operators.parsing import (
     FILE_REPORT_SCHEMA,
     QUARANTINE_SCHEMA,
+    RECORD_SCHEMA,
     DeliveryTotals,
     ParsedDeliveries,
     parse_deliveries,
@@ -22,7 +24,9 @@ from aidlake.sources.store import ROWS_PER_FILE, Store
 logger = logging.getLogger(__name__)
 
 FILES_LOG = "files"
+FAILURES_LOG = "failures.txt"
 QUARANTINE_LOG = "quarantine"
+RECORDS_LOG = "records"
 
 
 def load_xml(
@@ -31,17 +35,20 @@ def load_xml(
     output_dir: str,
     append: bool = False,
     on_error: str = "file",
-    encoding: str = "UTF-8",
+    encoding: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    namespace: str | None = None,
 ) -> DeliveryTotals:
     """Load one file, or every '.xml' file below a folder, into the store at ``output_dir``.
 
-    The load replaces all that the store held, unless ``append`` is set. Files that fail are
-    listed in ``failures.txt`` beside the store and never stop the others.
+    The load replaces all that the store held, unless ``append`` is set. Files that fail, also
+    those that cannot be opened, are listed in ``failures.txt`` beside the store and never stop
+    the others. Each is read in the encoding that it declares, unless ``encoding`` is given. With
+    a ``namespace``, elements outside it are ignored.
     """
     store = Store(spark, output_dir, rows_per_file)
     with scratch_scope(spark):
-        deliveries = Deliveries.at(spark, input_path, encoding)
+        deliveries = Deliveries.at(spark, input_path, encoding=encoding, namespace=namespace)
         return (load_new_files if append else reload)(store, deliveries, on_error)
 
 
@@ -49,8 +56,8 @@ def reload(store: Store, deliveries: Deliveries, on_error: str = "file") -> Deli
     """Make the store hold these files and nothing else. It is untouched until all are parsed."""
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries, on_error)
-        store.replace(_contents(parsed, on_error, run_no=1))
-        return finish_run(store, parsed)
+        store.replace(run_contents(parsed, run_no=1), run_no=1, failures_changed=True)
+        return finish_run(store, parsed.totals)
 
 
 def load_new_files(store: Store, deliveries: Deliveries, on_error: str = "file") -> DeliveryTotals:
@@ -63,8 +70,8 @@ def load_new_files(store: Store, deliveries: Deliveries, on_error: str = "file")
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries.without(file_report(store)), on_error)
         if parsed.totals.files:
-            store.commit(_contents(parsed, on_error, next_run_no(store)))
-        return finish_run(store, parsed)
+            commit_run(store, run_contents(parsed, next_run_no(store)))
+        return finish_run(store, parsed.totals)
 
 
 def file_report(store: Store) -> DataFrame:
@@ -72,8 +79,9 @@ def file_report(store: Store) -> DataFrame:
     return store.read_log(FILES_LOG, f"{FILE_REPORT_SCHEMA}, run_no int")
 
 
-def next_run_no(store: Store) -> int:
-    return (file_report(store).agg(F.max("run_no")).first()[0] or 0) + 1
+def loaded_records(store: Store) -> DataFrame:
+    """Every record that a run put into the tables, with its file: the lineage of their rows."""
+    return store.read_log(RECORDS_LOG, f"{RECORD_SCHEMA}, run_no int, merged boolean")
 
 
 def quarantined_records(store: Store) -> DataFrame:
@@ -85,25 +93,43 @@ def failure_list_path(store: Store) -> str:
     return f"{store.filesystem.parent(store.root)}/failures.txt"
 
 
-def finish_run(store: Store, parsed: ParsedDeliveries) -> DeliveryTotals:
-    """Bring the failure list up to date, and log and return the run's totals."""
-    _write_failure_list(store)
-    logger.info("loaded into %s: %s", store.root, parsed.totals)
-    return parsed.totals
+def next_run_no(store: Store) -> int:
+    return store.notes().get("run_no", 0) + 1
 
 
-def _contents(parsed: ParsedDeliveries, on_error: str, run_no: int) -> dict[str, DataFrame]:
+def run_contents(parsed: ParsedDeliveries, run_no: int, merged: bool = False) -> dict[str, DataFrame]:
+    """The rows that parsed files add to the tables and to the logs."""
+    run = {"run_no": F.lit(run_no)}
     contents = flatten(parsed.records).tables()
-    contents[FILES_LOG] = parsed.files.withColumn("run_no", F.lit(run_no))
-    if on_error == "record":
-        contents[QUARANTINE_LOG] = parsed.quarantine
+    contents[FILES_LOG] = parsed.files.withColumns(run).hint("rebalance")
+    contents[RECORDS_LOG] = parsed.records.withColumns({**run, "merged": F.lit(merged)})
+    if parsed.totals.failed_files:
+        contents[FAILURES_LOG] = parsed.files.where("error = 1").select("path").hint("rebalance")
+    if parsed.totals.quarantined:
+        contents[QUARANTINE_LOG] = parsed.quarantine.hint("rebalance")
     return contents
 
 
-def _write_failure_list(store: Store) -> None:
-    """Rewrite the list from the store's own log, so that it is never stale and spans all runs."""
-    filesystem = store.filesystem
-    with filesystem.temporary_folder(store.root) as folder:
-        file_report(store).where("error = 1").select("path").write.mode("append").text(folder)
-        parts = [name for name in filesystem.names(folder) if name.startswith("part-")]
-        filesystem.concatenate([f"{folder}/{name}" for name in parts], failure_list_path(store))
+def commit_run(
+    store: Store, contents: Mapping[str, DataFrame], retiring: Collection[str] = ()
+) -> None:
+    """Make one change to the store, and count it as a run."""
+    changed = FAILURES_LOG in contents or store.notes().get("failures_changed", False)
+    store.commit(contents, retiring, run_no=next_run_no(store), failures_changed=changed)
+
+
+def finish_run(store: Store, totals: DeliveryTotals) -> DeliveryTotals:
+    """Bring the failure list up to date, and log and return the run's totals."""
+    update_failure_list(store)
+    logger.info("loaded into %s: %s", store.root, totals)
+    return totals
+
+
+def update_failure_list(store: Store) -> None:
+    """Copy the list from the store's log if that has changed, also in a run that was stopped."""
+    filesystem, target = store.filesystem, failure_list_path(store)
+    if store.notes().get("failures_changed") or not filesystem.exists(target):
+        log = store.folder(FAILURES_LOG)
+        parts = [f"{log}/{name}" for name in filesystem.names(log) if name.startswith("part-")]
+        filesystem.concatenate(parts, target)
+        store.note(failures_changed=False)

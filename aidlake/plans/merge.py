@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlake.operators.normalize import VERSION_ORDER, flatten, has_grant_key, newest_versions
+from aidlake.operators.normalize import VERSION_ORDER, has_grant_key, newest_versions
 from aidlake.operators.parsing import (
     RECORD_SCHEMA,
     DeliveryTotals,
@@ -17,17 +17,16 @@ from aidlake.operators.parsing import (
     parse_deliveries,
 )
 from aidlake.operators.partitioning import split_join
-from aidlake.plans.load import FILES_LOG, file_report, finish_run, next_run_no
+from aidlake.plans import load
+from aidlake.plans.withdraw import not_withdrawn
 from aidlake.schema import COMPONENT_KEY, GRANT_KEY, TABLES, Register
 from aidlake.scratch import scratch_scope, stage
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.store import Store
 
-MERGED_LOG = "merged_versions"
+STALE_LOG = "stale_records"
 UNKEYED_LOG = "unkeyed_records"
 
-_MERGED_SCHEMA = "car string, cor string, modified_at timestamp_ntz, path string, position bigint"
-
 
 @dataclass(frozen=True)
 class YearChange:
@@ -52,17 +51,17 @@ def merge_deliveries(
 
     The grant's aid rows and components go, in whatever year, and so do their instruments unless
     a surviving component shares them. Then the record's own rows come in. Records without a full
-    key are set aside. Only years that change are rewritten, all in one change of the store.
+    key are set aside. Only the data files that lose a row are rewritten, all in one change.
 
-    Files that the store has handled are skipped, and a late file never undoes a newer merged
-    version, so merging again or after a stop gives the same tables. ``tables`` names the tables
-    that this store keeps.
+    Files that the store has handled are skipped, and a late file never undoes a newer version,
+    whether that was merged or loaded. So merging again or after a stop gives the same tables.
+    ``tables`` names the tables that this store keeps.
     """
     store.recover()
     with scratch_scope(store.spark):
-        parsed = parse_deliveries(deliveries.without(file_report(store)))
+        parsed = parse_deliveries(deliveries.without(load.file_report(store)))
         changes = _apply(store, parsed, tables) if parsed.totals.files else []
-        return MergeResult(finish_run(store, parsed), changes)
+        return MergeResult(load.finish_run(store, parsed.totals), changes)
 
 
 def unkeyed_records(store: Store) -> DataFrame:
@@ -70,29 +69,35 @@ def unkeyed_records(store: Store) -> DataFrame:
     return store.read_log(UNKEYED_LOG, RECORD_SCHEMA)
 
 
+def stale_records(store: Store) -> DataFrame:
+    """The newest records of a merge that it ignored, because the store had a newer version."""
+    return store.read_log(STALE_LOG, f"{RECORD_SCHEMA}, run_no int")
+
+
 def _apply(store: Store, parsed: ParsedDeliveries, tables: Collection[str]) -> list[YearChange]:
-    stored = store.register()
-    winners = stage(_winners(store, parsed.records), "winners")
-    inserts = flatten(winners).tables(*tables)
-    doomed = _doomed_keys(stored, winners, tables)
-    changes = _count_changes(stored, doomed, inserts)
-    touched = {table: {c.anno for c in changes if c.table_name == table} for table in tables}
-    contents = {}
-    for table, years in touched.items():
-        survivors = _matching(store.read(table, years), doomed[table], "left_anti")
+    run_no = load.next_run_no(store)
+    newest = stage(_marked_stale(store, newest_versions(parsed.records)), "newest")
+    winners = newest.where("NOT stale").drop("stale")
+    contents = load.run_contents(replace(parsed, records=winners), run_no, merged=True)
+    inserts = {table: contents.pop(table) for table in TABLES}
+    doomed = _doomed_keys(store.register(), winners, tables)
+    changes, files = _find_changes(store, doomed, {table: inserts[table] for table in tables})
+    for table in tables:
+        survivors = _matching(store.read_files(table, files[table]), doomed[table], "left_anti")
         contents[table] = survivors.unionByName(inserts[table])
-    contents[FILES_LOG] = parsed.files.withColumn("run_no", F.lit(next_run_no(store)))
-    contents[MERGED_LOG] = winners.select(*GRANT_KEY, *VERSION_ORDER)
-    contents[UNKEYED_LOG] = parsed.records.where(~has_grant_key())
-    store.commit(contents, replacing=touched)
+    contents[STALE_LOG] = newest.where("stale").drop("stale").withColumn("run_no", F.lit(run_no))
+    contents[UNKEYED_LOG] = parsed.records.where(~has_grant_key()).hint("rebalance")
+    load.commit_run(store, contents, retiring=[file for names in files.values() for file in names])
     return changes
 
 
-def _winners(store: Store, records: DataFrame) -> DataFrame:
-    """Each grant's newest record, unless an earlier merge brought a newer one."""
-    merged = store.read_log(MERGED_LOG, _MERGED_SCHEMA)
-    contenders = records.unionByName(merged, allowMissingColumns=True)
-    return newest_versions(contenders).where("file_source IS NOT NULL")
+def _marked_stale(store: Store, records: DataFrame) -> DataFrame:
+    """A record is ``stale`` if an earlier run brought a newer version of its grant."""
+    version = F.struct(*VERSION_ORDER)
+    rivals = split_join(load.loaded_records(store), records, GRANT_KEY, "left_semi")
+    stored = not_withdrawn(store, rivals).groupBy(GRANT_KEY).agg(F.max(version).alias("stored"))
+    stale = F.coalesce(F.col("stored") > version, F.lit(False))
+    return records.join(stored, GRANT_KEY, "left").select(*records.columns, stale.alias("stale"))
 
 
 def _doomed_keys(
@@ -119,20 +124,22 @@ def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return split_join(rows, keys, keys.columns, how).select(rows.columns)
 
 
-def _count_changes(
-    stored: Register, doomed: dict[str, DataFrame], inserts: dict[str, DataFrame]
-) -> list[YearChange]:
-    """Reads key columns only, and returns at most one row per table and year."""
+def _find_changes(
+    store: Store, doomed: dict[str, DataFrame], inserts: dict[str, DataFrame]
+) -> tuple[list[YearChange], dict[str, list[str]]]:
+    """The changes per table and year, and each table's files that lose rows; reads only keys."""
     events = []
     for table, inserted in inserts.items():
-        deleted = _matching(stored.table(table), doomed[table], "left_semi")
-        for rows, is_new in ((deleted, False), (inserted, True)):
-            events.append(
-                rows.select(F.lit(table).alias("table_name"), "anno", F.lit(is_new).alias("is_new"))
-            )
-    counts = (
+        deleted = _matching(store.located(table), doomed[table], "left_semi")
+        for rows in (deleted, inserted.withColumn("file", F.lit(None))):
+            events.append(rows.select(F.lit(table).alias("table_name"), "anno", "file"))
+    years = (
         reduce(DataFrame.union, events)
         .groupBy("table_name", "anno")
-        .agg(F.count_if(~F.col("is_new")), F.count_if("is_new"))
+        .agg(F.count("file"), F.count_if(F.isnull("file")), F.collect_set("file"))
     )
-    return [YearChange(*row) for row in sorted(counts.collect())]
+    changes, files = [], {table: [] for table in inserts}
+    for *change, losing in sorted(years.collect()):
+        changes.append(YearChange(*change))
+        files[change[0]] += losing
+    return changes, files

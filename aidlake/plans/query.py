@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 
-from aidlake.schema import Register
+from aidlake.schema import TABLES, Register
 
 PREVIEW_ROWS = 10
 
@@ -94,14 +96,15 @@ def run_query(
     """Preview a table, filter it, or run a whole statement.
 
     Without ``text`` the result is any ``limit`` rows of the table; the limit applies to nothing
-    else. Text that Spark can parse as a statement runs as it is, with the three tables as
+    else. Text that Spark can parse as a statement runs as it is, with the tables that it names as
     views. Other text is a condition on the table, and may end in ORDER BY or LIMIT.
     """
     rows = register.table(table)
     if not (text and text.strip()):
         return rows.limit(limit)
-    for name, view in register.tables().items():
-        view.createOrReplaceTempView(name)
+    rows.createOrReplaceTempView(table)
+    for name in (TABLES.keys() - {table}) & set(re.findall(r"\w+", text.lower())):
+        register.table(name).createOrReplaceTempView(name)
     problems = []
     for statement in (text, f"SELECT * FROM {table} WHERE {text}"):
         try:

@@ -2,92 +2,42 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlake.operators.parsing import parse_deliveries
-from aidlake.operators.partitioning import split_join
-from aidlake.sources import framing
 from aidlake.sources.deliveries import Deliveries
+from aidlake.sources.markup import Part, local_name
+from aidlake.sources.scan import Extraction, scan
 
-# What a chunk does to the elements that were open before it (it closes some and opens others),
-# and the paths found in it, each below the earlier elements less the ``closed`` innermost.
-_CHUNK_CENSUS = pa.schema(
-    {
-        "path": pa.string(),
-        "chunk_no": pa.int32(),
-        "closed": pa.int32(),
-        "opened": pa.list_(pa.string()),
-        "found": pa.list_(pa.struct({"closed": pa.int32(), "tail": pa.string(), "n": pa.int64()})),
-    }
-)
+_PATH_COUNT = pa.struct({"element_path": pa.string(), "occurrences": pa.int64()})
 
 
 def element_census(deliveries: Deliveries) -> DataFrame:
     """Each element path in the loadable files: how often, in how many files, and since when."""
-    loaded = parse_deliveries(deliveries).files.where("error = 0").select("path", "modified_at")
-    chunks = deliveries.chunks().mapInArrow(
-        partial(_count_chunks, deliveries.encoding), from_arrow_schema(_CHUNK_CENSUS)
+    counts = scan(deliveries, Extraction(_count_paths, _PATH_COUNT, [F.col("item.*")])).rows
+    return counts.groupBy("element_path").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.count_distinct("path").alias("files"),
+        F.min("modified_at").cast("date").alias("first_seen"),
+        F.max("modified_at").cast("date").alias("last_seen"),
     )
-    found = F.col("found")
-    element_path = F.concat_ws("/", _still_open(F.col("open"), found["closed"]), found["tail"])
-    per_file = (
-        chunks.withColumn("open", _open_before_chunk())
-        .withColumn("found", F.explode("found"))
-        .groupBy("path", element_path.alias("element_path"))
-        .agg(F.sum(found["n"]).alias("occurrences"))
-    )
-    return (
-        split_join(per_file, loaded, ["path"])
-        .groupBy("element_path")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("files"),
-            F.min("modified_at").cast("date").alias("first_seen"),
-            F.max("modified_at").cast("date").alias("last_seen"),
-        )
-    )
-
-
-def _still_open(elements: Column, closed: Column) -> Column:
-    return F.slice(elements, 1, F.greatest(F.size(elements) - closed, F.lit(0)))
-
-
-def _open_before_chunk() -> Column:
-    """Replay the earlier chunks that opened or closed anything; normally just the first."""
-    earlier = Window.partitionBy("path").orderBy("chunk_no")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    effect = F.when((F.col("closed") > 0) | (F.size("opened") > 0), F.struct("closed", "opened"))
-    return F.aggregate(
-        F.collect_list(effect).over(earlier),
-        F.array().cast("array<string>"),
-        lambda elements, step: F.concat(_still_open(elements, step["closed"]), step["opened"]),
-    )
-
-
-def _count_chunks(encoding: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = [chunk | _count_paths(chunk["content"], encoding) for chunk in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(counted, _CHUNK_CENSUS)
 
 
-def _count_paths(content: bytes, encoding: str) -> dict:
-    closed, opened, paths = 0, [], Counter()
-    for is_end, name, is_empty in framing.ANY_TAG.findall(framing.repair(content)[0]):
-        if is_end and opened:
-            opened.pop()
-        elif is_end:
-            closed += 1
-        elif name:
-            opened.append(name.decode(encoding, "replace"))
-            paths[closed, "/".join(opened)] += 1
-            if is_empty:
-                opened.pop()
-    found = [{"closed": depth, "tail": tail, "n": n} for (depth, tail), n in paths.items()]
-    return {"closed": closed, "opened": opened, "found": found}
+def _count_paths(parts: Iterator[Part], _counts: Counter) -> Iterable[tuple[str, int]]:
+    """Elements with the same path are followed together, so each path is spelt out only once."""
+    paths = Counter()
+    for part in parts:
+        waiting = [("/".join(map(local_name, [*part.above, part.element.tag])), [part.element])]
+        while waiting:
+            path, elements = waiting.pop()
+            paths[path] += len(elements)
+            children = defaultdict(list)
+            for element in filter(len, elements):
+                for child in element:
+                    children[child.tag].append(child)
+            waiting += [(f"{path}/{local_name(tag)}", found) for tag, found in children.items()]
+    return paths.items()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from aidlake.filesystem import FileSystem
 from aidlake.functions.amounts import is_number, parse_decimal_comma, total
 from aidlake.functions.text import base_name, non_empty
 from aidlake.operators.normalize import instrument_texts, newest_versions
@@ -25,11 +26,12 @@ def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
     """Write the '.xml' files without forbidden control characters; report what each one lost.
 
     The output is itself an archive of path, modified_at and content, with the report's columns
-    beside them. Every other byte stays, whether or not the file is well-formed or UTF-8.
+    beside them. Every other byte stays, whether or not the file is well-formed or UTF-8. Files
+    to which the archive only links are not copied; a load repairs them as it reads them.
     """
     repair = F.arrow_udf(_repair_all, from_arrow_type(_REPAIRED))
     repaired = (
-        spread(archive.where(is_xml_name(F.col("path"))), "path")
+        spread(archive.where(is_xml_name(F.col("path")) & F.isnotnull("content")), "path")
         .withColumn("repaired", repair("content"))
         .selectExpr(
             "path",
@@ -40,7 +42,7 @@ def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
             "sha2(repaired.content, 256) AS sha256",
         )
     )
-    repaired.write.parquet(output_path)
+    FileSystem(archive.sparkSession, output_path).replace(output_path, repaired.write.parquet)
     written = archive.sparkSession.read.schema(repaired.schema).parquet(output_path)
     return written.drop("modified_at", "content")
 

@@ -52,6 +52,7 @@ _NON_TEXT_TYPES = {
     "importo_nominale": T.DoubleType(),
     "modified_at": T.TimestampNTZType(),
     "content": T.BinaryType(),
+    "size_bytes": T.LongType(),
 }
 
 
@@ -72,6 +73,9 @@ TABLES = {
 # An archive of deliveries holds one row per delivered file.
 ARCHIVE = _table("path", "modified_at", "content")
 
+# In place of its content, a row may give the location and size of a file that lies elsewhere.
+LINKING_ARCHIVE = _table(*ARCHIVE.names, "location", "size_bytes")
+
 
 def table_schema(table: str) -> T.StructType:
     """The declared schema of one of the three tables; any other name is refused."""

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aidlake.filesystem import FileSystem
 from aidlake.session import settings
@@ -46,6 +46,12 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     return _written(spark, rows, new_folder(spark, label))
 
 
+def stage_measured(rows: DataFrame, label: str, *figures: Column) -> tuple[DataFrame, dict]:
+    """Stage ``rows``, and take some named aggregates of them on the way."""
+    observation = Observation()
+    return stage(rows.observe(observation, *figures), label), observation.get
+
+
 def stage_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``steps`` returns, and keep nothing else of them on disk.
 

@@ -1,134 +1,96 @@
-"""Cutting large files into chunks that end between records, so that many tasks can parse one.
+"""Reading one chunk of a file, so that many tasks can parse a large one and still be exact.
 
-Nothing is parsed here. A cut follows a record's end tag, unless that tag lies inside a comment or
-a CDATA section.
+A chunk starts at a *cut*: the first thing in its byte range that looks like a record's end tag.
+Its task supposes that the parser stands there as it stood before the file's first record. That may
+be false, as inside a long comment, and only the task before can tell. So each task reads on until
+it reaches a cut at which the supposition holds, and names that chunk as its successor. The chain
+of successors from the first chunk is the true reading of the file, and all other chunks are void.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlake.filesystem import task_filesystem
-from aidlake.sources.framing import OPAQUE_SECTIONS, RECORD_END, RECORD_TAG
+from aidlake.sources.framing import RECORD_END, declared_encoding, extends_ascii, repair
+from aidlake.sources.markup import Part, StrictReader, Unloadable
 
-CHUNK_BYTES = 2 << 20
-BYTES_PER_READING_TASK = 128 << 20
+CHUNK_BYTES = 4 << 20
 
-# A longer stretch without a record's end would not fit in a row. Its file fails, not the load.
-LARGEST_CHUNK_BYTES = 1 << 30
+# Seconds to wait before each further attempt at a read that failed.
+RETRY_PAUSES = (0.2, 2.0)
 
-_CHUNK = pa.schema(
-    {
-        "path": pa.string(),
-        "modified_at": pa.timestamp("us"),
-        "chunk_no": pa.int32(),
-        "content": pa.binary(),
-    }
-)
-_CHUNK_SCHEMA = from_arrow_schema(_CHUNK, prefer_timestamp_ntz=True)
-_BYTES_PER_BATCH = 2 << 20
+# A file whose first record starts later than this is streamed by the task of its first chunk.
+_HEAD_BYTES = 256 << 10
 _SEARCH_STEP_BYTES = 64 << 10
-_UNSOUND = b"<<"
-
-
-def cut_rows(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Chunks of archive rows. Small files stay where they are; only cut ones are shuffled."""
-    files = files.select("path", "modified_at", F.lit(0).alias("chunk_no"), "content")
-    is_large = F.length("content") > chunk_bytes
-    pieces = files.where(is_large).mapInArrow(partial(_cut_contents, chunk_bytes), _CHUNK_SCHEMA)
-    return pieces.repartition("path", "chunk_no").union(files.where(~is_large))
-
-
-def read_chunks(files: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Chunks of listed files. Each task reads its own byte ranges, so no content is shuffled.
-
-    A task looks back a quarter of a chunk for open comments. Should it cut inside a longer one,
-    the file is reported as broken; it loads with a larger ``chunk_bytes``.
-    """
-    filesystem, _ = task_filesystem(files.sparkSession, location)
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(total_bytes / BYTES_PER_READING_TASK),
-    )
-    last_chunk = (F.greatest(F.col("size_bytes") - 1, F.lit(0)) / chunk_bytes).cast("int")
-    return (
-        files.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .repartition(tasks, "path", "chunk_no")
-        .mapInArrow(partial(_read_ranges, filesystem, chunk_bytes), _CHUNK_SCHEMA)
-    )
-
-
-def _cut_contents(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        content, start = file["content"], 0
-        while start < len(content):
-            end = _cut_after(content, start, start + chunk_bytes)
-            yield pa.RecordBatch.from_pylist([{**file, "content": content[start:end]}], _CHUNK)
-            file["chunk_no"] += 1
-            start = end
-
-
-def _cut_after(content: bytes, start: int, offset: int) -> int:
-    """The first end of a record from ``offset`` on, given that no section is open at ``start``."""
-    tag = RECORD_END.search(content, offset)
-    if tag and _inside_section(content, start, tag.start()):
-        ends = (tag for tag in RECORD_TAG.finditer(content, start) if tag["end"])
-        tag = next((end for end in ends if end.start() >= offset), None)
-    return tag.end() if tag else len(content)
-
-
-def _read_ranges(
-    filesystem: arrow_fs.FileSystem, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ready, ready_bytes = [], 0
-    for chunk in (row for batch in batches for row in batch.to_pylist()):
-        with filesystem.open_input_file(chunk["path"]) as file:
-            content = _read_chunk(file, chunk["size_bytes"], chunk["chunk_no"], chunk_bytes)
-        ready.append({**chunk, "content": content})
-        ready_bytes += len(content)
-        if ready_bytes >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(ready, _CHUNK)
-            ready, ready_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(ready, _CHUNK)
-
-
-def _read_chunk(file: pa.NativeFile, size: int, chunk_no: int, chunk_bytes: int) -> bytes:
-    """From the first cut within the chunk's own range, if there is one, to the first cut after."""
-    look_back = max(chunk_bytes // 4, _SEARCH_STEP_BYTES)
-    own = range(chunk_no * chunk_bytes, min((chunk_no + 1) * chunk_bytes, size))
-    start = _first_cut(file, own, look_back) if chunk_no else 0
-    if start is None:
-        return b""
-    end = _first_cut(file, range(own.stop, size), look_back) or max(size, start)
-    return file.read_at(end - start, start) if end - start <= LARGEST_CHUNK_BYTES else _UNSOUND
-
-
-def _first_cut(file: pa.NativeFile, offsets: range, look_back: int) -> int | None:
-    """The end of the first record end tag that starts at one of the offsets."""
-    for position in offsets[::_SEARCH_STEP_BYTES]:
-        for tag in RECORD_END.finditer(file.read_at(2 * _SEARCH_STEP_BYTES, position)):
-            tag_start = position + tag.start()
-            if tag_start not in offsets:
-                return None
-            before = file.read_at(min(look_back, tag_start), max(tag_start - look_back, 0))
-            if not _inside_section(before, 0, len(before)):
-                return position + tag.end()
-    return None
-
-
-def _inside_section(window: bytes, since: int, position: int) -> bool:
-    """Whether a section may have opened between ``since`` and ``position`` without closing."""
-    for start, end in OPAQUE_SECTIONS.items():
-        opened = window.rfind(start, since, position)
-        if opened >= 0 and window.find(end, opened + len(start), position) < 0:
-            return True
-    return False
+_TAG_BYTES = 256
+
+
+@dataclass
+class Chunk:
+    """Chunk ``number`` of a file. Reading its ``parts`` sets ``successor``, unless it is the last."""
+
+    open_file: Callable[[], pa.NativeFile]
+    size: int
+    number: int
+    chunk_bytes: int
+    successor: int | None = None
+
+    def parts(self, new_reader: Callable[[str], StrictReader], encoding: str | None) -> Iterator[Part]:
+        """The chunk's elements, in ``encoding`` or else the declared one. Raises ``Unloadable``."""
+        if not self.size:
+            raise Unloadable("empty")
+        is_whole = self.size <= self.chunk_bytes
+        head = repair(self._read(0, self.size if is_whole else _HEAD_BYTES))[0]
+        encoding = encoding or declared_encoding(head)
+        if not extends_ascii(encoding):
+            raise Unloadable("unknown_encoding")
+        reader = new_reader(encoding)
+        if is_whole:
+            return reader.whole(head)
+        supposed = reader.enter(head)
+        if self.number == 0:
+            return self._from(0, new_reader(encoding), supposed)
+        start = None if supposed is None else self._cut(self.number)
+        return self._from(start, reader, supposed) if start else iter(())
+
+    def _from(self, place: int, reader: StrictReader, supposed: list | None) -> Iterator[Part]:
+        held = b""
+        for number in range(self.number + 1, math.ceil(self.size / self.chunk_bytes)):
+            cut = self._cut(number)
+            end = cut or max(place, (number + 1) * self.chunk_bytes)
+            block, held, place = held + self._read(place, end), b"", end
+            if not cut:
+                # Stopping before a tag splits neither a character nor a character reference.
+                last_tag = max(block.rfind(b"<"), 0)
+                block, held = block[:last_tag], block[last_tag:]
+            yield from reader.read(repair(block)[0])
+            if cut and supposed is not None and reader.context() == supposed:
+                self.successor = number
+                return
+        yield from reader.read(repair(held + self._read(place, self.size))[0])
+        yield from reader.close()
+
+    def _cut(self, number: int) -> int | None:
+        offsets = range(number * self.chunk_bytes, min((number + 1) * self.chunk_bytes, self.size))
+        for start in offsets[::_SEARCH_STEP_BYTES]:
+            end = min(start + _SEARCH_STEP_BYTES, offsets.stop)
+            tag = RECORD_END.search(self._read(start, end + _TAG_BYTES))
+            if tag and start + tag.start() < end:
+                return start + tag.end()
+        return None
+
+    def _read(self, start: int, end: int) -> bytes:
+        length = min(end, self.size) - start
+        for pause in (*RETRY_PAUSES, None):
+            try:
+                with self.open_file() as file:
+                    return file.read_at(length, start) if length > 0 else b""
+            except OSError as error:
+                if pause is None or isinstance(error, FileNotFoundError | PermissionError):
+                    raise Unloadable("unreadable") from error
+                time.sleep(pause)

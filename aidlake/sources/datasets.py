@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidlake.schema import ARCHIVE, Register, table_schema
+from aidlake.schema import LINKING_ARCHIVE, Register, table_schema
 from aidlake.scratch import new_folder
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.store import Store
@@ -29,7 +29,7 @@ def archive_path(data_dir: str) -> str:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE).parquet(archive_path(data_dir))
+    return spark.read.schema(LINKING_ARCHIVE).parquet(archive_path(data_dir))
 
 
 def open_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

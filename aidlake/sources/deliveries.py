@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlake.filesystem import task_filesystem
+from aidlake.filesystem import FileSystem
 from aidlake.operators.partitioning import spread
+from aidlake.schema import LINKING_ARCHIVE
 from aidlake.scratch import stage
-from aidlake.sources.chunks import CHUNK_BYTES, cut_rows, read_chunks
+from aidlake.sources.chunks import CHUNK_BYTES
 from aidlake.sources.folders import list_files
 
 
@@ -22,43 +21,38 @@ def is_xml_name(path: Column) -> Column:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A set of files to load: one row of ``files`` each, unique by ``path``."""
+    """A set of files to load, and how to read them.
+
+    ``files`` has one row for each, unique by ``path``, with its ``content`` or its ``location``.
+    Each is read in the encoding that it declares, unless ``encoding`` overrides that. If a
+    ``namespace`` is given, only its elements count, whatever their prefix; otherwise any do.
+    """
 
     files: DataFrame
-    cut: Callable[[DataFrame], DataFrame]
-    encoding: str = "UTF-8"
+    encoding: str | None = None
+    namespace: str | None = None
+    chunk_bytes: int = CHUNK_BYTES
 
     @classmethod
-    def at(
-        cls,
-        spark: SparkSession,
-        location: str,
-        encoding: str = "UTF-8",
-        chunk_bytes: int = CHUNK_BYTES,
-    ) -> Deliveries:
+    def at(cls, spark: SparkSession, location: str, **reading) -> Deliveries:
         """Every '.xml' file at any depth below a folder, or one file whatever its name."""
-        filesystem, root = task_filesystem(spark, location)
         files = list_files(spark, location)
-        if not filesystem.get_file_info(root).is_file:
+        if not FileSystem(spark, location).is_file(location):
             files = files.where(is_xml_name(F.col("path")))
-        cut = partial(read_chunks, location=location, chunk_bytes=chunk_bytes)
-        return cls(files, cut, encoding)
+        return cls(files, **reading)
 
     @classmethod
-    def in_archive(
-        cls, archive: DataFrame, encoding: str = "UTF-8", chunk_bytes: int = CHUNK_BYTES
-    ) -> Deliveries:
+    def in_archive(cls, archive: DataFrame, **reading) -> Deliveries:
         """The '.xml' files among rows of path, modified_at and content."""
-        files = spread(archive.where(is_xml_name(F.col("path"))), "path")
-        return cls(files, partial(cut_rows, chunk_bytes=chunk_bytes), encoding)
+        files = archive.to(LINKING_ARCHIVE).where(is_xml_name(F.col("path")))
+        return cls(spread(files, "path"), **reading)
+
+    def only(self, wanted: DataFrame) -> Deliveries:
+        """The files whose path is in ``wanted``."""
+        return replace(self, files=self.files.join(wanted, "path", "left_semi"))
 
     def without(self, handled: DataFrame) -> Deliveries:
         """The files whose path is not in ``handled``, found by comparing paths alone."""
         if handled.isEmpty():
             return self
-        new = stage(self.files.select("path").join(handled, "path", "left_anti"), "new-paths")
-        return replace(self, files=self.files.join(new, "path", "left_semi"))
-
-    def chunks(self) -> DataFrame:
-        """path, modified_at, chunk_no and content: each file in parts that end between records."""
-        return self.cut(self.files)
+        return self.only(stage(self.files.select("path").join(handled, "path", "left_anti"), "new"))

@@ -7,20 +7,24 @@ and to skip the handled ones unread, so here the listing is an ordinary DataFram
 
 from __future__ import annotations
 
+import os
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from aidlake.filesystem import task_filesystem
-from aidlake.scratch import stage
+from aidlake.filesystem import FileSystem, task_filesystem
+from aidlake.scratch import stage_measured
 from aidlake.session import small_frame
 
 ENTRIES_PER_LISTING_TASK = 5_000
+ENTRIES_PER_PAGE = 1_000
 
 _ENTRY = pa.schema(
     {
@@ -35,7 +39,9 @@ _ENTRY = pa.schema(
 def list_files(
     spark: SparkSession, location: str, entries_per_task: int = ENTRIES_PER_LISTING_TASK
 ) -> DataFrame:
-    """path, modified_at (UTC) and size_bytes of one file, or of every file below a folder.
+    """path, modified_at (UTC), size_bytes and location of one file, or of all below a folder.
+
+    The location is the path with its scheme, by which any task can open the file.
 
     A task that has seen ``entries_per_task`` entries hands its unvisited folders back to be
     shared out again, so a small tree takes one pass and a large one uses the whole cluster.
@@ -47,18 +53,25 @@ def list_files(
     schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     walk = partial(_walk, filesystem, entries_per_task)
     passes = [small_frame(spark, [tuple(_entry(info).values())], schema)]
-    while not (folders := passes[-1].where("is_folder")).isEmpty():
+    unvisited = {"folders": not info.is_file}
+    while unvisited["folders"]:
+        folders = passes[-1].where("is_folder")
         if len(passes) > 1:
             folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-        passes.append(stage(folders.mapInArrow(walk, schema), "listing"))
-    return reduce(DataFrame.unionByName, passes).where("NOT is_folder").drop("is_folder")
+        entries, unvisited = stage_measured(
+            folders.mapInArrow(walk, schema), "listing", F.count_if("is_folder").alias("folders")
+        )
+        passes.append(entries)
+    files = reduce(DataFrame.unionByName, passes).where("NOT is_folder").drop("is_folder")
+    scheme = FileSystem(spark, location).qualified(location).removesuffix(root)
+    return files.withColumn("location", F.concat(F.lit(scheme), "path"))
 
 
 def _entry(info: arrow_fs.FileInfo) -> dict:
     return {
         "path": info.path,
         "modified_at": info.mtime and info.mtime.replace(tzinfo=None),
-        "size_bytes": info.size,
+        "size_bytes": info.size or 0,
         "is_folder": info.type == arrow_fs.FileType.Directory,
     }
 
@@ -70,11 +83,21 @@ def _walk(
         folders = deque(batch.to_pylist())
         assigned = len(folders)
         while folders and (assigned > 0 or budget > 0):
-            selector = arrow_fs.FileSelector(folders.popleft()["path"])
-            entries = [_entry(info) for info in filesystem.get_file_info(selector)]
-            folders.extend(entry for entry in entries if entry["is_folder"])
-            files = [entry for entry in entries if not entry["is_folder"]]
-            yield pa.RecordBatch.from_pylist(files, _ENTRY)
+            entries = map(_entry, _entries(filesystem, folders.popleft()["path"]))
             assigned -= 1
-            budget -= len(entries)
+            while page := list(islice(entries, ENTRIES_PER_PAGE)):
+                budget -= len(page)
+                if budget > 0:
+                    folders.extend(entry for entry in page if entry["is_folder"])
+                    page = [entry for entry in page if not entry["is_folder"]]
+                yield pa.RecordBatch.from_pylist(page, _ENTRY)
         yield pa.RecordBatch.from_pylist(list(folders), _ENTRY)
+
+
+def _entries(filesystem: arrow_fs.FileSystem, folder: str) -> Iterator[arrow_fs.FileInfo]:
+    """A mounted folder is streamed. Arrow's clients for other stores hand over all its names."""
+    if isinstance(filesystem, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(arrow_fs.FileSelector(folder))

@@ -1,56 +1,34 @@
-"""The byte-level step before parsing: repairing a chunk and finding the records in it.
+"""The byte-level steps before parsing: repairs, the declared encoding, and the tags of records.
 
 Spark's functions work on valid text, while a delivery may hold any bytes, and those must be
-neither lost nor mended by accident. So this one step runs in Python, a chunk at a time.
+neither lost nor mended by accident. So these steps run in Python, a chunk at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+import string
 
 # XML forbids the codes 0 to 31 other than tab, LF and CR, whether raw or written as '&#...;'.
 FORBIDDEN_CODES = bytes(code for code in range(32) if code not in b"\t\n\r")
 
-# Comments, CDATA sections and processing instructions: a tag inside them is only text.
-OPAQUE_SECTIONS = {b"<!--": b"-->", b"<![CDATA[": b"]]>", b"<?": b"?>"}
-
-# Stands in a file's outline for a record that was taken out.
-PLACEHOLDER = b"<aidlake.record/>"
+RECORD = "AIUTO"
 
 _DECIMAL_CODES = "|".join(f"{code:d}" for code in FORBIDDEN_CODES)
 _HEXADECIMAL_CODES = "|".join(f"{code:x}" for code in FORBIDDEN_CODES)
+_RECORD_NAME = rf"(?:[\w.-]++:)?+{RECORD}"
+_SELF_CLOSED = r"""(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>"""
 
-# Pieces of patterns, each for what follows a '<'.
-_SECTION = "|".join(
-    rf"{re.escape(start[1:].decode())}(?s:.*?)(?:{re.escape(end.decode())}|\Z)"
-    for start, end in OPAQUE_SECTIONS.items()
-)
-_PREFIX = r"(?:[\w.-]++:)?+"
-_IF_SELF_CLOSED = r"""(?P<empty>(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>)?"""
-_END = rf"/{_PREFIX}AIUTO\s*>"
-_START_OR_END = rf"(?P<start>{_PREFIX}AIUTO(?=[\s/>])){_IF_SELF_CLOSED}|(?P<end>{_END})"
-
-
-def _compile(pattern: str) -> re.Pattern[bytes]:
-    return re.compile(pattern.encode())
-
-
-RECORD_END = _compile(f"<{_END}")
-
-# These also match whole opaque sections, with no group set, so that a search steps over them.
-RECORD_TAG = _compile(f"<(?:{_START_OR_END}|{_SECTION})")
-ANY_TAG = _compile(rf"<(?:(?P<end>/?){_PREFIX}(?P<name>[^\s/<>!?]+){_IF_SELF_CLOSED}|{_SECTION})")
-
-# Where no record has a namespace prefix, most tags can be passed over after two bytes.
-_UNPREFIXED_RECORD_TAG = _compile(f"<(?=/A|[A!?])(?:{_START_OR_END}|{_SECTION})")
+# These find what looks like a record's tag. Only a parser knows if it lies in a comment or CDATA.
+RECORD_START = re.compile(rf"<{_RECORD_NAME}(?=[\s>])(?!{_SELF_CLOSED})".encode())
+RECORD_END = re.compile(rf"</{_RECORD_NAME}\s*>".encode())
 
-_NOT_UPPER_CASE_TAG = _compile("<[/A-Z_]*+[a-z0-9:.-]")
-_FORBIDDEN_ESCAPE = _compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEXADECIMAL_CODES}));")
-
-# White space, and comments of printable ASCII without a double hyphen.
-_FILLER = _compile(r"(?:\s+|<!--(?:-?[\s -,.-~])*+-->)*+")
-_UNPARSEABLE = "\x01"
+_FORBIDDEN_ESCAPE = re.compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEXADECIMAL_CODES}));".encode())
+_DECLARATION = re.compile(rb"""(?:\xef\xbb\xbf)?<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
+_BARE_AMPERSAND = re.compile(
+    r"(<!\[CDATA\[.*?]]>|<!--.*?-->)|&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)", re.DOTALL
+)
+_ESCAPED_AS_LATIN_1 = {0xDC00 + code: code for code in range(128, 256)}
 
 
 def repair(content: bytes) -> tuple[bytes, int, int]:
@@ -63,63 +41,22 @@ def repair(content: bytes) -> tuple[bytes, int, int]:
     return repaired, len(unescaped) - len(repaired), escapes
 
 
-def split_records(repaired: bytes, whole_file: bool) -> tuple[bytes, list[bytes]]:
-    """A chunk's outline, which is short however many records there are, and its records.
+def declared_encoding(head: bytes) -> str:
+    """The encoding that a file's first bytes name, or else UTF-8."""
+    declaration = _DECLARATION.match(head)
+    return declaration[1].decode() if declaration else "UTF-8"
 
-    For a verdict on the ``whole_file``, placeholders show where records stood, and a record that
-    encloses another stays in the outline. Otherwise a record stops at the next end tag whatever
-    is still open, so that damage in one record cannot swallow its neighbours.
-    """
-    outline, records, position = [], [], 0
-    for start, end in _record_spans(repaired, whole_file):
-        gap = repaired[position:start]
-        # After two records, one more beside them cannot change whether the document is sound.
-        if len(records) < 2 or not _FILLER.fullmatch(gap):
-            outline.append(gap + PLACEHOLDER if whole_file else gap)
-        records.append(repaired[start:end])
-        position = end
-    return b"".join([*outline, repaired[position:]]), records
-
-
-def _record_spans(repaired: bytes, whole_file: bool) -> Iterator[tuple[int, int]]:
-    tags = RECORD_TAG if b":AIUTO" in repaired else _UNPREFIXED_RECORD_TAG
-    start, position = None, 0
-    while tag := tags.search(repaired, position):
-        position = tag.end()
-        if tag["empty"]:
-            yield tag.span()
-            start = None
-        elif tag["start"] and whole_file:
-            start = tag.start()
-        elif tag["start"]:
-            if not (end := RECORD_END.search(repaired, position)):
-                return
-            position = end.end()
-            yield tag.start(), position
-        elif tag["end"] and start is not None:
-            yield start, position
-            start = None
-
-
-def with_exact_names(record: bytes, names: Collection[bytes]) -> bytes:
-    """Drop namespace prefixes, and rename tags that differ from one of ``names`` only in case.
-
-    Spark matches children to fields without regard to case, so it would read <car> as <CAR>.
-    """
 
-    def rename(tag: re.Match) -> bytes:
-        if not (name := tag["name"]):
-            return tag[0]
-        mistakable = name not in names and name.upper() in names
-        return b"<" + tag["end"] + (b"other." if mistakable else b"") + name + (tag["empty"] or b"")
-
-    return ANY_TAG.sub(rename, record) if _NOT_UPPER_CASE_TAG.search(record) else record
+def extends_ascii(encoding: str) -> bool:
+    """Whether the encoding is known, and markup can be found in its bytes."""
+    sample = string.ascii_letters + " <>/&#;+"
+    try:
+        return sample.encode().decode(encoding) == sample
+    except (LookupError, UnicodeError):
+        return False
 
 
-def decode(markup: bytes, encoding: str) -> str:
-    """The markup as text; text that no parser accepts if a byte or a code point is not allowed."""
-    try:
-        text = markup.decode(encoding)
-    except UnicodeDecodeError:
-        return _UNPARSEABLE
-    return _UNPARSEABLE if "\ufffe" in text or "\uffff" in text else text
+def mended(record: bytes, encoding: str) -> str:
+    """The record with invalid bytes read as ISO-8859-1 and bare ampersands taken literally."""
+    text = record.decode(encoding, "surrogateescape").translate(_ESCAPED_AS_LATIN_1)
+    return _BARE_AMPERSAND.sub(lambda found: found[1] or "&amp;", text)

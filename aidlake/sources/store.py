@@ -1,15 +1,17 @@
 """The stored register: three Parquet tables in ANNO=year folders under one root.
 
-Beside the tables lies ``audit/``, with logs of the handled files and of set-aside records. Every
-write is one change: all its files are written out of sight, the change is noted in ``_STATE``, and
-then folders are renamed. A store has one writer at a time.
+Beside the tables lies ``audit/``, with logs of the handled files and of loaded and set-aside
+records. Every write is one change: all its files are written out of sight, the change is noted in
+``_STATE``, and then they are renamed. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import re
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aidlake.filesystem import REPLACED, FileSystem, dated_label
-from aidlake.schema import TABLES, Register, table_schema
+from aidlake.schema import TABLES, Register, table_ddl, table_schema
 from aidlake.session import side_by_side, small_frame
 
 ROWS_PER_FILE = 10_000
@@ -40,9 +42,11 @@ class _State:
     phase: str
     loaded: str = ""
     changed: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
     change: str = ""
     prepared: str = ""
     retired: list[str] = field(default_factory=list)
+    retired_files: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
 
 
@@ -53,28 +57,38 @@ def year_folders(filesystem: FileSystem, folder: str) -> dict[str, int]:
     return {path: year for path, year in years.items() if year in _INTEGERS}
 
 
-def write_by_year(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_by_year(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
     """Write a new Parquet table with upper-case column names, in one folder per year.
 
-    Rebalancing gathers a small year in one task and splits a large one over many, so each task
-    leaves at most one short file per year.
+    Rebalancing gathers a small year in one task and splits a large one over many, so files are
+    sized by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, unless ``rows_per_file`` is less.
     """
     (
         rows.toDF(*map(str.upper, rows.columns))
         .hint("rebalance", "ANNO")
         .write.partitionBy("ANNO")
-        .option("maxRecordsPerFile", rows_per_file)
+        .option("maxRecordsPerFile", rows_per_file or 0)
         .parquet(folder)
     )
 
 
 class Store:
-    """Reads and writes the register under ``root``."""
+    """Reads and writes the register under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
+    Files of the ``bounded`` tables get at most ``rows_per_file`` rows. The narrow rows of the
+    others would make such files tiny, so theirs are sized by bytes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rows_per_file: int = ROWS_PER_FILE,
+        bounded: Collection[str] = ("aiuti",),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_per_file = rows_per_file
+        self.rows_per_file = dict.fromkeys(bounded, rows_per_file)
         self.filesystem = FileSystem(spark, self.root)
 
     def exists(self) -> bool:
@@ -94,15 +108,15 @@ class Store:
 
         Columns that older files lack are null, and an absent table or year has no rows.
         """
-        schema = table_schema(table)
-        self._complete_state()
-        stored = year_folders(self.filesystem, self.folder(table))
-        wanted = [path for path, year in stored.items() if years is None or year in years]
-        if not wanted:
-            return small_frame(self.spark, [], schema)
-        on_disk = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in schema])
-        reader = self.spark.read.schema(on_disk).option("basePath", self.folder(table))
-        return reader.parquet(*wanted).selectExpr(*[f"{c.upper()} AS {c}" for c in schema.names])
+        return self._scan(table, self._year_paths(table, years)).drop("file")
+
+    def located(self, table: str) -> DataFrame:
+        """A table with the ``file`` that holds each row, as a path within the store."""
+        return self._scan(table, self._year_paths(table))
+
+    def read_files(self, table: str, files: Sequence[str], unread: Sequence[str] = ()) -> DataFrame:
+        """The rows in some files of a table, with nulls in place of the ``unread`` columns."""
+        return self._scan(table, [f"{self.root}/{file}" for file in files], unread).drop("file")
 
     def register(self, years: Collection[int] | None = None) -> Register:
         return Register(lambda table: self.read(table, years))
@@ -118,52 +132,89 @@ class Store:
         state = self._complete_state()
         return {year: state.changed.get(str(year), state.loaded) for year in self.years()}
 
-    def replace(self, contents: Mapping[str, DataFrame]) -> None:
+    def notes(self) -> dict:
+        """The small facts that writers have left with their changes since the last full load."""
+        return self._state().notes
+
+    def note(self, **notes) -> None:
+        state = self._complete_state()
+        state.notes |= notes
+        self._save(state)
+
+    def replace(self, contents: Mapping[str, DataFrame], **notes) -> None:
         """Make the given tables and logs all that the store holds."""
         self.recover()
         label = dated_label()
-        state = _State("retiring", loaded=label, change=label, retired=[*TABLES, "audit"])
+        state = _State("retiring", label, notes=notes, change=label, retired=[*TABLES, "audit"])
         self._change(state, contents)
 
     def commit(
-        self,
-        additions: Mapping[str, DataFrame],
-        replacing: Mapping[str, Collection[int]] | None = None,
+        self, additions: Mapping[str, DataFrame], retiring: Collection[str] = (), **notes
     ) -> None:
-        """Add rows to tables and logs; the years listed in ``replacing`` lose their old rows."""
+        """Add rows to tables and logs, and take out the data files and whole logs in ``retiring``."""
         state = self._complete_state()
         state.phase, state.change = "retiring", dated_label()
-        for table, years in (replacing or {}).items():
-            for path, year in year_folders(self.filesystem, self.folder(table)).items():
-                if year in years:
-                    state.retired.append(path.removeprefix(f"{self.root}/"))
-                    state.changed[str(year)] = state.change
+        state.notes |= notes
+        by_folder = defaultdict(set)
+        for folder, name in map(posixpath.split, retiring):
+            by_folder[folder].add(name)
+        state.retired += map(_relative_folder, by_folder.pop("", ()))
+        for folder, names in by_folder.items():
+            present = self.filesystem.names(f"{self.root}/{folder}")
+            if all(name in names or name.startswith(("_", ".")) for name in present):
+                state.retired.append(folder)
+            else:
+                state.retired_files += [f"{folder}/{name}" for name in names]
+            state.changed[str(int(_YEAR_FOLDER.search(folder)[1]))] = state.change
         self._change(state, additions)
 
     def recover(self) -> None:
         """Finish a change whose files were all written but not yet all moved."""
         state = self._state()
         if state.phase == "retiring":
+            kept = f"{self.root}/{REPLACED}/{state.change}"
             for folder in state.retired:
-                kept = f"{self.root}/{REPLACED}/{state.change}/{folder}"
-                self.filesystem.move_contents(f"{self.root}/{folder}", kept)
+                self.filesystem.move_contents(f"{self.root}/{folder}", f"{kept}/{folder}")
+            self.filesystem.move_files(self.root, kept, state.retired_files)
             state.phase = "publishing"
             self._save(state)
         if state.phase == "publishing":
-            for folder in state.added:
+
+            def publish(folder: str) -> None:
                 self.publish(f"{self.root}/{state.prepared}/{folder}", f"{self.root}/{folder}")
-            self._save(_State("complete", state.loaded, state.changed))
+
+            side_by_side(self.spark, publish, state.added)
+            self._save(_State("complete", state.loaded, state.changed, state.notes))
 
     def publish(self, prepared: str, folder: str) -> None:
         """Move the prepared files of one table or log into place."""
-        self.filesystem.move_contents(prepared, folder)
+        years = [posixpath.basename(path) for path in year_folders(self.filesystem, prepared)]
+        self.filesystem.move_contents(prepared, folder, years or [""])
 
     def write(self, name: str, rows: DataFrame, folder: str) -> None:
-        """Write one table or log to ``folder``."""
+        """Write one table or log to ``folder``; a log named '.txt' is a column of lines."""
         if name in TABLES:
-            write_by_year(rows, folder, self.rows_per_file)
+            write_by_year(rows, folder, self.rows_per_file.get(name))
         else:
-            rows.hint("rebalance").write.parquet(folder)
+            rows.write.save(folder, "text" if name.endswith(".txt") else "parquet")
+
+    def _year_paths(self, table: str, years: Collection[int] | None = None) -> list[str]:
+        stored = year_folders(self.filesystem, self.folder(table))
+        return [path for path, year in stored.items() if years is None or year in years]
+
+    def _scan(self, table: str, paths: list[str], unread: Sequence[str] = ()) -> DataFrame:
+        schema = table_schema(table)
+        self._complete_state()
+        if not paths:
+            return small_frame(self.spark, [], f"{table_ddl(table)}, file string")
+        on_disk = [T.StructField(f.name.upper(), f.dataType) for f in schema if f.name not in unread]
+        reader = self.spark.read.schema(T.StructType(on_disk)).option("basePath", self.folder(table))
+        columns = [
+            f"{'NULL' if f.name in unread else f.name}::{f.dataType.simpleString()} AS {f.name}"
+            for f in schema
+        ]
+        file = "url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B'))"
+        return reader.parquet(*paths).selectExpr(*columns, f"{file} AS file")
 
     def _change(self, state: _State, contents: Mapping[str, DataFrame]) -> None:
         with self.filesystem.temporary_folder(self.root, "_change", keep_on_error=True) as change:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aidlake.filesystem import FileSystem
 from aidlake.operators.parsing import FILE_REPORT_SCHEMA, RECORD_SCHEMA, parse_deliveries
 from aidlake.plans.load import load_new_files
-from aidlake.schema import ARCHIVE
+from aidlake.schema import LINKING_ARCHIVE
 from aidlake.scratch import scratch_scope
 from aidlake.session import side_by_side
 from aidlake.sources.deliveries import Deliveries, is_xml_name
@@ -27,7 +27,7 @@ BYTES_PER_BATCH = 64 << 30
 
 def archive_stream(spark: SparkSession, path: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
     """The files of an archive table, as its Parquet files appear."""
-    reader = spark.readStream.schema(ARCHIVE)
+    reader = spark.readStream.schema(LINKING_ARCHIVE)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
@@ -82,9 +82,9 @@ class Feed:
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
 
     def _add(self, arrivals: DataFrame, batch_no: int) -> None:
-        ignored = arrivals.where(~is_xml_name(F.col("path"))).select(
-            "path", "modified_at", F.length("content").cast("long").alias("size_bytes")
-        )
+        size = F.coalesce(F.length("content"), "size_bytes").alias("size_bytes")
+        others = arrivals.to(LINKING_ARCHIVE).where(~is_xml_name(F.col("path")))
+        ignored = others.select("path", "modified_at", size)
         with scratch_scope(self.spark):
             parsed = parse_deliveries(Deliveries.in_archive(arrivals))
             parts = {

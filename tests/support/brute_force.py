@@ -111,20 +111,10 @@ def flat_tables(records) -> dict[str, list[dict]]:
     return {t: [{c: row[c] for c in TABLES[t].names} for row in rows[t]] for t in TABLES}
 
 
-def _inner_markup(node):
-    """A leaf's text with any elements in it; an enclosed record leaves only its placeholder."""
-    if node is None:
-        return None
-    text = node.text or ""
-    for child in node:
-        enclosed = child.tag == "AIUTO"
-        tag, inner = ("aidlake.record", "") if enclosed else (child.tag, _inner_markup(child))
-        text += f"<{tag}>{inner}</{tag}>{child.tail or ''}"
-    return text
-
-
 def _texts(node, names):
-    texts = {name: _inner_markup(node.find(name.upper())) for name in names}
+    """A leaf's text includes that of any elements in it."""
+    leaves = {name: node.find(name.upper()) for name in names}
+    texts = {name: leaf is not None and "".join(leaf.itertext()) for name, leaf in leaves.items()}
     return {name: text.strip() if text else None for name, text in texts.items()}
 
 

@@ -24,6 +24,17 @@ def test_from_xml_to_reports_on_the_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/mix").count() == 2
 
 
+def test_looking_after_a_store_on_the_command_line(spark, tmp_path, capsys):
+    store, files = f"{tmp_path}/store", {"a.xml": document(simple_aid("A & B"))}
+    tree = write_tree(tmp_path / "in", files)
+    assert main(["load", tree, store, "--namespace", "urn:example:aiuti:schema"]) == 1
+    assert main(["recover", tree, store]) == 0
+    assert main(["audit", tree, store, f"{tmp_path}/differences"]) == 1
+    (tmp_path / "recalled.txt").write_text(f"{tree}/a.xml\n")
+    assert main(["withdraw", store, f"{tmp_path}/recalled.txt"]) == main(["migrate", store]) == 0
+    assert capsys.readouterr().out.endswith("1 files withdrawn\n0 files rewritten\n")
+
+
 def test_a_mistake_is_explained_without_a_traceback(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["export-rollup", f"{tmp_path}/typo", f"{tmp_path}/aids"])

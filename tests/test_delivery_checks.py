@@ -1,9 +1,11 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from xml.parsers import expat
 
 import pytest
 
+from aidlake.analytics.jobs import approx_distinct_beneficiaries
 from aidlake.quality import jobs
 from aidlake.quality.census import element_census
 from aidlake.quality.deliveries import write_repaired_archive
@@ -61,17 +63,35 @@ def test_change_report(spark, data_dir):
     assert_same_rows(jobs.delivery_change_report(spark, data_dir), expected)
 
 
+def outcome(content):
+    """A fault before the end of a file is a broken record if it lies between a record's tags."""
+    if not content or brute_force.parse(content) is not None:
+        return "loaded" if content else "empty"
+    repaired, parser = brute_force.repair(content)[0], expat.ParserCreate()
+    try:
+        parser.Parse(repaired, False)
+    except expat.ExpatError:
+        record_tags = re.findall(rb"<(/?)AIUTO[\s>]", repaired[: parser.ErrorByteIndex])
+        if record_tags[-1:] == [b""]:
+            return "broken_record"
+    return "broken_document"
+
+
 def test_failure_summary(spark, data_dir):
-    expected = Counter()
+    groups = defaultdict(dict)
     for file in brute_force.xml_files(data_dir):
-        records, month = brute_force.file_records(file), f"{file['modified_at']:%Y-%m}"
-        expected[month, records is not None, "files"] += 1
-        expected[month, records is not None, "aiuti"] += len(records or [])
-    found = Counter()
-    for row in jobs.xml_failure_summary(spark, data_dir).collect():
-        for figure in ("files", "aiuti"):
-            found[row.delivery_month, row.outcome == "loaded", figure] += row[figure]
-    assert found == expected
+        tables = brute_force.flat_tables(brute_force.file_records(file) or [])
+        figures = [1, len(file["content"]), *map(len, tables.values())]
+        groups[f"{file['modified_at']:%Y-%m}", outcome(file["content"])][file["path"]] = figures
+    assert len({key[1] for key in groups}) == 4
+    expected = [(*key, *map(sum, zip(*files.values())), min(files)) for key, files in groups.items()]
+    assert_same_rows(jobs.xml_failure_summary(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("job", [jobs.xml_sanitize, approx_distinct_beneficiaries])
+def test_a_job_can_be_run_again_into_the_same_folder(spark, odd_dir, tmp_path, job):
+    first = job(spark, odd_dir, str(tmp_path)).collect()
+    assert_same_rows(job(spark, odd_dir, str(tmp_path)), first)
 
 
 def whole_file_census(files):

@@ -6,9 +6,15 @@ import pytest
 
 from aidlake.definitions import sql_definitions
 from aidlake.operators.parsing import DeliveryTotals
+from aidlake.plans import archive as archiving
 from aidlake.plans import jobs
 from aidlake.plans.archive import archive_new_files
-from aidlake.plans.load import file_report, load_xml, quarantined_records
+from aidlake.plans.chain import load_and_export
+from aidlake.plans.export import read_rollup
+from aidlake.plans.load import file_report, load_xml, quarantined_records, reload
+from aidlake.plans.recover import failed_attempts, recover_failed_files
+from aidlake.sources.datasets import archive_path, open_deliveries, read_archive
+from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.store import Store
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect
@@ -88,7 +94,7 @@ def test_failed_files_are_listed_and_a_reload_forgets_them(load, store, tmp_path
 def test_a_file_named_directly_loads_whatever_its_name(spark, store, tmp_path):
     write_tree(tmp_path, {"big.txt": document(*[simple_aid(str(n)) for n in range(25)])})
     assert load_xml(spark, f"file://{tmp_path}/big.txt", store.root, rows_per_file=10).aiuti == 25
-    assert len(store.read("aiuti").inputFiles()) == 3
+    assert [len(rows.inputFiles()) for rows in store.register().tables().values()] == [3, 1, 1]
 
 
 def test_a_missing_input_leaves_the_store_alone(spark, load, store, tmp_path):
@@ -136,6 +142,45 @@ def test_an_archive_collects_each_file_once_and_whole(spark, tmp_path):
     assert stored == {f"{tmp_path}/in/{path}": content for path, content in files.items()}
 
 
+def test_a_file_too_large_for_a_row_is_archived_as_a_link(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(archiving, "LARGEST_ROW_BYTES", 1000)
+    files = {"small.xml": document(simple_aid("1")), "la%rge.xml": document(*[simple_aid("2")] * 9)}
+    archive_new_files(spark, write_tree(tmp_path / "in", files), archive_path(str(tmp_path)))
+    assert read_archive(spark, str(tmp_path)).where("content IS NULL").count() == 1
+    assert reload(store, open_deliveries(spark, str(tmp_path))).aiuti == 10
+
+
+def test_unreadable_files_fail_alone_and_are_recovered_with_the_malformed(spark, store, tmp_path):
+    lost = aid(cor="lost").replace("</COR>", "</CAR>")
+    files = {
+        "good.xml": document(simple_aid("1")),
+        "gone.xml": document(simple_aid("2")),
+        "cut.xml": DAMAGED[:-30],
+        "mixed.xml": document(lost, aid(cor="<![CDATA[&]]>&nbsp;&amp;")),
+        "hopeless.xml": document(lost),
+    }
+    deliveries = Deliveries.at(spark, write_tree(tmp_path / "in", files), chunk_bytes=500)
+    (tmp_path / "in/gone.xml").unlink()
+    assert reload(store, deliveries).failed_files == 4
+    assert grants(store) == ["1"] and "in/gone.xml" in failures(tmp_path)
+
+    write_tree(tmp_path / "in", files)
+    assert recover_failed_files(store, deliveries) == DeliveryTotals(4, 1, 5, 2, 2, 2)
+    assert recover_failed_files(store, deliveries) == DeliveryTotals(1, 1, 0, 0, 0, 1)
+    recovered = [("1", "2"), ("1", "d1"), ("A & B", None), ("ÿ", None), (None, "&&nbsp;&")]
+    assert_same_rows(store.read("aiuti").select("car", "cor"), [("1", "1"), *recovered])
+    assert failures(tmp_path) == ["in/hopeless.xml"] and file_report(store).count() == 5
+    assert [row.record for row in quarantined_records(store).collect()] == [lost.encode()] * 2
+    assert failed_attempts(store).where("reason = 'unreadable'").count() == 1
+
+
+def test_the_failure_list_is_rewritten_only_when_it_changes(load, tmp_path):
+    load({"bad.xml": b""}, append=True)
+    written = (tmp_path / "out/failures.txt").stat().st_mtime_ns
+    load({"a.xml": document(simple_aid("1"))}, append=True)
+    assert (tmp_path / "out/failures.txt").stat().st_mtime_ns == written
+
+
 def test_handled_paths_are_not_handled_again(load, store):
     load({"a.xml": document(simple_aid("1")), "b.xml": b""}, append=True)
     changed = dict.fromkeys(["a.xml", "b.xml"], document(simple_aid("2")))
@@ -156,11 +201,15 @@ def test_stored_tables_equal_a_whole_file_parse(spark, data_dir, job, table):
     assert_same_rows(job(spark, data_dir), expected[table])
 
 
-def test_the_whole_chain_from_xml_to_csv(spark, data_dir):
+def test_the_whole_chain_from_a_folder_of_xml_to_csv(spark, data_dir, tmp_path):
     tables = brute_force.flat_tables(brute_force.delivered_records(data_dir))
     connection = connect(**{name: arrow_table(name, rows) for name, rows in tables.items()})
-    exported = jobs.xml_to_rollup_export(spark, data_dir)
+    files = {file["path"]: file["content"] for file in brute_force.xml_files(data_dir)}
+    exports = load_and_export(spark, write_tree(tmp_path / "in", files), f"{tmp_path}/out")
+    exported = read_rollup(spark, exports)
     assert_matches_sql(exported, connection, sql_definitions()["export_aid_rollup"])
+    read = file_report(Store(spark, f"{tmp_path}/out/store")).select("path")
+    assert_same_rows(read, [(f"{tmp_path}/in/{path}",) for path in files])
 
 
 def test_quarantine_report(spark, data_dir):

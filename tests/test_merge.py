@@ -2,7 +2,8 @@ import pytest
 
 from aidlake.plans import jobs
 from aidlake.plans.load import reload
-from aidlake.plans.merge import YearChange, merge_deliveries, unkeyed_records
+from aidlake.plans.merge import YearChange, merge_deliveries, stale_records, unkeyed_records
+from aidlake.schema import TABLES
 from aidlake.sources.store import Store
 from tests.support import brute_force
 from tests.support.brute_force import finite
@@ -50,6 +51,22 @@ def test_a_correction_moves_an_aid_and_leaves_other_years_untouched(spark, store
     assert_corrected(store)
 
 
+def test_one_correction_leaves_the_other_files_of_its_year_untouched(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "my +store"), rows_per_file=2, bounded=TABLES)
+    reload(store, delivered(spark, {"a.xml": document(*map(simple_aid, "abcdef"))}))
+    before = {table: set(store.read(table).inputFiles()) for table in TABLES}
+    merge_deliveries(store, delivered(spark, {"b.xml": document(simple_aid("c", amount=7))}))
+    for table in TABLES:
+        assert len(before[table] & set(store.read(table).inputFiles())) == 2
+    assert_same_rows(store.read("strumenti").select("importo_nominale"), [(7.0,), *[(100.0,)] * 5])
+
+
+def test_an_older_file_does_not_undo_a_loaded_version(spark, store):
+    older = delivered(spark, {"z.xml": document(simple_aid("kept", 2001))}, first_day=-1)
+    assert merge_deliveries(store, older).changes == []
+    assert store.years() == [2018, 2019] and stale_records(store).first().path == "z.xml"
+
+
 @pytest.mark.parametrize("step", ["write", "publish"])
 def test_a_stopped_merge_can_be_run_again(spark, store, step):
     with stopped_at(Store, step, call=2):

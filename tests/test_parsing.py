@@ -1,7 +1,11 @@
 """Parsing in chunks must agree with a whole-file parser. All damage is made up for the tests."""
 
+import math
 import random
+import tracemalloc
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from aidlake.operators.normalize import flatten
 from aidlake.operators.parsing import parse_deliveries
 from aidlake.sources import chunks
 from aidlake.sources.deliveries import Deliveries
+from aidlake.sources.markup import StrictReader, Unloadable
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.samples import (
@@ -112,19 +117,32 @@ def test_the_cases_are_what_they_claim():
     assert [name for name, text in BROKEN.items() if brute_force.parse(text) is not None] == []
 
 
+@pytest.fixture(params=["archive", "folder"])
+def offered(spark, tmp_path, request):
+    def as_deliveries(files, **reading):
+        if request.param == "folder":
+            return Deliveries.at(spark, write_tree(tmp_path, files), **reading)
+        return delivered(spark, files, **reading)
+
+    return as_deliveries
+
+
+def chunks_of(content, chunk_bytes):
+    def open_file():
+        return pa.BufferReader(content)
+
+    numbers = range(math.ceil(len(content) / chunk_bytes))
+    return [chunks.Chunk(open_file, len(content), number, chunk_bytes) for number in numbers]
+
+
 @pytest.mark.parametrize("chunk_bytes", [50, 1 << 20])
-@pytest.mark.parametrize("source", ["archive", "folder"])
-def test_edge_cases_at_any_chunk_size(spark, tmp_path, source, chunk_bytes):
+def test_edge_cases_at_any_chunk_size(offered, chunk_bytes):
     files = {f"{name}.xml": content for name, content in (SOUND | BROKEN).items()}
-    if source == "folder":
-        deliveries = Deliveries.at(spark, write_tree(tmp_path, files), chunk_bytes=chunk_bytes)
-    else:
-        deliveries = delivered(spark, files, chunk_bytes=chunk_bytes)
-    assert_agrees_with_whole_file_parser(deliveries, files)
+    assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=chunk_bytes), files)
 
 
 @pytest.mark.parametrize("chunk_bytes", [100, 1 << 20])
-def test_randomly_damaged_files(spark, chunk_bytes):
+def test_randomly_damaged_files(offered, chunk_bytes):
     chance = random.Random(chunk_bytes)
     scraps = "< > / & ; \" ' - ! ? ]]> <!-- --> <![CDATA[ <?p ?> <AIUTO> </AIUTO> <AIUTO/> <X> </X>"
     scraps = scraps.encode().split()
@@ -140,29 +158,63 @@ def test_randomly_damaged_files(spark, chunk_bytes):
             at = chance.choice([anywhere, *chance.choices(tag_starts, k=4)])
             content = content[:at] + chance.choice(scraps) + content[at + (chance.random() < 0.1) :]
         files[f"{number}.xml"] = content
-    assert_agrees_with_whole_file_parser(delivered(spark, files, chunk_bytes=chunk_bytes), files)
+    assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=chunk_bytes), files)
 
 
-def test_a_large_file_is_shared_by_tasks_and_keeps_its_order(spark, tmp_path):
+@pytest.mark.parametrize("on_error", ["file", "record"])
+def test_records_in_sections_that_span_several_chunks_are_only_text(spark, tmp_path, on_error):
+    hidden = simple_aid("hidden", cup="x" * 5000)
+    hidden *= 2 * chunks.CHUNK_BYTES // len(hidden) + 100
+    sections = {
+        "comment.xml": f"<!--{hidden}-->",
+        "instruction.xml": f"<?skip {hidden}?>",
+        "cdata.xml": element("NOTE", f"<![CDATA[{hidden}]]>"),
+    }
+    if on_error == "file":
+        sections["description.xml"] = aid(descrizione_progetto=f"<![CDATA[{hidden}]]>")
+    files = {name: document(*[GOOD] * 10, text, GOOD) for name, text in sections.items()}
+    parsed = parse_deliveries(Deliveries.at(spark, write_tree(tmp_path, files)), on_error)
+    expected = brute_force.flat_tables(brute_force.all_records(archive_rows(files)))["aiuti"]
+    assert (parsed.totals.aiuti, parsed.totals.failed_files) == (len(expected), 0)
+    assert_same_rows(flatten(parsed.records).aids, expected)
+
+
+def test_a_large_file_is_shared_by_tasks_and_keeps_its_order(offered):
     files = {"big.xml": document(*[simple_aid(str(n)) for n in range(2000)])}
-    tree = write_tree(tmp_path, files)
-    for deliveries in (
-        Deliveries.at(spark, tree, chunk_bytes=100_000),
-        delivered(spark, files, chunk_bytes=100_000),
-    ):
-        pieces = deliveries.chunks().orderBy("chunk_no").collect()
-        assert len(pieces) > 5
-        assert b"".join(piece.content for piece in pieces) == files["big.xml"]
-        in_order = parse_deliveries(deliveries).records.orderBy("position").select("cor")
-        assert [row.cor for row in in_order.collect()] == [str(n) for n in range(2000)]
-
-
-def test_a_stretch_too_long_for_a_row_fails_only_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(chunks, "LARGEST_CHUNK_BYTES", 500_000)
-    files = {f"{n}.xml": document(GOOD, aid(cup="x" * n), GOOD) for n in (400_000, 600_000)}
-    parsed = parse_deliveries(Deliveries.at(spark, write_tree(tmp_path, files), chunk_bytes=1000))
-    verdicts = parsed.files.select(base_name(F.col("path")), "aiuti", "error")
-    assert_same_rows(verdicts, [("400000.xml", 3, 0), ("600000.xml", 0, 1)])
+    records = parse_deliveries(offered(files, chunk_bytes=100_000)).records
+    in_order = records.orderBy("position").select("cor", "position").collect()
+    assert [row.cor for row in in_order] == [str(n) for n in range(2000)]
+    assert len({row.position >> 32 for row in in_order}) > 5
+
+
+def test_individually_wrapped_records_are_cut_into_chunks_too():
+    pieces = chunks_of(document(*[element("VOCE", GOOD)] * 1000), 10_000)
+    parts = [part for piece in pieces for part in piece.parts(StrictReader, None)]
+    assert [piece.successor for piece in pieces] == [*range(1, len(pieces)), None]
+    assert sum(part.element.tag.endswith("}AIUTO") for part in parts) == 1000
+
+
+def test_a_large_file_without_records_is_streamed_in_bounded_memory():
+    content = element("ENTI", *[element("ENTE", nome="x" * 1000)] * 20_000).encode()
+    tracemalloc.start()
+    elements = sum(1 for _ in chunks_of(content, 100_000)[0].parts(StrictReader, None))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert elements == 40_001 and peak_bytes < len(content) / 5
+
+
+def test_a_record_may_span_any_number_of_chunks(offered):
+    files = {"a.xml": document(GOOD, aid(cup="é&#2;" * 100_000), GOOD)}
+    assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=1000), files)
+
+
+def test_a_failing_read_is_tried_again(monkeypatch):
+    monkeypatch.setattr(chunks, "RETRY_PAUSES", (0, 0))
+    content = document(GOOD)
+    flaky = Mock(side_effect=[OSError(), OSError(), pa.BufferReader(content)])
+    assert len(list(chunks.Chunk(flaky, len(content), 0, 1 << 20).parts(StrictReader, None))) == 1
+    with pytest.raises(Unloadable, match="unreadable"):
+        chunks.Chunk(Mock(side_effect=OSError()), 1, 0, 1).parts(StrictReader, None)
 
 
 def test_long_texts_and_long_lists_are_whole(spark):
@@ -174,13 +226,47 @@ def test_long_texts_and_long_lists_are_whole(spark):
     assert tables.instruments.count() == 5000
 
 
-def test_latin_1_files_load_when_the_encoding_is_named(spark):
-    files = {"a.xml": document(aid(car="pi\udcf9")).replace(b"UTF-8", b"ISO-8859-1")}
+@pytest.mark.parametrize("chunk_bytes", [50, 1 << 20])
+def test_each_file_is_read_in_the_encoding_that_it_declares(spark, chunk_bytes):
+    spellings = {
+        "utf-8": "più",
+        "ISO-8859-1": "pi\udcf9",
+        "Windows-1252": "pi\udcf9 \udc80",
+        "us-ascii": "più",
+        "unheard-of": "x",
+    }
+    files = {
+        f"{name}.xml": document(GOOD, aid(cup=text)).replace(b"UTF-8", name.encode())
+        for name, text in spellings.items()
+    }
+    parsed = parse_deliveries(delivered(spark, files, chunk_bytes=chunk_bytes))
+    assert_same_rows(parsed.records.select("cup").dropna(), [("più",), ("più",), ("più €",)])
+    failed = [("us-ascii.xml", "broken_record"), ("unheard-of.xml", "unknown_encoding")]
+    assert_same_rows(parsed.files.select("path", "reason").dropna(), failed)
+
+
+def test_a_named_encoding_overrides_a_false_declaration(spark):
+    files = {"a.xml": document(aid(car="pi\udcf9"))}
     assert parse_deliveries(delivered(spark, files)).files.first().error == 1
     parsed = parse_deliveries(delivered(spark, files, encoding="ISO-8859-1"))
     assert parsed.records.first().car == "più"
 
 
+@pytest.mark.parametrize(("on_error", "chunk_bytes"), [("file", 1 << 20), ("file", 50), ("record", 50)])
+def test_foreign_records_wrappers_and_leaves_can_be_excluded(spark, on_error, chunk_bytes):
+    own, foreign = "urn:example:aiuti:schema", 'xmlns="urn:example:other"'
+    wrapper = f"<COMPONENTI_AIUTO {foreign}>{component()}</COMPONENTI_AIUTO>"
+    content = document(
+        element("LOTTO", aid(cor="1")),
+        f"<LOTTO {foreign}>{aid(cor='foreign') * 3}</LOTTO>",
+        f'<LOTTO xmlns:r="{own}">{PREFIXED * 3}</LOTTO>',
+        element("AIUTO", f"<COR {foreign}>0</COR><COR>2</COR>", wrapper),
+    )
+    deliveries = delivered(spark, {"a.xml": content}, namespace=own, chunk_bytes=chunk_bytes)
+    found = parse_deliveries(deliveries, on_error).records.select("cor", F.size("components"))
+    assert_same_rows(found, [("1", 0), *[("1", 1)] * 3, ("2", 0)])
+
+
 def test_external_entities_are_never_read(spark, tmp_path):
     (tmp_path / "private.txt").write_text("private")
     doctype = f'<!DOCTYPE L [<!ENTITY e SYSTEM "file://{tmp_path}/private.txt">]>'

@@ -46,3 +46,13 @@ def test_a_preview_shows_rows_of_the_table(spark, data_dir):
     preview = jobs.query_preview(spark, data_dir)
     assert preview.count() == 10
     assert preview.exceptAll(open_register(spark, data_dir).aids).isEmpty()
+
+
+def test_a_condition_needs_no_other_table(spark, sample_dir, tmp_path):
+    (tmp_path / "aiuti.parquet").symlink_to(f"{sample_dir}/aiuti.parquet")
+    assert not jobs.query_predicate(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_yearly_total_reads_the_year_folders_of_a_store(spark, odd_dir):
+    files = jobs.query_yearly_aid_total(spark, odd_dir).inputFiles()
+    assert files and all("/strumenti/ANNO=" in file for file in files)

@@ -1,5 +1,7 @@
 import math
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,9 +9,10 @@ import pytest
 
 from aidlake.filesystem import FileSystem
 from aidlake.plans import jobs, layout
-from aidlake.scratch import scratch_scope, shared_folder, stage
-from aidlake.session import settings
-from aidlake.sources.folders import list_files
+from aidlake.plans.migrate import migrate_store, migrated_files
+from aidlake.schema import TABLES
+from aidlake.scratch import scratch_scope, shared_folder, stage, stage_result
+from aidlake.sources import folders
 from aidlake.sources.store import IncompleteStoreError, Store
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import table, write_tree
@@ -58,11 +61,12 @@ def test_a_stop_while_writing_changes_nothing(spark, store, tmp_path):
     assert len(keys(store)) == 4
 
 
-@pytest.mark.parametrize("move", [2, 3, 4, 5])
-def test_a_stop_while_moving_is_noticed_and_finished(spark, store, move):
+@pytest.mark.parametrize("step", [("move", 2), ("move", 3), ("move", 4), ("move_files", 2)])
+def test_a_stop_while_moving_is_noticed_and_finished(spark, store, step):
     versions = store.versions()
-    with stopped_at(FileSystem, "move", call=move):
-        store.commit({"aiuti": aids(spark, (0, "x"), (2022, "y"))}, {"aiuti": [2021, 2022]})
+    retiring = [row.file for row in store.located("aiuti").where("anno > 0").collect()]
+    with stopped_at(FileSystem, *step):
+        store.commit({"aiuti": aids(spark, (0, "x"), (2022, "y"))}, retiring)
     with pytest.raises(IncompleteStoreError):
         store.read("aiuti")
     store.recover()
@@ -71,6 +75,13 @@ def test_a_stop_while_moving_is_noticed_and_finished(spark, store, move):
     assert changed == [0, 2022]
 
 
+def test_an_append_makes_no_call_for_each_file_outside_the_tasks(spark, store):
+    small_files = Store(spark, store.root, rows_per_file=1)
+    with patch.object(FileSystem, "exists", autospec=True, side_effect=FileSystem.exists) as calls:
+        small_files.commit({"aiuti": aids(spark, *[(2022, "x")] * 40)})
+    assert len(store.read("aiuti", [2022]).inputFiles()) == 41 and calls.call_count < 20
+
+
 def test_a_half_written_state_file_is_survived(store):
     versions = store.versions()
     store.filesystem.write_text(f"{store.root}/_STATE", '{"phase": "ret')
@@ -101,17 +112,27 @@ def test_older_files_are_filled_with_nulls_and_reported(spark, store):
     assert_same_rows(layout.filled_columns(store), [("aiuti", 2022, "cup", 1, 1)])
 
 
-def test_tables_written_by_other_tools_are_read(spark, tmp_path):
-    rows = pa.table({"COR": ["1"], "CUP": [None], "EXTRA": [1], "ANNO": [2022]})
-    pq.write_to_dataset(rows, tmp_path / "aiuti", partition_cols=["ANNO"])
-    with settings(spark, {"spark.sql.parquet.enableVectorizedReader": "false"}):
-        stored = Store(spark, str(tmp_path)).read("aiuti")
-        assert_same_rows(stored.select("anno", "cor", "cup", "car"), [(2022, "1", None, None)])
-
-
-def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
+def test_tables_written_by_other_tools_are_migrated_once_even_after_a_stop(spark, store):
+    untouched = store.read("aiuti").inputFiles()
+    for columns in ({"COR": ["", ""], "CUP": [None] * 2}, {"CUP": ["x"], "COR": [None], "X": [1]}):
+        rows = pa.table(columns | {"ANNO": [2022] * len(columns["COR"])})
+        pq.write_to_dataset(rows, store.folder("aiuti"), partition_cols=["ANNO"])
+    with stopped_at(Store, "publish"):
+        migrate_store(spark, store.root)
+    assert migrate_store(spark, store.root) == 0
+    expected = [("d", None, None), ("", None, None), ("", None, None), (None, "x", None)]
+    assert_same_rows(store.read("aiuti", [2022]).select("cor", "cup", "car"), expected)
+    assert_same_rows(migrated_files(store).select("null_typed"), [(["cup"],), (["cor"],)])
+    assert set(untouched) < set(store.read("aiuti").inputFiles())
+    declared = [(name.upper(), pa.string()) for name in TABLES["aiuti"].names if name != "anno"]
+    for file in Path(store.folder("aiuti")).glob("*/*.parquet"):
+        assert pq.read_schema(file) == pa.schema(declared)
+
+
+def test_a_large_tree_is_listed_in_pages_and_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 2)
     files = {f"{a}/{b}/_{c}/.f": b"x" * c for a in range(3) for b in range(3) for c in range(2)}
-    listing = list_files(spark, write_tree(tmp_path, files), entries_per_task=2)
+    listing = folders.list_files(spark, write_tree(tmp_path, files), entries_per_task=2)
     expected = [(f"{tmp_path}/{path}", len(content)) for path, content in files.items()]
     assert_same_rows(listing.select("path", "size_bytes"), expected)
 
@@ -124,6 +145,18 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
     assert not FileSystem(spark, shared).exists(file)
 
 
+def test_only_the_result_of_several_steps_stays_on_disk(spark):
+    steps = []
+
+    def two_steps():
+        steps.append(stage(spark.range(3), "step"))
+        return steps[0].where("id > 0")
+
+    assert stage_result(spark, "result", two_steps).count() == 2
+    file = steps[0].inputFiles()[0]
+    assert not FileSystem(spark, file).exists(file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
