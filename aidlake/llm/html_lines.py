@@ -5,13 +5,13 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Hashable
+from itertools import chain
 from typing import NamedTuple
 
-# The blank lines that a container's tags leave. A table cell also ends the one before it.
-_GAPS = {**dict.fromkeys("article body center div main section table".split(), 1), "td": 2}
-
 # Elements by their effect on the lines. All others are inline and leave no trace.
-_BLOCKS = set(_GAPS) | set(
+_CONTAINERS = {"article", "body", "center", "div", "main", "section", "table", "td"}
+_BLOCKS = _CONTAINERS | set(
     """address aside blockquote br caption dd details dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary th tr ul""".split()
 )
@@ -27,8 +27,8 @@ _FURNITURE_NAMES = set(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
-# A name that starts with one of these describes the surroundings, as in "has-sidebar".
-_QUALIFIERS = ("has-", "no-", "with-", "tag-", "category-")
+# Such a part of a name describes something else than the element, as in "has-sidebar".
+_QUALIFIED = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
 
 # An unclosed comment, script or tag runs to the end of the page, which keeps the scan linear.
 _MARKUP = re.compile(
@@ -45,19 +45,32 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _HUGE_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*")
 
 
+class Container(NamedTuple):
+    """An element that groups blocks. Siblings that repeat one pattern have the same ``family``."""
+
+    place: int = -1
+    family: Hashable = None
+
+
 class Line(NamedTuple):
-    """A block's text, how much of it is links, and how many containers ended or began before it."""
+    """The text of a block, how much of it is links, and where it stands."""
 
     text: str
     link_chars: int
-    gap: int
+    container: Container
+    is_heading: bool
     in_article: bool
     in_form: bool
 
 
 class _Context(NamedTuple):
+    """An open element. Its own text belongs to ``text_in``, and its children to ``blocks_in``."""
+
     name: str = ""
+    text_in: Container = Container()
+    blocks_in: Container = Container()
     furniture: bool = False
+    heading: bool = False
     article: bool = False
     form: bool = False
     link: bool = False
@@ -66,25 +79,22 @@ class _Context(NamedTuple):
 def page_lines(page: str) -> list[Line]:
     """The visible blocks in page order, but for those that the page itself marks as furniture."""
     stack, still_open = [_Context()], Counter()
-    lines, parts, link_chars, gap, read_to = [], [], 0, 0, 0
-    for markup in [*_MARKUP.finditer(page), None]:
-        around = stack[-1]
+    lines, parts, link_chars, read_to = [], [], 0, 0
+    for markup in chain(_MARKUP.finditer(page), [None]):
+        at = stack[-1]
         text = page[read_to : markup.start() if markup else None]
-        if text and not around.furniture:
+        if text and not at.furniture:
             parts.append(html.unescape(_HUGE_REFERENCE.sub(r"&#\1", text)))
-            link_chars += len(parts[-1].strip()) * around.link
+            link_chars += len(" ".join(parts[-1].split())) if at.link else 0
         name = (markup["name"] or "").lower() if markup else "body"
         if name in _BLOCKS:
             if block := " ".join("".join(parts).split()):
-                lines.append(Line(block, link_chars, gap, around.article, around.form))
-                gap = 0
+                lines.append(Line(block, link_chars, at.text_in, at.heading, at.article, at.form))
             parts, link_chars = [], 0
         if markup:
             read_to = markup.end()
             if name:
                 _follow_tag(stack, still_open, name, markup)
-            if not (around.furniture or stack[-1].furniture):
-                gap += _GAPS.get(name, 0)
     return lines
 
 
@@ -102,33 +112,39 @@ def _follow_tag(stack: list[_Context], still_open: Counter, name: str, tag: re.M
         if left == ended:
             break
     if not (tag["close"] or name in _EMPTY or (name != "a" and tag[0].endswith("/>"))):
-        stack.append(_inside(stack[-1], name, tag["attributes"]))
+        stack.append(_inside(stack[-1], name, tag))
         still_open[name] += 1
 
 
-def _inside(around: _Context, name: str, attribute_text: str) -> _Context:
-    attributes = {
-        key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text.lower())
-    }
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    names = {
-        word
-        for label in labels
-        if not label.startswith(_QUALIFIERS)
-        for word in re.findall("[a-z]+", label)
-    }
-    furniture = (
+def _inside(around: _Context, name: str, tag: re.Match) -> _Context:
+    found = _ATTRIBUTE.findall(tag["attributes"].lower())
+    attributes = {key: value.strip("\"'") for key, value in found}
+    blocks_in = around.blocks_in
+    if name in _CONTAINERS and not around.article:
+        pattern = attributes.get("class") or name == "section" or ("alone", tag.start())
+        blocks_in = Container(tag.start(), (around.blocks_in.place, name, pattern))
+    return _Context(
+        name,
+        # A div that holds text itself stands for a paragraph of its parent.
+        around.blocks_in if name == "div" else blocks_in if name in _BLOCKS else around.text_in,
+        blocks_in,
+        name not in _WHOLE_PAGE and (around.furniture or _is_furniture(around, name, attributes)),
+        around.heading or name in ("h1", "h2"),
+        around.article or name == "article",
+        around.form or name == "form",
+        around.link or (name == "a" and "href" in attributes),
+    )
+
+
+def _is_furniture(around: _Context, name: str, attributes: dict[str, str]) -> bool:
+    """An article's own header holds its title, and an article within it is a comment on it."""
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    names = set(re.findall("[a-z]+", _QUALIFIED.sub("", labels)))
+    return (
         name in _FURNITURE
-        or ("header" in names | {name} and not around.article)
+        or (name == "article" if around.article else "header" in names | {name})
         or not names.isdisjoint(_FURNITURE_NAMES)
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
-    return _Context(
-        name,
-        around.furniture or (furniture and name not in _WHOLE_PAGE),
-        around.article or name == "article" or attributes.get("itemprop") == "articlebody",
-        around.form or name == "form",
-        around.link or (name == "a" and "href" in attributes),
-    )

@@ -7,6 +7,7 @@ nothing where it ends.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -24,13 +25,14 @@ class LineBlocks:
     """How the distribution is read.
 
     A surge is a window of ``window_lines`` lines with ``surge_chars`` characters outside links,
-    or with as many as the page has anywhere. An article may be interrupted, so every stretch from
-    a surge to a dive is kept that has at least ``min_share`` of the text of the largest.
+    or with as many as the page has anywhere. The largest stretch from a surge to a dive is the
+    article. It may be interrupted, so other stretches count too if they are in the same container
+    or a like one, or have ``min_share`` of its text.
     """
 
-    window_lines: int = 2
+    window_lines: int = 3
     surge_chars: int = 100
-    min_share: float = 0.3
+    min_share: float = 0.6
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -48,19 +50,19 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
-    texts, lengths = _distribution(_candidates(page_lines(page), blocks), blocks.window_lines)
-    windows = [sum(lengths[i : i + blocks.window_lines]) for i in range(len(lengths))]
-    surge = min(blocks.surge_chars, max(windows, default=0))
-    between_dives = [
-        list(places)
-        for filled, places in groupby(range(len(windows)), key=lambda i: windows[i] > 0)
-        if filled
-    ]
-    surging = [places for places in between_dives if max(windows[i] for i in places) >= surge]
-    masses = [sum(lengths[i] for i in places) for places in surging]
-    least = blocks.min_share * max(masses, default=0)
-    kept = [i for places, mass in zip(surging, masses) if mass >= least for i in places]
-    return "\n".join(texts[i] for i in kept if texts[i])
+    lines = _candidates(page_lines(page), blocks)
+    stretches = list(_surges(lines, blocks))
+    if not stretches:
+        return ""
+    masses = [sum(_weight(lines[place]) for place in places) for places in stretches]
+    family = lines[stretches[masses.index(max(masses))][0]].container.family
+    alike = [place for place, line in enumerate(lines) if line.container.family == family]
+    kept, least = set(range(alike[0], alike[-1] + 1)), blocks.min_share * max(masses)
+    kept.update(*[places for places, mass in zip(stretches, masses) if mass >= least])
+    first = min(kept)
+    if first and lines[first - 1].is_heading and not lines[first].is_heading:
+        kept.add(first - 1)
+    return "\n".join(lines[place].text for place in sorted(kept) if _weight(lines[place]))
 
 
 def _main_texts(blocks: LineBlocks, pages: pa.Array) -> list:
@@ -76,13 +78,21 @@ def _candidates(lines: list[Line], blocks: LineBlocks) -> list[Line]:
     return lines if wrapped else [line for line in lines if not line.in_form]
 
 
-def _distribution(lines: list[Line], window_lines: int) -> tuple[list[str], list[int]]:
-    """The lines with the blank ones in between, and the characters that each counts for."""
-    texts, lengths = [], []
-    for line in lines:
-        own_chars = len(line.text) - line.link_chars
-        blanks = 0 if line.in_article else min(line.gap, window_lines)
-        is_prose = line.in_article or 2 * own_chars >= len(line.text)
-        texts += [""] * blanks + [line.text if is_prose else ""]
-        lengths += [0] * blanks + [max(own_chars, 1) if is_prose else 0]
-    return texts, lengths
+def _weight(line: Line) -> int:
+    """The characters outside links; none for a line that is mostly links, as in a menu."""
+    own_chars = len(line.text) - line.link_chars
+    return max(own_chars, 1) if line.in_article or 2 * own_chars >= len(line.text) else 0
+
+
+def _surges(lines: list[Line], blocks: LineBlocks) -> Iterator[list[int]]:
+    """The places of the lines in each stretch that has a surge between two dives."""
+    rows = []
+    for _, places in groupby(range(len(lines)), key=lambda place: lines[place].container):
+        rows += [*[None] * blocks.window_lines, *places]
+    lengths = [0 if place is None else _weight(lines[place]) for place in rows]
+    windows = [sum(lengths[row : row + blocks.window_lines]) for row in range(len(rows))]
+    surge = max(min(blocks.surge_chars, max(windows, default=0)), 1)
+    for _, stretch in groupby(zip(windows, rows), key=lambda row: row[0] > 0):
+        heights, places = zip(*stretch)
+        if max(heights) >= surge:
+            yield [place for place in places if place is not None]

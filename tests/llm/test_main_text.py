@@ -19,6 +19,14 @@ CHATTER = prose(3, 200)
 PAGES = {
     "no hints at all": f"""<div>Site name</div><div><ul>{MENU}</ul></div><div>{STORY}</div>
         <div>{prose(4, 20)}</div><div>All rights reserved</div>""",
+    "a div for each paragraph": "<div>Site</div><div><div>{}</div></div><div>Bye</div>".format(
+        EXPECTED.replace("\n", "</div><div>")
+    ),
+    "the title apart": "<p>Site<div>" + STORY.replace("</h1>", "</h1><div>") + "</div></div><p>Bye",
+    "sections": "<section>{}</section><p>Bye".format(STORY.replace("\n", "</section><section>")),
+    "teasers and nested articles": f"""<article>{prose(5, 20)}</article>
+        <article>{STORY}<article>{CHATTER}</article></article>""",
+    "unmarked comments": f"<div>{STORY}</div>" + f"<div class=x><p>{prose(6, 30)}</div>" * 9,
     "table layout": f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now</table>",
     "long comments": f'<div>{STORY}</div><div id="comments"><div><p>{CHATTER}</div>{CHATTER}</div>',
     "furniture within the article": f"""<header>{CHATTER}</header><article>{STORY}
@@ -37,8 +45,8 @@ def test_the_article_is_found(name):
 
 
 def test_an_interrupted_article_is_kept_whole():
-    page = f"<div>{FIRST}</div><div>{MENU}</div><div>Buy now</div><div>{SECOND}</div>"
-    assert main_text(page) == f"{FIRST}\n{SECOND}"
+    page = f"<p>Site<div><p>{FIRST}<ul>{MENU}</ul><table><td>A cell</table><p>End.</div><p>Bye"
+    assert main_text(page) == f"{FIRST}\nA cell\nEnd."
 
 
 def test_references_white_space_and_inline_markup():
