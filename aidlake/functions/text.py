@@ -47,7 +47,6 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def words(text: Column, min_letters: int) -> Column:
-    """The distinct lower-cased words of a text."""
-    pattern = rf"\p{{L}}{{{min_letters},}}"
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def words(text: Column) -> Column:
+    """The distinct lower-cased words of a text. A lone letter, as in 'n.d.', is not a word."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import logging
+import json
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-logger = logging.getLogger(__name__)
+from aidlake.filesystem import FileSystem
 
 FIRST_HELD_OUT_YEAR = 2024
 
@@ -21,7 +22,9 @@ class Evaluated:
     score: float | None = None
     baseline: float | None = None
 
-    def reported(self) -> DataFrame:
-        """Log both scores and return the predictions."""
-        logger.info("held-out %s: %s (baseline %s)", self.metric, self.score, self.baseline)
+    def reported(self, folder: str) -> DataFrame:
+        """Write both scores to ``scores.json`` in the folder, show them, and return the predictions."""
+        scores = json.dumps({"metric": self.metric, "score": self.score, "baseline": self.baseline})
+        FileSystem(self.predictions.sparkSession, folder).write_text(f"{folder}/scores.json", scores)
+        print(f"held-out scores, kept in {folder}: {scores}", file=sys.stderr)
         return self.predictions

@@ -1,4 +1,8 @@
-"""The models, trained and applied on a data folder. Held-out scores go to the log."""
+"""The models, trained and applied on a data folder.
+
+Held-out scores are shown, and kept in ``output_dir``, by default a new folder under
+``spark.checkpoint.dir``.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +14,23 @@ from aidlake.models.recommendations import recommend_measures
 from aidlake.models.sectors import predict_sections
 from aidlake.models.segments import segment_beneficiaries
 from aidlake.models.topics import aid_by_topic
-from aidlake.sources.datasets import open_register
+from aidlake.sources.datasets import open_register, output_folder
 
 
-def sector_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Economic sections from project text, to fill in missing sectors and check recent ones."""
-    return predict_sections(open_register(spark, data_dir)).reported()
+    result = predict_sections(open_register(spark, data_dir))
+    return result.reported(f"{output_folder(spark, output_dir)}/sectors")
 
 
-def aid_element_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def aid_element_estimate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Subsidy values for instruments whose aid element was lost as zero, and for recent ones."""
-    return estimate_aid_elements(open_register(spark, data_dir).instruments).reported()
+    result = estimate_aid_elements(open_register(spark, data_dir).instruments)
+    return result.reported(f"{output_folder(spark, output_dir)}/aid_elements")
 
 
 def beneficiary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +38,12 @@ def beneficiary_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_beneficiaries(open_register(spark, data_dir))
 
 
-def measure_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each beneficiary, five measures that it has not used but similar firms have."""
-    return recommend_measures(open_register(spark, data_dir).aids).reported()
+    result = recommend_measures(open_register(spark, data_dir).aids)
+    return result.reported(f"{output_folder(spark, output_dir)}/recommendations")
 
 
 def project_topics(spark: SparkSession, data_dir: str) -> DataFrame:

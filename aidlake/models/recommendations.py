@@ -6,19 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlake.functions.codes import beneficiary
+from aidlake.functions.text import non_empty
 from aidlake.models.evaluation import FIRST_HELD_OUT_YEAR, Evaluated
 from aidlake.operators.ordering import scan_groups
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
 from aidlake.session import side_by_side
 
-# A firm is described by its rarest measures, which say most about its place and its trade.
-PROFILE_MEASURES = 3
+# A use in the last training year weighs this much, and each year before it a fifth less.
+RECENT_WEIGHT = 10
+YEARLY_DECAY = 0.8
 
-# Uses added to each circle's total, so that a chance match in a tiny circle weighs little.
-PRIOR_USES = 50
+# Added to each circle's total weight, so that a chance match in a tiny circle counts for little.
+PRIOR_WEIGHT = 150
 
 _EVERYONE = "everyone"
+_BASELINE = "everyone, unweighted"
 _RANKS_PER_RUN = 10_000
 
 
@@ -27,21 +30,28 @@ def recommend_measures(
 ) -> Evaluated:
     """The best ``places`` measures that each beneficiary of the training years has not used.
 
-    A beneficiary belongs to a circle for each measure in its profile, and to the circle of
-    everyone. A measure's score is the greatest share of uses that it has in one of these
-    circles. All work is linear in the number of uses, even for a firm that used every measure.
+    All uses of a firm are counted in the circles of everyone, of its regions, and of the firms
+    that have the same rarest measure. The firm then consults those and the circle of every measure
+    that it has used. A measure's score is the greatest share that it has in any of them. No
+    measure is left out, and none is paired with a firm's others, however many it has.
 
     A hit is a beneficiary that later received a suggested measure. The baseline suggests the
     unused measures with the most beneficiaries.
     """
-    received = aids.select(beneficiary().alias("beneficiary"), "car", "anno").dropna()
+    region = F.concat(F.lit("region "), non_empty(F.col("regione_beneficiario"))).alias("circle")
+    received = aids.select(beneficiary().alias("beneficiary"), "car", "anno", region)
+    received = received.dropna(subset=["beneficiary", "car"])
     is_training = F.col("anno") < held_out_from
-    uses = stage(received.where(is_training).drop("anno").distinct(), "uses")
-    circles = stage(_circles(uses), "circles")
-    candidates = stage(_candidates(uses, circles, places), "candidates")
-    suggestions = stage(_best(candidates, places), "suggestions")
-    popular = _best(candidates.where(F.col("circle") == _EVERYONE), places)
-    later = received.where(~is_training).drop("anno").distinct()
+    age = held_out_from - 1 - F.max("anno").cast("long")
+    weight = F.greatest(F.round(RECENT_WEIGHT * F.pow(YEARLY_DECAY, age)).cast("long"), F.lit(1))
+    uses = received.where(is_training).groupBy("beneficiary", "car")
+    uses = stage(uses.agg(weight.alias("weight"), F.max("circle").alias("circle")), "uses")
+    shares = stage(_shares(uses), "shares")
+    candidates = stage(_candidates(uses, shares, places), "candidates")
+    is_baseline = F.col("circle") == _BASELINE
+    suggestions = stage(_best(candidates.where(~is_baseline), places), "suggestions")
+    popular = _best(candidates.where(is_baseline), places)
+    later = received.where(~is_training).select("beneficiary", "car").distinct()
 
     def hits(suggested: DataFrame) -> int:
         taken_up = suggested.join(later, ["beneficiary", "car"], "left_semi")
@@ -51,54 +61,55 @@ def recommend_measures(
     return Evaluated(suggestions, "hits", *scores)
 
 
-def _circles(uses: DataFrame) -> DataFrame:
-    """beneficiary, circle, and the number of measures that the beneficiary has ``used``."""
-    shared = uses.groupBy("car").count().where("count > 1")
-    rarest_first = Window.partitionBy("beneficiary").orderBy("count", "car")
-    profiles = (
-        split_join(uses, shared, ["car"])
-        .withColumn("place", F.row_number().over(rarest_first))
-        .where(F.col("place") <= PROFILE_MEASURES)
-        .select("beneficiary", _circle_of_measure().alias("circle"))
-    )
-    used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
-    everyone = used.withColumn("circle", F.lit(_EVERYONE))
-    return everyone.unionByName(profiles.join(used, "beneficiary"))
-
-
-def _circle_of_measure() -> Column:
-    return F.concat(F.lit("measure "), "car")
+def _circles(measure: str) -> Column:
+    """One row for each circle of a use: the two of everyone, its region's and a measure's."""
+    of_measure = F.concat(F.lit("measure "), measure)
+    circles = F.array(F.lit(_EVERYONE), F.lit(_BASELINE), "circle", of_measure)
+    return F.explode(F.array_compact(circles)).alias("circle")
 
 
-def _candidates(uses: DataFrame, circles: DataFrame, places: int) -> DataFrame:
-    """Unused measures from the top of each circle.
-
-    At most ``used`` of a circle's leading ``used + places`` measures are ruled out, so nothing
-    further down could be among a beneficiary's best.
-    """
+def _shares(uses: DataFrame) -> DataFrame:
+    """Each measure's ``rank`` and ``score`` in each circle, and the circle's number of ``ranks``."""
+    shared = uses.groupBy("car").count().where("count > 1")
+    rarest = F.min(F.struct("count", "car"))["car"].alias("rarest")
+    homes = split_join(uses, shared, ["car"]).groupBy("beneficiary").agg(rarest)
+    weight = F.sum(F.when(F.col("circle") == _BASELINE, 1).otherwise(F.col("weight")))
     counts = (
-        split_join(uses, circles, ["beneficiary"])
-        .where(F.col("circle") != _circle_of_measure())
+        split_join(uses, homes, ["beneficiary"], "left")
+        .select("car", "weight", _circles("rarest"))
+        .where("circle <> 'measure ' || car")
         .groupBy("circle", "car")
-        .agg(F.count("*").alias("uses"), (-F.count("*")).alias("order"), F.lit(1).alias("rows"))
+        .agg(weight.alias("weight"), (-weight).alias("order"), F.lit(1).alias("rows"))
     )
-    ranked = scan_groups(stage(counts, "shares"), ["circle"], ["order", "car"], ["rows", "uses"])
-    shares = ranked.select(
+    ranked = scan_groups(stage(counts, "counts"), ["circle"], ["order", "car"], ["rows", "weight"])
+    return ranked.select(
         "circle",
         F.col("running_rows").alias("rank"),
+        F.col("total_rows").alias("ranks"),
         "car",
-        (F.col("uses") / (F.col("total_uses") + PRIOR_USES)).alias("score"),
+        (F.col("weight") / (F.col("total_weight") + PRIOR_WEIGHT)).alias("score"),
     )
-    offered = split_join(_wanted_ranks(circles, places), shares, ["circle", "rank"]).drop("rank")
-    return offered.join(uses, ["beneficiary", "car"], "left_anti")
 
 
-def _wanted_ranks(circles: DataFrame, places: int) -> DataFrame:
-    """The ranks 1 to ``used + places``, counted out in runs that many tasks share."""
-    last, first = F.col("used") + places, F.col("first")
+def _candidates(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
+    """Unused measures from the top of each circle that a beneficiary consults.
+
+    At most ``used`` of a circle's leading ``used + places`` measures are ruled out, so nothing
+    further down could be among a beneficiary's best.
+    """
+    used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
+    consulted = split_join(uses.select("beneficiary", _circles("car")).distinct(), used, ["beneficiary"])
+    consulted = split_join(consulted, shares.where("rank = 1").select("circle", "ranks"), ["circle"])
+    offered = split_join(_wanted_ranks(consulted, places), shares, ["circle", "rank"])
+    return offered.drop("rank", "ranks").join(uses, ["beneficiary", "car"], "left_anti")
+
+
+def _wanted_ranks(consulted: DataFrame, places: int) -> DataFrame:
+    """The ranks 1 to ``used + places`` that exist, counted out in runs that many tasks share."""
+    last, first = F.least(F.col("used") + places, "ranks"), F.col("first")
     ranks = F.sequence(first, F.least(first + _RANKS_PER_RUN - 1, last))
     return (
-        circles.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_RUN))))
+        consulted.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_RUN))))
         .repartition("beneficiary", "circle", "first")
         .select("beneficiary", "circle", F.explode(ranks).alias("rank"))
     )

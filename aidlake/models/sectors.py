@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.functions.codes import sector_section
-from aidlake.functions.text import words
 from aidlake.models.evaluation import FIRST_HELD_OUT_YEAR, Evaluated
+from aidlake.models.texts import aid_words, hashed_words, word_codes
 from aidlake.operators.partitioning import finest_first
-from aidlake.operators.valuation import keyed_aids, keyed_components
+from aidlake.operators.valuation import keyed_components
 from aidlake.schema import AID_KEY, Register
 from aidlake.scratch import stage
 
-# With at most 26 sections, this bounds the model that every executor receives.
-VOCABULARY_SIZE = 100_000
+# All words are hashed into this width. With at most 26 sections, it bounds the model.
+FEATURES = 1 << 17
 
-_ANY_TEXT = "*"
+# Most of that width is empty, so the usual smoothing of 1 would outweigh a small section's words.
+_SMOOTHING = 0.02
 
 
 def predict_sections(register: Register, held_out_from: int = FIRST_HELD_OUT_YEAR) -> Evaluated:
@@ -36,8 +36,8 @@ def predict_sections(register: Register, held_out_from: int = FIRST_HELD_OUT_YEA
         nothing = others.limit(0).selectExpr(*AID_KEY, "section", "section AS predicted_section")
         return Evaluated(nothing, "accuracy")
     labelled = training.withColumn("label", F.array_position(F.lit(sections), F.col("section")) - 1)
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    model = Pipeline(stages=[counts, NaiveBayes(probabilityCol="")]).fit(labelled)
+    bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="")
+    model = Pipeline(stages=[hashed_words(FEATURES, "features"), bayes]).fit(labelled)
     predicted = F.get(F.lit(sections), F.col("prediction").cast("int")).alias("predicted_section")
     predictions = stage(model.transform(others).select(*AID_KEY, "section", predicted), "predicted")
     scores = predictions.agg(
@@ -48,19 +48,8 @@ def predict_sections(register: Register, held_out_from: int = FIRST_HELD_OUT_YEA
 
 
 def _described_sections(register: Register) -> DataFrame:
-    """Each aid's words and the least section of its components."""
-    sections = keyed_components(register.components).select(
-        *AID_KEY, sector_section(F.col("settore_attivita")).alias("section")
-    )
-    texts = keyed_aids(register.aids).select(
-        *AID_KEY, F.concat_ws(" ", "titolo_progetto", "descrizione_progetto").alias("text")
-    )
-    # One word that all aids share keeps the vocabulary from being empty.
-    all_words = F.array_append(words(F.col("text"), min_letters=3), _ANY_TEXT)
-    return (
-        texts.unionByName(sections, allowMissingColumns=True)
-        .groupBy(finest_first(AID_KEY))
-        .agg(F.max("text").alias("text"), F.min("section").alias("section"))
-        .where("text IS NOT NULL")
-        .select(*AID_KEY, "section", all_words.alias("words"))
-    )
+    """The words of all rows of each aid, and the least section of its components."""
+    sections = keyed_components(register.components).groupBy(finest_first(AID_KEY))
+    sections = sections.agg(F.min(sector_section(F.col("settore_attivita"))).alias("section"))
+    text = F.concat_ws(" ", "titolo_progetto", "descrizione_progetto")
+    return word_codes(aid_words(register.aids, text)).join(sections, finest_first(AID_KEY), "left")

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidlake.functions.text import words
 from aidlake.models.clustering import fit_clusters
-from aidlake.operators.partitioning import finest_first
-from aidlake.operators.valuation import aid_values, keyed_aids
+from aidlake.models.texts import aid_words, hashed_words, word_codes
+from aidlake.operators.partitioning import split_join
+from aidlake.operators.valuation import aid_values
 from aidlake.schema import AID_KEY, Register
-from aidlake.scratch import stage
+from aidlake.scratch import stage, stage_measured
 
-# With the number of topics, this bounds the model that every executor receives.
-VOCABULARY_SIZE = 20_000
-
-# Shorter words are mostly articles and prepositions.
-MIN_LETTERS = 6
+# All words are hashed into this width. With the number of topics, it bounds the model.
+FEATURES = 1 << 15
 
 TERMS_PER_TOPIC = 5
 
@@ -44,30 +40,35 @@ def aid_by_topic(register: Register, topics: int = 16, seed: int = 1) -> DataFra
 def assign_topics(aids: DataFrame, topics: int, seed: int = 1) -> DataFrame:
     """A topic and its terms for each described aid, by k-means on normalised TF-IDF vectors.
 
-    Descriptions are short and about one thing, so each gets one topic rather than a mixture.
+    Descriptions are short and about one thing, so each aid gets one topic rather than a mixture.
+    It is described by all that its rows say.
     """
-    descriptions = (
-        keyed_aids(aids)
-        .groupBy(finest_first(AID_KEY))
-        .agg(words(F.max("descrizione_progetto"), MIN_LETTERS).alias("words"))
-    )
-    described = stage(descriptions, "words").where("size(words) > 0")
-    if described.isEmpty():
+    described = aid_words(aids, F.col("descrizione_progetto")).where("size(words) > 0")
+    described, counted = stage_measured(described, "words", F.count("*").alias("rows"))
+    if not counted["rows"]:
         return described.selectExpr(*AID_KEY, "0 AS topic", "'' AS terms")
+    coded = stage(word_codes(described), "codes")
     weighting = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+            hashed_words(FEATURES, "counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
-    ).fit(described)
-    vectors = weighting.transform(described).select(*AID_KEY, "features")
+    ).fit(coded)
+    vectors = weighting.transform(coded).select(*AID_KEY, "features")
     clusters = fit_clusters(vectors, KMeans(k=topics, seed=seed, maxIter=15, tol=0.02))
-    vocabulary = weighting.stages[0].vocabulary
-    terms = F.lit([_leading_terms(centre, vocabulary) for centre in clusters.centres])
-    return clusters.assign(vectors, "topic").withColumn("terms", F.get(terms, F.col("topic")))
+    assigned = stage(clusters.assign(vectors, "topic"), "topics")
+    terms = _leading_terms(split_join(described, assigned, AID_KEY), counted["rows"])
+    return assigned.join(terms, "topic")
 
 
-def _leading_terms(centre: np.ndarray, vocabulary: list[str]) -> str:
-    leading = np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]
-    return ", ".join(vocabulary[index] for index in leading if centre[index] > 0)
+def _leading_terms(described: DataFrame, rows: int) -> DataFrame:
+    """The words with the greatest TF-IDF weight in each topic, from a count of all words."""
+    uses = described.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    uses = stage(uses.count(), "uses")
+    everywhere = F.sum("count").over(Window.partitionBy("word"))
+    weighted = uses.withColumn("weight", F.col("count") * F.log((rows + 1) / everywhere))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    leading = weighted.withColumn("place", place).where(F.col("place") <= TERMS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return stage(leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("terms")), "terms")

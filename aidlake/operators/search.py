@@ -1,104 +1,97 @@
-"""Breadth-first search over memberships: rows of a node and a group that ties its members together.
+"""Shortest paths over memberships: rows of a node and a group that ties its members together.
 
-A pass goes from nodes to their groups and back, so a group is never turned into pairs of members.
+Nodes and groups are both vertices, so a group is never turned into pairs of members.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from itertools import count
+import math
+from collections.abc import Iterator
+from itertools import count, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlake.operators.graph import connected_components
 from aidlake.operators.partitioning import split_join
-from aidlake.scratch import new_folder, stage
+from aidlake.scratch import stage_measured, stage_result
 
-PASSES_PER_REVIEW = 16
+TASK_TIES = 500_000
 
-# The most memberships in a piece of the graph that one task may search on its own.
-TASK_ROWS = 200_000
-
-_LEVEL = "node string, hops int, source string"
+_BATCHES_HELD = 50
+_ENDS = ("node", "group")
+_STEP = 1 << 32
+_UNREACHED = 1 << 62
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """node, hops and source for each node that some source node reaches; ties go to the least.
 
-    All sources are searched from at once, one level per pass. A long, thin chain would take a
-    pass for each link, so now and then the graph is cut down to what can still be reached, and
-    once each piece of that is small, tasks finish the pieces on their own.
+    All sources are searched from at once. In each pass, every task carries the best known labels
+    as far as its own ties lead, which is at least one step and along a chain often many. The ties
+    of vertices whose label is final are then dropped, and the search ends when no label improves.
     """
-    spark = memberships.sparkSession
-    folder = new_folder(spark, "levels")
-
-    def saved(level: DataFrame, hops: int) -> DataFrame:
-        level.write.parquet(f"{folder}/{hops}")
-        return spark.read.schema(_LEVEL).parquet(f"{folder}/{hops}")
+    return stage_result(memberships.sparkSession, "nearest", lambda: _search(memberships, sources))
 
-    def found() -> DataFrame:
-        return spark.read.schema(_LEVEL).parquet(folder, recursiveFileLookup=True)
 
+def _search(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     memberships = memberships.distinct()
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    ties = stage(split_join(memberships, shared, ["group"], "left_semi"), "ties")
-    level = saved(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), 0)
-    before = level.limit(0)
-    for hops in count(1):
-        if level.isEmpty():
-            break
-        before, level = level, saved(_next_level(ties, before, level, hops), hops)
-        if hops % PASSES_PER_REVIEW == 0:
-            pieces = _open_pieces(ties, found().where(F.col("hops") < hops), level)
-            if pieces.groupBy("component").count().where(F.col("count") > TASK_ROWS).isEmpty():
-                entered = split_join(pieces, level, ["node"], "left")
-                saved(entered.groupBy("component").applyInPandas(_finish, _LEVEL), hops + 1)
-                break
-            ties = pieces.drop("component")
-    return found()
-
-
-def _next_level(ties: DataFrame, before: DataFrame, level: DataFrame, hops: int) -> DataFrame:
-    """A neighbour of one level is in it, in the one before, or new."""
-    entered = (
-        split_join(ties, level, ["node"])
-        .groupBy("group")
-        .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
+    ties = split_join(memberships, shared, ["group"], "left_semi")
+    ties = ties.selectExpr("'n' || node AS node", "'g' || group AS group")
+    labels = sources.distinct().selectExpr(
+        "'n' || node AS vertex", "struct(0L AS steps, node AS source) AS label"
     )
-    return (
-        split_join(ties, entered, ["group"])
-        .drop("group")
-        .unionByName(before.union(level))
-        .groupBy("node")
-        .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        .where(F.col("hops") == hops)
+    for passes in count():
+        for end in _ENDS:
+            ties = split_join(ties, labels.toDF(end, f"{end}_label"), [end], "left")
+        nearer_end = F.least("node_label.steps", "group_label.steps", F.lit(passes))
+        ties, left = stage_measured(ties.where(nearer_end == passes), "ties", F.count("*").alias("n"))
+        offers = ties.coalesce(math.ceil((left["n"] + 1) / TASK_TIES)).mapInArrow(
+            _improved_labels, "vertex string, steps long, source string"
+        )
+        offers = offers.selectExpr("vertex", "struct(steps, source) AS label", "true AS improved")
+        best = labels.unionByName(offers, allowMissingColumns=True).groupBy("vertex")
+        best = best.agg(F.min("label").alias("label"), F.max("improved").alias("improved"))
+        labels, found = stage_measured(best, "labels", F.count("improved").alias("n"))
+        labels, ties = labels.drop("improved"), ties.select(*_ENDS)
+        if not found["n"]:
+            break
+    return labels.where("vertex LIKE 'n%'").selectExpr(
+        "substr(vertex, 2) AS node", "int(label.steps DIV 2) AS hops", "label.source"
     )
 
 
-def _open_pieces(ties: DataFrame, passed: DataFrame, level: DataFrame) -> DataFrame:
-    """The ties that the search can still reach from ``level``, each with its component."""
-    ahead = stage(split_join(ties, passed, ["node"], "left_anti"), "ties")
-    components = connected_components(ahead).drop("size")
-    touched = components.join(level, "node", "left_semi").select("component").distinct()
-    reachable = split_join(components, touched, ["component"], "left_semi")
-    return stage(split_join(ahead, reachable, ["node"]), "pieces")
-
-
-def _finish(piece: pd.DataFrame) -> pd.DataFrame:
-    """Search one piece from its nodes that have a source. The queue stays in order of source."""
-    groups, members = defaultdict(list), defaultdict(list)
-    for node, group in zip(piece["node"], piece["group"], strict=True):
-        groups[node].append(group)
-        members[group].append(node)
-    start = piece[["node", "hops", "source"]].dropna().drop_duplicates().sort_values("source")
-    queue, seen, reached = deque(start.itertuples(index=False)), set(start["node"]), []
-    while queue:
-        node, hops, source = queue.popleft()
-        new = {other for group in groups[node] for other in members.pop(group, [])} - seen
-        seen |= new
-        steps = [(other, int(hops) + 1, source) for other in new]
-        queue.extend(steps)
-        reached += steps
-    return pd.DataFrame(reached, columns=start.columns)
+def _improved_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labels are numbered here, steps first and then the source's rank, so the least is the best."""
+    while held := list(islice(batches, _BATCHES_HELD)):
+        ties = pa.Table.from_batches(held)
+        ends = pa.concat_arrays(ties["node"].chunks + ties["group"].chunks).dictionary_encode()
+        labels = pa.concat_arrays(ties["node_label"].chunks + ties["group_label"].chunks)
+        steps, names = labels.flatten()
+        sources = names.drop_null().unique().sort()
+        numbered = pc.add(pc.multiply(steps, _STEP), pc.index_in(names, sources))
+        known = np.empty(len(ends.dictionary), np.int64)
+        known[ends.indices] = numbered.fill_null(_UNREACHED)
+        best = _relaxed(known, ends.indices.to_numpy())
+        better = np.flatnonzero(best < known)
+        steps, ranks = np.divmod(best[better], _STEP)
+        columns = [ends.dictionary.take(better), steps, sources.take(ranks)]
+        yield pa.record_batch(columns, names=["vertex", "steps", "source"])
+
+
+def _relaxed(labels: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The labels once no tie, from the first half of ``ends`` to the second, can improve one."""
+    labels, order = labels.copy(), np.argsort(ends)
+    offsets = np.searchsorted(ends[order], np.arange(len(labels) + 1)).astype(np.int32)
+    neighbours = pa.ListArray.from_arrays(offsets, np.roll(ends, len(ends) // 2)[order])
+    front = np.flatnonzero(labels < _UNREACHED)
+    while len(front):
+        around = neighbours.take(front)
+        reached, offers = around.flatten().to_numpy(), labels[front][around.value_parent_indices()]
+        better = offers + _STEP < labels[reached]
+        np.minimum.at(labels, reached[better], offers[better] + _STEP)
+        front = np.unique(reached[better])
+    return labels

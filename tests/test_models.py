@@ -1,5 +1,6 @@
 """Models are held to held-out accuracy and to planted patterns, all made up for the tests."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aidlake.definitions import sql_definitions
 from aidlake.models import jobs
 from aidlake.models.aid_elements import estimate_aid_elements
 from aidlake.models.anomalies import score_aids
@@ -57,6 +59,20 @@ def test_sections_beat_the_baseline_without_seeing_held_out_labels(spark, sample
     assert_same_rows(again.predictions.drop("section"), result.predictions.drop("section"))
 
 
+def test_short_words_rare_words_and_every_publication_count_for_a_section(spark):
+    common = [{"settore_attivita": "C.1", "titolo_progetto": "impianti"}] * 20
+    rare = [{"settore_attivita": "A.1", "titolo_progetto": "tè"}]
+    asked = [{"cor": "x", "titolo_progetto": text} for text in ("il tè", "n.d.", "un")]
+    found = predict_sections(one_part_each(spark, common + rare + asked)).predictions
+    assert_same_rows(found.select("cor", "predicted_section"), [("x", "A")])
+
+
+def test_held_out_scores_are_shown_and_kept(spark, odd_dir, tmp_path, capsys):
+    jobs.aid_element_estimate(spark, odd_dir, str(tmp_path))
+    kept = (tmp_path / "aid_elements/scores.json").read_text()
+    assert kept in capsys.readouterr().err and json.loads(kept)["baseline"] > 0
+
+
 def test_sections_without_text_or_without_training_aids(spark):
     textless = one_part_each(spark, [{"settore_attivita": "C.1"}, {}])
     assert_same_rows(predict_sections(textless).predictions.select("predicted_section"), [("C",)])
@@ -85,6 +101,9 @@ def test_estimates_halve_the_baseline_error(spark, sample_dir):
 
 def test_segments_are_tight(spark, data_dir):
     rows = jobs.beneficiary_segments(spark, data_dir).collect()
+    profiles = connect(data_dir).sql(sql_definitions()["beneficiary_profile"])
+    figures = profiles.select("beneficiary, aids, measures, greatest(aid_element, 0)").fetchall()
+    assert_same_rows([row[:4] for row in rows], figures)
     points = np.log1p([[row.aids, row.measures, row.aid_element] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     names, segments = np.unique([row.segment for row in rows], return_inverse=True)
@@ -136,6 +155,23 @@ def test_suggestions_beat_the_most_popular_measures(spark, sample_dir):
     assert_same_rows(recommend_measures(aids.where("anno < 2024")).predictions, result.predictions)
 
 
+def test_the_commonest_of_four_measures_also_leads_to_suggestions(spark):
+    firms = {"asking": "abcd", "twin": "abc"}
+    firms |= {f"peer{n}": "dx" for n in range(30)} | {f"more{n}": "x" for n in range(5)}
+    firms |= {f"crowd{n}": "pqrstu"[n % 6] for n in range(300)}
+    aids = [{"codice_fiscale_beneficiario": f, "car": car} for f in firms for car in firms[f]]
+    suggested = recommend_measures(one_part_each(spark, aids).aids).predictions
+    assert suggested.where("beneficiary = 'asking' AND place = 1").first().car == "x"
+    assert suggested.where("beneficiary = 'twin' AND car = 'x'").isEmpty()
+
+
+def test_short_words_and_a_second_description_give_a_topic(spark):
+    texts = ["Hotel e terme, vino e olio", "n.d.", "pizza"]
+    aids = one_part_each(spark, [{"cor": "1", "descrizione_progetto": t} for t in texts]).aids
+    (assigned,) = assign_topics(aids, topics=2).collect()
+    assert assigned.terms == "hotel, olio, pizza, terme, vino"
+
+
 def test_planted_topics_are_found(spark):
     chance = random.Random(3)
     themes = [[stem + ending for ending in "abcde"] for stem in ("energia", "turismo", "macchina")]

@@ -129,27 +129,28 @@ def test_components_of_a_graph_that_no_task_sees_whole(spark, monkeypatch):
     assert_same_rows(found, components(memberships).values())
 
 
-@pytest.mark.parametrize(("length", "task_rows"), [(1001, search.TASK_ROWS), (31, 20)])
+@pytest.mark.parametrize(("length", "task_rows"), [(1001, 10_000), (31, 20)])
 def test_search_follows_long_chains_and_breaks_ties_by_source(
     spark, monkeypatch, length, task_rows
 ):
-    monkeypatch.setattr(search, "PASSES_PER_REVIEW", 4)
-    monkeypatch.setattr(search, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(search, "_BATCHES_HELD", 1)
     memberships = [(f"n{n:04}", f"g{n + step}") for n in range(length) for step in (0, 1)]
     memberships += [("twig", "g15"), ("out", "of"), ("reach", "of")]
     sources = [f"n{length - 1:04}", "n0000", "apart"]
-    found = search.nearest_sources(
-        small_frame(spark, memberships, MEMBERSHIPS),
-        small_frame(spark, [(source,) for source in sources], "node string"),
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(task_rows)}):
+        found = search.nearest_sources(
+            small_frame(spark, memberships, MEMBERSHIPS),
+            small_frame(spark, [(source,) for source in sources], "node string"),
+        )
     assert (f"n{length // 2:04}", length // 2, "n0000") in nearest(memberships, sources)
     assert_same_rows(found, nearest(memberships, sources))
 
 
-def test_search_gives_the_same_when_tasks_finish_it(spark, sample_dir, monkeypatch):
-    by_passes = jobs.large_firm_partner_distance(spark, sample_dir)
-    monkeypatch.setattr(search, "PASSES_PER_REVIEW", 1)
-    assert_same_rows(jobs.large_firm_partner_distance(spark, sample_dir), by_passes)
+def test_search_gives_the_same_when_a_task_sees_few_ties(spark, sample_dir, monkeypatch):
+    at_once = jobs.large_firm_partner_distance(spark, sample_dir)
+    monkeypatch.setattr(search, "_BATCHES_HELD", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert_same_rows(jobs.large_firm_partner_distance(spark, sample_dir), at_once)
 
 
 def test_similar_names(spark, data_dir):
