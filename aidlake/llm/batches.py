@@ -67,7 +67,10 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.nd
 
 
 def _cuts(values: pa.Array) -> Iterator[tuple[int, int]]:
-    lengths = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_list(values.type):
+        lengths = np.diff(values.offsets).astype(np.int64) * values.type.value_type.byte_width
+    else:
+        lengths = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
     slices = (np.cumsum(lengths) - lengths) // SLICE_BYTES
     return pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)).tolist(), len(values)])
 

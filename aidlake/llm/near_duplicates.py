@@ -4,11 +4,13 @@ Documents with the same set are first reduced to one. Those that agree in a band
 share a bucket, and buckets are searched in two steps, so that a group of near copies costs work
 in proportion to its size:
 
-1. Every member is paired with the bucket's leader, which connects nearly all of a group.
-2. Where a bucket still spans several components, members of different components are compared by
-   their sketches, in tiles of bounded size. No bucket is ever cut short.
+1. Every member is paired with the bucket's leader, its smallest set. That connects nearly all of
+   a group, and all who are linked by nothing but a common passage.
+2. Where a bucket still spans several components, an exact bound rules out the members that share
+   too few shingles with other components. The rest meet in tiles of bounded size, which give out
+   only confirmed links. No bucket is ever cut short.
 
-A pair from either step is verified if its collision-corrected estimate is near the threshold.
+In both steps a pair is verified if its collision-corrected estimate is near the threshold.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.llm import hyperminhash
@@ -33,9 +35,12 @@ from aidlake.operators.graph import edge_components
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage, stage_result
 
-TILE_ROWS = 256
+# The shingles in one block of a tile. A document counts for _LEAST_SHINGLES, however short it is.
+BLOCK_SHINGLES = 500_000
 
+_LEAST_SHINGLES = 1000
 _PAIR = "node long, other long"
+_SKETCH = "node long, size long, digest binary, registers binary"
 
 
 @dataclass(frozen=True)
@@ -51,9 +56,20 @@ class Similarity:
     band_registers: int = 5
     deviations: float = 5.0
 
-    def lowest_estimate(self, buckets: np.ndarray) -> np.ndarray:
+    def is_likely(
+        self, left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+    ) -> np.ndarray:
+        """Whether pairs of sketches are worth verifying."""
         share = self.percent / 100
-        return share - self.deviations * np.sqrt(share * (1 - share) / buckets) - 1 / buckets
+        estimates, buckets = hyperminhash.similarity(left, right, left_sizes, right_sizes)
+        margin = self.deviations * np.sqrt(share * (1 - share) / buckets) + 1 / buckets
+        smaller, larger = np.minimum(left_sizes, right_sizes), np.maximum(left_sizes, right_sizes)
+        return (100 * smaller >= self.percent * larger) & (estimates >= share - margin)
+
+    def links(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two full sets are similar."""
+        union = len(distinct(np.concatenate([left, right])))
+        return 100 * (len(left) + len(right) - union) >= self.percent * union
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,25 +94,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    schema = "doc_id long, size long, digest binary, registers binary"
-    rows = stage(map_slices(texts, "text", partial(_sketches, similarity), schema), "sketches")
+    texts = texts.toDF("node", "text")
+    rows = stage(map_slices(texts, "text", partial(_sketches, similarity), _SKETCH), "sketches")
     # The 128-bit digest of the full set finds the documents whose sets are equal.
-    classes = rows.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest", "size", "registers")
-    classes = stage(classes.agg(F.min("doc_id").alias("node")), "classes")
-    sketches = classes.select("node", "size", "registers")
-    members = stage(_shared_buckets(sketches, similarity), "members")
+    classes = rows.where("size > 0 AND node IS NOT NULL").groupBy("digest", "size", "registers")
+    classes = stage(classes.agg(F.min("node").alias("node")), "classes")
+    members = stage(_shared_buckets(classes, similarity), "members")
     sets = stage(_sets_of(texts, members, similarity), "sets")
 
-    led = members.where("node <> leader").select("node", F.col("leader").alias("other")).distinct()
-    likely = map_slices(_both(led, sketches), "registers", partial(_likely, similarity), _PAIR)
-    links = stage(_verified(likely, sets, similarity), "links")
-    tiles = _tiles(_labelled(members.where("node <> leader"), edge_components(links)), sketches)
-    rest = map_slices(tiles, "registers", partial(_likely_in_tiles, similarity), _PAIR).distinct()
-
-    copies = split_join(rows, classes.select("digest", "node"), ["digest"])
-    edges = links.union(_verified(rest, sets, similarity)).union(copies.select("node", "doc_id"))
-    nodes = rows.select(F.col("doc_id").alias("node"), "size")
-    return _labelled(nodes, edge_components(edges)).selectExpr(
+    followers = members.where("node <> leader")
+    links = stage(_links_to_leaders(followers, sets, similarity), "links")
+    labelled = stage(_labelled(followers, edge_components(links)), "labelled")
+    unsettled = stage(_unsettled(labelled, sets, similarity), "unsettled")
+    copies = split_join(rows, classes.select("digest", F.col("node").alias("other")), ["digest"])
+    edges = links.union(_links_in_tiles(unsettled, sets, similarity))
+    return _labelled(rows, edge_components(edges.union(copies.select("node", "other")))).selectExpr(
         "node AS doc_id",
         "size AS n_shingles",
         "component AS component_id",
@@ -109,29 +121,31 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     band_bytes = similarity.band_registers * REGISTER.itemsize
     bands = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // similarity.band_registers - 1)))
     content = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
-    entries = sketches.select("node", "registers", bands.alias("band")).select(
-        F.xxhash64("band", content).alias("bucket"), "node"
-    )
-    leaders = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    entries = sketches.withColumn("band", bands).withColumn("bucket", F.xxhash64("band", content))
+    smallest = F.min_by("node", F.shiftleft("size", 32) + F.hash("node")).alias("leader")
+    leaders = entries.groupBy("bucket").agg(smallest, F.count("*").alias("members"))
     # Staged, so that both sides of the join come from a shuffle and a hot bucket can be split.
-    return entries.join(stage(leaders.where("n > 1").drop("n"), "leaders"), "bucket")
+    leaders = stage(leaders.where("members > 1").drop("members"), "leaders")
+    return entries.select("bucket", "node").join(leaders, "bucket")
 
 
 def _sets_of(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full sets of the documents that share a bucket, which are the only ones to need them."""
+    """Sketches and full sets of the documents that share a bucket; no others need them."""
+    chosen = texts.join(members.select("node").distinct(), "node", "left_semi").distinct()
+    described = partial(_sketches, similarity, with_sets=True)
+    return map_slices(chosen, "text", described, f"{_SKETCH}, shingles array<long>").drop("digest")
 
-    def packed_sets(batch: pa.RecordBatch) -> list:
-        return [batch["node"], [s.tobytes() for s in _shingle_sets(batch["text"], similarity)]]
 
-    wanted = members.select("node").distinct()
-    chosen = texts.toDF("node", "text").join(wanted, "node", "left_semi").distinct()
-    return map_slices(chosen, "text", packed_sets, "node long, shingles binary")
+def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def both(pairs: DataFrame, *facts: str) -> DataFrame:
+        own = sets.select("node", *facts)
+        others = own.toDF("other", *[f"other_{name}" for name in facts])
+        return split_join(split_join(pairs, own, ["node"]), others, ["other"])
 
-
-def _both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Pairs with the facts about ``node``, and with those about ``other`` under that prefix."""
-    others = facts.toDF("other", *[f"other_{name}" for name in facts.columns[1:]])
-    return split_join(split_join(pairs, facts, ["node"]), others, ["other"])
+    led = followers.select("node", F.col("leader").alias("other")).distinct()
+    sketched = both(led, "size", "registers")
+    likely = map_slices(sketched, "registers", partial(_likely, similarity), _PAIR)
+    return map_slices(both(likely, "shingles"), "shingles", partial(_similar, similarity), _PAIR)
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -139,44 +153,57 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    return map_slices(_both(pairs, sets), "shingles", partial(_similar, similarity), _PAIR)
+def _spanning(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """The rows whose ``key`` occurs in several components, with some figures of that key."""
+    several = (F.min("component") < F.max("component")).alias("several")
+    keys = rows.groupBy(key).agg(several, *figures).where("several").drop("several")
+    return split_join(rows, keys, [key])
+
+
+def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that might still be linked with another component of their bucket.
+
+    Such a partner has at most the ``shared`` shingles, those that occur in another component at
+    all. To the union it adds its private ones, and all by which it exceeds the shared ones.
+    """
+    members = stage(_spanning(members, "bucket"), "mixed")
+    documents = sets.join(members.select("node", "component").distinct(), "node")
+    shingles = documents.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    counts = _spanning(shingles, "shingle").groupBy("node", "size").count()
+    counts = stage(counts.select("node", "size", F.least("count", "size").alias("shared")), "shared")
+    size, shared = F.col("size"), F.col("shared")
+    least = [F.min(size).alias("least_size"), F.min(size - shared).alias("least_private")]
+    least_union = size + F.greatest("least_private", F.col("least_size") - shared)
+    bounded = _spanning(split_join(members, counts, ["node"]), "bucket", *least)
+    return bounded.where(100 * shared >= similarity.percent * least_union).select(
+        "bucket", "node", "component", F.greatest(size, F.lit(_LEAST_SHINGLES)).alias("weight")
+    )
 
 
-def _tiles(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """One row for each two blocks of a bucket that may hold members of different components.
+def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search each two blocks of a bucket that may hold members of different components.
 
     The members outside a bucket's largest component fill its first blocks, and only those are
-    set against the others. Each row lists its members, with their registers end to end.
+    set against the others.
     """
-    members = stage(members, "labelled")
-    parts = members.groupBy("bucket", "component").count()
+    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    bulk = F.max(F.struct("weight", "component"))
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).alias("bulk"), F.sum("count").alias("members")
-    )
-    mixed = buckets.where("members > bulk.count").select(
-        "bucket",
-        F.col("bulk.component").alias("bulk"),
-        F.ceil((F.col("members") - F.col("bulk.count")) / TILE_ROWS).alias("stray_blocks"),
-        F.ceil(F.col("bulk.count") / TILE_ROWS).alias("bulk_blocks"),
+        bulk["component"].alias("bulk"),
+        F.ceil((F.sum("weight") - bulk["weight"]) / BLOCK_SHINGLES).alias("stray_blocks"),
+        F.ceil(bulk["weight"] / BLOCK_SHINGLES).alias("bulk_blocks"),
     )
     stray, strays = F.col("component") != F.col("bulk"), F.col("stray_blocks")
     draw = F.xxhash64("node")
     block = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "bulk_blocks"))
     last = strays - 1 + F.when(stray, F.col("bulk_blocks")).otherwise(0)
-    placed = split_join(split_join(members, mixed, ["bucket"]), sketches, ["node"]).select(
+    mixed = split_join(members, buckets.where(strays > 0), ["bucket"])
+    placed = split_join(mixed, sets, ["node"]).select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("facing")
     )
-    member = F.struct("block", "node", "component", "size", "registers")
-    tiles = placed.groupBy(
-        "bucket", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")
-    ).agg(F.collect_list(member).alias("members"))
-    return tiles.select(
-        "low",
-        "high",
-        *[f"members.{name}" for name in ("block", "node", "component", "size")],
-        F.aggregate("members.registers", F.lit(b""), lambda a, b: F.concat(a, b)).alias("registers"),
-    )
+    tile = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    tiles = placed.withColumns(tile).groupBy("bucket", *tile)
+    return tiles.applyInArrow(lambda rows: _search_tile(similarity, rows), _PAIR)
 
 
 def _shingle_sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:
@@ -192,58 +219,49 @@ def _shingle_sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:
     ]
 
 
-def _sketches(similarity: Similarity, batch: pa.RecordBatch) -> list:
+def _sketches(similarity: Similarity, batch: pa.RecordBatch, with_sets: bool = False) -> list:
     sets = _shingle_sets(batch["text"], similarity)
-    return [
-        batch["doc_id"],
+    columns = [
+        batch["node"],
         [len(shingles) for shingles in sets],
         [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         [hyperminhash.sketch(shingles).tobytes() if len(shingles) else None for shingles in sets],
     ]
+    return [*columns, [shingles.view(np.int64) for shingles in sets]] if with_sets else columns
 
 
 def _registers(packed: pa.Array) -> np.ndarray:
     return unpack(packed, REGISTER)[0].reshape(-1, BUCKETS)
 
 
-def _may_be_similar(similarity: Similarity, left, right, left_sizes, right_sizes) -> np.ndarray:
-    estimates, buckets = hyperminhash.similarity(left, right, left_sizes, right_sizes)
-    smaller, larger = np.minimum(left_sizes, right_sizes), np.maximum(left_sizes, right_sizes)
-    sizes_fit = 100 * smaller >= similarity.percent * larger
-    return sizes_fit & (estimates >= similarity.lowest_estimate(buckets))
+def _sets(lists: pa.Array) -> list[np.ndarray]:
+    return [shingles.values.to_numpy() for shingles in lists]
 
 
 def _likely(similarity: Similarity, pairs: pa.RecordBatch) -> list:
     registers = [_registers(pairs[name]) for name in ("registers", "other_registers")]
     sizes = [pairs[name].to_numpy() for name in ("size", "other_size")]
-    likely = _may_be_similar(similarity, *registers, *sizes)
-    return pairs.select(["node", "other"]).filter(likely).columns
-
-
-def _likely_in_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> list:
-    found = [np.empty((0, 2), np.int64)]
-    for row in range(len(tiles)):
-        blocks, nodes, components, sizes = (
-            tiles[name][row].values.to_numpy() for name in ("block", "node", "component", "size")
-        )
-        registers = _registers(tiles["registers"][row : row + 1])
-        low, high = tiles["low"][row].as_py(), tiles["high"][row].as_py()
-        for one in np.flatnonzero(blocks == low):
-            apart = components > components[one] if low == high else components != components[one]
-            others = np.flatnonzero(apart & (blocks == high))
-            if len(others):
-                likely = _may_be_similar(
-                    similarity, registers[one], registers[others], sizes[one], sizes[others]
-                )
-                partners = nodes[others[likely]]
-                found.append(np.column_stack([partners, np.full_like(partners, nodes[one])]))
-    return list(np.unique(np.sort(np.concatenate(found)), axis=0).T.copy())
+    return pairs.select(["node", "other"]).filter(similarity.is_likely(*registers, *sizes)).columns
 
 
 def _similar(similarity: Similarity, pairs: pa.RecordBatch) -> list:
-    linked = []
-    for left, right in zip(pairs["shingles"].to_pylist(), pairs["other_shingles"].to_pylist()):
-        together = np.frombuffer(left + right, np.uint64)
-        union = len(distinct(together))
-        linked.append(100 * (len(together) - union) >= similarity.percent * union)
-    return pairs.select(["node", "other"]).filter(linked).columns
+    linked = map(similarity.links, _sets(pairs["shingles"]), _sets(pairs["other_shingles"]))
+    return pairs.select(["node", "other"]).filter(list(linked)).columns
+
+
+def _search_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Enough links to unite all components that any pair in the tile unites."""
+    blocks, nodes, sizes = (tile[name].to_numpy() for name in ("block", "node", "size"))
+    components = tile["component"].to_numpy().copy()
+    registers, sets = _registers(tile["registers"]), _sets(tile["shingles"])
+    waiting = blocks == tile["high"][0].as_py()
+    links = []
+    for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
+        waiting[one] = False
+        apart = np.flatnonzero(waiting & (components != components[one]))
+        likely = similarity.is_likely(registers[one], registers[apart], sizes[one], sizes[apart])
+        for other in apart[likely]:
+            if components[other] != components[one] and similarity.links(sets[one], sets[other]):
+                components[components == components[other]] = components[one]
+                links.append({"node": nodes[one], "other": nodes[other]})
+    return pa.Table.from_pylist(links, pa.schema({"node": pa.int64(), "other": pa.int64()}))

@@ -50,8 +50,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
 
 
 def test_no_link_is_lost_in_buckets_led_by_an_unlike_document(spark, monkeypatch):
-    """With one wide band, the tiles alone have to find pairs that share it with the leader."""
-    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 7)
+    """With a single bucket, the tiles alone have to find every link."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 7000)
     monkeypatch.setattr(
         near_duplicates,
         "_shared_buckets",
