@@ -1,7 +1,7 @@
 """Live views in which a grant's newest delivered version replaces its earlier ones.
 
-Spark's state keeps the newest version of every grant, so a file that arrives late never
-overwrites a newer one, and each micro-batch emits only the grants that it touched.
+The newest version of every grant is remembered, so a file that arrives late never overwrites a
+newer one, and each micro-batch writes only the grants that it touched.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidlake.functions.amounts import finite_or_zero, parse_amount, to_cents
+from aidlake.functions.amounts import finite_or_zero, parse_amount, to_cents, total
 from aidlake.functions.codes import DE_MINIMIS_CEILING, beneficiary, is_de_minimis
-from aidlake.operators.normalize import VERSION_ORDER, has_grant_key
+from aidlake.operators.normalize import VERSION_ORDER, has_grant_key, newest_versions
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.valuation import (
     VALUES,
@@ -25,46 +25,54 @@ from aidlake.scratch import scratch_scope, stage
 from aidlake.streaming.feed import Feed
 from aidlake.streaming.views import LiveView
 
-_EXACT = "decimal(38, 12)"
-_LARGEST_EXACT_AMOUNT = 1e15
+_EXACT = "decimal(38, 14)"
+_UNIT_STEP = 1e12
+_LEAST_MAGNITUDE = -25
 
 
 class CurrentAids(LiveView):
-    """The current version of each grant. Records without a full key go to ``unkeyed``."""
+    """The current version of each grant. Records without a full key go to ``unkeyed``.
 
-    schema = f"{table_ddl('aiuti')}, modified_at timestamp_ntz"
+    The stream has no state. Arriving versions are compared with the narrow key and version
+    columns of the table itself.
+    """
+
+    schema = f"{table_ddl('aiuti')}, modified_at timestamp_ntz, path string, position bigint"
     keys = GRANT_KEY
+    output_mode = "append"
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
-        self.unkeyed = self._live_table(
-            "unkeyed", f"{self.schema}, path string, position bigint", ["path", "position"]
-        )
+        self.unkeyed = self._live_table("unkeyed", self.schema, ["path", "position"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*TABLES["aiuti"].names, "modified_at")
 
     def updates(self) -> DataFrame:
-        # A record without a full key is a group of its own, and so passes through.
-        origin = F.when(~has_grant_key(), F.struct("path", "position")).alias("origin")
-        newest = F.max(F.struct(*VERSION_ORDER, *TABLES["aiuti"].names)).alias("newest")
-        return self.feed.records().groupBy(*GRANT_KEY, origin).agg(newest).select("newest.*")
+        return self.feed.records().select(*TABLES["aiuti"].names, *VERSION_ORDER)
 
     def publish(self, rows: DataFrame, batch_no: int) -> None:
-        with scratch_scope(self.feed.spark):
-            rows = stage(rows, "touched", self.feed.spark)
-            self.unkeyed.upsert(rows.where(~has_grant_key()), batch_no)
-            self.table.upsert(rows.where(has_grant_key()).drop("path", "position"), batch_no)
+        self.unkeyed.upsert(rows.where(~has_grant_key()), batch_no)
+        version = F.struct(*VERSION_ORDER)
+        stored = self.table.read(only=rows.select(GRANT_KEY).distinct(), before_batch=batch_no)
+        stored = stored.select(*GRANT_KEY, version.alias("stored"))
+        rivals = newest_versions(rows).join(stored, GRANT_KEY, "left")
+        newer = rivals.where(F.isnull("stored") | (version > F.col("stored")))
+        self.table.upsert(newer.drop("stored"), batch_no)
 
 
 class CorrectedTotals(LiveView):
     """Aids and amounts per year and region; a correction takes back what it replaces.
 
-    Amounts are added as decimals, so taking one back leaves no rounding behind. Absurdly large
-    ones are added apart, where they can neither overflow a sum nor swamp it.
+    Each amount is added as a decimal number of units of its own magnitude, a power of 10¹². So
+    taking one back leaves no rounding behind, and no amount can overflow a sum or swamp another.
     """
 
-    schema = "anno int, regione_beneficiario string, aids bigint, " + ", ".join(
-        f"{name} {_EXACT}, outsized_{name} double" for name in VALUES
+    groups = ["anno", "regione_beneficiario"]
+    keys = [*groups, "magnitude"]
+    schema = "anno int, regione_beneficiario string, magnitude bigint, aids bigint, " + ", ".join(
+        f"{name} {_EXACT}" for name in VALUES
     )
-    keys = ["anno", "regione_beneficiario"]
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
@@ -76,8 +84,10 @@ class CorrectedTotals(LiveView):
         )
 
     def read(self) -> DataFrame:
-        amounts = [(F.col(name) + F.col(f"outsized_{name}")).alias(name) for name in VALUES]
-        return self.table.read().select(*self.keys, "aids", *amounts)
+        unit = F.pow(F.lit(_UNIT_STEP), "magnitude")
+        amounts = [total(F.col(name) * unit).alias(name) for name in VALUES]
+        groups = self.table.read().groupBy(self.groups).agg(total("aids").alias("aids"), *amounts)
+        return groups.where("aids > 0")
 
     def updates(self) -> DataFrame:
         instruments = F.flatten("components.instruments")
@@ -100,16 +110,19 @@ class CorrectedTotals(LiveView):
             .groupBy(self.keys)
             .agg(*sums)
         )
-        self.table.replace(totals.where("aids > 0"), batch_no)
+        self.table.replace(totals.where("aids > 0 OR nominal <> 0"), batch_no)
 
     def _signed(self, grants: DataFrame, sign: int) -> DataFrame:
-        parts = []
-        for name in VALUES:
-            amount = F.col(name) * sign
-            ordinary = F.when(F.abs(amount) < _LARGEST_EXACT_AMOUNT, amount).otherwise(0.0)
-            parts.append(ordinary.cast(_EXACT).alias(name))
-            parts.append((amount - ordinary).alias(f"outsized_{name}"))
-        return grants.select(*self.keys, F.lit(sign).alias("aids"), *parts)
+        """A row for each amount of each grant; the first of them also counts the grant."""
+
+        def in_units(name: str, *more: Column) -> DataFrame:
+            exponent = F.floor(F.log(_UNIT_STEP, F.abs(name)))
+            magnitude = F.greatest(exponent, F.lit(_LEAST_MAGNITUDE)).alias("magnitude")
+            units = sign * F.col(name) / F.pow(F.lit(_UNIT_STEP), magnitude)
+            return grants.select(*self.groups, magnitude, units.cast(_EXACT).alias(name), *more)
+
+        elements = in_units("aid_element", F.lit(sign).alias("aids"))
+        return elements.unionByName(in_units("nominal"), allowMissingColumns=True)
 
 
 class CeilingAlerts(LiveView):
@@ -201,7 +214,7 @@ def _newest_versions(feed: Feed, **columns: Column) -> DataFrame:
 
 def _nested_total(amount_texts: Column) -> Column:
     amounts = F.transform(amount_texts, parse_amount)
-    return F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + finite_or_zero(amount))
+    return F.aggregate(amounts, F.lit(0.0), lambda sum_, amount: sum_ + finite_or_zero(amount))
 
 
 def _stored_de_minimis(stored: Register) -> DataFrame:

@@ -8,6 +8,7 @@ stopped, and handles only the files that it had not.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +82,17 @@ def _caught_up(
     name: str,
     make_view: Callable[[Feed, str], LiveView],
 ) -> DataFrame:
-    """Views that are kept in the same folder share its feed."""
+    """The view publishes while the feed works off its backlog. Views in one folder share a feed."""
     folder = output_folder(spark, output_dir)
     feed = Feed(spark, f"{folder}/feed")
-    arrivals = archive_stream(spark, archive_path(data_dir))
-    feed.start(arrivals, until_caught_up=True).awaitTermination()
-    view = make_view(feed, f"{folder}/{name}")
-    view.start(until_caught_up=True).awaitTermination()
+    with ExitStack() as running:
+        feeding = feed.start(archive_stream(spark, archive_path(data_dir)), until_caught_up=True)
+        running.callback(feeding.stop)
+        view = make_view(feed, f"{folder}/{name}")
+        publishing = view.start()
+        running.callback(publishing.stop)
+        feeding.awaitTermination()
+        # The first wait may end with a look for new files that began before the feed's last batch.
+        for _ in range(2):
+            publishing.processAllAvailable()
     return view.read()

@@ -16,15 +16,15 @@ CHANGES_PER_SNAPSHOT = 20
 # How many batches a superseded version outlives, for the sake of readers that still use it.
 BATCHES_KEPT = 100
 
-_VERSION = re.compile(r"([0-9]+)-(snapshot|changes)")
+_VERSION = re.compile(r"([0-9]+)-(snapshot|folded|changes)")
 
 
 class LiveTable:
     """A table with one row per key, which a stream keeps current.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table; reading
-    takes each key's last row. Every ``CHANGES_PER_SNAPSHOT`` upserts the table is written out
-    whole, and reading starts from there.
+    takes each key's last row. Every ``CHANGES_PER_SNAPSHOT`` upserts the changes are folded into
+    one. The table is written out whole only once they have outgrown its last snapshot.
 
     A replayed batch is computed again, since Spark saves its state only as it is read, but the
     version that was written first stands.
@@ -58,28 +58,43 @@ class LiveTable:
         earlier = self._versions(batch_no)
         rows, kind = _numbered(rows, batch_no), "changes"
         if len(earlier) >= CHANGES_PER_SNAPSHOT:
-            rows, kind = self._last_per_key(self._rows(earlier).unionByName(rows)), "snapshot"
+            base, *changes = map(self._filesystem.size, earlier)
+            kind, replaced = ("snapshot", earlier) if sum(changes) >= base else ("folded", earlier[1:])
+            rows = self._last_per_key(self._rows(replaced).unionByName(rows))
         stored = self._rows([self._write(rows, batch_no, kind)])
         return stored.where(F.col("batch_no") == batch_no).drop("batch_no")
 
+    def superseded(self, before_batch: int | None = None) -> list[str]:
+        """The folders that reading no longer needs, now or from a batch on.
+
+        A running stream removes those that it wrote itself. Those of earlier runs are for their
+        owner to clear.
+        """
+        needed = self._versions(before_batch)
+        return [folder for folder, _ in self._written(before_batch) if folder not in needed]
+
     def _write(self, rows: DataFrame, batch_no: int, kind: str) -> str:
         version = f"{self.folder}/{batch_no:012d}-{kind}"
         self._filesystem.create_once(version, rows.write.parquet)
-        if still_read := self._versions(batch_no - BATCHES_KEPT):
-            for name in self._filesystem.names(self.folder):
-                if f"{self.folder}/{name}" < still_read[0]:
-                    self._filesystem.remove_if_own(f"{self.folder}/{name}")
+        for folder in self.superseded(batch_no - BATCHES_KEPT):
+            self._filesystem.remove_if_own(folder)
         return version
 
+    def _written(self, before_batch: int | None) -> list[tuple[str, str]]:
+        """The folder and kind of each version, oldest first."""
+        matches = filter(None, map(_VERSION.fullmatch, self._filesystem.names(self.folder)))
+        return [
+            (f"{self.folder}/{match[0]}", match[2])
+            for match in matches
+            if before_batch is None or int(match[1]) < before_batch
+        ]
+
     def _versions(self, before_batch: int | None = None) -> list[str]:
         """The last snapshot and the changes since."""
         needed = []
-        for name in self._filesystem.names(self.folder):
-            match = _VERSION.fullmatch(name)
-            if match and (before_batch is None or int(match[1]) < before_batch):
-                if match[2] == "snapshot":
-                    needed.clear()
-                needed.append(f"{self.folder}/{name}")
+        for folder, kind in self._written(before_batch):
+            still_needed = {"snapshot": 0, "folded": 1, "changes": len(needed)}[kind]
+            needed[still_needed:] = [folder]
         return needed
 
     def _rows(self, versions: list[str]) -> DataFrame:

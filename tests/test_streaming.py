@@ -1,6 +1,7 @@
 """After every arrival, each stream must show what a batch computation over all files gives."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -218,6 +219,32 @@ def test_a_live_table_clears_only_its_own_superseded_versions(spark, tmp_path, m
             table.replace(spark.range(batch_no), batch_no)
     assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 4]
     assert (table.read().count(), table.read(before_batch=4).count()) == (4, 3)
+    restarted = tables.LiveTable(spark, str(tmp_path), "id bigint", ["id"])
+    assert restarted.superseded() == [str(path) for path in sorted(tmp_path.iterdir())[:2]]
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_SNAPSHOT", 2)
+    table = tables.LiveTable(spark, str(tmp_path), "id bigint, seen int", ["id"])
+    for batch_no, rows in enumerate([100_000, 3, 2, 1]):
+        table.upsert(spark.range(rows).selectExpr("id", f"{batch_no} AS seen"), batch_no)
+    assert not list(tmp_path.glob("*-snapshot")) and len(table.superseded()) == 2
+    assert_same_rows(table.read().where("id < 4"), [(0, 3), (1, 2), (2, 1), (3, 0)])
+
+
+def test_a_job_publishes_while_its_feed_is_still_running(spark, odd_dir, tmp_path, monkeypatch):
+    add, seen = Feed._add, []
+
+    def add_and_wait(feed, arrivals, batch_no):
+        add(feed, arrivals, batch_no)
+        deadline = time.monotonic() + 120
+        while not seen and time.monotonic() < deadline:
+            time.sleep(0.1)
+            seen.extend(tmp_path.glob("yearly_totals/table/*-snapshot"))
+
+    monkeypatch.setattr(Feed, "_add", add_and_wait)
+    jobs.stream_yearly_aid_total(spark, odd_dir, str(tmp_path))
+    assert seen
 
 
 def test_running_views_take_back_what_a_correction_replaces(spark, inbox, tmp_path):
@@ -237,6 +264,9 @@ def test_running_views_take_back_what_a_correction_replaces(spark, inbox, tmp_pa
         deliver(2, simple_aid("1", 2022, 5, **{BENEFICIARY: "b"}))
         assert alerts.read().isEmpty()
         assert_same_rows(totals.read(), [(2021, None, 1, 0.07, 0.07), (2022, None, 1, 5.0, 5.0)])
+        deliver(3, simple_aid("3", 2023, 1e40), simple_aid("4", 2023, 2e15))
+        deliver(4, simple_aid("3", 2023, 5))
+        assert totals.read().where("anno = 2023").first()[2:] == (2, 2e15 + 5, 2e15 + 5)
     finally:
         for query in queries:
             query.stop()
