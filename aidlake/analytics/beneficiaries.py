@@ -9,7 +9,6 @@ from aidlake.functions.amounts import to_cents
 from aidlake.operators.ordering import scan_groups
 from aidlake.operators.valuation import (
     VALUES,
-    aid_count,
     described_aids,
     keyed_aids,
     summarise_by,
@@ -55,7 +54,7 @@ def top_beneficiaries(register: Register, places: int = 100) -> DataFrame:
     aids = keyed_aids(register.aids).where("beneficiary IS NOT NULL")
     ranking = Window.partitionBy("anno").orderBy(F.desc("aid_element"), "beneficiary")
     return (
-        summarise_by(register, aids, ["anno", "beneficiary"], aid_count())
+        summarise_by(register, aids, ["anno", "beneficiary"])
         .withColumn("aid_element", to_cents("aid_element"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

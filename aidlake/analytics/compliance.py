@@ -11,7 +11,7 @@ from aidlake.functions.dates import month_number
 from aidlake.operators.normalize import has_grant_key
 from aidlake.operators.ordering import MEDIAN, exact_quantiles, scan_groups, value_at
 from aidlake.operators.partitioning import split_join
-from aidlake.operators.valuation import aid_count, aid_parts, keyed_aids, summarise_by
+from aidlake.operators.valuation import VALUES, aid_parts, keyed_aids, summarise_by
 from aidlake.schema import AID_KEY, COMPONENT_KEY, GRANT_KEY, Register
 from aidlake.scratch import stage
 
@@ -82,14 +82,12 @@ def project_cumulation(register: Register) -> DataFrame:
         .agg(F.count_distinct("car").alias("measures"))
         .where("measures > 1")
     )
-    return summarise_by(
-        register,
-        stage(split_join(aids, projects, ["cup"]), "cumulated"),
-        ["cup"],
-        F.max("measures").alias("measures"),
-        aid_count(),
-        F.count_distinct("beneficiary").alias("beneficiaries"),
+    cumulated = stage(split_join(aids, projects, ["cup"]), "cumulated")
+    reach = cumulated.groupBy("cup").agg(
+        F.max("measures").alias("measures"), F.count_distinct("beneficiary").alias("beneficiaries")
     )
+    figures = summarise_by(register, cumulated, ["cup"]).join(reach, "cup")
+    return figures.select("cup", "measures", "aids", "beneficiaries", *VALUES)
 
 
 def publication_delay(aids: DataFrame, late_after_months: int = 3) -> DataFrame:

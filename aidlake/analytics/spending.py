@@ -17,7 +17,6 @@ from aidlake.operators.ordering import MEDIAN, scan_groups, value_at
 from aidlake.operators.partitioning import finest_first, split_join
 from aidlake.operators.valuation import (
     VALUES,
-    aid_count,
     aid_values,
     component_links,
     component_values,
@@ -146,7 +145,7 @@ def monthly_trend(register: Register) -> DataFrame:
     this_year = Window.partitionBy(region, F.year(month)).orderBy(month)
     a_year_ago = Window.partitionBy(region).orderBy(month_number(month)).rangeBetween(-12, -12)
     return (
-        summarise_by(register, dated, [region, "month"], aid_count())
+        summarise_by(register, dated, [region, "month"])
         .withColumn("year_before", F.sum("aid_element").over(a_year_ago))
         .select(
             region,
@@ -173,5 +172,5 @@ def keyword_totals(register: Register, keywords: Sequence[str] = POLICY_KEYWORDS
         .select(F.explode(F.array(*mentioned)).alias("keyword"), *AID_KEY)
         .where("keyword IS NOT NULL")
     )
-    totals = summarise_by(register, stage(mentions, "mentions"), ["keyword", "anno"], aid_count())
+    totals = summarise_by(register, stage(mentions, "mentions"), ["keyword", "anno"])
     return totals.drop("nominal")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidlake.functions.amounts import finite_or_zero
+from aidlake.functions.amounts import finite_or_zero, total
 from aidlake.functions.codes import beneficiary
 from aidlake.functions.dates import iso_date
 from aidlake.operators.normalize import has_grant_key
@@ -86,11 +86,11 @@ def aid_parts(components: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def count_parts_once(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_parts_once(parts: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Reduce the ``aid_parts`` of each group's aids to rows that can simply be added up."""
     shared = F.col("shared_id").isNotNull()
     values = [F.when(shared, F.max(name)).otherwise(F.sum(name)).alias(name) for name in VALUES]
-    return parts.groupBy(*dict.fromkeys([*keys, "anno", "shared_id"])).agg(*values)
+    return parts.groupBy(*dict.fromkeys([*keys, "anno", "shared_id"])).agg(*values, *figures)
 
 
 def value_by(register: Register, aids: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,24 +115,19 @@ def aid_values(register: Register) -> DataFrame:
     return aids.join(values, AID_KEY, "left").fillna(0.0, VALUES)
 
 
-def summarise_by(
-    register: Register, aids: DataFrame, keys: Sequence[str], *figures: Column
-) -> DataFrame:
-    """One row per group of aid rows, with the aggregate ``figures``, aid_element and nominal."""
-    summary = aids.groupBy(*keys).agg(*figures)
-    return _join_groups(summary, value_by(register, aids, keys), keys).fillna(0.0, VALUES)
+def summarise_by(register: Register, aids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group of ``keyed_aids``, with its distinct aids, aid_element and nominal.
 
-
-def aid_count() -> Column:
-    """The number of distinct aids in a group of ``keyed_aids``."""
-    return F.count_distinct(*AID_KEY).alias("aids")
-
-
-def _join_groups(groups: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join two results that have one row per group, null being a group value."""
-    others = {key: f"_other_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return groups.join(more.withColumnsRenamed(others), same_group, "left").drop(*others.values())
+    Each member joins its parts as a row that only counts, so one aggregation gives all three.
+    """
+    members = group_members(aids, keys)
+    parts = split_join(members, aid_parts(register.components, register.instruments), AID_KEY)
+    rows = parts.unionByName(members.withColumn("aids", F.lit(1)), allowMissingColumns=True)
+    return (
+        count_parts_once(rows, keys, F.sum("aids").alias("aids"))
+        .groupBy(*keys)
+        .agg(*[total(name).alias(name) for name in ("aids", *VALUES)])
+    )
 
 
 def _amount_sums() -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,13 +21,18 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="aidlake-"))
+        temporary = tempfile.mkdtemp(prefix="aidlake-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -126,3 +126,12 @@ def test_a_large_group_is_scanned_in_slices(spark, monkeypatch):
         assert (row.running_n, row.total_n) == (row.id - group.start + 1, len(group))
         neighbours = [n if n in group else None for n in (row.id - 1, row.id + 1)]
         assert [row.previous_id, row.next_id] == neighbours
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "exchanges"), [(beneficiaries.top_beneficiaries, 5, 13), (aid_details, 7, 10)]
+)
+def test_shared_join_plans_stay_slim(spark, sample_dir, job, scans, exchanges):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = job(open_register(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= scans and plan.count("Exchange") <= exchanges
