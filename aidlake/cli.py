@@ -47,7 +47,7 @@ def named_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a file, a year or an audit failed, 2 for bad input."""
+    """Run one command. The status is 1 if a file, a year or an audit failed, 2 for wrong input."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -60,7 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
-def _store_and_deliveries(spark: SparkSession, args: argparse.Namespace) -> tuple[Store, Deliveries]:
+def _store_and_deliveries(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[Store, Deliveries]:
     deliveries = Deliveries.at(spark, args.input, encoding=args.encoding, namespace=args.namespace)
     return Store(spark, args.store, args.rows_per_file), deliveries
 

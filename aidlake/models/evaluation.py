@@ -23,8 +23,9 @@ class Evaluated:
     baseline: float | None = None
 
     def reported(self, folder: str) -> DataFrame:
-        """Write both scores to ``scores.json`` in the folder, show them, and return the predictions."""
+        """Show both scores, keep them in a folder's ``scores.json``, and return the predictions."""
         scores = json.dumps({"metric": self.metric, "score": self.score, "baseline": self.baseline})
-        FileSystem(self.predictions.sparkSession, folder).write_text(f"{folder}/scores.json", scores)
+        filesystem = FileSystem(self.predictions.sparkSession, folder)
+        filesystem.write_text(f"{folder}/scores.json", scores)
         print(f"held-out scores, kept in {folder}: {scores}", file=sys.stderr)
         return self.predictions

@@ -69,7 +69,7 @@ def _circles(measure: str) -> Column:
 
 
 def _shares(uses: DataFrame) -> DataFrame:
-    """Each measure's ``rank`` and ``score`` in each circle, and the circle's number of ``ranks``."""
+    """Each measure's ``rank`` and ``score`` in each circle, and how many ``ranks`` that has."""
     shared = uses.groupBy("car").count().where("count > 1")
     rarest = F.min(F.struct("count", "car"))["car"].alias("rarest")
     homes = split_join(uses, shared, ["car"]).groupBy("beneficiary").agg(rarest)
@@ -98,8 +98,9 @@ def _candidates(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
     further down could be among a beneficiary's best.
     """
     used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
-    consulted = split_join(uses.select("beneficiary", _circles("car")).distinct(), used, ["beneficiary"])
-    consulted = split_join(consulted, shares.where("rank = 1").select("circle", "ranks"), ["circle"])
+    lengths = shares.where("rank = 1").select("circle", "ranks")
+    consulted = uses.select("beneficiary", _circles("car")).distinct()
+    consulted = split_join(split_join(consulted, used, ["beneficiary"]), lengths, ["circle"])
     offered = split_join(_wanted_ranks(consulted, places), shares, ["circle", "rank"])
     return offered.drop("rank", "ranks").join(uses, ["beneficiary", "car"], "left_anti")
 

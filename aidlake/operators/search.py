@@ -47,8 +47,8 @@ def _search(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     for passes in count():
         for end in _ENDS:
             ties = split_join(ties, labels.toDF(end, f"{end}_label"), [end], "left")
-        nearer_end = F.least("node_label.steps", "group_label.steps", F.lit(passes))
-        ties, left = stage_measured(ties.where(nearer_end == passes), "ties", F.count("*").alias("n"))
+        unsettled = F.least("node_label.steps", "group_label.steps", F.lit(passes)) == passes
+        ties, left = stage_measured(ties.where(unsettled), "ties", F.count("*").alias("n"))
         offers = ties.coalesce(math.ceil((left["n"] + 1) / TASK_TIES)).mapInArrow(
             _improved_labels, "vertex string, steps long, source string"
         )
@@ -65,7 +65,7 @@ def _search(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _improved_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labels are numbered here, steps first and then the source's rank, so the least is the best."""
+    """A label is one number here, its steps and then its source's rank, so the least is best."""
     while held := list(islice(batches, _BATCHES_HELD)):
         ties = pa.Table.from_batches(held)
         ends = pa.concat_arrays(ties["node"].chunks + ties["group"].chunks).dictionary_encode()

@@ -97,7 +97,9 @@ def next_run_no(store: Store) -> int:
     return store.notes().get("run_no", 0) + 1
 
 
-def run_contents(parsed: ParsedDeliveries, run_no: int, merged: bool = False) -> dict[str, DataFrame]:
+def run_contents(
+    parsed: ParsedDeliveries, run_no: int, merged: bool = False
+) -> dict[str, DataFrame]:
     """The rows that parsed files add to the tables and to the logs."""
     run = {"run_no": F.lit(run_no)}
     contents = flatten(parsed.records).tables()

@@ -38,7 +38,8 @@ def audit_store(store: Store, deliveries: Deliveries, output_dir: str) -> DataFr
             F.count_if(~F.col("is_stored")).alias("expected_copies"),
             F.count_if("is_stored").alias("stored_copies"),
         )
-        folder, differing = f"{output_dir}/{table}", copies.where("expected_copies <> stored_copies")
+        folder = f"{output_dir}/{table}"
+        differing = copies.where("expected_copies <> stored_copies")
         FileSystem(spark, folder).replace(folder, differing.write.parquet)
         written = spark.read.schema(differing.schema).parquet(folder)
         excess = F.col("stored_copies") - F.col("expected_copies")

@@ -60,16 +60,19 @@ def stage_measured(rows: DataFrame, label: str, *figures: Column) -> tuple[DataF
 
 
 def stage_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what ``steps`` returns, and keep nothing else of them on disk.
-
-    Each step's shuffle files go as soon as it ends, and the tables that the steps stage go once
-    the result is written.
-    """
+    """Stage what ``steps`` returns, and keep nothing else of them on disk."""
     folder = new_folder(spark, label)
-    with scratch_scope(spark), settings(spark, _FREE_SHUFFLES):
+    with frugal_scope(spark):
         return _written(spark, steps(), folder)
 
 
+@contextmanager
+def frugal_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` in which each step's shuffle files go as soon as the step ends."""
+    with scratch_scope(spark), settings(spark, _FREE_SHUFFLES):
+        yield
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on exit, the intermediate tables that this thread made inside the block."""

@@ -32,7 +32,7 @@ _TAG_BYTES = 256
 
 @dataclass
 class Chunk:
-    """Chunk ``number`` of a file. Reading its ``parts`` sets ``successor``, unless it is the last."""
+    """Chunk ``number`` of a file. Reading its ``parts`` sets ``successor``, if it has one."""
 
     open_file: Callable[[], pa.NativeFile]
     size: int
@@ -40,7 +40,9 @@ class Chunk:
     chunk_bytes: int
     successor: int | None = None
 
-    def parts(self, new_reader: Callable[[str], StrictReader], encoding: str | None) -> Iterator[Part]:
+    def parts(
+        self, new_reader: Callable[[str], StrictReader], encoding: str | None
+    ) -> Iterator[Part]:
         """The chunk's elements, in ``encoding`` or else the declared one. Raises ``Unloadable``."""
         if not self.size:
             raise Unloadable("empty")

@@ -15,7 +15,7 @@ FORBIDDEN_CODES = bytes(code for code in range(32) if code not in b"\t\n\r")
 RECORD = "AIUTO"
 
 _DECIMAL_CODES = "|".join(f"{code:d}" for code in FORBIDDEN_CODES)
-_HEXADECIMAL_CODES = "|".join(f"{code:x}" for code in FORBIDDEN_CODES)
+_HEX_CODES = "|".join(f"{code:x}" for code in FORBIDDEN_CODES)
 _RECORD_NAME = rf"(?:[\w.-]++:)?+{RECORD}"
 _SELF_CLOSED = r"""(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>"""
 
@@ -23,10 +23,10 @@ _SELF_CLOSED = r"""(?:[^<>"'/]|"[^<"]*"|'[^<']*')*+/>"""
 RECORD_START = re.compile(rf"<{_RECORD_NAME}(?=[\s>])(?!{_SELF_CLOSED})".encode())
 RECORD_END = re.compile(rf"</{_RECORD_NAME}\s*>".encode())
 
-_FORBIDDEN_ESCAPE = re.compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEXADECIMAL_CODES}));".encode())
+_FORBIDDEN_ESCAPE = re.compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEX_CODES}));".encode())
 _DECLARATION = re.compile(rb"""(?:\xef\xbb\xbf)?<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 _BARE_AMPERSAND = re.compile(
-    r"(<!\[CDATA\[.*?]]>|<!--.*?-->)|&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)", re.DOTALL
+    r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->)|&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 )
 _ESCAPED_AS_LATIN_1 = {0xDC00 + code: code for code in range(128, 256)}
 

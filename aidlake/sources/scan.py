@@ -61,7 +61,7 @@ class Extraction:
 
 @dataclass(frozen=True)
 class Scan:
-    """``files`` with size, ``COUNTS``, error and reason; their ``totals``; the sound files' ``rows``.
+    """``files`` with size, counts, error and reason, their ``totals``, and sound files' ``rows``.
 
     A row has its file's path and modified_at, and a ``position`` that orders it within the file.
     """
@@ -84,7 +84,8 @@ def scan(deliveries: Deliveries, extraction: Extraction) -> Scan:
     is_whole = F.col("size_bytes") <= deliveries.chunk_bytes
     files, rows = summaries.where(is_whole), rows.where("position IS NOT NULL")
     if totals["chunks_of_large_files"]:
-        verdicts = summaries.where(~is_whole).groupBy("path").applyInArrow(_chain, _in_spark(_VERDICT))
+        large_files = summaries.where(~is_whole).groupBy("path")
+        verdicts = large_files.applyInArrow(_chain, _in_spark(_VERDICT))
         void_chunks = total(F.size("void")).alias("void_chunks")
         verdicts, more_totals = stage_measured(verdicts, "verdicts", void_chunks, *_totals(F.col))
         files = files.unionByName(verdicts, allowMissingColumns=True)

@@ -151,7 +151,7 @@ class Store:
     def commit(
         self, additions: Mapping[str, DataFrame], retiring: Collection[str] = (), **notes
     ) -> None:
-        """Add rows to tables and logs, and take out the data files and whole logs in ``retiring``."""
+        """Add rows to tables and logs; take out the data files and whole logs in ``retiring``."""
         state = self._complete_state()
         state.phase, state.change = "retiring", dated_label()
         state.notes |= notes
@@ -207,8 +207,9 @@ class Store:
         self._complete_state()
         if not paths:
             return small_frame(self.spark, [], f"{table_ddl(table)}, file string")
-        on_disk = [T.StructField(f.name.upper(), f.dataType) for f in schema if f.name not in unread]
-        reader = self.spark.read.schema(T.StructType(on_disk)).option("basePath", self.folder(table))
+        wanted = [field for field in schema if field.name not in unread]
+        on_disk = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in wanted])
+        reader = self.spark.read.schema(on_disk).option("basePath", self.folder(table))
         columns = [
             f"{'NULL' if f.name in unread else f.name}::{f.dataType.simpleString()} AS {f.name}"
             for f in schema

@@ -59,7 +59,8 @@ class LiveTable:
         rows, kind = _numbered(rows, batch_no), "changes"
         if len(earlier) >= CHANGES_PER_SNAPSHOT:
             base, *changes = map(self._filesystem.size, earlier)
-            kind, replaced = ("snapshot", earlier) if sum(changes) >= base else ("folded", earlier[1:])
+            kind = "snapshot" if sum(changes) >= base else "folded"
+            replaced = earlier if kind == "snapshot" else earlier[1:]
             rows = self._last_per_key(self._rows(replaced).unionByName(rows))
         stored = self._rows([self._write(rows, batch_no, kind)])
         return stored.where(F.col("batch_no") == batch_no).drop("batch_no")

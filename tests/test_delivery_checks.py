@@ -84,7 +84,7 @@ def test_failure_summary(spark, data_dir):
         figures = [1, len(file["content"]), *map(len, tables.values())]
         groups[f"{file['modified_at']:%Y-%m}", outcome(file["content"])][file["path"]] = figures
     assert len({key[1] for key in groups}) == 4
-    expected = [(*key, *map(sum, zip(*files.values())), min(files)) for key, files in groups.items()]
+    expected = [(*key, *map(sum, zip(*each.values())), min(each)) for key, each in groups.items()]
     assert_same_rows(jobs.xml_failure_summary(spark, data_dir), expected)
 
 

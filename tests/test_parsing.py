@@ -252,7 +252,9 @@ def test_a_named_encoding_overrides_a_false_declaration(spark):
     assert parsed.records.first().car == "più"
 
 
-@pytest.mark.parametrize(("on_error", "chunk_bytes"), [("file", 1 << 20), ("file", 50), ("record", 50)])
+@pytest.mark.parametrize(
+    ("on_error", "chunk_bytes"), [("file", 1 << 20), ("file", 50), ("record", 50)]
+)
 def test_foreign_records_wrappers_and_leaves_can_be_excluded(spark, on_error, chunk_bytes):
     own, foreign = "urn:example:aiuti:schema", 'xmlns="urn:example:other"'
     wrapper = f"<COMPONENTI_AIUTO {foreign}>{component()}</COMPONENTI_AIUTO>"
