@@ -41,7 +41,8 @@ def describe_texts(text: Column | str, work: Callable, schema: str) -> Column:
             for start, end in _cuts(texts):
                 yield _batch(work(texts[start:end].fill_null("")), fields).to_struct_array()
 
-    return F.arrow_udf(describe, T.StructType.fromDDL(schema))(text)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.arrow_udf(describe, T.StructType.fromDDL(schema))(text.cast("string"))
 
 
 def slices(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ WITH squeezed AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 ), grouped AS (
-    SELECT *, first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
+    SELECT *,
+           first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
            count(*) OVER (PARTITION BY content) AS group_size
     FROM squeezed
 )
@@ -49,8 +50,9 @@ WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS seen
+    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start, unnest([
+        array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)
+    ]) AS seen
     FROM worded
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY seen) < doc_id

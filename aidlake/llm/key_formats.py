@@ -96,7 +96,7 @@ def _children(content: memoryview) -> list[tuple[int, memoryview]]:
 
 
 def _openssh_length(data: bytes) -> int:
-    """Cipher, key derivation and its options; a count and that many public keys; the private part."""
+    """Three strings on encryption, a count, that many public keys, and the private part."""
 
     def after_strings(place: int, count: int) -> int:
         for _ in range(count):

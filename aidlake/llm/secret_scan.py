@@ -122,9 +122,9 @@ def _basic_login(text: str, candidate: re.Match) -> Span | None:
 def _encoded(text: str, candidate: re.Match) -> Span | None:
     """A key that starts here, on one line or several, or else a text that holds a secret."""
     in_hex = _ANY_HEX.fullmatch(text, *candidate.span())
-    start, first_line = (in_hex.start(1), in_hex[1]) if in_hex else (candidate.start(), candidate[0])
+    start = in_hex.start(1) if in_hex else candidate.start()
     decode, bits = (_from_hex, 4) if in_hex else (from_base64, 6)
-    content = decode(first_line)
+    content = decode(text[start : candidate.end()])
     if content.startswith(KEY_BEGINNINGS):
         lines = _lines(text, start, candidate.end())
         if length := private_key_length(decode("".join(text[a:b] for a, b in lines))):

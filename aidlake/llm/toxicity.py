@@ -26,7 +26,7 @@ from aidlake.llm.batches import describe_texts, map_slices, pack, unpack
 from aidlake.llm.corpus import ids_and_texts
 from aidlake.llm.factorization import FactorizationMachine
 from aidlake.llm.words import Words, hash_strings
-from aidlake.scratch import scratch_scope, stage
+from aidlake.scratch import frugal_scope, stage
 
 STEM_LETTERS = 5
 
@@ -72,13 +72,11 @@ def fit_toxicity(
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    with scratch_scope(documents.sparkSession):
+    with frugal_scope(documents.sparkSession):
         labelled = ids_and_texts(documents).join(known, "doc_id")
         examples = stage(map_slices(labelled, "text", _examples, _EXAMPLES), "examples")
         terms, values = _telling_terms(examples, training.max_terms)
-        rows = map_slices(examples, "terms", partial(_as_features, terms), _EXAMPLES)
-        draw = F.xxhash64(F.lit(training.seed), "doc_id")
-        sample = rows.orderBy(draw, "terms").limit(training.max_rows).toArrow()
+        sample = _sample(examples, terms, training)
     machine = FactorizationMachine.untrained(values, training.rank, training.seed)
     machine.fit(
         *unpack(sample["terms"], _FEATURE),
@@ -121,6 +119,14 @@ def _features(known: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> tupl
     return found.drop_null().to_numpy().astype(_FEATURE), kept[offsets]
 
 
+def _sample(examples: DataFrame, terms: np.ndarray, training: Training) -> pa.Table:
+    """Tasks thin their rows out to about the wanted number before any are gathered."""
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), examples.count() + 1)
+    drawn = examples.where(draw <= training.max_rows)
+    rows = map_slices(drawn, "terms", partial(_as_features, terms), _EXAMPLES)
+    return rows.orderBy(draw, "doc_id", "terms").limit(training.max_rows).toArrow()
+
+
 def _examples(batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], batch["toxic"], pack(*_hashed_terms(batch["text"]))]
 

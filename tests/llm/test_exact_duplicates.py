@@ -39,7 +39,8 @@ def test_identities_rest_on_no_hash_even_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(naming, "_bucket", lambda: bucket() % 3)
     monkeypatch.setattr(naming, "CROWDED_ROWS", 120)
     chance = random.Random(1)
-    texts = ["".join(chance.choices("ab é", [9, 2, 2, 1], k=chance.randrange(8))) for _ in range(400)]
+    drawn = [chance.choices("ab é", [9, 2, 2, 1], k=chance.randrange(8)) for _ in range(400)]
+    texts = list(map("".join, drawn))
     rows = list(enumerate(texts + ["abab ab"] * 200))
     found = naming.exact_duplicates(corpus(spark, rows), block_bytes=2)
     assert_same_rows(found.drop("text_hash"), brute_force(rows))

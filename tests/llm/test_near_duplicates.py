@@ -45,7 +45,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
         chain.append(edited(chain[-1], 2, step))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "ÈVE", "ève", long, edited(long, 500, 3), *chain[::-1]]
     texts += ["a b c d e f g", "a b c d e f g h", "p q r s t u", "p q r s t u v"]
-    rows = [*enumerate(texts, -5), (3, "p q r s t u"), (900, "twice"), (900, "twice"), (None, "one")]
+    rows = [*enumerate(texts, -5), (3, "p q r s t u"), *[(900, "twice")] * 2, (None, "one")]
     assert_same_rows(near_duplicates.near_duplicates(corpus(spark, rows)), brute_force(rows))
 
 

@@ -19,7 +19,8 @@ def base_measures(text):
     twice = {i + k for i, gram in enumerate(ngrams(words, 8)) if counts[gram] > 1 for k in range(8)}
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 20 or 100 * len(twice) > 30 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(twice), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(twice), failed
 
 
 def coverage(text, width):

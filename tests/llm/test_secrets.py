@@ -63,7 +63,8 @@ HARMLESS = [
 
 
 def confirmed(text):
-    return [(s.kind, text[s.start : s.end]) for s in find_secrets(text) if s.kind not in PATTERN_KINDS]
+    spans = [span for span in find_secrets(text) if span.kind not in PATTERN_KINDS]
+    return [(kind, text[start:end]) for kind, start, end in spans]
 
 
 def pattern_spans(text):
@@ -74,7 +75,7 @@ def pattern_spans(text):
         [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     ]
-    spans = sorted((m.start(), kind, m.end()) for kind, matches in enumerate(found) for m in matches)
+    spans = sorted((m.start(), kind, m.end()) for kind, each in enumerate(found) for m in each)
     return [(PATTERN_KINDS[kind], start, end) for start, kind, end in spans]
 
 
