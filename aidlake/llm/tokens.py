@@ -3,78 +3,82 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from aidlake.llm.batches import pack, unpack
+from aidlake.llm.arrays import offsets_of
 
-REMEMBERED_CHUNKS = 500_000
+# How a byte-level tokenizer divides a text before it merges bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bytes that cannot begin white space: the four left out lead the UTF-8 of the non-ASCII spaces.
-_SOLID = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3], invert=True)
-_LONGEST_REMEMBERED = 64
+# Such a tokenizer spells the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_RESPELT = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE)), 0x100))
+
+_PROBED_CHARS = 1000
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without any special tokens.
 
-    A byte-level tokenizer never merges across the space or line break in front of a word. Texts
-    are cut there, and each distinct chunk is encoded once, which is many times faster. Other
-    kinds of tokenizer get the whole texts. The name of a special token is ordinary text.
+    A byte-level vocabulary whose ids follow its merges is run by ``tiktoken``, which gives the
+    same ids many times faster. The name of a special token is ordinary text.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-
-    def __reduce__(self):
-        """A task builds its own, since a pickled tokenizer loses some of its settings."""
-        return Encoder, (self._definition,)
+        self._ranks = _merge_ranks(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as little-endian 32-bit numbers, and the offsets that divide them by text."""
-        content, offsets = unpack(texts, np.uint8)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[offsets] = True
-        if self._by_word:
-            gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-            gaps = gaps[_SOLID[content[gaps + 1]] & ~is_cut[gaps + 1]]
-            is_cut[gaps] = True
-            is_cut[gaps[content[gaps] == ord("\n")] + 1] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pack(content, cuts).dictionary_encode()
-        encoded = self._encode_distinct(chunks.dictionary.to_numpy(zero_copy_only=False))
-        ids, id_offsets = unpack(encoded.take(chunks.indices), "<u4")
-        return ids, id_offsets[np.searchsorted(cuts, offsets)]
-
-    def _encode_distinct(self, chunks: np.ndarray) -> pa.Array:
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known.clear()
-        encoded = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        results = self._tokenizer.encode_batch_fast(
-            [chunks[place].decode(errors="replace") for place in new], add_special_tokens=False
+        ids = [self._encode_one(text) for text in texts.to_pylist()]
+        return np.concatenate(ids).astype("<u4"), offsets_of([len(found) for found in ids])
+
+    def _encode_one(self, text: str) -> np.ndarray:
+        if self._ranks and not _has_endless_run(text):
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
-        for place, result in zip(new, results):
-            encoded[place] = np.array(result.ids, "<u4").tobytes()
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self._known[chunks[place]] = encoded[place]
-        return pa.array(encoded, pa.binary())
 
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging in the order of these ids is what the file says."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
+    if not is_plain:
+        return None
+    vocabulary = model["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, [*_VISIBLE, *_RESPELT]), *merged]
+    if vocabulary.keys() >= set(tokens) and np.all(np.diff(list(map(vocabulary.get, merged))) > 0):
+        return {token.translate(_RESPELT).encode("latin-1"): vocabulary[token] for token in tokens}
+    return None
+
+
+def _has_endless_run(text: str) -> bool:
+    """Whether a long stretch has only white space or none, on which ``tiktoken`` may give up."""
+    starts = range(0, len(text) - _PROBED_CHARS, _PROBED_CHARS)
+    return any(len(text[at : at + _PROBED_CHARS].split(maxsplit=1)) < 2 for at in starts)

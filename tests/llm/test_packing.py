@@ -54,10 +54,11 @@ def assert_packed(pieces, rows, capacity):
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "word_bpe_49k.json"])
-def test_encoding_by_chunks_equals_encoding_whole_texts(name):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     chance, file = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
     scraps = [*"   \n\n\t\r\v\x1c\x85\xa0  　a1.'é€青🌱", "'s", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(scraps, k=chance.randrange(20))) for _ in range(5000)]
+    texts += ["a" + " " * 50_000 + "b", "青" * 5000]
     ids, offsets = Encoder(Path(file).read_text(encoding="utf-8")).encode(pa.array(texts))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
     assert found == whole_text_ids(texts, file)
