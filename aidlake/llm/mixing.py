@@ -23,7 +23,7 @@ from aidlake.scratch import stage
 
 # Decimals add up exactly, whatever the order in which tasks finish.
 _COPIES = "decimal(30, 15)"
-_SHARDS = 4096
+_SHARDS = 1024
 
 
 @dataclass(frozen=True)
