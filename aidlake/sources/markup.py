@@ -57,9 +57,7 @@ class StrictReader:
 
     def read(self, block: bytes) -> Iterator[Part]:
         """Read the next block, which must not end within a character."""
-        front, mark, last_tag = block.rpartition(b"<")
-        yield from self._feed(front)
-        yield from self._feed(mark + last_tag)
+        return iter(self._feed_to_end(block))
 
     def close(self) -> Iterator[Part]:
         try:
@@ -93,7 +91,12 @@ class StrictReader:
             # The probe was mere text, so a comment, CDATA section or instruction is open.
             closing = _SECTION_END.search(block, place)
             search_from = closing.end() if closing else len(block)
-        return parts + self._feed(block[place:]), len(block)
+        return parts + self._feed_to_end(block[place:]), len(block)
+
+    def _feed_to_end(self, content: bytes) -> list[Part]:
+        """The last tag is fed apart, which shows whether it is a real one."""
+        front, mark, last_tag = content.rpartition(b"<")
+        return self._feed(front) + self._feed(mark + last_tag)
 
     def _feed(self, content: bytes) -> list[Part]:
         try:

@@ -179,13 +179,13 @@ class _Task:
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(self.schema)))
 
     def _rows(self, source: dict, files: TaskFiles) -> Iterator[tuple]:
-        number, content = source.get("chunk_no", 0), source.get("content")
+        number, content = source.get("chunk_no", 0), source.get("content") or b""
         key = source["path"], source["modified_at"], number
-        size = source["size_bytes"] if content is None else len(content)
+        size = source["size_bytes"] if source["location"] else len(content)
         summary = {"size_bytes": size, **dict.fromkeys(COUNTS, 0)}
         if "chunk_no" in source:
             open_file = partial(files.open, source["location"])
-        elif content is not None and size <= self.chunk_bytes:
+        elif not source["location"] and size <= self.chunk_bytes:
             open_file = partial(pa.BufferReader, content)
         else:
             # A large archived file is put off until it lies where many tasks can read it.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aidlake.functions.text import base_name
 from aidlake.operators.normalize import flatten
-from aidlake.operators.parsing import parse_deliveries
+from aidlake.operators.parsing import ERROR_POLICIES, parse_deliveries
 from aidlake.sources import chunks
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.markup import StrictReader, Unloadable
@@ -141,9 +141,8 @@ def test_edge_cases_at_any_chunk_size(offered, chunk_bytes):
     assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=chunk_bytes), files)
 
 
-@pytest.mark.parametrize("chunk_bytes", [100, 1 << 20])
-def test_randomly_damaged_files(offered, chunk_bytes):
-    chance = random.Random(chunk_bytes)
+def damaged_files(seed):
+    chance = random.Random(seed)
     scraps = "< > / & ; \" ' - ! ? ]]> <!-- --> <![CDATA[ <?p ?> <AIUTO> </AIUTO> <AIUTO/> <X> </X>"
     scraps = scraps.encode().split()
     scraps += [b" ", b"\r", b"\x00", b"&#9;", b"&#1;", b"\xc3", b"\xc3\xa8"]
@@ -158,9 +157,33 @@ def test_randomly_damaged_files(offered, chunk_bytes):
             at = chance.choice([anywhere, *chance.choices(tag_starts, k=4)])
             content = content[:at] + chance.choice(scraps) + content[at + (chance.random() < 0.1) :]
         files[f"{number}.xml"] = content
+    return files
+
+
+@pytest.mark.parametrize("chunk_bytes", [100, 1 << 20])
+def test_randomly_damaged_files(offered, chunk_bytes):
+    files = damaged_files(chunk_bytes)
     assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=chunk_bytes), files)
 
 
+@pytest.mark.parametrize("reader", ERROR_POLICIES.values())
+def test_no_reader_depends_on_where_a_file_is_cut(reader):
+    def records(content, chunk_bytes):
+        pieces, number, found = chunks_of(content, chunk_bytes), 0, []
+        while number is not None:
+            try:
+                parts = list(pieces[number].parts(reader, None))
+            except Unloadable:
+                return None
+            found += [part.broken or len(list(part.element.iter("AIUTO"))) for part in parts]
+            number = pieces[number].successor
+        return list(filter(None, found))
+
+    misleading = element("L", GOOD, f"<X/><!-- </AIUTO>{GOOD} -->", GOOD).encode()
+    for content in [misleading, *damaged_files(1).values()]:
+        assert records(content, 30) == records(content, len(content) - 1), content
+
+
 @pytest.mark.parametrize("on_error", ["file", "record"])
 def test_records_in_sections_that_span_several_chunks_are_only_text(spark, tmp_path, on_error):
     hidden = simple_aid("hidden", cup="x" * 5000)
