@@ -56,7 +56,7 @@ def reload(store: Store, deliveries: Deliveries, on_error: str = "file") -> Deli
     """Make the store hold these files and nothing else. It is untouched until all are parsed."""
     with scratch_scope(store.spark):
         parsed = parse_deliveries(deliveries, on_error)
-        store.replace(run_contents(parsed, run_no=1), run_no=1, failures_changed=True)
+        store.replace(run_contents(parsed, run_no=1), {"run_no": 1, "failures_changed": True})
         return finish_run(store, parsed.totals)
 
 
@@ -117,7 +117,7 @@ def commit_run(
 ) -> None:
     """Make one change to the store, and count it as a run."""
     changed = FAILURES_LOG in contents or store.notes().get("failures_changed", False)
-    store.commit(contents, retiring, run_no=next_run_no(store), failures_changed=changed)
+    store.commit(contents, retiring, {"run_no": next_run_no(store), "failures_changed": changed})
 
 
 def finish_run(store: Store, totals: DeliveryTotals) -> DeliveryTotals:

@@ -141,20 +141,24 @@ class Store:
         state.notes |= notes
         self._save(state)
 
-    def replace(self, contents: Mapping[str, DataFrame], **notes) -> None:
+    def replace(self, contents: Mapping[str, DataFrame], notes: dict | None = None) -> None:
         """Make the given tables and logs all that the store holds."""
         self.recover()
         label = dated_label()
-        state = _State("retiring", label, notes=notes, change=label, retired=[*TABLES, "audit"])
+        state = _State("retiring", loaded=label, change=label, retired=[*TABLES, "audit"])
+        state.notes |= notes or {}
         self._change(state, contents)
 
     def commit(
-        self, additions: Mapping[str, DataFrame], retiring: Collection[str] = (), **notes
+        self,
+        additions: Mapping[str, DataFrame],
+        retiring: Collection[str] = (),
+        notes: dict | None = None,
     ) -> None:
         """Add rows to tables and logs; take out the data files and whole logs in ``retiring``."""
         state = self._complete_state()
         state.phase, state.change = "retiring", dated_label()
-        state.notes |= notes
+        state.notes |= notes or {}
         by_folder = defaultdict(set)
         for folder, name in map(posixpath.split, retiring):
             by_folder[folder].add(name)

@@ -105,7 +105,8 @@ def test_only_changed_years_are_exported_again(spark, store, tmp_path):
     prefix = f"{tmp_path}/out/aids"
     export_rollup(store, prefix)
     added = table(spark, "aiuti", [{"anno": 2022}, {"anno": 2023}])
-    store.commit({"aiuti": added}, replacing={"aiuti": [-1]})
+    vanishing = {row.file for row in store.located("aiuti").where("anno = -1").collect()}
+    store.commit({"aiuti": added}, retiring=vanishing)
     exports = export_rollup(store, prefix, resume=True)
     assert statuses(exports) == {2021: "skipped", 2022: "written", 2023: "written"}
     assert len(read_with_csv_module(f"{prefix}_2022.csv")) == 2
