@@ -63,6 +63,14 @@ def test_no_link_is_lost_in_buckets_led_by_an_unlike_document(spark, monkeypatch
     assert_same_rows(near_duplicates.near_duplicates(corpus(spark, rows)), brute_force(rows))
 
 
+def test_dropping_keeps_one_whole_row_of_each_group_and_all_unlinked_rows(spark):
+    unlinked = [(3, None), (4, None), (5, ""), (None, "a b"), (None, "a b")]
+    documents = corpus(spark, [(1, "a b"), (1, "a b"), (2, "A  B"), *unlinked])
+    kept = near_duplicates.drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "a b"), *unlinked])
+
+
 def estimates(size, shared, trials):
     def sketch(first):
         return hyperminhash.sketch(np.sort(scramble(np.arange(first, first + size))))
