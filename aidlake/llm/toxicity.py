@@ -73,7 +73,8 @@ def fit_toxicity(
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     with frugal_scope(documents.sparkSession):
-        labelled = ids_and_texts(documents).join(known, "doc_id")
+        # Labels grow with the corpus, so they are joined alike at every size, and never broadcast.
+        labelled = ids_and_texts(documents).join(known.hint("shuffle_hash"), "doc_id")
         examples = stage(map_slices(labelled, "text", _examples, _EXAMPLES), "examples")
         terms, values = _telling_terms(examples, training.max_terms)
         sample = _sample(examples, terms, training)
