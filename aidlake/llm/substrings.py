@@ -34,6 +34,7 @@ WINDOW_WORDS = 13
 STRETCH_WORDS = 512
 
 _ROW = ["doc_id", "text_hash"]
+_EXTENDED = "doc_id long, text_hash long, spans array<struct<start: int, end: int>>, words string"
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -65,20 +66,19 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 def _spans(texts: DataFrame, window: int) -> DataFrame:
     block = (window + 1) // 2
     regions = stage(_regions(anchor_hits(texts, block), block, window), "regions")
-    described = F.struct("start", "compared_from", "end", "excerpt")
-    found = _with_excerpts(regions, texts).groupBy("doc_id").agg(
-        F.collect_list(described).alias("regions")
-    )
-    schema = "doc_id long, text_hash long, start int, end int, words string"
+    region = F.struct("start", "compared_from", "end", "excerpt").alias("region")
+    quoted = stage(_with_excerpts(regions, texts).select("doc_id", region), "excerpts")
+    found = quoted.groupBy("doc_id").agg(F.collect_list("region").alias("regions"))
     rows = texts.join(found, "doc_id").withColumn("text_hash", text_hash())
-    extended = stage(map_slices(rows, "text", partial(_extend, window), schema), "extended")
+    extended = stage(map_slices(rows, "text", partial(_extend, window), _EXTENDED), "extended")
     open_windows = extended.where("words IS NOT NULL")
-    firsts = open_windows.groupBy("words").agg(
+    shared = open_windows.groupBy("words").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    later = split_join(open_windows, firsts.where("first < last"), ["words"]).where("first < doc_id")
-    spans = extended.where("words IS NULL").unionByName(later.select(extended.columns))
-    return spans.groupBy(_ROW).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    later = split_join(open_windows, shared.where("first < last"), ["words"])
+    later = later.where("first < doc_id").select(extended.columns)
+    repeats = extended.where("words IS NULL").union(later)
+    return repeats.groupBy(_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _regions(hits: DataFrame, block: int, window: int) -> DataFrame:
@@ -130,7 +130,7 @@ def _excerpts(batch: pa.RecordBatch) -> list:
 
 
 def _extend(window: int, batch: pa.RecordBatch) -> list:
-    """The maximal exact repeats within the regions, and the other windows there with their words."""
+    """For each text, a row with its maximal exact repeats and one for each distinct open window."""
     excerpts = pc.struct_field(batch["regions"].flatten(), "excerpt")
     words = Words.of(pa.concat_arrays([batch["text"], excerpts]))
     _, starts, compared, ends = _places(words, batch["regions"], "start", "compared_from", "end")
@@ -146,18 +146,23 @@ def _extend(window: int, batch: pa.RecordBatch) -> list:
 
     size = words.offsets[len(batch)]
     around_hits = covered(size, starts, np.maximum(starts, ends - window + 1))
-    unsettled = np.flatnonzero(around_hits & ~covered(size, repeat_starts, repeat_ends - window + 1))
+    settled = covered(size, repeat_starts, repeat_ends - window + 1)
+    unsettled = np.flatnonzero(around_hits & ~settled)
     widths = np.full(len(unsettled), window)
-    quoted = words.joined(ranges(unsettled, widths), offsets_of(widths))
-
-    span_starts = np.concatenate([repeat_starts, unsettled])
-    span_ends = np.concatenate([repeat_ends, unsettled + window])
-    owners = np.searchsorted(words.offsets, span_starts, side="right") - 1
+    quoted = words.joined(ranges(unsettled, widths), offsets_of(widths)).dictionary_encode()
+
+    bounds = np.hstack([[repeat_starts, repeat_ends], [unsettled, unsettled + window]])
+    quotes = np.concatenate([np.full(len(repeat_starts), -1), quoted.indices])
+    owners = np.searchsorted(words.offsets, bounds[0], side="right") - 1
+    order = np.lexsort([quotes, owners])
+    heads = np.flatnonzero(run_heads(owners[order], quotes[order]))
+    spans = (bounds - words.offsets[owners]).take(order, axis=1).astype(np.int32)
+    spans = pa.StructArray.from_arrays(list(spans), ["start", "end"])
+    owners, quotes = owners[order[heads]], quotes[order[heads]]
     return [
         *batch.select(_ROW).take(owners).columns,
-        span_starts - words.offsets[owners],
-        span_ends - words.offsets[owners],
-        pa.concat_arrays([pa.nulls(len(repeat_starts), quoted.type), quoted]),
+        pa.ListArray.from_arrays(np.append(heads, len(order)).astype(np.int32), spans),
+        quoted.dictionary.take(pa.array(quotes, mask=quotes < 0)),
     ]
 
 
