@@ -31,7 +31,7 @@ FREQUENT = 8
 
 _HITS = "doc_id long, reference long, shift int, start int"
 _HIT = np.dtype([("doc_id", "<i8"), ("reference", "<i8"), ("shift", "<i4"), ("start", "<i4")])
-_PARCEL = "bucket long, fingerprints binary, doc_ids binary, starts binary, hits binary"
+_PARCEL = "bucket int, fingerprints binary, doc_ids binary, starts binary, hits binary"
 _FREQUENT_MARK = -1
 
 
@@ -43,13 +43,12 @@ def anchor_hits(texts: DataFrame, block: int) -> DataFrame:
     where it makes a hit of every other window with that fingerprint.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / BUCKET_BYTES), 4 * _shuffle_partitions(texts))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * math.ceil((size + 1) / BUCKET_BYTES / tasks)
     parcels = map_slices(texts, "text", partial(_parcels, block, buckets), _PARCEL)
-    return parcels.groupBy("bucket").applyInArrow(lambda table: _probe(block, table), _HITS)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets are equally large, so they are dealt out in turn; a hash would pile some up.
+    dealt = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+    return dealt.applyInArrow(lambda table: _probe(block, table), _HITS)
 
 
 def _parcels(block: int, buckets: int, batch: pa.RecordBatch) -> list:
@@ -110,7 +109,8 @@ def _hits(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, targets:
 def _probe(block: int, parcels: pa.Table) -> pa.Table:
     """Index the anchors of one bucket, and look up all its windows."""
     fingerprints = unpack(parcels["fingerprints"], np.uint32)[0]
-    doc_ids, starts = unpack(parcels["doc_ids"], np.int64)[0], unpack(parcels["starts"], np.int32)[0]
+    doc_ids = unpack(parcels["doc_ids"], np.int64)[0]
+    starts = unpack(parcels["starts"], np.int32)[0]
     is_window = starts != _FREQUENT_MARK
     anchors = np.flatnonzero(is_window & (starts % block == 0))
     anchors = anchors[np.lexsort([starts[anchors], doc_ids[anchors]])]
@@ -120,9 +120,11 @@ def _probe(block: int, parcels: pa.Table) -> pa.Table:
     windows = np.arange(len(starts))
     targets = windows.copy()
     targets[found >= 0] = anchors[found[found >= 0]]
-    same_document = doc_ids[targets] == doc_ids
-    earlier = np.where(same_document, starts[targets] < starts, doc_ids[targets] < doc_ids)
-    is_hit = is_window & (earlier | _among(fingerprints, fingerprints[~is_window]))
+    earlier = is_window & (doc_ids[targets] < doc_ids)
+    # Where another document hits an anchor, its repeats within its own document matter as well.
+    again = (doc_ids[targets] == doc_ids) & (starts[targets] < starts)
+    again[again] = _among(fingerprints[again], fingerprints[earlier])
+    is_hit = is_window & (earlier | again | _among(fingerprints, fingerprints[~is_window]))
     hits = _hits(doc_ids, starts, windows[is_hit], np.where(earlier, targets, windows)[is_hit])
     hits = np.concatenate([hits, unpack(parcels["hits"], _HIT)[0]])
     return pa.table({name: hits[name].copy() for name in _HIT.names})
