@@ -30,7 +30,7 @@ def migrate_store(spark: SparkSession, store_dir: str) -> int:
     store.recover()
     with scratch_scope(spark):
         legacy = stage(data_files(store), "footers").where("NOT as_declared")
-        # Spark lists the files of a scan on the driver in any case; here they come by their layout.
+        # A scan needs the names of its files in any case; here they come grouped by their layout.
         layouts = legacy.groupBy("table_name", "null_typed").agg(F.collect_list("file")).collect()
         parts, retiring = defaultdict(list), []
         for table, null_typed, files in layouts:
