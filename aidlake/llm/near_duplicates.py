@@ -100,14 +100,15 @@ def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     classes = rows.where("size > 0 AND node IS NOT NULL").groupBy("digest", "size", "registers")
     classes = stage(classes.agg(F.min("node").alias("node")), "classes")
     members = stage(_shared_buckets(classes, similarity), "members")
-    sets = stage(_sets_of(texts, members, similarity), "sets")
+    # The sets and the leaders grow with the corpus, so they are joined alike at every size.
+    sets = stage(_sets_of(texts, members, similarity), "sets").hint("merge")
 
     followers = members.where("node <> leader")
     links = stage(_links_to_leaders(followers, sets, similarity), "links")
     labelled = stage(_labelled(followers, edge_components(links)), "labelled")
     unsettled = stage(_unsettled(labelled, sets, similarity), "unsettled")
     copies = split_join(rows, classes.select("digest", F.col("node").alias("other")), ["digest"])
-    edges = links.union(_links_in_tiles(unsettled, sets, similarity))
+    edges = links.union(stage(_links_in_tiles(unsettled, sets, similarity), "more-links"))
     return _labelled(rows, edge_components(edges.union(copies.select("node", "other")))).selectExpr(
         "node AS doc_id",
         "size AS n_shingles",
@@ -126,7 +127,7 @@ def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = entries.groupBy("bucket").agg(smallest, F.count("*").alias("members"))
     # Staged, so that both sides of the join come from a shuffle and a hot bucket can be split.
     leaders = stage(leaders.where("members > 1").drop("members"), "leaders")
-    return entries.select("bucket", "node").join(leaders, "bucket")
+    return entries.select("bucket", "node").join(leaders.hint("merge"), "bucket")
 
 
 def _sets_of(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,8 +170,8 @@ def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     members = stage(_spanning(members, "bucket"), "mixed")
     documents = sets.join(members.select("node", "component").distinct(), "node")
     shingles = documents.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    counts = _spanning(shingles, "shingle").groupBy("node", "size").count()
-    counts = stage(counts.select("node", "size", F.least("count", "size").alias("shared")), "shared")
+    counts = _spanning(shingles, "shingle").groupBy("node", "size")
+    counts = stage(counts.agg(F.least(F.count("*"), "size").alias("shared")), "shared")
     size, shared = F.col("size"), F.col("shared")
     least = [F.min(size).alias("least_size"), F.min(size - shared).alias("least_private")]
     least_union = size + F.greatest("least_private", F.col("least_size") - shared)
