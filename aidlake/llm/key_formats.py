@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+import re
 
 # ASN.1 tags.
 _INTEGER, _OCTETS, _IDENTIFIER, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -15,7 +16,9 @@ _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _ENCRYPTION_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _LEAST_KEY_BYTES = 16
 
-KEY_BEGINNINGS = (bytes([_SEQUENCE]), _OPENSSH_MAGIC)
+# A key in DER is a sequence that opens with version 0 or 1, or with its encryption scheme.
+_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_DER_BEGINNING = re.compile(rb"(?s)\x30%b(?:\x02\x01[\x00\x01]|\x30%b\x06)" % (_LENGTH, _LENGTH))
 
 
 def from_base64(text: str) -> bytes:
@@ -26,6 +29,11 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def begins_key(head: bytes) -> bool:
+    """Whether these first bytes make it worth decoding the rest."""
+    return head.startswith(_OPENSSH_MAGIC) or bool(_DER_BEGINNING.match(head))
+
+
 def private_key_length(data: bytes) -> int:
     """The length of the private key with which ``data`` begins, or 0.
 

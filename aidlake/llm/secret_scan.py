@@ -7,7 +7,7 @@ are reported only once their bytes prove to be a key encoding, a signed token, o
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from aidlake.llm.batches import describe_texts
-from aidlake.llm.key_formats import KEY_BEGINNINGS, from_base64, private_key_length, token_parts
+from aidlake.llm.key_formats import begins_key, from_base64, private_key_length, token_parts
 
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("private_key", "signed_token", "encoded_secret")
@@ -125,8 +125,8 @@ def _encoded(text: str, candidate: re.Match) -> Span | None:
     start = in_hex.start(1) if in_hex else candidate.start()
     decode, bits = (_from_hex, 4) if in_hex else (from_base64, 6)
     content = decode(text[start : candidate.end()])
-    if content.startswith(KEY_BEGINNINGS):
-        lines = _lines(text, start, candidate.end())
+    if begins_key(content):
+        lines = _lines(text, start, candidate.end(), decode)
         if length := private_key_length(decode("".join(text[a:b] for a, b in lines))):
             return Span("private_key", start, _end_of(text, lines, -(-8 * length // bits)))
     if content.isascii() and any(span.kind != "hex" for span in find_secrets(content.decode())):
@@ -135,14 +135,21 @@ def _encoded(text: str, candidate: re.Match) -> Span | None:
 
 
 def _from_hex(digits: str) -> bytes:
-    return bytes.fromhex(_ANY_HEX.match(digits)[1])
+    leading = _ANY_HEX.match(digits)
+    return bytes.fromhex(leading[1]) if leading else b""
 
 
-def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """A candidate and the lines that may continue it, up to the first short or padded one."""
+def _lines(
+    text: str, start: int, end: int, decode: Callable[[str], bytes]
+) -> list[tuple[int, int]]:
+    """A candidate and the lines that may continue it, up to the first short or padded one.
+
+    A line that begins a key is a candidate of its own, so that the scan stays linear.
+    """
     lines = [(start, end)]
     while end - start >= _LEAST_LINE_CHARS and text[end - 1] != "=":
-        if not (line := _CONTINUATION.match(text, end)):
+        line = _CONTINUATION.match(text, end)
+        if not line or begins_key(decode(line[1])):
             break
         start, end = line.span(1)
         lines.append((start, end))

@@ -9,7 +9,8 @@ import textwrap
 
 import pytest
 
-from aidlake.llm import jobs
+from aidlake.llm import jobs, secret_scan
+from aidlake.llm.key_formats import private_key_length
 from aidlake.llm.secret_scan import PATTERN_KINDS, find_secrets, redact_secrets, scan_secrets
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored
 from tests.support.compare import assert_same_rows
@@ -112,6 +113,25 @@ def test_damaged_keys_never_raise():
         find_secrets(f"{b64(damaged)}\nx {damaged.hex()}\nabc")
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["30" * 32, KEYS["rsa"][:32].hex(), b64(KEYS["rsa"][:48]), b64(KEYS["ssh"][:48])],
+    ids=["dump", "hex", "base64", "ssh"],
+)
+def test_long_lists_of_encoded_lines_are_parsed_once(line, monkeypatch):
+    parsed = []
+
+    def counting(content):
+        parsed.append(len(content))
+        return private_key_length(content)
+
+    monkeypatch.setattr(secret_scan, "private_key_length", counting)
+    key = "\n".join(textwrap.wrap(b64(KEYS["rsa"]), 64))
+    text = f"{line}\n" * 500 + key
+    assert confirmed(text) == [("private_key", key)]
+    assert sum(parsed) < len(text)
+
+
 def test_pattern_spans_on_odd_rows(spark):
     chance = random.Random(3)
     scraps = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", '"', "abc123", "AKIA", "🌱", " "]
