@@ -27,6 +27,12 @@ _FURNITURE_NAMES = set(
     navbar navigation newsletter notice pagination popup promo related replies reply share sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Beside such a word, as in "sidebar-left", it may describe the frame of the whole page instead.
+_LAYOUT_NAMES = set(
+    "active closed content disabled enabled fixed layout left open right sticky wrap".split()
+)
+# Words by which a header belongs to the article.
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
 # Such a part of a name describes something else than the element, as in "has-sidebar".
 _QUALIFIED = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
 
@@ -53,14 +59,28 @@ class Container(NamedTuple):
 
 
 class Line(NamedTuple):
-    """The text of a block, how much of it is links, and where it stands."""
+    """The text of a block, how much of it is links, and where it stands.
+
+    ``heading`` is h1, h2 or empty. ``doubtful_in`` is the place of the nearest container around
+    it whose name may mean either furniture or the page's frame.
+    """
 
     text: str
     link_chars: int
     container: Container
-    is_heading: bool
+    heading: str
     in_article: bool
     in_form: bool
+    doubtful_in: int | None
+
+    @property
+    def own_chars(self) -> int:
+        """The characters outside links."""
+        return len(self.text) - self.link_chars
+
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
 
 
 class _Context(NamedTuple):
@@ -70,7 +90,8 @@ class _Context(NamedTuple):
     text_in: Container = Container()
     blocks_in: Container = Container()
     furniture: bool = False
-    heading: bool = False
+    doubtful: int | None = None
+    heading: str = ""
     article: bool = False
     form: bool = False
     link: bool = False
@@ -89,7 +110,8 @@ def page_lines(page: str) -> list[Line]:
         name = (markup["name"] or "").lower() if markup else "body"
         if name in _BLOCKS:
             if block := " ".join("".join(parts).split()):
-                lines.append(Line(block, link_chars, at.text_in, at.heading, at.article, at.form))
+                where = at.text_in, at.heading, at.article, at.form, at.doubtful
+                lines.append(Line(block, link_chars, *where))
             parts, link_chars = [], 0
         if markup:
             read_to = markup.end()
@@ -119,6 +141,18 @@ def _follow_tag(stack: list[_Context], still_open: Counter, name: str, tag: re.M
 def _inside(around: _Context, name: str, tag: re.Match) -> _Context:
     found = _ATTRIBUTE.findall(tag["attributes"].lower())
     attributes = {key: value.strip("\"'") for key, value in found}
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    names = set(re.findall("[a-z]+", _QUALIFIED.sub("", labels)))
+    furniture, doubtful = around.furniture, around.doubtful
+    if name in _WHOLE_PAGE:
+        furniture, doubtful = False, None
+    elif name in _FURNITURE or _is_hidden(attributes):
+        furniture = True
+    elif _is_named_as_furniture(around, name, names):
+        if name in _CONTAINERS and names & _LAYOUT_NAMES:
+            doubtful = tag.start()
+        else:
+            furniture = True
     blocks_in = around.blocks_in
     if name in _CONTAINERS and not around.article:
         pattern = attributes.get("class") or name == "section" or ("alone", tag.start())
@@ -128,23 +162,27 @@ def _inside(around: _Context, name: str, tag: re.Match) -> _Context:
         # A div that holds text itself stands for a paragraph of its parent.
         around.blocks_in if name == "div" else blocks_in if name in _BLOCKS else around.text_in,
         blocks_in,
-        name not in _WHOLE_PAGE and (around.furniture or _is_furniture(around, name, attributes)),
-        around.heading or name in ("h1", "h2"),
+        furniture,
+        doubtful,
+        name if name in ("h1", "h2") else around.heading,
         around.article or name == "article",
         around.form or name == "form",
         around.link or (name == "a" and "href" in attributes),
     )
 
 
-def _is_furniture(around: _Context, name: str, attributes: dict[str, str]) -> bool:
+def _is_named_as_furniture(around: _Context, name: str, names: set[str]) -> bool:
     """An article's own header holds its title, and an article within it is a comment on it."""
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    names = set(re.findall("[a-z]+", _QUALIFIED.sub("", labels)))
+    if names & _FURNITURE_NAMES:
+        return True
+    if around.article:
+        return name == "article"
+    return "header" in names | {name} and names.isdisjoint(_ARTICLE_NAMES)
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
-        name in _FURNITURE
-        or (name == "article" if around.article else "header" in names | {name})
-        or not names.isdisjoint(_FURNITURE_NAMES)
-        or "hidden" in attributes
+        "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or bool(_INVISIBLE.search(attributes.get("style", "")))
     )

@@ -7,10 +7,11 @@ nothing where it ends.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
-    lines = _candidates(page_lines(page), blocks)
+    lines = _candidates(_in_frame(page_lines(page), blocks), blocks)
     stretches = list(_surges(lines, blocks))
     if not stretches:
         return ""
@@ -60,7 +61,7 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     kept, least = set(range(alike[0], alike[-1] + 1)), blocks.min_share * max(masses)
     kept.update(*[places for places, mass in zip(stretches, masses) if mass >= least])
     first = min(kept)
-    if first and lines[first - 1].is_heading and not lines[first].is_heading:
+    if first and lines[first - 1].heading and not lines[first].heading:
         kept.add(first - 1)
     return "\n".join(lines[place].text for place in sorted(kept) if _weight(lines[place]))
 
@@ -69,19 +70,41 @@ def _main_texts(blocks: LineBlocks, pages: pa.Array) -> list:
     return [[main_text(page, blocks) for page in pages.to_pylist()]]
 
 
+def _in_frame(lines: list[Line], blocks: LineBlocks) -> list[Line]:
+    """Without the doubtful containers, but for the one that has the title and most of the prose."""
+    masses = Counter()
+    for line in lines:
+        masses[line.doubtful_in] += _weight(line)
+    titled = [line.doubtful_in for line in lines if line.is_title]
+    frame = max(titled, key=masses.get, default=None)
+    if None in titled or masses[frame] < max(masses[None], blocks.surge_chars):
+        frame = None
+    return [line for line in lines if line.doubtful_in in (None, frame)]
+
+
+def _article_is_marked(lines: list[Line], blocks: LineBlocks) -> bool:
+    """Teasers are marked as articles too, but then the title leads a longer text elsewhere."""
+    masses = Counter()
+    for line in lines:
+        masses[line.container] += line.own_chars
+    marked = max((masses[line.container] for line in lines if line.in_article), default=0)
+    led = [masses[after.container] for line, after in pairwise(lines) if line.is_title]
+    has_title = any(line.is_title and line.in_article for line in lines)
+    return marked > 0 and (has_title or max(led, default=0) <= max(marked, blocks.surge_chars))
+
+
 def _candidates(lines: list[Line], blocks: LineBlocks) -> list[Line]:
     """Only the marked article if there is one, and no forms, unless one wraps all the prose."""
-    if any(line.in_article and len(line.text) > line.link_chars for line in lines):
+    if _article_is_marked(lines, blocks):
         lines = [line for line in lines if line.in_article]
-    prose = [line for line in lines if len(line.text) - line.link_chars >= blocks.surge_chars]
+    prose = [line for line in lines if line.own_chars >= blocks.surge_chars]
     wrapped = len(prose) > 1 and all(line.in_form for line in prose)
     return lines if wrapped else [line for line in lines if not line.in_form]
 
 
 def _weight(line: Line) -> int:
     """The characters outside links; none for a line that is mostly links, as in a menu."""
-    own_chars = len(line.text) - line.link_chars
-    return max(own_chars, 1) if line.in_article or 2 * own_chars >= len(line.text) else 0
+    return max(line.own_chars, 1) if line.in_article or 2 * line.own_chars >= len(line.text) else 0
 
 
 def _surges(lines: list[Line], blocks: LineBlocks) -> Iterator[list[int]]:

@@ -35,6 +35,18 @@ PAGES = {
     "scripts and comments": f"""<head><title>T</title><style>p>a{{}}</style></head>
         <script>a = "</p><p>{CHATTER}"</script><!-- <p>{CHATTER} -->{STORY}<script>open""",
     "a form around the page": f'<body class="has-sidebar ads"><form><div>{STORY}</div></form>',
+    "a frame named after its sidebar": f"""<div class="site sidebar-right"><div>{STORY}</div>
+        <div class="sidebar-right">{CHATTER}</div></div><p>Bye""",
+    "a frame named after its header": f'<div class="header-fixed"><article>{STORY}</article></div>',
+    "an article named after its buttons": f'<article class="share-enabled">{STORY}</article>',
+    "a sidebar with a title": f'<div id="sidebar-left"><h1>More</h1>{CHATTER}</div><div>{STORY}',
+    "only teasers are articles": f"<div>{STORY}</div><article><h2>Next</h2>{prose(5, 20)}",
+    "the site's name as the title": f"<h1>Site</h1><p>Our motto<article>{STORY}</article>".replace(
+        "<h1>Title</h1>", "<h2>Title</h2>"
+    ),
+    "a header of the entry": STORY.replace("<h1>", '<header class="entry-header"><h1>').replace(
+        "</h1>", "</h1></header>"
+    ),
     "stray tags": f'</div></p><DIV title="a > b">{STORY}</b></span></DIV><img src=x',
 }
 
@@ -60,6 +72,7 @@ def test_odd_pages(spark):
         (None, ""),
         ("", ""),
         (f"<nav>{MENU}</nav>", ""),
+        (f'<div class="header-fixed"><h1>Site</h1></div><div id="sidebar-left">{CHATTER}', ""),
         ("plain 🌱", "plain 🌱"),
         ("plain 🌱", "plain 🌱"),
         ("<div>" * 50_000 + "deep" + '<a b="' * 50_000, "deep"),
