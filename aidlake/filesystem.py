@@ -181,10 +181,13 @@ class TaskFiles:
         filesystem, path = self.resolve(location)
         return filesystem.open_input_file(path)
 
-    def write(self, location: str, content: bytes) -> str:
+    def create(self, location: str) -> pa.NativeFile:
         filesystem, path = self.resolve(location)
         filesystem.create_dir(posixpath.dirname(path))
-        with filesystem.open_output_stream(path, compression=None) as file:
+        return filesystem.open_output_stream(path, compression=None)
+
+    def write(self, location: str, content: bytes) -> str:
+        with self.create(location) as file:
             file.write(content)
         return location
 

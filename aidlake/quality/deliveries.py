@@ -1,68 +1,28 @@
-"""Looking at deliveries before they are loaded: repairs, copies, lost amounts and changes."""
+"""Looking at deliveries before they are loaded: copies, lost amounts and changes."""
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from aidlake.filesystem import FileSystem
 from aidlake.functions.amounts import is_number, parse_decimal_comma, total
 from aidlake.functions.text import base_name, non_empty
 from aidlake.operators.normalize import instrument_texts, newest_versions
-from aidlake.operators.partitioning import split_join, spread
+from aidlake.operators.partitioning import split_join
 from aidlake.schema import AID_FIELDS, AMOUNT_FIELDS, GRANT_KEY
 from aidlake.scratch import stage
-from aidlake.sources import framing
 from aidlake.sources.deliveries import is_xml_name
-
-_REPAIRED = pa.struct(
-    {"content": pa.binary(), "raw_removed": pa.int64(), "references_removed": pa.int64()}
-)
-
-
-def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
-    """Write the '.xml' files without forbidden control characters; report what each one lost.
-
-    The output is itself an archive of path, modified_at and content, with the report's columns
-    beside them. Every other byte stays, whether or not the file is well-formed or UTF-8. Files
-    to which the archive only links are not copied; a load repairs them as it reads them.
-    """
-    repair = F.arrow_udf(_repair_all, from_arrow_type(_REPAIRED))
-    repaired = (
-        spread(archive.where(is_xml_name(F.col("path")) & F.isnotnull("content")), "path")
-        .withColumn("repaired", repair("content"))
-        .selectExpr(
-            "path",
-            "modified_at",
-            "bigint(length(content)) AS bytes_in",
-            "bigint(length(repaired.content)) AS bytes_out",
-            "repaired.*",
-            "sha2(repaired.content, 256) AS sha256",
-        )
-    )
-    FileSystem(archive.sparkSession, output_path).replace(output_path, repaired.write.parquet)
-    written = archive.sparkSession.read.schema(repaired.schema).parquet(output_path)
-    return written.drop("modified_at", "content")
-
-
-def _repair_all(contents: pa.Array) -> pa.Array:
-    return pa.array([framing.repair(content.as_py()) for content in contents], _REPAIRED)
+from aidlake.sources.digests import content_digests
 
 
 def resent_files(archive: DataFrame) -> DataFrame:
     """Each non-empty '.xml' file that repeats an earlier one, with the path of the first copy.
 
-    Files are compared by length and SHA-256 digest, so their content is never shuffled.
+    Files are compared by length and SHA-256 digest, so their content is never shuffled. Linked
+    files are compared too; one that cannot be opened is nobody's copy.
     """
     same_content = ["digest", "size_bytes"]
-    digests = archive.where(is_xml_name(F.col("path"))).select(
-        "path",
-        "modified_at",
-        F.sha2("content", 256).alias("digest"),
-        F.length("content").cast("long").alias("size_bytes"),
-    )
+    digests = content_digests(archive.where(is_xml_name(F.col("path"))))
     files = stage(digests, "digests").where("size_bytes > 0")
     originals = (
         files.groupBy(same_content)

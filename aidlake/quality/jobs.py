@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidlake.operators.parsing import parse_deliveries
-from aidlake.quality import census, deliveries, profiles, validation, versions
+from aidlake.quality import census, deliveries, profiles, repairs, validation, versions
 from aidlake.sources.datasets import (
     open_deliveries,
     open_register,
@@ -66,7 +66,7 @@ def instrument_validation(
 def xml_sanitize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write copies of the deliveries free of control characters, and report what was removed."""
     repaired = f"{output_folder(spark, output_dir)}/repaired_files"
-    return deliveries.write_repaired_archive(read_archive(spark, data_dir), repaired)
+    return repairs.write_repaired_archive(read_archive(spark, data_dir), repaired)
 
 
 def xml_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterable, Iterator
 
 # XML forbids the codes 0 to 31 other than tab, LF and CR, whether raw or written as '&#...;'.
 FORBIDDEN_CODES = bytes(code for code in range(32) if code not in b"\t\n\r")
@@ -24,6 +25,7 @@ RECORD_START = re.compile(rf"<{_RECORD_NAME}(?=[\s>])(?!{_SELF_CLOSED})".encode(
 RECORD_END = re.compile(rf"</{_RECORD_NAME}\s*>".encode())
 
 _FORBIDDEN_ESCAPE = re.compile(f"&#(?:0*(?:{_DECIMAL_CODES})|x0*(?i:{_HEX_CODES}));".encode())
+_UNFINISHED_ESCAPE = re.compile(rb"&(?:#x?[0-9a-fA-F]*+)?\Z")
 _DECLARATION = re.compile(rb"""(?:\xef\xbb\xbf)?<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 _BARE_AMPERSAND = re.compile(
     r"(?s)(<!\[CDATA\[.*?]]>|<!--.*?-->)|&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
@@ -41,6 +43,17 @@ def repair(content: bytes) -> tuple[bytes, int, int]:
     return repaired, len(unescaped) - len(repaired), escapes
 
 
+def repair_blocks(blocks: Iterable[bytes]) -> Iterator[tuple[bytes, int, int]]:
+    """``repair`` for a file that comes in blocks, wherever those are cut."""
+    held = b""
+    for block in blocks:
+        block = held + block
+        unfinished = _UNFINISHED_ESCAPE.search(block)
+        held = unfinished[0] if unfinished else b""
+        yield repair(block.removesuffix(held))
+    yield repair(held)
+
+
 def declared_encoding(head: bytes) -> str:
     """The encoding that a file's first bytes name, or else UTF-8."""
     declaration = _DECLARATION.match(head)

@@ -6,15 +6,38 @@ from xml.parsers import expat
 import pytest
 
 from aidlake.analytics.jobs import approx_distinct_beneficiaries
+from aidlake.operators.parsing import parse_deliveries
+from aidlake.plans import archive as archiving
 from aidlake.quality import jobs
 from aidlake.quality.census import element_census
-from aidlake.quality.deliveries import write_repaired_archive
+from aidlake.quality.repairs import write_repaired_archive
 from aidlake.schema import AID_FIELDS, AMOUNT_FIELDS
+from aidlake.sources.datasets import archive_path, read_archive
+from aidlake.sources.deliveries import Deliveries
+from aidlake.sources.digests import content_digests
+from aidlake.sources.framing import repair_blocks
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.samples import archive, archive_rows, delivered
+from tests.support.samples import archive, archive_rows, delivered, document, simple_aid, write_tree
 from tests.test_parsing import BROKEN, SOUND
 
+# Made up for the tests, with two raw control characters and two escaped ones.
+DIRTY = document(simple_aid("1")).replace(b"<COR>", b"<COR>\x01&#x0B;&amp;#2;&#0002;\x1f&#65;")
+
+
+@pytest.fixture
+def linking_dir(spark, tmp_path, monkeypatch):
+    """An archive that holds one file, and links to a copy of it, another file and two lost ones."""
+    target = archive_path(str(tmp_path))
+    archiving.archive_new_files(spark, write_tree(tmp_path / "a", {"held.xml": DIRTY}), target)
+    monkeypatch.setattr(archiving, "LARGEST_ROW_BYTES", 10)
+    files = dict.fromkeys(["co%py.xml", "lost1.xml", "lost2.xml"], DIRTY)
+    files["other.xml"] = DIRTY.replace(b"&#65;", b"&#66;")
+    archiving.archive_new_files(spark, write_tree(tmp_path / "b", files), target)
+    for lost in (tmp_path / "b").glob("lost*"):
+        lost.unlink()
+    return str(tmp_path)
+
 
 def test_repair_report(spark, data_dir):
     expected = []
@@ -31,6 +54,39 @@ def test_repaired_copies_keep_every_other_byte(spark, tmp_path):
     assert repaired.content == b"\t\n\r" + bytes(range(32, 256))
 
 
+def test_blocks_may_be_cut_anywhere():
+    content = DIRTY + b"&\x01#2; &#&#3;4; &#x1"
+    for size in range(1, 12):
+        blocks = [content[start : start + size] for start in range(0, len(content), size)]
+        repaired, raw, escaped = zip(*repair_blocks(blocks))
+        assert (b"".join(repaired), sum(raw), sum(escaped)) == brute_force.repair(content)
+
+
+def test_linked_files_are_repaired_into_copies_that_load(spark, linking_dir, tmp_path):
+    expected = [(f"{linking_dir}/b/lost{n}.xml", *[None] * 5) for n in (1, 2)]
+    originals = list(tmp_path.glob("[ab]/*.xml"))
+    for file in originals:
+        repaired = brute_force.repair(file.read_bytes())[0]
+        digest = hashlib.sha256(repaired).hexdigest()
+        expected.append((str(file), len(DIRTY), len(repaired), 2, 2, digest))
+    assert_same_rows(jobs.xml_sanitize(spark, linking_dir, f"{linking_dir}/out"), expected)
+
+    for file in originals:
+        file.unlink()
+    copies = Deliveries.in_archive(spark.read.parquet(f"{linking_dir}/out/repaired_files"))
+    totals = parse_deliveries(copies).totals
+    assert (totals.aiuti, totals.failed_files) == (3, 2)
+
+
+def test_linked_files_are_compared_with_held_ones(spark, linking_dir):
+    copy = f"{linking_dir}/b/co%py.xml", f"{linking_dir}/a/held.xml", len(DIRTY), False
+    assert_same_rows(jobs.xml_resent_files(spark, linking_dir), [copy])
+
+    in_blocks = content_digests(read_archive(spark, linking_dir), block_bytes=50)
+    held, copied, lost, _, other = [row.digest for row in in_blocks.orderBy("path").collect()]
+    assert held == copied != other and other and lost is None
+
+
 def test_amount_audit(spark, data_dir):
     figures = defaultdict(lambda: [0, 0, 0, 0, 0.0])
     for record in brute_force.delivered_records(data_dir):
