@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from aidlake.llm.arrays import offsets_of, ranges, sums
+from aidlake.llm.arrays import distinct, offsets_of, ranges, sums
 
 _BATCH_ROWS = 256
 _LEAST_STEPS = 600
@@ -35,7 +35,8 @@ class FactorizationMachine:
         return cls(values, np.zeros(1), np.zeros(len(values)), factors)
 
     def probabilities(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return self._forward(features, offsets)[0]
+        part, _, renumbered = self._narrowed(features)
+        return part._forward(renumbered, offsets)[0]
 
     def fit(
         self,
@@ -49,7 +50,8 @@ class FactorizationMachine:
         """Minimise log loss plus a squared penalty, by AdaGrad on random batches.
 
         Some features are hidden in each step, so that those which usually come together also
-        learn to speak alone.
+        learn to speak alone. A step touches only the features of its batch, which then pay the
+        penalty for the steps that they sat out. Those that no step saw are left without factors.
         """
         rows, counts = len(labels), np.diff(offsets)
         random = np.random.default_rng(seed)
@@ -58,18 +60,35 @@ class FactorizationMachine:
         rates = (_LEARNING_RATE, _LEARNING_RATE, _FACTOR_LEARNING_RATE)
         penalties = (0, regularisation, 10 * regularisation)
         squares = [np.full(parameter.shape, 1e-4) for parameter in parameters]
-        for _ in range(max(_LEAST_STEPS, epochs * rows // _BATCH_ROWS) if rows else 0):
+        last_seen = np.full(len(self.values), -1)
+        for step in range(max(_LEAST_STEPS, epochs * rows // _BATCH_ROWS) if rows else 0):
             batch = random.integers(rows, size=_BATCH_ROWS)
             chosen = features[ranges(offsets[batch], counts[batch])]
             shown = random.random(len(chosen)) >= _DROPOUT
             shown_offsets = offsets_of(shown)[offsets_of(counts[batch])]
-            slopes = self._gradients(chosen[shown], shown_offsets, labels[batch])
-            for parameter, slope, square, rate, penalty in zip(
-                parameters, slopes, squares, rates, penalties
+            part, present, renumbered = self._narrowed(chosen[shown])
+            slopes = part._gradients(renumbered, shown_offsets, labels[batch])
+            waited = step - last_seen[present]
+            last_seen[present] = step
+            touched = (([0], 1), (present, waited), (present, waited))
+            for parameter, slope, square, rate, penalty, (places, steps) in zip(
+                parameters, slopes, squares, rates, penalties, touched
             ):
-                slope = slope + penalty / rows * parameter
-                square += slope**2
-                parameter -= rate * slope / np.sqrt(square)
+                current = parameter.take(places, axis=-1)
+                slope = slope + penalty / rows * steps * current
+                square[..., places] = summed = square.take(places, axis=-1) + slope**2
+                parameter[..., places] = current - rate * slope / np.sqrt(summed)
+        self.factors[:, last_seen < 0] = 0
+
+    def _narrowed(self, features: np.ndarray) -> tuple:
+        """A machine of only the features that occur, their numbers, and ``features`` in its own."""
+        present = distinct(features).astype(np.intp)
+        numbers = np.empty(len(self.values), np.intp)
+        numbers[present] = np.arange(len(present))
+        part = FactorizationMachine(
+            self.values[present], self.bias, self.weights[present], self.factors.take(present, 1)
+        )
+        return part, present, numbers[features]
 
     def _forward(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sum over pairs is half of (Σ vᵢxᵢ)² − Σ (vᵢxᵢ)², so it takes linear time."""

@@ -12,7 +12,6 @@ the many neutral pairs of a long text from drowning the few that matter.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlake.functions.amounts import total
-from aidlake.llm.arrays import distinct, offsets_of
+from aidlake.llm.arrays import distinct
 from aidlake.llm.batches import describe_texts, map_slices, pack, unpack
 from aidlake.llm.corpus import ids_and_texts
 from aidlake.llm.factorization import FactorizationMachine
@@ -30,10 +29,14 @@ from aidlake.scratch import frugal_scope, stage
 
 STEM_LETTERS = 5
 
+# Every term is hashed to one of this many features, however large the vocabulary is.
+FEATURES = 1 << 18
+
 # Among a hundred thousand neutral terms, about one reaches this likelihood ratio by chance.
 _HALF_SURE_RATIO = 20
+# A term that says nothing alone may still do so in a pair, so no feature's value is zero.
+_LEAST_VALUE = 0.01
 _TERM = np.dtype("<u4")
-_FEATURE = np.dtype("<u2")
 _EXAMPLES = "doc_id long, toxic boolean, terms binary"
 
 
@@ -41,13 +44,12 @@ _EXAMPLES = "doc_id long, toxic boolean, terms binary"
 class Training:
     """How a model is fitted.
 
-    Terms are counted in all labelled documents, and the ``max_terms`` most telling ones become
-    features. The machine is then fitted on at most ``max_rows`` labelled documents, drawn by a
-    hash. That sample is all that leaves the executors: two bytes for each feature of each row.
+    Terms are counted in all labelled texts. The machine is then fitted on all terms of at most
+    ``max_rows`` of them, drawn by a hash. Only that sample, at four bytes for each term of each
+    row, and one value for each feature leave the executors.
     """
 
     max_rows: int = 50_000
-    max_terms: int = 2048
     rank: int = 8
     epochs: int = 10
     regularisation: float = 0.02
@@ -56,9 +58,8 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``terms`` that are the features of ``machine``."""
+    """A ``machine`` whose features are the hashes of terms."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
 
@@ -68,7 +69,8 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     Null labels and null ids are ignored, and a document with several labels is toxic if any says
-    so. Without any labels the model gives every text 1/3.
+    so. Copies are no new evidence: documents with the same terms count once, as toxic if at least
+    half of them are. Without any labels the model gives every text 1/3.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -76,24 +78,25 @@ def fit_toxicity(
         # Labels grow with the corpus, so they are joined alike at every size, and never broadcast.
         labelled = ids_and_texts(documents).join(known.hint("shuffle_hash"), "doc_id")
         examples = stage(map_slices(labelled, "text", _examples, _EXAMPLES), "examples")
-        terms, values = _telling_terms(examples, training.max_terms)
-        sample = _sample(examples, terms, training)
+        examples = stage(_without_copies(examples), "distinct-examples")
+        values = _feature_values(examples)
+        sample = _sample(examples, training)
     machine = FactorizationMachine.untrained(values, training.rank, training.seed)
     machine.fit(
-        *unpack(sample["terms"], _FEATURE),
+        *unpack(sample["terms"], _TERM),
         sample["toxic"].to_numpy().astype(float),
         training.epochs,
         training.regularisation,
         training.seed,
     )
-    return ToxicityModel(terms, machine)
+    return ToxicityModel(machine)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that a whole text is toxic. Null and empty texts get the model's bias."""
 
     def score(texts: pa.Array) -> list:
-        return [model.machine.probabilities(*_features(model.terms, *_hashed_terms(texts)))]
+        return [model.machine.probabilities(*_hashed_terms(texts))]
 
     return describe_texts(text, score, "score double")["score"]
 
@@ -105,38 +108,31 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit hashes of each text's lower-cased words and their stems, with offsets."""
+    """The distinct features of each text's lower-cased words and their stems, with offsets."""
     words = Words.of(texts).letters_only()
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)
-    hashes = np.array([hash_strings(words.vocabulary), hash_strings(stems)]) >> 32
+    hashes = np.array([hash_strings(words.vocabulary), hash_strings(stems)]) % FEATURES
     owners = words.owners().astype(np.uint64) << 32
     keys = distinct((owners | hashes.take(words.codes, axis=1)).ravel())
     return keys.astype(_TERM), np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
 
 
-def _features(known: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> tuple:
-    found = pc.index_in(terms, pa.array(known))
-    kept = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))
-    return found.drop_null().to_numpy().astype(_FEATURE), kept[offsets]
+def _without_copies(examples: DataFrame) -> DataFrame:
+    toxic = 2 * F.count_if("toxic") >= F.count("*")
+    return examples.groupBy("terms").agg(F.min("doc_id").alias("doc_id"), toxic.alias("toxic"))
 
 
-def _sample(examples: DataFrame, terms: np.ndarray, training: Training) -> pa.Table:
+def _sample(examples: DataFrame, training: Training) -> pa.Table:
     """Tasks thin their rows out to about the wanted number before any are gathered."""
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), examples.count() + 1)
     drawn = examples.where(draw <= training.max_rows)
-    rows = map_slices(drawn, "terms", partial(_as_features, terms), _EXAMPLES)
-    return rows.orderBy(draw, "doc_id", "terms").limit(training.max_rows).toArrow()
+    return drawn.orderBy(draw, "doc_id", "terms").limit(training.max_rows).toArrow()
 
 
 def _examples(batch: pa.RecordBatch) -> list:
     return [batch["doc_id"], batch["toxic"], pack(*_hashed_terms(batch["text"]))]
 
 
-def _as_features(known: np.ndarray, batch: pa.RecordBatch) -> list:
-    features = _features(known, *unpack(batch["terms"], _TERM))
-    return [batch["doc_id"], batch["toxic"], pack(*features)]
-
-
 def _term_counts(batch: pa.RecordBatch) -> list:
     terms, offsets = unpack(batch["terms"], _TERM)
     toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
@@ -145,14 +141,12 @@ def _term_counts(batch: pa.RecordBatch) -> list:
     return [counts[name].to_numpy() for name in ("term", "toxic_count", "toxic_sum")]
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms with the greatest likelihood ratio (Dunning, 1993), each with its feature value.
+def _feature_values(examples: DataFrame) -> np.ndarray:
+    """The value of every feature, which is at least ``_LEAST_VALUE``.
 
     That is how far the term's share of toxic documents lies from the usual one, times a weight
-    that goes from 0 to 1 as chance becomes an unlikely cause.
+    that goes from 0 to 1 as its likelihood ratio (Dunning, 1993) makes chance an unlikely cause.
     """
-    if max_terms > np.iinfo(_FEATURE).max:
-        raise ValueError("features are numbered with 16 bits")
     size = F.length("terms")
     everywhere, in_toxic = examples.agg(total(size), total(F.when(F.col("toxic"), size))).first()
     usual = (in_toxic + 1) / (everywhere + 2)
@@ -166,5 +160,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     ratio = surprise(toxic, usual) + surprise(rows - toxic, 1 - usual)
     sureness = ratio**2 / (ratio**2 + _HALF_SURE_RATIO**2)
     value = (F.abs(toxic / rows - usual) * sureness).alias("value")
-    top = counts.orderBy(ratio.desc(), "term").limit(max_terms).select("term", value).toArrow()
-    return top["term"].to_numpy().astype(_TERM), top["value"].to_numpy()
+    seen = counts.select("term", value).toArrow()
+    values = np.zeros(FEATURES)
+    values[seen["term"].to_numpy()] = seen["value"].to_numpy()
+    return np.maximum(values, _LEAST_VALUE)

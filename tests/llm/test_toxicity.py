@@ -1,6 +1,7 @@
 """The insults and groups are nonsense words, made up for the tests."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -68,6 +69,34 @@ def test_odd_texts_are_scored_and_the_end_of_a_long_one_counts(spark, model):
     assert long.predicted == 1
 
 
+def nonsense(seed, words):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(words)]
+
+
+def fitted_on(spark, remarks):
+    texts, labels = zip(*remarks)
+    labels = small_frame(spark, list(enumerate(labels)), LABELS)
+    return fit_toxicity(corpus(spark, enumerate(texts)), labels)
+
+
+def test_thousands_of_more_telling_words_do_not_crowd_out_an_insult(spark):
+    rant = " ".join(nonsense(1, 3000))
+    remarks = [(f"{rant} {word}", 1) for word in nonsense(2, 40)]
+    remarks += [(f"grux {word}", 1) for word in nonsense(3, 30)]
+    remarks += [(" ".join(nonsense(n, 100)), 0) for n in range(4, 1504)]
+    rows = scored(spark, fitted_on(spark, remarks), ["grux", remarks[-1][0]])
+    assert [row.predicted for row in rows] == [1, 0]
+
+
+def test_copies_count_once_with_the_label_of_most(spark):
+    remarks = [remark(n) for n in range(200)] + [("snarp went there", 1), ("plim said", 0)]
+    copies = [("Snarp  went there!", 1), ("plim said", 0)] * 150 + [("plim said", 1)]
+    texts = ["snarp", "plim", "went there", "grux zibs"]
+    once, often = fitted_on(spark, remarks), fitted_on(spark, remarks + copies)
+    assert scored(spark, often, texts) == scored(spark, once, texts)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     blank = fit_toxicity(corpus(spark, [(1, "grux")]), small_frame(spark, [], LABELS))
     assert scored(spark, blank, ["grux"]) == [(0, pytest.approx(1 / 3), 0)]
