@@ -9,6 +9,7 @@ from aidlake.functions.codes import beneficiary
 from aidlake.functions.text import non_empty
 from aidlake.models.evaluation import FIRST_HELD_OUT_YEAR, Evaluated
 from aidlake.operators.ordering import scan_groups
+from aidlake.operators.pairs import pairs_within
 from aidlake.operators.partitioning import split_join
 from aidlake.scratch import stage
 from aidlake.session import side_by_side
@@ -30,10 +31,10 @@ def recommend_measures(
 ) -> Evaluated:
     """The best ``places`` measures that each beneficiary of the training years has not used.
 
-    All uses of a firm are counted in the circles of everyone, of its regions, and of the firms
-    that have the same rarest measure. The firm then consults those and the circle of every measure
-    that it has used. A measure's score is the greatest share that it has in any of them. No
-    measure is left out, and none is paired with a firm's others, however many it has.
+    All uses of a firm are counted in the circles of everyone, of its regions, and of every other
+    measure that it has used. The firm then consults the same circles, and a measure's score is the
+    greatest share that it has in any of them. A firm with k measures costs about k² rows, which
+    many tasks share if k is large.
 
     A hit is a beneficiary that later received a suggested measure. The baseline suggests the
     unused measures with the most beneficiaries.
@@ -61,23 +62,37 @@ def recommend_measures(
     return Evaluated(suggestions, "hits", *scores)
 
 
-def _circles(measure: str) -> Column:
-    """One row for each circle of a use: the two of everyone, its region's and a measure's."""
-    of_measure = F.concat(F.lit("measure "), measure)
-    circles = F.array(F.lit(_EVERYONE), F.lit(_BASELINE), "circle", of_measure)
+def _measure_circle(measure: str) -> Column:
+    return F.concat(F.lit("measure "), measure)
+
+
+def _circles(*more: Column) -> Column:
+    """One row for each circle of a use: the two of everyone, its region's and any ``more``."""
+    circles = F.array(F.lit(_EVERYONE), F.lit(_BASELINE), "circle", *more)
     return F.explode(F.array_compact(circles)).alias("circle")
 
 
+def _co_uses(uses: DataFrame) -> DataFrame:
+    """Each use in the circle of every other measure of its firm.
+
+    A measure with one user needs no circle, which could offer that firm only what it already has.
+    """
+    shared = uses.groupBy("car").count().where("count > 1")
+    members = split_join(uses, shared, ["car"], "left_semi").select("beneficiary", "car")
+    pairs = pairs_within(members, uses.select("beneficiary", "car", "weight"), "beneficiary")
+    return pairs.where("car_a <> car_b").select(
+        _measure_circle("car_a").alias("circle"),
+        F.col("car_b").alias("car"),
+        F.col("weight_b").alias("weight"),
+    )
+
+
 def _shares(uses: DataFrame) -> DataFrame:
     """Each measure's ``rank`` and ``score`` in each circle, and how many ``ranks`` that has."""
-    shared = uses.groupBy("car").count().where("count > 1")
-    rarest = F.min(F.struct("count", "car"))["car"].alias("rarest")
-    homes = split_join(uses, shared, ["car"]).groupBy("beneficiary").agg(rarest)
     weight = F.sum(F.when(F.col("circle") == _BASELINE, 1).otherwise(F.col("weight")))
     counts = (
-        split_join(uses, homes, ["beneficiary"], "left")
-        .select("car", "weight", _circles("rarest"))
-        .where("circle <> 'measure ' || car")
+        uses.select("car", "weight", _circles())
+        .unionByName(_co_uses(uses))
         .groupBy("circle", "car")
         .agg(weight.alias("weight"), (-weight).alias("order"), F.lit(1).alias("rows"))
     )
@@ -99,7 +114,7 @@ def _candidates(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
     """
     used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
     lengths = shares.where("rank = 1").select("circle", "ranks")
-    consulted = uses.select("beneficiary", _circles("car")).distinct()
+    consulted = uses.select("beneficiary", _circles(_measure_circle("car"))).distinct()
     consulted = split_join(split_join(consulted, used, ["beneficiary"]), lengths, ["circle"])
     offered = split_join(_wanted_ranks(consulted, places), shares, ["circle", "rank"])
     return offered.drop("rank", "ranks").join(uses, ["beneficiary", "car"], "left_anti")

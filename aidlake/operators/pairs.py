@@ -87,6 +87,14 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
+def pairs_within(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each left row beside each right row of its ``key``, their other columns ending in _a and _b.
+
+    The pairs of a key with many rows are shared out over many tasks.
+    """
+    return _meetings(left.withColumnRenamed(key, "bucket"), right.withColumnRenamed(key, "bucket"))
+
+
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left and right entries of the same bucket side by side, their columns ending in _a and _b.
 

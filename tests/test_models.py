@@ -165,6 +165,27 @@ def test_the_commonest_of_four_measures_also_leads_to_suggestions(spark):
     assert suggested.where("beneficiary = 'twin' AND car = 'x'").isEmpty()
 
 
+def first_suggestions(spark, firms):
+    aids = [{"codice_fiscale_beneficiario": f, "car": car} for f in firms for car in firms[f]]
+    suggested = recommend_measures(one_part_each(spark, aids).aids).predictions
+    return {row.beneficiary: row.car for row in suggested.where("place = 1").collect()}
+
+
+def test_a_common_measure_leads_to_a_rarer_one_that_its_users_have(spark):
+    firms = {"asking": "a"} | {f"peer{n}": "ab" for n in range(30)}
+    firms |= {f"crowd{n}": "pqrstu"[n % 6] for n in range(300)}
+    assert first_suggestions(spark, firms)["asking"] == "b"
+
+
+def test_every_measure_of_a_firm_that_fills_several_tiles_has_the_others(spark, monkeypatch):
+    monkeypatch.setattr("aidlake.operators.pairs.TILE_ROWS", 2)
+    firms = {f"lacks {car}": "abcde".replace(car, "") for car in "abcde"}
+    firms |= {f"peer{n}": "abcde" for n in range(30)}
+    firms |= {f"crowd{n}": "pqrstu"[n % 6] for n in range(300)}
+    first = first_suggestions(spark, firms)
+    assert [first[f"lacks {car}"] for car in "abcde"] == list("abcde")
+
+
 def test_short_words_and_a_second_description_give_a_topic(spark):
     texts = ["Hotel e terme, vino e olio", "n.d.", "pizza"]
     aids = one_part_each(spark, [{"cor": "1", "descrizione_progetto": t} for t in texts]).aids
