@@ -28,7 +28,7 @@ class LineBlocks:
     A surge is a window of ``window_lines`` lines with ``surge_chars`` characters outside links,
     or with as many as the page has anywhere. The largest stretch from a surge to a dive is the
     article. It may be interrupted, so other stretches count too if they are in the same container
-    or a like one, or have ``min_share`` of its text.
+    or a like one, or adjoin the article. Those that stand apart need ``min_share`` of its text.
     """
 
     window_lines: int = 3
@@ -60,6 +60,7 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     alike = [place for place, line in enumerate(lines) if line.container.family == family]
     kept, least = set(range(alike[0], alike[-1] + 1)), blocks.min_share * max(masses)
     kept.update(*[places for places, mass in zip(stretches, masses) if mass >= least])
+    kept = _with_adjoining(kept, stretches, lines)
     first = min(kept)
     if first and lines[first - 1].heading and not lines[first].heading:
         kept.add(first - 1)
@@ -70,6 +71,29 @@ def _main_texts(blocks: LineBlocks, pages: pa.Array) -> list:
     return [[main_text(page, blocks) for page in pages.to_pylist()]]
 
 
+def _with_adjoining(kept: set[int], stretches: list[list[int]], lines: list[Line]) -> set[int]:
+    """The article grows both ways for as long as one surging stretch follows another.
+
+    It ends at another marked article, at containers that repeat one pattern, as comments do, and
+    where the page's frame, which had other text above the article, goes on below it.
+    """
+    siblings = Counter(container.family for container in {line.container for line in lines})
+    parts = [
+        places
+        for places in stretches
+        if not lines[places[0]].in_article and siblings[lines[places[0]].container.family] == 1
+    ]
+    kept = set(kept)
+    for places in reversed(parts):
+        if places[-1] + 1 in kept:
+            kept.update(places)
+    frames = {line.container for line in lines[: min(kept)] if not line.heading}
+    for places in parts:
+        if places[0] - 1 in kept and lines[places[0]].container not in frames:
+            kept.update(places)
+    return kept
+
+
 def _in_frame(lines: list[Line], blocks: LineBlocks) -> list[Line]:
     """Without the doubtful containers, but for the one that has the title and most of the prose."""
     masses = Counter()

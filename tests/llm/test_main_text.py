@@ -61,6 +61,16 @@ def test_an_interrupted_article_is_kept_whole():
     assert main_text(page) == f"{FIRST}\nA cell\nEnd."
 
 
+@pytest.mark.parametrize("block", ["<p>", ""])
+def test_short_parts_beside_a_long_body_are_kept(block):
+    lead, body, end = prose(7, 70), prose(8, 430), prose(9, 30)
+    page = f"""<div>Site name</div><div><ul>{MENU}</ul></div><div><h1>Title</h1>
+        <div class="lead">{block}{lead}</div><div class="text"><p>{body}</div>
+        <div class="ending">{block}{end}</div></div>
+        <div><ul>{MENU}</ul></div><div><p>{prose(4, 20)}</div>"""
+    assert main_text(page) == f"Title\n{lead}\n{body}\n{end}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&nbsp;\n<b>b</b>c &lt;p&gt; &amp;amp; &#x1F331; 1 < 2 <a href=x>é</a><br>d &#1"
     assert main_text(page + "9" * 5000) == "a bc <p> &amp; 🌱 1 < 2 é\nd �"
