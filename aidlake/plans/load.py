@@ -113,11 +113,15 @@ def run_contents(
 
 
 def commit_run(
-    store: Store, contents: Mapping[str, DataFrame], retiring: Collection[str] = ()
+    store: Store,
+    contents: Mapping[str, DataFrame],
+    retiring: Collection[str] = (),
+    gathered: Collection[str] = (),
 ) -> None:
     """Make one change to the store, and count it as a run."""
     changed = FAILURES_LOG in contents or store.notes().get("failures_changed", False)
-    store.commit(contents, retiring, {"run_no": next_run_no(store), "failures_changed": changed})
+    notes = {"run_no": next_run_no(store), "failures_changed": changed}
+    store.commit(contents, retiring, notes, gathered)
 
 
 def finish_run(store: Store, totals: DeliveryTotals) -> DeliveryTotals:

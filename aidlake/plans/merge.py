@@ -19,10 +19,11 @@ from aidlake.operators.parsing import (
 from aidlake.operators.partitioning import split_join
 from aidlake.plans import load
 from aidlake.plans.withdraw import not_withdrawn
-from aidlake.schema import COMPONENT_KEY, GRANT_KEY, TABLES, Register
+from aidlake.schema import COMPONENT_KEY, GRANT_KEY, TABLES
 from aidlake.scratch import scratch_scope, stage
 from aidlake.sources.deliveries import Deliveries
-from aidlake.sources.store import Store
+from aidlake.sources.marks import Marks
+from aidlake.sources.store import Store, gather_years
 
 STALE_LOG = "stale_records"
 UNKEYED_LOG = "unkeyed_records"
@@ -52,6 +53,7 @@ def merge_deliveries(
     The grant's aid rows and components go, in whatever year, and so do their instruments unless
     a surviving component shares them. Then the record's own rows come in. Records without a full
     key are set aside. Only the data files that lose a row are rewritten, all in one change.
+    Of the stored rows, nothing but the keys is shuffled.
 
     Files that the store has handled are skipped, and a late file never undoes a newer version,
     whether that was merged or loaded. So merging again or after a stop gives the same tables.
@@ -80,14 +82,15 @@ def _apply(store: Store, parsed: ParsedDeliveries, tables: Collection[str]) -> l
     winners = newest.where("NOT stale").drop("stale")
     contents = load.run_contents(replace(parsed, records=winners), run_no, merged=True)
     inserts = {table: contents.pop(table) for table in TABLES}
-    doomed = _doomed_keys(store.register(), winners, tables)
-    changes, files = _find_changes(store, doomed, {table: inserts[table] for table in tables})
+    doomed = _doomed_rows(store, winners, tables)
+    changes, files = _find_changes(doomed, {table: inserts[table] for table in tables})
     for table in tables:
-        survivors = _matching(store.read_files(table, files[table]), doomed[table], "left_anti")
-        contents[table] = survivors.unionByName(inserts[table])
+        survivors = doomed[table].unmarked(store.located(table, files[table]))
+        contents[table] = survivors.unionByName(gather_years(inserts[table]))
     contents[STALE_LOG] = newest.where("stale").drop("stale").withColumn("run_no", F.lit(run_no))
     contents[UNKEYED_LOG] = parsed.records.where(~has_grant_key()).hint("rebalance")
-    load.commit_run(store, contents, retiring=[file for names in files.values() for file in names])
+    retiring = [file for names in files.values() for file in names]
+    load.commit_run(store, contents, retiring, gathered=tables)
     return changes
 
 
@@ -100,43 +103,35 @@ def _marked_stale(store: Store, records: DataFrame) -> DataFrame:
     return records.join(stored, GRANT_KEY, "left").select(*records.columns, stale.alias("stale"))
 
 
-def _doomed_keys(
-    stored: Register, winners: DataFrame, tables: Collection[str]
-) -> dict[str, DataFrame]:
-    """For each table, the keys of the stored rows that have to go."""
-    doomed = {
-        "aiuti": winners.select(GRANT_KEY),
-        "componenti": winners.selectExpr("car AS car_aiuto", "cor AS cor_aiuto"),
-    }
+def _doomed_rows(store: Store, winners: DataFrame, tables: Collection[str]) -> dict[str, Marks]:
+    """For each table, the stored rows that have to go."""
+    grants, doomed = winners.select(GRANT_KEY), {}
+    if "aiuti" in tables:
+        doomed["aiuti"] = Marks.of(store.located("aiuti"), grants)
+    if "componenti" in tables or "strumenti" in tables:
+        owners = grants.toDF("car_aiuto", "cor_aiuto")
+        doomed["componenti"] = Marks.of(store.located("componenti"), owners)
     if "strumenti" in tables:
-        marks = doomed["componenti"].withColumn("deleted", F.lit(True))
-        orphaned = (
-            split_join(stored.components, marks, doomed["componenti"].columns, "left")
-            .groupBy(COMPONENT_KEY)
-            .agg(F.every(F.col("deleted").isNotNull()).alias("all_deleted"))
-            .where("all_deleted")
-        )
-        doomed["strumenti"] = stage(orphaned.select(COMPONENT_KEY), "orphaned")
+        components = doomed["componenti"].flagged(store.located("componenti"))
+        ids = components.groupBy(COMPONENT_KEY).agg(F.every("is_marked").alias("all_deleted"))
+        orphaned = stage(ids.where("all_deleted").select(COMPONENT_KEY), "orphaned")
+        doomed["strumenti"] = Marks.of(store.located("strumenti"), orphaned)
     return doomed
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return split_join(rows, keys, keys.columns, how).select(rows.columns)
-
-
 def _find_changes(
-    store: Store, doomed: dict[str, DataFrame], inserts: dict[str, DataFrame]
+    doomed: dict[str, Marks], inserts: dict[str, DataFrame]
 ) -> tuple[list[YearChange], dict[str, list[str]]]:
-    """The changes per table and year, and each table's files that lose rows; reads only keys."""
+    """The changes per table and year, and each table's files that lose rows."""
     events = []
     for table, inserted in inserts.items():
-        deleted = _matching(store.located(table), doomed[table], "left_semi")
-        for rows in (deleted, inserted.withColumn("file", F.lit(None))):
-            events.append(rows.select(F.lit(table).alias("table_name"), "anno", "file"))
+        year = [f"'{table}' AS table_name", "anno"]
+        events.append(doomed[table].blocks.selectExpr(*year, "file", "marked"))
+        events.append(inserted.selectExpr(*year, "NULL", "0"))
     years = (
         reduce(DataFrame.union, events)
         .groupBy("table_name", "anno")
-        .agg(F.count("file"), F.count_if(F.isnull("file")), F.collect_set("file"))
+        .agg(F.sum("marked"), F.count_if(F.isnull("file")), F.collect_set("file"))
     )
     changes, files = [], {table: [] for table in inserts}
     for *change, losing in sorted(years.collect()):

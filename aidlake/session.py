@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that writes to a few folders keeps a file open in each, instead of sorting all its rows.
+OPEN_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def build_session(
     app_name: str = "aidlake", master: str | None = None, settings: Mapping[str, str] | None = None

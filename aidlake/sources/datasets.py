@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aidlake.schema import LINKING_ARCHIVE, Register, table_schema
 from aidlake.scratch import new_folder
 from aidlake.sources.deliveries import Deliveries
-from aidlake.sources.store import Store
+from aidlake.sources.store import Store, fills_year_files
 
 
 def open_register(spark: SparkSession, data_dir: str) -> Register:
@@ -56,5 +56,6 @@ def copy_to_store(
 ) -> Store:
     """A store holding just the named tables of a data folder, or all three."""
     store = store_in(spark, output_dir)
-    store.replace(open_register(spark, data_dir).tables(*tables))
+    scans = open_register(spark, data_dir).tables(*tables)
+    store.replace(scans, gathered=[name for name in scans if fills_year_files(scans[name])])
     return store

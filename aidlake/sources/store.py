@@ -16,16 +16,18 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aidlake.filesystem import REPLACED, FileSystem, dated_label
 from aidlake.schema import TABLES, Register, table_ddl, table_schema
-from aidlake.session import side_by_side, small_frame
+from aidlake.session import OPEN_FILE_PER_FOLDER, settings, side_by_side, small_frame
 
 ROWS_PER_FILE = 10_000
 
 _YEAR_FOLDER = re.compile(r"ANNO=([+-]?[0-9]+)")
 _INTEGERS = range(-(2**31), 2**31)
+_PLACE = ("file", "row_no")
 
 # The state is written twice, so that one copy is whole if the writer is stopped halfway.
 _STATE_FILES = ("_STATE", "_STATE.copy")
@@ -57,15 +59,27 @@ def year_folders(filesystem: FileSystem, folder: str) -> dict[str, int]:
     return {path: year for path, year in years.items() if year in _INTEGERS}
 
 
+def gather_years(rows: DataFrame) -> DataFrame:
+    """Bring a small year into one task, and split a large one over many.
+
+    Files written from these tasks are sized by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return rows.toDF(*map(str.lower, rows.columns)).hint("rebalance", "anno")
+
+
+def fills_year_files(scan: DataFrame) -> bool:
+    """Whether a scan's tasks hold, on average, a full file's rows of each year that they have."""
+    pieces = scan.selectExpr("spark_partition_id() AS task", "anno").groupBy("task", "anno").count()
+    return (pieces.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
+
+
 def write_by_year(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
     """Write a new Parquet table with upper-case column names, in one folder per year.
 
-    Rebalancing gathers a small year in one task and splits a large one over many, so files are
-    sized by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, unless ``rows_per_file`` is less.
+    Each task writes its own files for every year that it holds; see ``gather_years``.
     """
     (
         rows.toDF(*map(str.upper, rows.columns))
-        .hint("rebalance", "ANNO")
         .write.partitionBy("ANNO")
         .option("maxRecordsPerFile", rows_per_file or 0)
         .parquet(folder)
@@ -108,15 +122,18 @@ class Store:
 
         Columns that older files lack are null, and an absent table or year has no rows.
         """
-        return self._scan(table, self._year_paths(table, years)).drop("file")
+        return self._scan(table, self._year_paths(table, years)).drop(*_PLACE)
+
+    def located(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
+        """A table, or some ``files`` of it, with each row's ``file`` and its ``row_no`` there.
 
-    def located(self, table: str) -> DataFrame:
-        """A table with the ``file`` that holds each row, as a path within the store."""
-        return self._scan(table, self._year_paths(table))
+        Files are named by their path within the store.
+        """
+        return self._scan(table, self._year_paths(table) if files is None else self._paths(files))
 
     def read_files(self, table: str, files: Sequence[str], unread: Sequence[str] = ()) -> DataFrame:
         """The rows in some files of a table, with nulls in place of the ``unread`` columns."""
-        return self._scan(table, [f"{self.root}/{file}" for file in files], unread).drop("file")
+        return self._scan(table, self._paths(files), unread).drop(*_PLACE)
 
     def register(self, years: Collection[int] | None = None) -> Register:
         return Register(lambda table: self.read(table, years))
@@ -141,21 +158,33 @@ class Store:
         state.notes |= notes
         self._save(state)
 
-    def replace(self, contents: Mapping[str, DataFrame], notes: dict | None = None) -> None:
-        """Make the given tables and logs all that the store holds."""
+    def replace(
+        self,
+        contents: Mapping[str, DataFrame],
+        notes: dict | None = None,
+        gathered: Collection[str] = (),
+    ) -> None:
+        """Make the given tables and logs all that the store holds.
+
+        Tables are shuffled by year, except for those that are ``gathered`` well enough already.
+        """
         self.recover()
         label = dated_label()
         state = _State("retiring", loaded=label, change=label, retired=[*TABLES, "audit"])
         state.notes |= notes or {}
-        self._change(state, contents)
+        self._change(state, _all_gathered(contents, gathered))
 
     def commit(
         self,
         additions: Mapping[str, DataFrame],
         retiring: Collection[str] = (),
         notes: dict | None = None,
+        gathered: Collection[str] = (),
     ) -> None:
-        """Add rows to tables and logs; take out the data files and whole logs in ``retiring``."""
+        """Add rows to tables and logs; take out the data files and whole logs in ``retiring``.
+
+        ``gathered`` is as in ``replace``.
+        """
         state = self._complete_state()
         state.phase, state.change = "retiring", dated_label()
         state.notes |= notes or {}
@@ -170,7 +199,7 @@ class Store:
             else:
                 state.retired_files += [f"{folder}/{name}" for name in names]
             state.changed[str(int(_YEAR_FOLDER.search(folder)[1]))] = state.change
-        self._change(state, additions)
+        self._change(state, _all_gathered(additions, gathered))
 
     def recover(self) -> None:
         """Finish a change whose files were all written but not yet all moved."""
@@ -202,6 +231,9 @@ class Store:
         else:
             rows.write.save(folder, "text" if name.endswith(".txt") else "parquet")
 
+    def _paths(self, files: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{file}" for file in files]
+
     def _year_paths(self, table: str, years: Collection[int] | None = None) -> list[str]:
         stored = year_folders(self.filesystem, self.folder(table))
         return [path for path, year in stored.items() if years is None or year in years]
@@ -210,7 +242,7 @@ class Store:
         schema = table_schema(table)
         self._complete_state()
         if not paths:
-            return small_frame(self.spark, [], f"{table_ddl(table)}, file string")
+            return small_frame(self.spark, [], f"{table_ddl(table)}, file string, row_no bigint")
         wanted = [field for field in schema if field.name not in unread]
         on_disk = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in wanted])
         reader = self.spark.read.schema(on_disk).option("basePath", self.folder(table))
@@ -219,7 +251,8 @@ class Store:
             for f in schema
         ]
         file = "url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B'))"
-        return reader.parquet(*paths).selectExpr(*columns, f"{file} AS file")
+        place = [f"{file} AS file", "_metadata.row_index AS row_no"]
+        return reader.parquet(*paths).selectExpr(*columns, *place)
 
     def _change(self, state: _State, contents: Mapping[str, DataFrame]) -> None:
         with self.filesystem.temporary_folder(self.root, "_change", keep_on_error=True) as change:
@@ -240,7 +273,8 @@ class Store:
             def write(name: str) -> None:
                 self.write(name, contents[name], f"{unfinished}/{_relative_folder(name)}")
 
-            side_by_side(self.spark, write, contents)
+            with settings(self.spark, OPEN_FILE_PER_FOLDER):
+                side_by_side(self.spark, write, contents)
             self.filesystem.move(unfinished, prepared)
 
     def _state(self) -> _State:
@@ -261,5 +295,14 @@ class Store:
         return state
 
 
+def _all_gathered(
+    contents: Mapping[str, DataFrame], gathered: Collection[str]
+) -> dict[str, DataFrame]:
+    return {
+        name: gather_years(rows) if name in TABLES and name not in gathered else rows
+        for name, rows in contents.items()
+    }
+
+
 def _relative_folder(name: str) -> str:
     return name if name in TABLES else f"audit/{name}"

@@ -15,6 +15,19 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes the session writes to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def run_together(spark, jobs, data_dir):
     """A future of each job's types and rows. Small jobs mostly wait, so they run side by side."""
 

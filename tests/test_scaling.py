@@ -10,11 +10,15 @@ from aidlake.operators import ordering
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.rollup import aid_details, aid_rollup
 from aidlake.operators.valuation import aid_parts
+from aidlake.plans.merge import merge_deliveries
 from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
 from aidlake.schema import TABLES, Register
 from aidlake.session import settings
+from aidlake.sources import marks
 from aidlake.sources.datasets import copy_to_store, open_register
-from tests.support.sessions import final_plan
+from aidlake.sources.store import Store
+from tests.support.samples import delivered, document, simple_aid
+from tests.support.sessions import final_plan, shuffled_bytes
 
 # Thresholds in proportion to small tables, so that Spark treats them as it would large ones.
 AS_IF_LARGE = {
@@ -26,6 +30,10 @@ AS_IF_LARGE = {
 }
 HOT_KEY = "string(if(id % 3 = 0, 0, id))"
 
+# A text that no shuffle can compress, and its size in all rows of a generated table.
+LONG_TEXT = "concat(sha2(string(id), 512), sha2(string(-id), 512))"
+LONG_TEXT_BYTES = 60_000 * 256
+
 
 def generated(spark, table, **columns):
     """A table from SQL expressions of the row's id; the other columns are all 1."""
@@ -135,3 +143,33 @@ def test_shared_join_plans_stay_slim(spark, sample_dir, job, scans, exchanges):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = job(open_register(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") <= scans and plan.count("Exchange") <= exchanges
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace({"aiuti": generated(spark, "aiuti", cor="id", descrizione_progetto=LONG_TEXT)})
+    corrected = [simple_aid(str(cor)) for cor in range(0, 60_000, 1000)]
+    deliveries = delivered(spark, {"a.xml": document(*corrected)})
+    shuffled = shuffled_bytes(spark, lambda: merge_deliveries(store, deliveries, ["aiuti"]))
+    assert 0 < shuffled < LONG_TEXT_BYTES / 4
+    kept = sorted(int(row.cor) for row in store.read("aiuti", [1]).select("cor").collect())
+    assert kept == [cor for cor in range(60_000) if cor % 1000]
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, marks.BROADCAST_BLOCKS])
+def test_marks_pick_exactly_the_matching_rows(spark, tmp_path, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(marks, "BROADCAST_BLOCKS", broadcast_blocks)
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace({"aiuti": generated(spark, "aiuti", cor="nullif(id % 7, 0)", anno="id % 2")})
+    keys = spark.sql("VALUES ('3'), ('3'), (NULL) AS keys (cor)")
+    with settings(spark, AS_IF_LARGE):
+        flagged = marks.Marks.of(store.located("aiuti"), keys).flagged(store.located("aiuti"))
+        assert flagged.where("is_marked = (cor <=> '3')").count() == 60_000
+
+
+@pytest.mark.parametrize(("years", "is_shuffled"), [(1, False), (40, True)])
+def test_a_copy_is_shuffled_only_to_avoid_small_files(spark, tmp_path, years, is_shuffled):
+    aids = generated(spark, "aiuti", anno=f"id % {years}", descrizione_progetto=LONG_TEXT)
+    aids.coalesce(2).write.parquet(f"{tmp_path}/aiuti.parquet")
+    shuffled = shuffled_bytes(spark, lambda: copy_to_store(spark, str(tmp_path), "aiuti"))
+    assert (shuffled > LONG_TEXT_BYTES / 4) == is_shuffled
