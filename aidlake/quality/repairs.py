@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aidlake.filesystem import FileSystem, TaskFiles
-from aidlake.sources.chunks import CHUNK_BYTES
+from aidlake.session import settings
+from aidlake.sources.blocks import BLOCK_BYTES, SMALL_BATCHES, in_blocks, streamed_files
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.framing import repair_blocks
 
+LARGEST_HELD_BYTES = 32 << 20
+
+_FILES_PER_BATCH = 1000
 _FIGURES = ["bytes_in", "bytes_out", "raw_removed", "references_removed"]
 _REPAIRED = pa.schema(
     {
@@ -39,8 +43,9 @@ def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
     The output is itself an archive, with the report's columns beside its own. Every other byte
     stays, whether or not the file is well-formed or UTF-8.
 
-    A file to which the archive only links is streamed into a copy within the output, to which the
-    new archive links. If it cannot be opened, its link is kept and its figures are null.
+    A file above ``LARGEST_HELD_BYTES``, or one to which the archive only links, is streamed into a
+    copy within the output, to which the new archive links. If a linked file cannot be opened, its
+    link is kept and its figures are null.
     """
     spark = archive.sparkSession
     filesystem = FileSystem(spark, output_path)
@@ -48,7 +53,9 @@ def write_repaired_archive(archive: DataFrame, output_path: str) -> DataFrame:
 
     def write(folder: str) -> None:
         repair = partial(_repair_files, *map(filesystem.qualified, (folder, output_path)))
-        Deliveries.in_archive(archive).files.mapInArrow(repair, schema).write.parquet(folder)
+        blocks = in_blocks(Deliveries.in_archive(archive).files)
+        with settings(spark, SMALL_BATCHES):
+            blocks.mapInArrow(repair, schema).write.parquet(folder)
 
     filesystem.replace(output_path, write)
     return spark.read.schema(schema).parquet(output_path).select("path", *_FIGURES, "sha256")
@@ -59,28 +66,48 @@ def _repair_files(
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
 
-    def repaired(file: dict) -> dict:
-        if not file["location"]:
-            figures = _copy_repaired(io.BytesIO(file["content"]), copy := io.BytesIO())
-            return {**file, **figures, "content": copy.getvalue()}
-        try:
-            source = files.open(file["location"])
-        except (FileNotFoundError, PermissionError):
-            return file
+    def linked(blocks: Iterable[bytes]) -> dict:
         # Each attempt of a task writes under its own name, so a retry cannot spoil a copy.
         name = f"_linked/{uuid.uuid4()}.xml"
-        with source, files.create(f"{folder}/{name}") as copy:
-            return {**file, **_copy_repaired(source, copy), "location": f"{published_as}/{name}"}
-
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(repaired, batch.to_pylist())), _REPAIRED)
-
-
-def _copy_repaired(source: BinaryIO, copy: BinaryIO) -> dict:
-    digest, removed = hashlib.sha256(), Counter()
-    for block, raw, references in repair_blocks(iter(partial(source.read, CHUNK_BYTES), b"")):
+        with files.create(f"{folder}/{name}") as copy:
+            figures = _copy_repaired(blocks, copy)
+        return {**figures, "content": None, "location": f"{published_as}/{name}"}
+
+    def repaired(file: dict, blocks: Iterable[bytes]) -> dict:
+        if file["location"]:
+            try:
+                source = files.open(file["location"])
+            except (FileNotFoundError, PermissionError):
+                return {}
+            with source:
+                return linked(iter(partial(source.read, BLOCK_BYTES), b""))
+        if file["held_bytes"] > LARGEST_HELD_BYTES:
+            return linked(blocks)
+        figures = _copy_repaired(blocks, copy := io.BytesIO())
+        return {**figures, "content": copy.getvalue()}
+
+    waiting, waiting_bytes = [], 0
+    for file, blocks in streamed_files(batches):
+        waiting.append(file | repaired(file, blocks))
+        waiting_bytes += file["held_bytes"]
+        if waiting_bytes >= BLOCK_BYTES or len(waiting) == _FILES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, _REPAIRED)
+            waiting, waiting_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, _REPAIRED)
+
+
+def _copy_repaired(blocks: Iterable[bytes], copy: BinaryIO) -> dict:
+    digest, figures = hashlib.sha256(), Counter(bytes_in=0)
+
+    def counted() -> Iterator[bytes]:
+        for block in blocks:
+            figures["bytes_in"] += len(block)
+            yield block
+
+    for block, raw, references in repair_blocks(counted()):
         copy.write(block)
         digest.update(block)
-        removed.update(raw_removed=raw, references_removed=references)
-    sizes = {"bytes_in": source.tell(), "bytes_out": copy.tell(), "size_bytes": copy.tell()}
-    return {**sizes, **removed, "sha256": digest.hexdigest()}
+        figures.update(raw_removed=raw, references_removed=references)
+    sizes = {"bytes_out": copy.tell(), "size_bytes": copy.tell()}
+    return {**sizes, **figures, "sha256": digest.hexdigest()}
