@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aidlake.filesystem import REPLACED, FileSystem, dated_label
 from aidlake.operators.rollup import ROLLUP_FILE_SCHEMA, aid_rollup
 from aidlake.schema import Register
-from aidlake.session import side_by_side, small_frame
+from aidlake.session import OPEN_FILE_PER_FOLDER, settings, side_by_side, small_frame
 from aidlake.sources.delimited import check_delimiter, read_delimited, write_delimited
 from aidlake.sources.store import Store
 
@@ -29,6 +29,9 @@ FORMATS = ("csv", "txt")
 _YEAR_IN_NAME = r"_(-?[0-9]+)\.[^./]*"
 _WRITE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
+# Where Spark may add a shuffle on meeting a hot key, the wide aid rows otherwise need only one.
+_ONE_SHUFFLE = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class YearExport:
@@ -132,8 +135,9 @@ class _RollupExport:
         errors = {}
         with self.filesystem.temporary_folder(self.filesystem.parent(self.prefix)) as folder:
             try:
-                rollup = aid_rollup(self.store.register(years))
-                write_delimited(rollup, f"{folder}/text", self.delimiter, folders_by=["anno"])
+                with settings(self.store.spark, _ONE_SHUFFLE | OPEN_FILE_PER_FOLDER):
+                    rollup = aid_rollup(self.store.register(years))
+                    write_delimited(rollup, f"{folder}/text", self.delimiter, folders_by=["anno"])
             except _WRITE_ERRORS as error:
                 if len(years) == 1:
                     return _logged(years[0], error)

@@ -68,9 +68,10 @@ def gather_years(rows: DataFrame) -> DataFrame:
 
 
 def fills_year_files(scan: DataFrame) -> bool:
-    """Whether a scan's tasks hold, on average, a full file's rows of each year that they have."""
+    """Whether writing a scan unshuffled costs at most one more file per ``ROWS_PER_FILE`` rows."""
     pieces = scan.selectExpr("spark_partition_id() AS task", "anno").groupBy("task", "anno").count()
-    return (pieces.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
+    more_files, rows = pieces.agg(F.count("*") - F.count_distinct("anno"), F.sum("count")).first()
+    return more_files * ROWS_PER_FILE <= (rows or 0)
 
 
 def write_by_year(rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:

@@ -10,6 +10,7 @@ from aidlake.operators import ordering
 from aidlake.operators.partitioning import split_join
 from aidlake.operators.rollup import aid_details, aid_rollup
 from aidlake.operators.valuation import aid_parts
+from aidlake.plans.export import export_rollup, require_success
 from aidlake.plans.merge import merge_deliveries
 from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
 from aidlake.schema import TABLES, Register
@@ -28,6 +29,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
+NO_FORCED_SPLITS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
 HOT_KEY = "string(if(id % 3 = 0, 0, id))"
 
 # A text that no shuffle can compress, and its size in all rows of a generated table.
@@ -173,3 +175,17 @@ def test_a_copy_is_shuffled_only_to_avoid_small_files(spark, tmp_path, years, is
     aids.coalesce(2).write.parquet(f"{tmp_path}/aiuti.parquet")
     shuffled = shuffled_bytes(spark, lambda: copy_to_store(spark, str(tmp_path), "aiuti"))
     assert (shuffled > LONG_TEXT_BYTES / 4) == is_shuffled
+
+
+def test_an_export_shuffles_the_aids_once_whatever_the_session(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace(
+        {
+            "aiuti": generated(spark, "aiuti", cor="id", descrizione_progetto=LONG_TEXT),
+            "componenti": generated(spark, "componenti"),
+        }
+    )
+    with settings(spark, AS_IF_LARGE | NO_FORCED_SPLITS):
+        prefix = f"{tmp_path}/rollup/aids"
+        shuffled = shuffled_bytes(spark, lambda: require_success(export_rollup(store, prefix)))
+    assert shuffled < 1.5 * LONG_TEXT_BYTES
