@@ -186,9 +186,9 @@ class TaskFiles:
         filesystem.create_dir(posixpath.dirname(path))
         return filesystem.open_output_stream(path, compression=None)
 
-    def write(self, location: str, content: bytes) -> str:
+    def write(self, location: str, blocks: Iterable[bytes]) -> str:
         with self.create(location) as file:
-            file.write(content)
+            file.writelines(blocks)
         return location
 
 

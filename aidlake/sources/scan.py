@@ -25,6 +25,8 @@ from aidlake.functions.amounts import total
 from aidlake.operators.partitioning import split_join
 from aidlake.schema import TABLES
 from aidlake.scratch import new_folder, stage_measured
+from aidlake.session import settings
+from aidlake.sources.blocks import SMALL_BATCHES, in_blocks, streamed_files
 from aidlake.sources.chunks import Chunk
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.markup import Part, StrictReader, Unloadable
@@ -74,8 +76,9 @@ class Scan:
 def scan(deliveries: Deliveries, extraction: Extraction) -> Scan:
     """Read every file once, into the shared folder."""
     files = deliveries.files
-    in_place = "content" in files.columns
-    rows, totals = _read(files if in_place else _ranges(files, deliveries), deliveries, extraction)
+    sources = in_blocks(files) if "content" in files.columns else _ranges(files, deliveries)
+    with settings(files.sparkSession, SMALL_BATCHES):
+        rows, totals = _read(sources, deliveries, extraction)
     if totals["put_off"]:
         put_off = _summaries(rows).where("location IS NOT NULL")
         more, more_totals = _read(_ranges(put_off, deliveries), deliveries, extraction)
@@ -173,23 +176,22 @@ class _Task:
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = TaskFiles()
-        sources = (source for batch in batches for source in batch.to_pylist())
-        rows = (row for source in sources for row in self._rows(source, files))
+        rows = (row for source in streamed_files(batches) for row in self._rows(*source, files))
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(self.schema)))
 
-    def _rows(self, source: dict, files: TaskFiles) -> Iterator[tuple]:
-        number, content = source.get("chunk_no", 0), source.get("content") or b""
+    def _rows(self, source: dict, blocks: Iterator[bytes], files: TaskFiles) -> Iterator[tuple]:
+        number = source.get("chunk_no", 0)
         key = source["path"], source["modified_at"], number
-        size = source["size_bytes"] if source["location"] else len(content)
+        size = source["size_bytes"] if source["location"] else source.get("held_bytes", 0)
         summary = {"size_bytes": size, **dict.fromkeys(COUNTS, 0)}
         if "chunk_no" in source:
             open_file = partial(files.open, source["location"])
         elif not source["location"] and size <= self.chunk_bytes:
-            open_file = partial(pa.BufferReader, content)
+            open_file = partial(pa.BufferReader, b"".join(blocks))
         else:
             # A large archived file is put off until it lies where many tasks can read it.
-            location = source["location"] or files.write(f"{self.unpacked}/{uuid.uuid4()}", content)
+            location = source["location"] or files.write(f"{self.unpacked}/{uuid.uuid4()}", blocks)
             yield *key, None, summary | {"location": location}, None
             return
         chunk, counts = Chunk(open_file, size, number, self.chunk_bytes), Counter()

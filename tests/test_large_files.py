@@ -5,6 +5,7 @@ import hashlib
 from aidlake.filesystem import TaskFiles
 from aidlake.quality import jobs as quality
 from aidlake.sources.blocks import BLOCK_BYTES, in_blocks, streamed_files
+from aidlake.streaming import jobs as streaming
 from tests.support.large_files import (
     FEW_BLOCKS,
     RECORDS,
@@ -34,3 +35,10 @@ def test_a_large_file_is_repaired_in_blocks(spark, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/repaired_files").first()
     with TaskFiles().open(stored.location) as copy:
         assert hashlib.sha256(copy.read()).hexdigest() == digest
+
+
+def test_the_monitor_reads_a_large_file_in_blocks(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        day = streaming.stream_delivery_monitor(spark, write_large_archive(tmp_path)).first()
+    assert max(sizes.value) < FEW_BLOCKS
+    assert day[1:] == (1, len(large_document()), 0, 0, RECORDS)
