@@ -3,6 +3,7 @@
 import hashlib
 
 from aidlake.filesystem import TaskFiles
+from aidlake.plans import jobs as plans
 from aidlake.quality import jobs as quality
 from aidlake.sources.blocks import BLOCK_BYTES, in_blocks, streamed_files
 from aidlake.streaming import jobs as streaming
@@ -13,7 +14,7 @@ from tests.support.large_files import (
     python_batches,
     write_large_archive,
 )
-from tests.support.samples import archive
+from tests.support.samples import archive, table
 
 
 def test_blocks_add_up_to_their_files_even_if_others_are_left_unread(spark):
@@ -42,3 +43,12 @@ def test_the_monitor_reads_a_large_file_in_blocks(spark, tmp_path):
         day = streaming.stream_delivery_monitor(spark, write_large_archive(tmp_path)).first()
     assert max(sizes.value) < FEW_BLOCKS
     assert day[1:] == (1, len(large_document()), 0, 0, RECORDS)
+
+
+def test_a_merge_reads_a_large_file_in_blocks(spark, tmp_path):
+    for name in ("componenti", "strumenti"):
+        table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
+    with python_batches(spark) as sizes:
+        year = plans.delivery_merge_children(spark, write_large_archive(tmp_path)).first()
+    assert max(sizes.value) < FEW_BLOCKS
+    assert year.components_after == year.instruments_after == RECORDS
