@@ -52,3 +52,9 @@ def test_a_merge_reads_a_large_file_in_blocks(spark, tmp_path):
         year = plans.delivery_merge_children(spark, write_large_archive(tmp_path)).first()
     assert max(sizes.value) < FEW_BLOCKS
     assert year.components_after == year.instruments_after == RECORDS
+
+
+def test_a_load_reads_a_large_file_in_blocks(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        instruments = plans.xml_ingest_instruments(spark, write_large_archive(tmp_path))
+    assert max(sizes.value) < FEW_BLOCKS and instruments.count() == RECORDS
