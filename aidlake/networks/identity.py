@@ -12,7 +12,7 @@ from aidlake.functions.codes import beneficiary
 from aidlake.functions.text import comparable_name
 from aidlake.operators.graph import connected_components
 from aidlake.operators.pairs import similar_texts
-from aidlake.operators.partitioning import split_join, spread
+from aidlake.operators.partitioning import split_join
 from aidlake.schema import Register
 from aidlake.scratch import stage
 
@@ -57,5 +57,5 @@ def similar_names(aids: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Data
         .select(F.col(_REGION).alias("block"), comparable_name(F.col(_NAME)).alias("text"))
         .distinct()
     )
-    pairs = similar_texts(spread(stage(names, "names"), "text"), threshold)
+    pairs = similar_texts(names, threshold)
     return pairs.toDF(_REGION, "name_a", "name_b", "similarity")

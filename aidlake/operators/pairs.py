@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidlake.functions.amounts import total
 from aidlake.functions.text import trigrams
 from aidlake.operators.partitioning import split_join
-from aidlake.scratch import stage
+from aidlake.scratch import stage, stage_measured
+from aidlake.session import settings
 
 # The most entries of each side that meet under one join key.
 TILE_ROWS = 256
 
-# A bucket in which more texts than this look for a partner is split by a further gram.
+# A bucket in which more texts than this look for a partner is split by further grams.
 CROWD = 48
 
+# The texts of a bucket that one task splits and joins; a task gets about as many in all.
+TASK_TEXTS = 50_000
+
+# So many of the commonest grams are ordered by their counts. All others count as equally rare:
+# any order that all texts share finds the same pairs.
+RANKED_GRAMS = 200_000
+
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # Two different sets that are at least 3/4 alike share this many grams or more.
 _LONGEST_SIGNATURE = 3
 _PARITIES = ["parity_0", "parity_1"]
@@ -30,11 +41,11 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     similarity. Only texts that share one of their few rarest grams can be that alike, so only
     those meet (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Where such a gram is still
     common, its bucket is split by the second and third shared gram. No true pair is lost.
+
+    A text is shuffled only to its first buckets. Their many parts exist just within the tasks.
     """
     if not Fraction(3, 4) <= threshold <= 1:
         raise ValueError("the threshold must be between 3/4 and 1")
-    entries = _signatures(stage(_with_rarest_grams(texts, threshold), "grams"), threshold)
-    entries = entries.drop("rarest")
     sizes = F.col("size_a") + F.col("size_b")
     # Shared grams cancel out in the parity bits, so each bit left is a gram that one text lacks.
     differing_bits = sum(
@@ -43,7 +54,7 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     unshared_at_least = F.greatest(differing_bits, F.col("skipped_a") + F.col("skipped_b"))
     shared = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
     candidates = (
-        _meetings(entries.where(_may_be_the_smaller(threshold)), entries)
+        _sharing_rare_grams(stage(_with_rarest_grams(texts, threshold), "grams"), threshold)
         .where(_reaches((sizes - unshared_at_least) / 2, sizes, threshold))
         .where("block_a = block_b AND size_a <= size_b AND text_a <> text_b")
         .select(
@@ -55,11 +66,10 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
         .withColumn("shared", shared)
     )
-    return (
-        stage(candidates, "candidates")
-        .where(_reaches(F.col("shared"), F.col("sizes"), threshold))
-        .selectExpr("block", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
-    )
+    with settings(texts.sparkSession, _JOIN_IN_PLACE):
+        candidates = stage(candidates, "candidates")
+    alike = candidates.where(_reaches(F.col("shared"), F.col("sizes"), threshold))
+    return alike.selectExpr("block", "text_a", "text_b", "shared / (sizes - shared) AS similarity")
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
@@ -135,7 +145,10 @@ def _may_be_the_smaller(threshold: Fraction) -> Column:
 
 
 def _with_rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    texts, found = stage_measured(texts, "texts", F.count("*").alias("texts"))
+    texts = texts.repartition(_tasks(texts, found["texts"]), "text")
     grams = texts.withColumn("gram", F.explode(trigrams(F.col("text"))))
+    common = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_GRAMS)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     word = f"pmod(xxhash64(gram), {len(_PARITIES)})"
     parities = [
@@ -143,31 +156,53 @@ def _with_rarest_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
         for number, name in enumerate(_PARITIES)
     ]
     return (
-        split_join(grams, grams.groupBy("gram").count(), ["gram"])
+        grams.join(F.broadcast(stage(common, "common-grams")), "gram", "left")
         .groupBy("text", "block")
         .agg(F.count("*").alias("size"), by_rarity.alias("rarest"), *parities)
         .withColumn("rarest", F.slice("rarest", 1, _may_skip(threshold) + _LONGEST_SIGNATURE))
     )
 
 
-def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Put each text in a bucket for every gram that could be the first it shares with a partner.
+def _tasks(rows: DataFrame, count: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / TASK_TEXTS))
 
-    Crowded buckets are refined by the next shared gram. ``skipped`` counts the grams passed over
-    on the way, which a partner met in that bucket is taken to lack.
+
+def _sharing_rare_grams(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Texts side by side wherever a gram could be the first that they share, as _a and _b.
+
+    A bucket above ``TASK_TEXTS`` is cut into strips, and every two strips form a tile. In its task,
+    a crowded tile is split by the next shared grams. ``skipped`` counts the grams passed over on
+    the way, which a partner met there is taken to lack.
     """
-    unsettled = texts.withColumns({"bucket": F.xxhash64("block"), "skipped": F.lit(0)})
-    settled = []
-    for taken in range(_LONGEST_SIGNATURE):
-        skipped = F.explode(F.sequence("skipped", _may_skip(threshold)))
-        bucket = F.xxhash64("bucket", F.get("rarest", F.col("skipped") + taken))
-        entries = unsettled.withColumn("skipped", skipped).withColumn("bucket", bucket)
-        if taken + 1 == _LONGEST_SIGNATURE:
-            break
-        seekers = entries.where(_may_be_the_smaller(threshold)).groupBy("bucket").count()
-        crowded = stage(seekers.where(F.col("count") > CROWD).select("bucket"), "crowded")
-        if crowded.isEmpty():
-            break
-        settled.append(split_join(entries, crowded, ["bucket"], "left_anti"))
-        unsettled = split_join(entries, crowded, ["bucket"], "left_semi")
-    return reduce(DataFrame.unionByName, [*settled, entries])
+    seeks = _may_be_the_smaller(threshold)
+    entries = texts.withColumn("skipped", F.explode(F.sequence(F.lit(0), _may_skip(threshold))))
+    entries = entries.withColumn("bucket", F.xxhash64("block", F.get("rarest", "skipped")))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("texts"),
+        F.ceil(F.count("*") / TASK_TEXTS).alias("strips"),
+        (F.count_if(seeks) > CROWD).alias("crowded"),
+    )
+    tiled_texts = total(F.col("texts") * F.col("strips")).alias("texts")
+    buckets, found = stage_measured(buckets, "buckets", tiled_texts)
+    large = stage(buckets.where("crowded OR strips > 1").drop("texts"), "large-buckets")
+    entries = split_join(entries, large, ["bucket"], "left").fillna({"strips": 1, "crowded": False})
+    tile = ["bucket", "strip_a", "strip_b"]
+    kept = ["block", "text", "size", "skipped", *_PARITIES]
+
+    def side(own: str, other: str, wanted: Column) -> DataFrame:
+        rows = (
+            entries.where(wanted)
+            .withColumn(f"strip_{own}", F.pmod(F.xxhash64("text"), F.col("strips")))
+            .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+            .repartition(_tasks(texts, found["texts"]), *tile)
+            .withColumn("part", F.lit(0))
+        )
+        for taken in range(1, _LONGEST_SIGNATURE):
+            furthest = F.when(F.col("crowded"), _may_skip(threshold)).otherwise(F.col("skipped"))
+            gram = F.when(F.col("crowded"), F.get("rarest", F.col("skipped") + taken))
+            rows = rows.withColumn("skipped", F.explode(F.sequence("skipped", furthest)))
+            rows = rows.where(wanted).withColumn("part", F.xxhash64("part", gram))
+        return rows.select(*tile, "part", *[F.col(name).alias(f"{name}_{own}") for name in kept])
+
+    seekers = side("a", "b", seeks).hint("shuffle_hash")
+    return seekers.join(side("b", "a", F.lit(True)), [*tile, "part"]).drop(*tile, "part")

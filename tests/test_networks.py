@@ -16,6 +16,7 @@ from aidlake.session import settings, small_frame
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import arrow_table
+from tests.support.sessions import shuffled_bytes
 
 BENEFICIARY = "codice_fiscale_beneficiario"
 MEMBERSHIPS = "node string, group string"
@@ -168,3 +169,25 @@ def test_no_pair_is_lost_when_every_bucket_is_crowded(spark, monkeypatch):
     frame = small_frame(spark, sorted(texts), "block string, text string")
     assert len(similar(texts)) > 100
     assert_same_rows(pairs.similar_texts(frame, Fraction(4, 5)), similar(texts))
+
+
+def test_no_pair_is_lost_between_strips_or_among_unranked_grams(spark, monkeypatch):
+    chance = random.Random(3)
+    drawn = [chance.choices("ab🌱", [4, 4, 1], k=chance.randint(1, 30)) for _ in range(400)]
+    texts = {(chance.choice("NS"), "".join(letters)) for letters in drawn}
+    monkeypatch.setattr(pairs, "CROWD", 20)
+    monkeypatch.setattr(pairs, "TASK_TEXTS", 30)
+    monkeypatch.setattr(pairs, "RANKED_GRAMS", 5)
+    frame = small_frame(spark, sorted(texts), "block string, text string")
+    assert len(similar(texts)) > 50
+    assert_same_rows(pairs.similar_texts(frame, Fraction(4, 5)), similar(texts))
+
+
+def test_crowded_buckets_add_nothing_to_the_shuffle(spark, monkeypatch):
+    texts = spark.range(3000).selectExpr("'region' AS block", "md5(string(id)) AS text")
+
+    def shuffled(crowd):
+        monkeypatch.setattr(pairs, "CROWD", crowd)
+        return shuffled_bytes(spark, lambda: pairs.similar_texts(texts, Fraction(4, 5)))
+
+    assert shuffled(0) < 1.1 * shuffled(3000)
