@@ -14,7 +14,7 @@ from tests.support.large_files import (
     python_batches,
     write_large_archive,
 )
-from tests.support.samples import archive, table
+from tests.support.samples import archive, document, simple_aid, table
 
 
 def test_blocks_add_up_to_their_files_even_if_others_are_left_unread(spark):
@@ -58,3 +58,11 @@ def test_a_load_reads_a_large_file_in_blocks(spark, tmp_path):
     with python_batches(spark) as sizes:
         instruments = plans.xml_ingest_instruments(spark, write_large_archive(tmp_path))
     assert max(sizes.value) < FEW_BLOCKS and instruments.count() == RECORDS
+
+
+def test_many_small_files_reach_python_a_few_at_a_time(spark, tmp_path):
+    files = {f"{n}.xml": document(simple_aid(str(n), note="x" * 100_000)) for n in range(300)}
+    archive(spark, files).write.parquet(f"{tmp_path}/xml_files.parquet")
+    with python_batches(spark) as sizes:
+        aids = plans.xml_ingest_aids(spark, str(tmp_path))
+    assert max(sizes.value) < FEW_BLOCKS and aids.count() == len(files)
