@@ -66,3 +66,10 @@ def test_many_small_files_reach_python_a_few_at_a_time(spark, tmp_path):
     with python_batches(spark) as sizes:
         aids = plans.xml_ingest_aids(spark, str(tmp_path))
     assert max(sizes.value) < FEW_BLOCKS and aids.count() == len(files)
+
+
+def test_the_amount_audit_reads_a_large_file_in_blocks(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        fields = quality.xml_amount_audit(spark, write_large_archive(tmp_path)).collect()
+    assert max(sizes.value) < FEW_BLOCKS
+    assert [field.parsed for field in fields] == [RECORDS, RECORDS]
