@@ -11,6 +11,11 @@ from aidlake.functions.amounts import total
 from aidlake.functions.text import non_empty
 from aidlake.operators.normalize import has_grant_key
 from aidlake.schema import AID_KEY, COMPONENT_KEY, Register
+from aidlake.scratch import stage
+from aidlake.session import settings
+
+# A task holds the distinct values of all that it reads, which take many times their stored size.
+PROFILED_BYTES_PER_TASK = 8 << 20
 
 # For each kind of code: its table, the column of the code and the column of its label.
 CODE_LISTS = {
@@ -23,7 +28,10 @@ CODE_LISTS = {
 
 
 def column_profile(register: Register) -> DataFrame:
-    """Nulls, empty texts, exact distinct values and greatest length per text column and year."""
+    """Nulls, empty texts, exact distinct values and greatest length per text column and year.
+
+    Both the tasks that read and those that count grow in number with the tables, not in size.
+    """
     cell = ["table_name", "anno", "column_name"]
     value, rows = F.col("value"), F.col("count")
 
@@ -32,8 +40,9 @@ def column_profile(register: Register) -> DataFrame:
         values = table.unpivot("anno", texts, "column_name", "value")
         return values.withColumn("table_name", F.lit(name)).groupBy(*cell, "value").count()
 
-    counts = [value_counts(name, table) for name, table in register.tables().items()]
-    return (
+    tables = register.tables()
+    counts = [value_counts(name, table) for name, table in tables.items()]
+    profile = (
         reduce(DataFrame.union, counts)
         .groupBy(cell)
         .agg(
@@ -44,6 +53,15 @@ def column_profile(register: Register) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
+    spark = profile.sparkSession
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(PROFILED_BYTES_PER_TASK)}):
+        tasks = max(1, *[table.rdd.getNumPartitions() for table in tables.values()])
+        counting = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with settings(spark, counting):
+            return stage(profile, "profile")
 
 
 def broken_links(register: Register) -> DataFrame:

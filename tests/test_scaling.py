@@ -13,6 +13,7 @@ from aidlake.operators.valuation import aid_parts
 from aidlake.plans.export import export_rollup, require_success
 from aidlake.plans.merge import merge_deliveries
 from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
+from aidlake.quality import profiles
 from aidlake.schema import TABLES, Register
 from aidlake.session import settings
 from aidlake.sources import marks
@@ -189,3 +190,16 @@ def test_an_export_shuffles_the_aids_once_whatever_the_session(spark, tmp_path):
         prefix = f"{tmp_path}/rollup/aids"
         shuffled = shuffled_bytes(spark, lambda: require_success(export_rollup(store, prefix)))
     assert shuffled < 1.5 * LONG_TEXT_BYTES
+
+
+def test_a_profile_counts_larger_tables_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiles, "PROFILED_BYTES_PER_TASK", 1 << 20)
+    for table in TABLES:
+        generated(spark, table, cup=LONG_TEXT).write.parquet(f"{tmp_path}/{table}.parquet")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    profile = profiles.column_profile(open_register(spark, str(tmp_path)))
+    assert profile.where("column_name = 'cup'").first().distinct_values == 60_000
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    counting = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in counting) >= LONG_TEXT_BYTES >> 20
