@@ -21,6 +21,9 @@ YEARLY_DECAY = 0.8
 # Added to each circle's total weight, so that a chance match in a tiny circle counts for little.
 PRIOR_WEIGHT = 150
 
+# A firm with up to this many measures carries them as a list to the circles that it consults.
+LISTED_MEASURES = 32
+
 _EVERYONE = "everyone"
 _BASELINE = "everyone, unweighted"
 _RANKS_PER_RUN = 10_000
@@ -48,7 +51,7 @@ def recommend_measures(
     uses = received.where(is_training).groupBy("beneficiary", "car")
     uses = stage(uses.agg(weight.alias("weight"), F.max("circle").alias("circle")), "uses")
     shares = stage(_shares(uses), "shares")
-    candidates = stage(_candidates(uses, shares, places), "candidates")
+    candidates = _candidates(uses, shares, places)
     is_baseline = F.col("circle") == _BASELINE
     suggestions = stage(_best(candidates.where(~is_baseline), places), "suggestions")
     popular = _best(candidates.where(is_baseline), places)
@@ -62,7 +65,7 @@ def recommend_measures(
     return Evaluated(suggestions, "hits", *scores)
 
 
-def _measure_circle(measure: str) -> Column:
+def _measure_circle(measure: Column | str) -> Column:
     return F.concat(F.lit("measure "), measure)
 
 
@@ -113,9 +116,38 @@ def _candidates(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
     further down could be among a beneficiary's best.
     """
     used = uses.groupBy("beneficiary").agg(F.count("*").alias("used"))
+    busy = stage(used.where(F.col("used") > LISTED_MEASURES), "busy-firms")
+    few = _from_lists(split_join(uses, busy, ["beneficiary"], "left_anti"), shares, places)
+    few = stage(few, "candidates").select("beneficiary", "circle", F.inline("unused"))
+    if busy.isEmpty():
+        return few
+    many = _from_rows(stage(split_join(uses, busy, ["beneficiary"]), "busy-uses"), shares, places)
+    return few.unionByName(stage(many, "candidates"))
+
+
+def _from_lists(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
+    """One row for each firm and circle, with the circle's best ``unused`` measures in a list."""
+    ranked = F.collect_list(F.struct("rank", F.struct("car", "score").alias("offer")))
+    leading = shares.where(F.col("rank") <= LISTED_MEASURES + places)
+    heads = leading.groupBy("circle").agg(F.sort_array(ranked)["offer"].alias("head"))
+    firms = uses.groupBy("beneficiary").agg(
+        F.collect_list("car").alias("own"), F.collect_set("circle").alias("regions")
+    )
+    of_measures = F.transform("own", _measure_circle)
+    circles = F.concat(F.lit([_EVERYONE, _BASELINE]), "regions", of_measures)
+    consulted = firms.select("beneficiary", "own", F.explode(circles).alias("circle"))
+    offers = F.slice("head", 1, F.size("own") + places)
+    unused = F.filter(offers, lambda offer: ~F.array_contains("own", offer["car"]))
+    return split_join(consulted, heads, ["circle"]).select(
+        "beneficiary", "circle", F.slice(unused, 1, places).alias("unused")
+    )
+
+
+def _from_rows(uses: DataFrame, shares: DataFrame, places: int) -> DataFrame:
+    """One row for each firm, circle and measure, so that many tasks share a very busy firm."""
     lengths = shares.where("rank = 1").select("circle", "ranks")
-    consulted = uses.select("beneficiary", _circles(_measure_circle("car"))).distinct()
-    consulted = split_join(split_join(consulted, used, ["beneficiary"]), lengths, ["circle"])
+    consulted = uses.select("beneficiary", "used", _circles(_measure_circle("car"))).distinct()
+    consulted = split_join(consulted, lengths, ["circle"])
     offered = split_join(_wanted_ranks(consulted, places), shares, ["circle", "rank"])
     return offered.drop("rank", "ranks").join(uses, ["beneficiary", "car"], "left_anti")
 

@@ -19,10 +19,12 @@ from aidlake.models.segments import segment_beneficiaries
 from aidlake.models.topics import assign_topics
 from aidlake.operators.valuation import aid_values
 from aidlake.schema import Register
+from aidlake.session import settings
 from aidlake.sources.datasets import open_register
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, connect
 from tests.support.samples import register
+from tests.support.sessions import shuffled_bytes
 
 
 def one_part_each(spark, aids):
@@ -240,3 +242,23 @@ def test_every_aid_gets_its_own_place(spark, data_dir):
     assert [row.place for row in ranked] == list(range(1, aids + 1))
     scores = [row.score for row in ranked]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
+
+
+def test_listed_measures_give_the_same_suggestions_with_less_shuffling(spark, monkeypatch):
+    aids = spark.range(6000).selectExpr(
+        "string(id div 12) AS codice_fiscale_beneficiario",
+        "string(pmod(hash(id), 60)) AS car",
+        "string(nullif(id % 3, 0)) AS regione_beneficiario",
+        "int(2018 + id % 5) AS anno",
+    )
+
+    def run(listed):
+        monkeypatch.setattr("aidlake.models.recommendations.LISTED_MEASURES", listed)
+        results = []
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            shuffled = shuffled_bytes(spark, lambda: results.append(recommend_measures(aids)))
+        return results[0].predictions, shuffled
+
+    (from_lists, few_bytes), (from_rows, many_bytes) = run(12), run(0)
+    assert_same_rows(from_lists, from_rows)
+    assert few_bytes < 0.6 * many_bytes
