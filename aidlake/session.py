@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, wraps
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+# A task that writes to a few folders keeps a file open in each, instead of sorting all its rows.
+OPEN_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # Results never depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
+    **OPEN_FILE_PER_FOLDER,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -25,8 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A task that writes to a few folders keeps a file open in each, instead of sorting all its rows.
-OPEN_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# For each session and setting: its own value, and then that of each open ``settings`` block.
+_overrides: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_overrides_lock = Lock()
 
 
 def build_session(
@@ -41,15 +47,26 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings of a session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    """Change some settings of a session for the length of a block.
+
+    Where blocks of several threads overlap, a setting is restored only when the last one ends.
+    """
+    block, changed = object(), []
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in values.items():
+                _overrides.setdefault((spark, key), {None: spark.conf.get(key)})[block] = value
+                changed.append(key)
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _overrides_lock:
+            for key in changed:
+                wanted = _overrides[spark, key]
+                del wanted[block]
+                if len(wanted) == 1:
+                    del _overrides[spark, key]
+                spark.conf.set(key, next(reversed(wanted.values())))
 
 
 def small_frame(

@@ -1,6 +1,7 @@
 """Properties of the executed plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from aidlake.operators.partitioning import split_join
 from aidlake.operators.rollup import aid_details, aid_rollup
 from aidlake.operators.valuation import aid_parts
 from aidlake.plans.export import export_rollup, require_success
+from aidlake.plans.jobs import rollup_mixed_layouts
 from aidlake.plans.merge import merge_deliveries
 from aidlake.plans.query import TOTALS_BY_REGULATION, run_query
 from aidlake.quality import profiles
@@ -19,7 +21,7 @@ from aidlake.session import settings
 from aidlake.sources import marks
 from aidlake.sources.datasets import copy_to_store, open_register
 from aidlake.sources.store import Store
-from tests.support.samples import delivered, document, simple_aid
+from tests.support.samples import NEWER_COLUMNS, delivered, document, simple_aid
 from tests.support.sessions import final_plan, shuffled_bytes
 
 # Thresholds in proportion to small tables, so that Spark treats them as it would large ones.
@@ -203,3 +205,24 @@ def test_a_profile_counts_larger_tables_in_more_tasks(spark, tmp_path, monkeypat
     jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
     counting = [max(job.stageIds) for job in jobs if len(job.stageIds) > 1]
     assert max(tracker.getStageInfo(stage).numTasks for stage in counting) >= LONG_TEXT_BYTES >> 20
+
+
+def test_storing_and_exporting_two_layouts_shuffles_the_newer_aids_once(spark, tmp_path):
+    for table in TABLES:
+        rows = generated(spark, table, cor="id", descrizione_progetto=LONG_TEXT)
+        rows.coalesce(2).write.parquet(f"{tmp_path}/{table}.parquet")
+    generated(spark, "aiuti").drop(*NEWER_COLUMNS).write.parquet(f"{tmp_path}/aiuti_old.parquet")
+    with settings(spark, NO_FORCED_SPLITS):
+        shuffled = shuffled_bytes(spark, lambda: rollup_mixed_layouts(spark, str(tmp_path)))
+    assert shuffled < 1.5 * LONG_TEXT_BYTES
+
+
+def test_a_setting_lasts_until_the_last_of_overlapping_jobs_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with ExitStack() as first_job:
+        first_job.enter_context(settings(spark, {key: "7"}))
+        with settings(spark, {key: "7"}):
+            first_job.close()
+            assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == before
