@@ -16,7 +16,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
-from aidlake.sources.framing import RECORD_END, declared_encoding, extends_ascii, repair
+from aidlake.sources.framing import (
+    RECORD_END,
+    declared_encoding,
+    extends_ascii,
+    repair,
+    repair_blocks,
+)
 from aidlake.sources.markup import Part, StrictReader, Unloadable
 
 CHUNK_BYTES = 4 << 20
@@ -29,6 +35,10 @@ _HEAD_BYTES = 256 << 10
 _SEARCH_STEP_BYTES = 64 << 10
 _TAG_BYTES = 256
 
+# An element that is never closed would take in all the rest of its file. So before a task holds
+# much more than this of one element, it makes sure that the element ends.
+_UNCHECKED_BYTES = 2 << 20
+
 
 @dataclass
 class Chunk:
@@ -61,8 +71,10 @@ class Chunk:
         return self._from(start, reader, supposed) if start else iter(())
 
     def _from(self, place: int, reader: StrictReader, supposed: list | None) -> Iterator[Part]:
-        held = b""
+        held, last_part_at, ahead = b"", place, reader.look_ahead(self._rest(place))
         for number in range(self.number + 1, math.ceil(self.size / self.chunk_bytes)):
+            if place - last_part_at > _UNCHECKED_BYTES:
+                next(ahead, None)
             cut = self._cut(number)
             end = cut or max(place, (number + 1) * self.chunk_bytes)
             block, held, place = held + self._read(place, end), b"", end
@@ -70,13 +82,20 @@ class Chunk:
                 # Stopping before a tag splits neither a character nor a character reference.
                 last_tag = max(block.rfind(b"<"), 0)
                 block, held = block[:last_tag], block[last_tag:]
-            yield from reader.read(repair(block)[0])
+            for part in reader.read(repair(block)[0]):
+                last_part_at = place
+                yield part
             if cut and supposed is not None and reader.context() == supposed:
                 self.successor = number
                 return
         yield from reader.read(repair(held + self._read(place, self.size))[0])
         yield from reader.close()
 
+    def _rest(self, place: int) -> Iterator[bytes]:
+        starts = range(place, self.size, self.chunk_bytes)
+        blocks = (self._read(start, start + self.chunk_bytes) for start in starts)
+        return (repaired for repaired, *_ in repair_blocks(blocks))
+
     def _cut(self, number: int) -> int | None:
         offsets = range(number * self.chunk_bytes, min((number + 1) * self.chunk_bytes, self.size))
         for start in offsets[::_SEARCH_STEP_BYTES]:

@@ -5,16 +5,20 @@ All are thin layers over the standard library's streaming XML parser, and hold o
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
-from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
+from xml.etree.ElementTree import Element, ParseError, XMLParser, XMLPullParser, fromstring
 from xml.sax.saxutils import quoteattr
 
 from aidlake.sources.framing import RECORD, RECORD_END, RECORD_START, mended
 
 _SECTION_END = re.compile(rb"-->|]]>|\?>")
 _NEVER_WELL_FORMED = "\x01"
+_INVALID_BYTE = re.compile("[\udc80-\udcff]")
+_CHARACTERS_PER_FEED = 64 << 10
 
 
 class Part(NamedTuple):
@@ -36,6 +40,20 @@ def local_name(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
+class _RecordCounts:
+    """A parser target that builds nothing. A record within another is finished with that one."""
+
+    open = finished = 0
+
+    def start(self, tag: str, _attributes: dict) -> None:
+        self.open += local_name(tag) == RECORD
+
+    def end(self, tag: str) -> None:
+        if local_name(tag) == RECORD:
+            self.open -= 1
+            self.finished += not self.open
+
+
 class StrictReader:
     """Any fault fails the file."""
 
@@ -45,6 +63,8 @@ class StrictReader:
         self._open: list[tuple[Element, list]] = []
         self._declared: list[tuple[str, str]] = []
         self._record: Element | None = None
+        self._finished_records = 0
+        self._head = b""
         self._after_tag = False
 
     def whole(self, content: bytes) -> Iterator[Part]:
@@ -57,7 +77,27 @@ class StrictReader:
 
     def read(self, block: bytes) -> Iterator[Part]:
         """Read the next block, which must not end within a character."""
-        return iter(self._feed_to_end(block))
+        return self._feed_to_end(block)
+
+    def look_ahead(self, blocks: Iterable[bytes]) -> Iterator[None]:
+        """Each step fails as reading on to the end of a record would, but builds no element.
+
+        The ``blocks`` start where ``read`` started.
+        """
+        records = _RecordCounts()
+        parser = XMLParser(target=records)
+        texts = codecs.iterdecode(chain([self._head], blocks), self._encoding, "surrogateescape")
+        try:
+            for text in texts:
+                parser.feed(_INVALID_BYTE.sub(_NEVER_WELL_FORMED, text))
+                while records.finished > self._finished_records:
+                    yield
+            parser.flush()
+            # A file that is merely cut off is a broken document, also within a record.
+            records.open = 0
+            parser.close()
+        except (ParseError, UnicodeError) as error:
+            raise Unloadable("broken_record" if records.open else "broken_document") from error
 
     def close(self) -> Iterator[Part]:
         try:
@@ -78,6 +118,7 @@ class StrictReader:
             _, found = self._to_next_record(head, 0)
         except Unloadable:
             return None
+        self._head = head[:found]
         return self.context() if found < len(head) else None
 
     def _to_next_record(self, block: bytes, place: int) -> tuple[list[Part], int]:
@@ -86,29 +127,31 @@ class StrictReader:
         while tag := RECORD_START.search(block, search_from):
             parts += self._feed(block[place : tag.start()])
             place = tag.start()
-            if self._feed(b"<probe/>"):
+            if list(self._feed(b"<probe/>")):
                 return parts, place
             # The probe was mere text, so a comment, CDATA section or instruction is open.
             closing = _SECTION_END.search(block, place)
             search_from = closing.end() if closing else len(block)
-        return parts + self._feed_to_end(block[place:]), len(block)
+        return [*parts, *self._feed_to_end(block[place:])], len(block)
 
-    def _feed_to_end(self, content: bytes) -> list[Part]:
+    def _feed_to_end(self, content: bytes) -> Iterator[Part]:
         """The last tag is fed apart, which shows whether it is a real one."""
         front, mark, last_tag = content.rpartition(b"<")
-        return self._feed(front) + self._feed(mark + last_tag)
+        yield from self._feed(front)
+        yield from self._feed(mark + last_tag)
 
-    def _feed(self, content: bytes) -> list[Part]:
+    def _feed(self, content: bytes) -> Iterator[Part]:
         try:
             text = content.decode(self._encoding)
         except UnicodeDecodeError as error:
             text = content[: error.start].decode(self._encoding) + _NEVER_WELL_FORMED
         self._after_tag = False
         try:
-            self._parser.feed(text)
-            parts = list(self._finished())
+            for start in range(0, len(text), _CHARACTERS_PER_FEED):
+                self._parser.feed(text[start : start + _CHARACTERS_PER_FEED])
+                yield from self._finished()
             self._parser.flush()
-            return [*parts, *self._finished()]
+            yield from self._finished()
         except ParseError as error:
             inside = self._record is not None
             raise Unloadable("broken_record" if inside else "broken_document") from error
@@ -128,6 +171,7 @@ class StrictReader:
                 self._open.pop()
                 if self._open:
                     del self._open[-1][0][:]
+                self._finished_records += node is self._record
                 self._record = None
                 yield Part(node, self._open_tags())
 
@@ -151,6 +195,10 @@ class LenientReader(StrictReader):
             place = end.end()
         self._unfinished = block[place:]
 
+    def look_ahead(self, blocks: Iterable[bytes]) -> Iterator[None]:
+        """A fault ahead need not fail the file."""
+        return iter(())
+
     def close(self) -> Iterator[Part]:
         if self._unfinished:
             raise Unloadable("broken_document")
@@ -187,6 +235,9 @@ class SalvagingReader:
 
     whole = read
 
+    def look_ahead(self, blocks: Iterable[bytes]) -> Iterator[None]:
+        return iter(())
+
     def close(self) -> Iterator[Part]:
         return iter(())
 

@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +25,7 @@ from aidlake.operators.partitioning import split_join
 from aidlake.schema import TABLES
 from aidlake.scratch import new_folder, stage_measured
 from aidlake.session import settings
-from aidlake.sources.blocks import SMALL_BATCHES, in_blocks, streamed_files
+from aidlake.sources.blocks import BLOCK_BYTES, SMALL_BATCHES, in_blocks, streamed_files
 from aidlake.sources.chunks import Chunk
 from aidlake.sources.deliveries import Deliveries
 from aidlake.sources.markup import Part, StrictReader, Unloadable
@@ -36,6 +35,7 @@ BYTES_PER_TASK = 128 << 20
 COUNTS = [*TABLES, "quarantined"]
 
 _ROWS_PER_BATCH = 1000
+_READ_BYTES_PER_BATCH = 2 * BLOCK_BYTES
 _FILE = {"path": pa.string(), "modified_at": pa.timestamp("us")}
 _SUMMARY = {
     "size_bytes": pa.int64(),
@@ -175,15 +175,25 @@ class _Task:
     unpacked: str
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
-        rows = (row for source in streamed_files(batches) for row in self._rows(*source, files))
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(self.schema)))
+        """Rows may be of any length, so a batch also ends after each few blocks of input."""
+        files, rows, read_bytes = TaskFiles(), [], 0
+        for source, blocks in streamed_files(batches):
+            for row in self._rows(source, blocks, files):
+                if len(rows) == _ROWS_PER_BATCH or read_bytes >= _READ_BYTES_PER_BATCH:
+                    yield self._batch(rows)
+                    rows, read_bytes = [], 0
+                rows.append(row)
+            read_bytes += min(_size(source), self.chunk_bytes)
+        if rows:
+            yield self._batch(rows)
+
+    def _batch(self, rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(self.schema)))
 
     def _rows(self, source: dict, blocks: Iterator[bytes], files: TaskFiles) -> Iterator[tuple]:
         number = source.get("chunk_no", 0)
         key = source["path"], source["modified_at"], number
-        size = source["size_bytes"] if source["location"] else source.get("held_bytes", 0)
+        size = _size(source)
         summary = {"size_bytes": size, **dict.fromkeys(COUNTS, 0)}
         if "chunk_no" in source:
             open_file = partial(files.open, source["location"])
@@ -206,6 +216,10 @@ class _Task:
         yield *key, None, summary, None
 
 
+def _size(source: dict) -> int:
+    return source["size_bytes"] if source["location"] else source.get("held_bytes", 0)
+
+
 def _chain(summaries: pa.Table) -> pa.Table:
     """The verdict on a large file, from one summary for each of its chunks."""
     unused = {summary["chunk_no"]: summary for summary in summaries.to_pylist()}

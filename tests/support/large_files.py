@@ -23,6 +23,14 @@ def write_large_archive(folder) -> str:
     return str(folder)
 
 
+def write_wordy_archive(folder) -> str:
+    """About 35 MB in files of ten aids, nearly all of it text that a load keeps."""
+    aids = [simple_aid(str(n), descrizione_progetto="x" * 20_000) for n in range(RECORDS)]
+    rows = archive_rows({f"{n}.xml": document(*aids[n : n + 10]) for n in range(0, RECORDS, 10)})
+    pq.write_table(arrow_table("xml_files", rows), folder / "xml_files.parquet")
+    return str(folder)
+
+
 @contextmanager
 def python_batches(spark):
     """An accumulator of the bytes in every batch that enters or leaves ``mapInArrow``."""

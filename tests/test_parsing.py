@@ -226,6 +226,61 @@ def test_a_large_file_without_records_is_streamed_in_bounded_memory():
     assert elements == 40_001 and peak_bytes < len(content) / 5
 
 
+def verdict_on(content, chunk_bytes):
+    """The number of elements along the chain of a file's chunks, or why the file fails."""
+    pieces, number, elements = chunks_of(content, chunk_bytes), 0, 0
+    try:
+        while number is not None:
+            parts = pieces[number].parts(StrictReader, None)
+            elements += sum(1 for part in parts for _ in part.element.iter())
+            number = pieces[number].successor
+    except Unloadable as failure:
+        return str(failure)
+    return elements
+
+
+@pytest.mark.parametrize(
+    ("opening", "filling", "reason"),
+    [
+        ("<AIUTO>", aid(cup="x" * 1000), "broken_record"),
+        ("<AIUTO><CUP><![CDATA[", aid(cup="x" * 1000), "broken_document"),
+        ("<AIUTO>", "\0" * 1000, "broken_record"),
+    ],
+    ids=["record", "section", "zeros"],
+)
+def test_an_element_that_never_ends_does_not_take_in_its_file(opening, filling, reason):
+    content = document(*[GOOD] * 2000, opening, filling * 30_000)
+    tracemalloc.start()
+    verdict = verdict_on(content, 100_000)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert verdict == reason and peak_bytes < len(content) / 4
+
+
+def test_looking_ahead_changes_no_verdict(monkeypatch):
+    files = list(filter(None, (SOUND | BROKEN | damaged_files(2)).values()))
+    verdicts = [verdict_on(content, 30) for content in files]
+    monkeypatch.setattr(chunks, "_UNCHECKED_BYTES", -1)
+    assert [verdict_on(content, 30) for content in files] == verdicts
+
+
+def test_looking_ahead_stops_where_a_long_record_ends(monkeypatch):
+    content = document(*[aid(cup="x" * 3_000_000)] * 12)
+    reading = Mock(wraps=chunks.Chunk._read)
+    monkeypatch.setattr(chunks.Chunk, "_read", lambda *arguments: reading(*arguments))
+    assert verdict_on(content, 100_000) == 37
+    assert sum(end - start for (_, start, end), _ in reading.call_args_list) < 4 * len(content)
+
+
+def test_the_records_of_a_chunk_are_not_built_all_at_once():
+    content = document(*[aid(car="1", cor="2", cup="3")] * 20_000)
+    tracemalloc.start()
+    elements = verdict_on(content, len(content) - 1)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert elements == 100_001 and peak_bytes < 6 * len(content)
+
+
 def test_a_record_may_span_any_number_of_chunks(offered):
     files = {"a.xml": document(GOOD, aid(cup="é&#2;" * 100_000), GOOD)}
     assert_agrees_with_whole_file_parser(offered(files, chunk_bytes=1000), files)
