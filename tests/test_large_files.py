@@ -13,6 +13,7 @@ from tests.support.large_files import (
     large_document,
     python_batches,
     write_large_archive,
+    write_wordy_archive,
 )
 from tests.support.samples import archive, document, simple_aid, table
 
@@ -73,3 +74,12 @@ def test_the_amount_audit_reads_a_large_file_in_blocks(spark, tmp_path):
         fields = quality.xml_amount_audit(spark, write_large_archive(tmp_path)).collect()
     assert max(sizes.value) < FEW_BLOCKS
     assert [field.parsed for field in fields] == [RECORDS, RECORDS]
+
+
+def test_a_merge_takes_long_texts_from_python_a_few_at_a_time(spark, tmp_path):
+    for name in ("componenti", "strumenti"):
+        table(spark, name, []).write.parquet(f"{tmp_path}/{name}.parquet")
+    with python_batches(spark) as sizes:
+        year = plans.delivery_merge_children(spark, write_wordy_archive(tmp_path)).first()
+    assert max(sizes.value) < FEW_BLOCKS
+    assert year.components_after == year.instruments_after == RECORDS
