@@ -83,3 +83,9 @@ def test_a_merge_takes_long_texts_from_python_a_few_at_a_time(spark, tmp_path):
         year = plans.delivery_merge_children(spark, write_wordy_archive(tmp_path)).first()
     assert max(sizes.value) < FEW_BLOCKS
     assert year.components_after == year.instruments_after == RECORDS
+
+
+def test_instruments_of_aids_with_long_texts_are_loaded_a_few_at_a_time(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        instruments = plans.xml_ingest_instruments(spark, write_wordy_archive(tmp_path))
+    assert max(sizes.value) < FEW_BLOCKS and instruments.count() == RECORDS
