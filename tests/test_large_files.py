@@ -89,3 +89,10 @@ def test_instruments_of_aids_with_long_texts_are_loaded_a_few_at_a_time(spark, t
     with python_batches(spark) as sizes:
         instruments = plans.xml_ingest_instruments(spark, write_wordy_archive(tmp_path))
     assert max(sizes.value) < FEW_BLOCKS and instruments.count() == RECORDS
+
+
+def test_long_texts_leave_python_whole_and_a_few_at_a_time(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        aids = plans.xml_ingest_aids(spark, write_wordy_archive(tmp_path))
+    assert max(sizes.value) < FEW_BLOCKS
+    assert aids.where("length(descrizione_progetto) = 20000").count() == RECORDS
