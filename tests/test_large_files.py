@@ -96,3 +96,10 @@ def test_long_texts_leave_python_whole_and_a_few_at_a_time(spark, tmp_path):
         aids = plans.xml_ingest_aids(spark, write_wordy_archive(tmp_path))
     assert max(sizes.value) < FEW_BLOCKS
     assert aids.where("length(descrizione_progetto) = 20000").count() == RECORDS
+
+
+def test_the_amount_audit_takes_long_texts_a_few_at_a_time(spark, tmp_path):
+    with python_batches(spark) as sizes:
+        fields = quality.xml_amount_audit(spark, write_wordy_archive(tmp_path)).collect()
+    assert max(sizes.value) < FEW_BLOCKS
+    assert [field.parsed for field in fields] == [RECORDS, RECORDS]
